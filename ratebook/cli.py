@@ -20,6 +20,7 @@ from ratebook.sinks import WarehouseTable, overwrite_parquet
 from ratebook.sources.archives import read_archive_folder
 from ratebook.sources.csv_folder import read_release_folder
 from ratebook.sources.tables import TableFolder
+from ratebook.views import CLEANED_VIEW, register_cleaned_set, register_tables
 
 logger = logging.getLogger(__name__)
 
@@ -43,6 +44,13 @@ def _objects(args: argparse.Namespace) -> DataFrame:
     return TableFolder(spark, args.tables).read("raw_archives")
 
 
+def _deliver(result: DataFrame, output_dir: str | None) -> None:
+    if output_dir:
+        overwrite_parquet(result, f"{output_dir}/result")
+    else:
+        result.show(truncate=False)
+
+
 def _prepare(args: argparse.Namespace) -> None:
     """Save the cleaned set from Parquet tables or from one release's CSV files."""
     spark = build_session()
@@ -73,10 +81,17 @@ def _run(args: argparse.Namespace) -> None:
     job = jobs()[args.job]
     writes = "output_dir" in inspect.signature(job).parameters
     result = job(build_session(), args.tables, **({"output_dir": args.output} if writes else {}))
-    if args.output:
-        overwrite_parquet(result, f"{args.output}/result")
-    else:
-        result.show(truncate=False)
+    _deliver(result, args.output)
+
+
+def _sql(args: argparse.Namespace) -> None:
+    """Run a Spark SQL query on the tables or on a cleaned set, and show or save its result."""
+    spark = build_session()
+    if args.tables:
+        register_tables(spark, args.tables)
+    if args.cleaned:
+        register_cleaned_set(spark, args.cleaned, args.view)
+    _deliver(spark.sql(args.statement), args.output)
 
 
 def _list(args: argparse.Namespace) -> None:
@@ -148,6 +163,13 @@ def _parser() -> argparse.ArgumentParser:
     running.add_argument("--tables", required=True, help="folder of Parquet tables")
     running.add_argument("--output", help="folder for the result and whatever else the job writes")
 
+    asking = command("sql", _sql)
+    asking.add_argument("statement", help="a query on views named like the tables")
+    asking.add_argument("--tables", help="folder of Parquet tables")
+    asking.add_argument("--cleaned", help="folder of a cleaned set")
+    asking.add_argument("--view", default=CLEANED_VIEW, help="name of the cleaned set's view (default: %(default)s)")
+    asking.add_argument("--output", help="folder for the result")
+
     command("list", _list)
     return parser
 

@@ -9,7 +9,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from ratebook.functions.cells import sum_present
+from ratebook.functions.wide import named, sum_present_sql
 
 AgeGrouping = Mapping[str | int, Sequence[int]]
 
@@ -52,15 +52,19 @@ def band_columns(prefix: str, bands: Sequence[int]) -> list[str]:
     return [f"{prefix}{band}" for band in bands]
 
 
+def group_cells(prefix: str, grouping: AgeGrouping) -> dict[str, list[str]]:
+    """The cells of each group, by the name of the group's own column: deaths_0, deaths_1 and so on."""
+    return {f"{prefix}_{place}": band_columns(prefix, bands) for place, bands in enumerate(grouping.values())}
+
+
 def group_columns(prefix: str, grouping: AgeGrouping) -> list[str]:
-    """The names that :func:`group_sums` gives its results: deaths_0, deaths_1 and so on."""
-    return [f"{prefix}_{position}" for position in range(len(grouping))]
+    """The names of the groups' own columns."""
+    return list(group_cells(prefix, grouping))
 
 
 def group_sums(prefix: str, grouping: AgeGrouping) -> list[Column]:
     """One column per group, adding up the row's numeric band columns; null where all of them are."""
-    names = group_columns(prefix, grouping)
-    return [sum_present(band_columns(prefix, bands)).alias(name) for name, bands in zip(names, grouping.values())]
+    return named({name: sum_present_sql(cells) for name, cells in group_cells(prefix, grouping).items()})
 
 
 def category_of(column: str, categories: AgeGrouping, default: str | None = None) -> Column:

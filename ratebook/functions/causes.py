@@ -16,6 +16,11 @@ def is_total(column: str = "cause") -> Column:
     return F.expr(f"{column} <=> '{ALL_CAUSES}'")
 
 
+def is_ill_defined(column: str = "cause") -> Column:
+    """Whether a revision-10 code stands for symptoms or an unknown cause instead of a disease or injury."""
+    return F.col(column).startswith("R")
+
+
 def dotted_code(column: str = "cause") -> Column:
     """The code as it is printed: any four-character code gets a dot before its last character."""
     return F.expr(f"IF(LENGTH({column}) = 4, OVERLAY({column} PLACING '.' FROM 4 FOR 0), {column})")

@@ -1,101 +1,95 @@
-"""Reading the text cells of the source tables, and arithmetic across many columns.
+"""Reading the text cells of the source tables.
 
 No expression here fails on bad text, whether or not the session is in ANSI mode.
-They are written as SQL text because jobs build them for dozens of columns at a time.
+
+Matching a pattern against each of a row's thirty cells would cost more than reading the row. So jobs that aggregate
+many cells call :func:`mark_plain` and use the ``*_sql`` expressions, which skip the pattern in all rows that hold only
+digits. These belong inside aggregates: Spark compiles each aggregate to a small method, whereas a projection of
+thirty of them becomes one method too large for the JVM to optimise.
 """
 
-from collections.abc import Iterable, Sequence
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-COUNT_PATTERN = r" *[0-9]{1,10} *"
+MAX_DIGITS = 10
+COUNT_PATTERN = rf" *[0-9]{{1,{MAX_DIGITS}}} *"
 NUMBER_PATTERN = r" *[+-]?(?:[0-9]++\.?[0-9]*+|\.[0-9]++)(?:[eE][+-]?[0-9]++)? *"
 YEAR_PATTERN = r"[0-9]{4}"
 
 
-def match_sql(column: str, pattern: str) -> str:
-    """SQL for whether the whole text matches ``pattern``; null for null."""
-    return rf"`{column}` RLIKE r'\A{pattern}\z'"
+def match_sql(text: str, pattern: str) -> str:
+    """SQL for whether the whole ``text`` matches ``pattern``; null for null."""
+    return rf"{text} RLIKE r'\A{pattern}\z'"
 
 
-def _count(column: str) -> str:
-    return f"IF({match_sql(column, COUNT_PATTERN)}, CAST(`{column}` AS BIGINT), NULL)"
+def _only_digits(cells: Sequence[str]) -> str:
+    return match_sql(f"CONCAT_WS('', {', '.join(cells)})", "[0-9]*+")
 
 
-def _number(column: str) -> str:
-    return f"IF({match_sql(column, NUMBER_PATTERN)}, CAST(`{column}` AS DOUBLE), NULL)"
+def _matched_count(cell: str) -> str:
+    return f"IF({match_sql(cell, COUNT_PATTERN)}, BIGINT({cell}), NULL)"
 
 
-def count_of(column: str) -> Column:
+def count_of(cell: str) -> Column:
     """The cell as a head count: one to ten digits, perhaps padded with spaces. Anything else is null."""
-    return F.expr(_count(column))
-
-
-def number_of(column: str) -> Column:
-    """The cell as a decimal number with optional sign, fraction and exponent. Anything else is null.
-
-    The warehouse percentages use this lenient reading; the analyses use :func:`count_of`.
-    """
-    return F.expr(_number(column))
+    return F.expr(_matched_count(cell))
 
 
-def counts(columns: Iterable[str]) -> list[Column]:
-    """Each column read by :func:`count_of`, under its own name."""
-    return [F.expr(f"{_count(column)} AS {column}") for column in columns]
+def counts(cells: Sequence[str]) -> list[Column]:
+    """The :func:`count_of` each cell, under the cell's name."""
+    return [F.expr(f"{_matched_count(cell)} AS {cell}") for cell in cells]
 
 
-def numbers(columns: Iterable[str]) -> list[Column]:
-    """Each column read by :func:`number_of`, under its own name."""
-    return [F.expr(f"{_number(column)} AS {column}") for column in columns]
+def are_counts(cells: Sequence[str]) -> Column:
+    """Whether each cell is null or a head count. One match covers them all, as a stray comma adds a field."""
+    fields = f"ARRAY_JOIN(ARRAY({', '.join(cells)}), ',', '0')"
+    return F.expr(match_sql(fields, f"{COUNT_PATTERN}(?:,{COUNT_PATTERN}){{{len(cells) - 1}}}+"))
 
 
-def lenient_year(column: str = "year") -> Column:
-    """The year as the warehouse reads it: any number, truncated, so that '2010.0' is 2010."""
-    return number_of(column).try_cast("int")
-
+def number_of(cell: str) -> Column:
+    """The cell as a decimal number with optional sign, fraction and exponent. Anything else is null.
 
-def with_calendar_year(rows: DataFrame) -> DataFrame:
-    """The rows whose year is exactly four digits, with the year as an integer."""
-    return rows.where(match_sql("year", YEAR_PATTERN)).withColumn("year", F.expr("TRY_CAST(year AS INT)"))
+    The warehouse percentages use this lenient reading; the analyses use :func:`count_of`.
+    """
+    return F.expr(f"IF({match_sql(cell, NUMBER_PATTERN)}, DOUBLE({cell}), NULL)")
 
 
-def each(columns: Iterable[str], term: str) -> list[Column]:
-    """The SQL ``term`` with each column in place of ``{0}``, under that column's name."""
-    return [F.expr(f"{term.format(column)} AS {column}") for column in columns]
+def mark_plain(rows: DataFrame, cells: Sequence[str]) -> DataFrame:
+    """Add ``is_plain``: whether ``cells`` hold no character but digits, as they do in nearly all rows."""
+    return rows.withColumn("is_plain", F.expr(_only_digits(cells)))
 
 
-def sum_over(items: Iterable, term: str) -> Column:
-    """The sum of the SQL ``term`` with each item in place of ``{0}``."""
-    return F.expr(" + ".join(f"({term.format(item)})" for item in items))
+def is_count_sql(cell: str) -> str:
+    """SQL for whether a cell that :func:`mark_plain` has seen is a head count; null for null."""
+    return f"IF(is_plain, {cell} <> '' AND OCTET_LENGTH({cell}) <= {MAX_DIGITS}, {match_sql(cell, COUNT_PATTERN)})"
 
 
-def all_over(items: Iterable, condition: str) -> Column:
-    """Whether the SQL ``condition`` holds with each item in place of ``{0}``."""
-    return F.expr(" AND ".join(f"({condition.format(item)})" for item in items))
+def count_sql(cell: str) -> str:
+    """SQL for the :func:`count_of` a cell that :func:`mark_plain` has seen."""
+    return f"IF({is_count_sql(cell)}, BIGINT({cell}), NULL)"
 
 
-def array_over(items: Iterable, term: str) -> Column:
-    """An array of the SQL ``term`` with each item in place of ``{0}``."""
-    return F.expr(f"ARRAY({', '.join(term.format(item) for item in items)})")
+def number_sql(cell: str) -> str:
+    """SQL for the :func:`number_of` a cell that :func:`mark_plain` has seen."""
+    return f"IF(IF(is_plain, {cell} <> '', {match_sql(cell, NUMBER_PATTERN)}), DOUBLE({cell}), NULL)"
 
 
-def sum_present(columns: Sequence[str]) -> Column:
-    """The sum of those columns that are not null; null if all are, like SQL's SUM down a column."""
-    if len(columns) == 1:
-        return F.expr(columns[0])
-    total = " + ".join(f"COALESCE({column}, 0)" for column in columns)
-    return F.expr(f"IF(COALESCE({', '.join(columns)}) IS NULL, NULL, {total})")
+def packed(cells: Sequence[str]) -> Column:
+    """Text cells as one text that is equal only where all of them are, nulls included.
 
+    Grouping on it shuffles a fraction of the bytes of thirty separate short strings.
+    """
+    texts = f"ARRAY({', '.join(cells)})"
+    return F.expr(f"IF({_only_digits(cells)}, ARRAY_JOIN({texts}, ',', '-'), TO_JSON({texts}))")
 
-def sum_or_zero(value: Column | str) -> Column:
-    """The aggregate SUM, but 0 where there is nothing to add."""
-    return F.coalesce(F.sum(value), F.lit(0))
 
+def lenient_year(column: str = "year") -> Column:
+    """The year as the warehouse reads it: any number, truncated, so that '2010.0' is 2010."""
+    return number_of(column).try_cast("int")
 
-def packed(columns: Iterable[str]) -> Column:
-    """Text columns as one text that is equal only where all of them are, nulls included.
 
-    Grouping on it shuffles a fraction of the bytes of thirty separate short strings.
-    """
-    return F.to_json(array_over(columns, "{0}"))
+def with_calendar_year(rows: DataFrame) -> DataFrame:
+    """The rows whose year is exactly four digits, with the year as an integer."""
+    return rows.where(match_sql("year", YEAR_PATTERN)).withColumn("year", F.expr("TRY_CAST(year AS INT)"))

@@ -6,7 +6,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from ratebook import layout
-from ratebook.functions.cells import array_over
+from ratebook.functions.wide import constant_array
 
 
 def revision_of_file() -> Column:
@@ -19,7 +19,7 @@ def by_kind_of_file(deaths: Sequence[str], population: Sequence[str], countries:
     """Whichever of the three lists of column names applies to the file, as an array."""
     name = F.col("file_name")
     return (
-        F.when(name == layout.POPULATION_FILE, array_over(population, "'{0}'"))
-        .when(name == layout.COUNTRIES_FILE, array_over(countries, "'{0}'"))
-        .otherwise(array_over(deaths, "'{0}'"))
+        F.when(name == layout.POPULATION_FILE, constant_array(population))
+        .when(name == layout.COUNTRIES_FILE, constant_array(countries))
+        .otherwise(constant_array(deaths))
     )

@@ -7,6 +7,9 @@ REVISIONS = (10, 9, 8, 7)
 # The cause code of the row that totals all causes.
 ALL_CAUSES = "AAA"
 
+# The bands that each age layout (column frmat) leaves empty, because a coarser band holds their deaths.
+UNUSED_BANDS = {"00": (), "01": (24, 25), "02": (4, 5, 6, 24, 25), "09": range(2, 26)}
+
 # Headers of the published CSV files. Tables use the same names in lower case.
 DEATHS_HEADER = (
     *("Country", "Admin1", "SubDiv", "Year", "List", "Cause", "Sex", "Frmat", "IM_Frmat"),

@@ -6,7 +6,7 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ratebook.functions.cells import array_over
+from ratebook.functions.wide import array_of
 
 _MAX_STEPS = 100
 _SETTLED_SHIFT = 1e-4
@@ -39,7 +39,7 @@ def k_means(points: DataFrame, column: str, clusters: int, seed: int = 0) -> Dat
     for _ in range(_MAX_STEPS):
         assigned = _assign(points, column, centres)
         summaries = assigned.groupBy("cluster").agg(
-            array_over(range(centres.shape[1]), f"AVG({column}[{{0}}])").alias("mean"),
+            array_of(f"AVG({column}[{axis}])" for axis in range(centres.shape[1])).alias("mean"),
             F.max(F.struct("gap", column)).alias("worst"),
             (F.min(column) != F.max(column)).alias("is_mixed"),
         )

@@ -6,10 +6,11 @@ All of them treat null keys as equal, as GROUP BY does. Filter nulls first where
 import math
 from collections.abc import Sequence
 
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ratebook.functions.cells import all_over
+from ratebook.functions.wide import all_of, fingerprint
 from ratebook.workspace import task_count
 
 PAIRS_PER_SLICE = 20_000
@@ -17,6 +18,9 @@ PAIRS_PER_SLICE = 20_000
 MAX_SLICED_KEYS = 10_000
 BROADCAST_BYTES = 64 * 2**20
 _BYTES_PER_FIELD = 24
+# Slices are hashed to tasks, so it takes several per task to fill the tasks evenly.
+_SLICES_PER_TASK = 8
+_PLAN_SCHEMA = pa.schema({"key_hash": pa.int64(), "left_slices": pa.int32(), "right_slices": pa.int32()})
 
 
 def join_groups(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
@@ -26,37 +30,40 @@ def join_groups(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str
     summary's partitioning, and adaptive execution cannot split a skewed partition of such a join.
     """
     renamed = {key: f"right_{key}" for key in keys}
-    same_group = all_over(keys, "{0} <=> right_{0}")
+    same_group = all_of(f"{key} <=> {other}" for key, other in renamed.items())
     return left.join(right.withColumnsRenamed(renamed), same_group, how).drop(*renamed.values())
 
 
-def count_pairs(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> int:
-    """How many rows the inner join has, computed from counts per key without forming any pair."""
-    left_rows = left.groupBy(*keys).agg(F.count("*").alias("left_rows"))
-    right_rows = right.groupBy(*keys).agg(F.count("*").alias("right_rows"))
-    return join_groups(left_rows, right_rows, keys).selectExpr("SUM(left_rows * right_rows)").first()[0] or 0
+def key_sizes(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The ``left_rows`` and ``right_rows`` of each ``key_hash``, from one pass over the key columns alone."""
+    key_hash = fingerprint(keys).alias("key_hash")
+    sides = left.select(key_hash, F.lit(True).alias("is_left")).union(right.select(key_hash, F.lit(False)))
+    return sides.groupBy("key_hash").agg(
+        F.expr("COUNT_IF(is_left) AS left_rows"), F.expr("COUNT_IF(NOT is_left) AS right_rows")
+    )
+
+
+def count_pairs(sizes: DataFrame) -> int:
+    """How many rows the inner join with these :func:`key_sizes` has, without forming any pair."""
+    return sizes.selectExpr("SUM(left_rows * right_rows)").first()[0] or 0
 
 
-def _plan_slices(left: DataFrame, right: DataFrame, slice_right: bool, pairs_per_slice: int) -> list[tuple]:
+def _plan_slices(sizes: DataFrame, slice_right: bool, pairs_per_slice: int) -> list[dict]:
     """For each key that is too large for one task: its hash, and into how many slices each side is cut."""
-    sides = left.selectExpr("key_hash", "TRUE AS is_left").union(right.selectExpr("key_hash", "FALSE"))
     largest = (
-        sides.groupBy("key_hash")
-        .agg(
-            F.expr("DOUBLE(GREATEST(COUNT_IF(is_left), 1)) AS left_rows"),
-            F.expr("DOUBLE(GREATEST(COUNT_IF(NOT is_left), 1)) AS right_rows"),
-        )
+        sizes.withColumns({side: F.expr(f"DOUBLE(GREATEST({side}, 1))") for side in ("left_rows", "right_rows")})
         .where(f"left_rows * right_rows > {pairs_per_slice}")
         .orderBy(F.expr("left_rows * right_rows").desc())
         .take(MAX_SLICED_KEYS)
     )
-    most_slices = 8 * task_count(left.sparkSession)
+    most_slices = _SLICES_PER_TASK * task_count(sizes.sparkSession)
     plan = []
     for key_hash, left_rows, right_rows in largest:
         slices = min(math.ceil(left_rows * right_rows / pairs_per_slice), most_slices)
         # Square tiles copy the fewest rows.
         right_slices = min(max(round(math.sqrt(slices * right_rows / left_rows)), 1), slices) if slice_right else 1
-        plan.append((key_hash, math.ceil(slices / right_slices), right_slices))
+        left_slices = math.ceil(slices / right_slices)
+        plan.append({"key_hash": key_hash, "left_slices": left_slices, "right_slices": right_slices})
     return plan
 
 
@@ -74,21 +81,27 @@ def _deal(rows: DataFrame, plan: DataFrame, own: str, other: str) -> DataFrame:
 
 
 def balanced_join(
-    left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner", pairs_per_slice: int = PAIRS_PER_SLICE
+    left: DataFrame,
+    right: DataFrame,
+    keys: Sequence[str],
+    how: str = "inner",
+    sizes: DataFrame | None = None,
+    pairs_per_slice: int = PAIRS_PER_SLICE,
 ) -> DataFrame:
     """A shuffle join whose tasks produce similar numbers of rows, also where both sides repeat a key.
 
     Adaptive execution balances the bytes that go into a join, not the rows that come out. So one pass
     over the key columns finds the keys with many pairs, and each of these is cut into a grid of slices
     that are joined separately. ``how`` is inner, left, left_semi or left_anti.
+    A caller that has the :func:`key_sizes` already saves that pass by giving them as ``sizes``.
     """
     spark = left.sparkSession
-    identity = {"key_hash": F.xxhash64(*keys), "key_fields": F.struct(*keys)}
+    plan = _plan_slices(key_sizes(left, right, keys) if sizes is None else sizes, how == "inner", pairs_per_slice)
+    identity = {"key_hash": fingerprint(keys), "key_fields": F.struct(*keys)}
     left, right = left.withColumns(identity), right.withColumns(identity).drop(*keys)
     join_keys = list(identity)
-    plan = _plan_slices(left, right, how == "inner", pairs_per_slice)
     if plan:
-        slices = spark.createDataFrame(plan, "key_hash bigint, left_slices int, right_slices int")
+        slices = spark.createDataFrame(pa.Table.from_pylist(plan, _PLAN_SCHEMA))
         left, right = _deal(left, slices, "left", "right"), _deal(right, slices, "right", "left")
         join_keys += ["left_slice", "right_slice"]
     tasks = task_count(spark)

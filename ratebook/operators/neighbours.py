@@ -28,8 +28,11 @@ def _row_chunks(rows: int, columns: int) -> list[slice]:
 
 
 def _pick_pivots(points: DataFrame, size: int, block_rows: int) -> np.ndarray:
-    """Randomly chosen points, so that cells are small where points are dense."""
-    wanted = min(math.ceil(max(math.sqrt(size) / 4, size / block_rows)), MAX_PIVOTS)
+    """Randomly chosen points, so that cells are small where points are dense.
+
+    One per block is aimed for, but their number stays near the square root of ``size``, as every point meets them all.
+    """
+    wanted = min(math.ceil(np.clip(size / block_rows, math.sqrt(size) / 4, math.sqrt(size) * 4)), MAX_PIVOTS)
     lot = F.pmod(F.xxhash64("id", F.lit("pivot")), F.lit(size))
     drawn = points.where(lot < 2 * wanted + 100).orderBy(lot, "id").select("unit").take(wanted)
     return np.unique([row.unit for row in drawn], axis=0)
@@ -76,15 +79,14 @@ def _search(visitors: DataFrame, members: DataFrame, count: int, block_rows: int
         kept = min(count + 1, len(hosts))
         rows = np.repeat(np.arange(len(guests)), kept)
         columns = np.argpartition(similarity, -kept, axis=1)[:, -kept:].ravel()
-        found = pd.DataFrame(
-            {"id": guests["id"].values[rows], "peer": hosts["id"].values[columns], "similarity": similarity[rows, columns]}
-        )
-        return found[(found["id"] != found["peer"]) & (found["similarity"] >= guests["floor"].values[rows] - _TOLERANCE)]
+        found = guests[["id", "floor"]].iloc[rows]
+        found = found.assign(peer=hosts["id"].values[columns], similarity=similarity[rows, columns])
+        is_candidate = (found["id"] != found["peer"]) & (found["similarity"] >= found["floor"] - _TOLERANCE)
+        return found[is_candidate.values].drop(columns="floor")
 
     grid = ["cell", "guest_block", "host_block"]
-    sizes = checkpoint(
-        _block_counts(visitors, "guest_blocks", block_rows).join(_block_counts(members, "host_blocks", block_rows), "cell")
-    )
+    guest_blocks = _block_counts(visitors, "guest_blocks", block_rows)
+    sizes = checkpoint(guest_blocks.join(_block_counts(members, "host_blocks", block_rows), "cell"))
 
     def in_blocks(rows: DataFrame, own: str, other: str):
         blocks = rows.join(F.broadcast(sizes), "cell").withColumns(

@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ratebook.errors import MissingColumnError
+from ratebook.functions.wide import literal_sql
 
 
 def require_columns(rows: DataFrame, required: Sequence[str], source: str) -> DataFrame:
@@ -28,12 +29,6 @@ def union_by_position(tables: Iterable[DataFrame]) -> DataFrame:
     return reduce(lambda stacked, table: stacked.union(table), tables)
 
 
-def _literal(label: str | int | None) -> str:
-    if isinstance(label, str):
-        return "'" + label.replace("\\", "\\\\").replace("'", "\\'") + "'"
-    return "NULL" if label is None else str(label)
-
-
 def to_long(
     rows: DataFrame,
     keep: Sequence[str],
@@ -47,5 +42,5 @@ def to_long(
     order of ``labels``. Unlike ``DataFrame.unpivot`` this turns several measures long side by side,
     so jobs can join and aggregate wide rows and multiply them only at the very end.
     """
-    cells = [", ".join(cell) for cell in zip(map(_literal, labels), *values.values(), strict=True)]
+    cells = [", ".join(cell) for cell in zip(map(literal_sql, labels), *values.values(), strict=True)]
     return rows.select(*keep, F.expr(f"STACK({len(cells)}, {', '.join(cells)})").alias(label_column, *values))

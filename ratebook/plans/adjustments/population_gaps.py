@@ -22,7 +22,7 @@ def population_gap_fill(deaths: DataFrame, population: DataFrame) -> DataFrame:
     )
     timeline = Window.partitionBy("country", "sex", "band").rowsBetween(Window.unboundedPreceding, 0)
     nearest = F.last(F.expr("IF(residents IS NULL, NULL, STRUCT(year, residents))"), ignorenulls=True)
-    between = "before.residents + (after.residents - before.residents) * (year - before.year) / (after.year - before.year)"
+    growth = "(after.residents - before.residents) * (year - before.year) / (after.year - before.year)"
     return (
         cells.withColumns(
             {"before": nearest.over(timeline.orderBy("year")), "after": nearest.over(timeline.orderBy(F.desc("year")))}
@@ -33,7 +33,7 @@ def population_gap_fill(deaths: DataFrame, population: DataFrame) -> DataFrame:
             "band",
             "before.year AS year_before",
             "after.year AS year_after",
-            f"COALESCE({between}, before.residents, after.residents) AS estimate",
+            f"COALESCE(before.residents + {growth}, before.residents, after.residents) AS estimate",
             """CASE WHEN before IS NULL AND after IS NULL THEN 'none'
                     WHEN before IS NULL OR after IS NULL THEN 'carried' ELSE 'interpolated' END AS method""",
         )

@@ -1,38 +1,44 @@
 """Sharing out deaths of ill-defined cause or unknown age in proportion to the deaths that are well described."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from ratebook.functions.ages import AGE_CATEGORIES
-from ratebook.functions.causes import is_single_cause
-from ratebook.functions.cells import array_over, count_of, each, sum_over, with_calendar_year
+from ratebook.functions.causes import is_ill_defined, is_single_cause
+from ratebook.functions.wide import add_up, named, sums
 from ratebook.layout import DEATH_CELLS, PAIR_KEY, RECORD_KEY, REPORT_KEY
 from ratebook.operators.joins import join_groups
 from ratebook.operators.reshape import to_long
-from ratebook.plans.counts import CATEGORY_DEATHS, CAUSE_KEY, category_deaths, greatest_counts
+from ratebook.plans.counts import (
+    CATEGORY_CELLS,
+    CATEGORY_DEATHS,
+    CAUSE_KEY,
+    greatest_counts,
+    keyed_causes,
+    summed_counts,
+)
 from ratebook.sources.tables import TableFolder
 
-ILL_DEFINED_PREFIX = "R"
-
 
 def redistribute_ill_defined(deaths: DataFrame) -> DataFrame:
     """Each defined cause's deaths, before and after receiving its part of the report's ill-defined ones.
 
     The parts are worked out band by band. Ill-defined deaths of a band without defined deaths go nowhere.
+    Repeats are merged first, so the window sees one row per cause however many rows a report has.
     """
     cells = DEATH_CELLS[1:]
-    causes = (
+    report = f"OVER (PARTITION BY {', '.join(REPORT_KEY)})"
+    totals = {
+        **{f"vague_{cell}": f"SUM(IF(is_vague, {cell}, 0)) {report}" for cell in cells},
+        **{f"defined_{cell}": f"SUM(IF(is_vague, 0, {cell})) {report}" for cell in cells},
+    }
+    reported = add_up(f"COALESCE({cell}, 0)" for cell in cells)
+    received = add_up(f"IF({cell} > 0, {cell} / defined_{cell} * vague_{cell}, 0)" for cell in cells)
+    return (
         greatest_counts(deaths.where(is_single_cause()), RECORD_KEY, cells)
-        .select(*RECORD_KEY, array_over(cells, "COALESCE({0}, 0)").alias("bands"))
-        .withColumn("is_vague", F.col("cause").startswith(ILL_DEFINED_PREFIX))
-    )
-    positions = range(len(cells))
-    uplift = "COALESCE(TRY_DIVIDE(SUM(IF(is_vague, bands[{0}], 0)), SUM(IF(is_vague, 0, bands[{0}]))), 0)"
-    uplifts = causes.groupBy(*REPORT_KEY).agg(array_over(positions, uplift).alias("uplift"))
-    return join_groups(causes.where("NOT is_vague"), uplifts, REPORT_KEY).select(
-        *RECORD_KEY,
-        sum_over(positions, "bands[{0}]").alias("reported_deaths"),
-        sum_over(positions, "bands[{0}] * (1 + uplift[{0}])").alias("adjusted_deaths"),
+        .withColumn("is_vague", is_ill_defined())
+        .select("*", *named(totals))
+        .where("NOT is_vague")
+        .select(*RECORD_KEY, reported.alias("reported_deaths"), (reported + received).alias("adjusted_deaths"))
     )
 
 
@@ -47,16 +53,12 @@ def redistribute_unknown_age(deaths: DataFrame) -> DataFrame:
     They are assigned by the age pattern of their cause and sex over all countries and years, and stay
     unassigned where that cause has no death of known age.
     """
-    rows = with_calendar_year(deaths.where("country IS NOT NULL AND sex IS NOT NULL").where(is_single_cause()))
-    causes = (
-        category_deaths(rows.withColumn("unknown", count_of("deaths26")), [*CAUSE_KEY, "unknown"])
-        .groupBy(*CAUSE_KEY)
-        .agg(*each([*CATEGORY_DEATHS, "unknown"], "COALESCE(SUM({0}), 0)"))
-    )
+    groups = {**CATEGORY_CELLS, "unknown": ["deaths26"]}
+    causes = summed_counts(keyed_causes(deaths), CAUSE_KEY, groups).fillna(0, list(groups))
     patterns = (
         causes.groupBy("cause", "sex")
-        .agg(*each([*CATEGORY_DEATHS, "unknown"], "SUM({0})"))
-        .withColumn("known", sum_over(CATEGORY_DEATHS, "{0}"))
+        .agg(*sums(groups))
+        .withColumn("known", add_up(CATEGORY_DEATHS))
         .where("known > 0 AND unknown > 0")
         .selectExpr("cause", "sex", *(f"{column} / known AS share_{column}" for column in CATEGORY_DEATHS))
     )
@@ -64,7 +66,7 @@ def redistribute_unknown_age(deaths: DataFrame) -> DataFrame:
     totals = (
         join_groups(causes, patterns, ["cause", "sex"], "left")
         .groupBy(*PAIR_KEY)
-        .agg(*each(CATEGORY_DEATHS, "SUM({0})"), *(F.expr(total).alias(name) for name, total in assigned.items()))
+        .agg(*sums(CATEGORY_DEATHS), *named(assigned))
     )
     values = {"known_deaths": CATEGORY_DEATHS, "assigned_deaths": list(assigned)}
     return to_long(totals, PAIR_KEY, "age_group_category", AGE_CATEGORIES, values)

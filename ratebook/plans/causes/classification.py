@@ -3,14 +3,14 @@
 The graph work is done on the code lists alone. Deaths are summed per code first and meet its result in one join.
 """
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ratebook.functions.cells import count_of, with_calendar_year
 from ratebook.operators.graphs import connected_components, paths_to_root
 from ratebook.operators.joins import Lookup
 from ratebook.sources.tables import TableFolder
-from ratebook.workspace import checkpoint
+from ratebook.workspace import checkpoint, stage
 
 _CODE_KEY = ["icd_code", "code"]
 _NODE = "STRUCT(icd_code, code)"
@@ -84,3 +84,33 @@ def run_cause_concordance_series(spark: SparkSession, data_dir: str) -> DataFram
     """Follow causes across the four revisions by joining codes that split or merge."""
     tables = TableFolder(spark, data_dir)
     return cause_concordance_series(tables.all_deaths(), tables.read("cause_codes"))
+
+
+def revision_comparability(series: DataFrame) -> DataFrame:
+    """From a :func:`cause_concordance_series`: how each group's deaths jumped when countries changed revision.
+
+    Each country's first year in revision ``icd_code`` is set against the year before it in the previous revision,
+    and countries are pooled. A ``comparability_ratio`` far from 1 shows a change in coding, not in mortality;
+    earlier figures multiplied by it continue the later ones.
+    """
+    group = ["group_icd_code", "group_code"]
+    first_year = F.min("year").over(Window.partitionBy("country", "icd_code"))
+    after = series.withColumn("first_year", first_year).where("year = first_year")
+    before = series.selectExpr(*group, "country", "year + 1 AS year", "icd_code + 1 AS icd_code", "deaths AS earlier")
+    return (
+        after.join(before, [*group, "country", "year", "icd_code"])
+        .groupBy(*group, "icd_code")
+        .agg(
+            F.count("*").alias("countries"),
+            F.sum("earlier").alias("deaths_before"),
+            F.sum("deaths").alias("deaths_after"),
+        )
+        .withColumn("comparability_ratio", F.try_divide("deaths_after", "deaths_before"))
+    )
+
+
+def run_revision_comparability(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Measure the breaks that each change of revision made in the series of comparable causes."""
+    tables = TableFolder(spark, data_dir)
+    series = cause_concordance_series(tables.all_deaths(), tables.read("cause_codes"))
+    return revision_comparability(stage(series, "concordance-series"))

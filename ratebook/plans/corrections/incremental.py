@@ -1,7 +1,7 @@
 """Keeping the percentages of all countries current without recomputing them all."""
 
 import datetime
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -22,14 +22,29 @@ SECOND_LOAD_FROM = datetime.datetime(2024, 1, 1, tzinfo=datetime.UTC)
 # The unit of recomputation. It goes by the year as a number, because '2010' and '2010.0' share warehouse rows.
 _SLICE = ["country", "table_year"]
 _SLICE_SCHEMA = "country string, table_year int"
+# A load that touches no more countries than this names them in a filter, which lets the scans skip all others.
+_MAX_NAMED_COUNTRIES = 200
+
+
+def _rows_in(slices: DataFrame) -> Callable[[DataFrame], DataFrame]:
+    """A function that narrows any table with a country and a year to the given ``slices``."""
+    lookup = Lookup(slices, _SLICE)
+    countries = [row.country for row in slices.select("country").distinct().take(_MAX_NAMED_COUNTRIES + 1)]
+
+    def narrow(rows: DataFrame) -> DataFrame:
+        if len(countries) <= _MAX_NAMED_COUNTRIES:
+            rows = rows.where(F.col("country").isin(countries))
+        return lookup.join(rows.withColumn("table_year", lenient_year()), "left_semi").drop("table_year")
+
+    return narrow
 
 
 @dataclass(frozen=True)
 class IncrementalPercentages:
     """The warehouse table of all countries, as an initial load plus the countries and years replaced since.
 
-    Load N writes ``corrections/load=N``, ``percentages/load=N`` and last ``replaced/load=N``, the list of
-    what it replaces. Until that list is complete, readers do not see the load and the next one overwrites it.
+    Load N writes ``corrections/load=N``, then ``replaced/load=N``, the list of what it replaces, and last
+    ``percentages/load=N``. Until that is complete, readers do not see the load and the next one overwrites it.
     Untouched rows are neither recomputed nor rewritten.
     """
 
@@ -39,7 +54,7 @@ class IncrementalPercentages:
 
     def initialise(self) -> None:
         """Write the table for the uncorrected deaths, unless that has been done."""
-        if 0 not in storage.committed_parts(self.spark, f"{self.folder}/percentages", "load"):
+        if not self._finished_loads():
             self._save("percentages", 0, death_percentage_all_countries(self.sources))
 
     def apply(self, updates: DataFrame) -> None:
@@ -47,14 +62,12 @@ class IncrementalPercentages:
 
         Earlier corrections, deletes included, compete with the new ones, so a stale or repeated load does no harm.
         """
-        earlier = self._finished_loads()
+        self.initialise()
+        earlier = self._finished_loads()[1:]
         load = max(earlier, default=0) + 1
         arrived = self._save("corrections", load, latest_updates(updates))
         touched = arrived.select("country", lenient_year().alias("table_year")).distinct()
-        lookup = Lookup(touched, _SLICE)
-
-        def touched_rows(rows: DataFrame) -> DataFrame:
-            return lookup.join(rows.withColumn("table_year", lenient_year()), "left_semi").drop("table_year")
+        touched_rows = _rows_in(self._save("replaced", load, touched))
 
         deaths = touched_rows(self.sources.deaths)
         corrections = touched_rows(self._open("corrections", [*earlier, load], arrived.schema))
@@ -64,20 +77,19 @@ class IncrementalPercentages:
             population=touched_rows(self.sources.population),
         )
         self._save("percentages", load, death_percentage_all_countries(corrected))
-        self._save("replaced", load, touched)
 
     def read(self) -> DataFrame:
         """The current table: for each country and year, the rows of the last load that replaced it."""
         loads = self._finished_loads()
-        rows = self._open("percentages", [0, *loads], ALL_COUNTRIES_SCHEMA)
-        if loads:
-            replaced = self._open("replaced", loads, _SLICE_SCHEMA).withColumnRenamed("table_year", "year")
+        rows = self._open("percentages", loads, ALL_COUNTRIES_SCHEMA)
+        if later_loads := loads[1:]:
+            replaced = self._open("replaced", later_loads, _SLICE_SCHEMA).withColumnRenamed("table_year", "year")
             newest = replaced.groupBy("country", "year").agg(F.max("load").alias("newest"))
             rows = join_groups(rows, newest, ["country", "year"], "left").where("load = COALESCE(newest, 0)")
         return rows.select(*ALL_COUNTRIES_SCHEMA.names)
 
     def _finished_loads(self) -> list[int]:
-        return storage.committed_parts(self.spark, f"{self.folder}/replaced", "load")
+        return storage.committed_parts(self.spark, f"{self.folder}/percentages", "load")
 
     def _save(self, part: str, load: int, rows: DataFrame) -> DataFrame:
         return overwrite_parquet(rows, f"{self.folder}/{part}/load={load}")

@@ -6,13 +6,15 @@ A key's updates are ordered by when the source made them, then by id. When they
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ratebook.functions.causes import is_single_cause
 from ratebook.functions.cells import count_of
+from ratebook.functions.wide import sum_or_zero
 from ratebook.layout import DEATHS_COLUMNS, RECORD_KEY
-from ratebook.operators.joins import Lookup
+from ratebook.operators.joins import Lookup, join_groups
 from ratebook.operators.ordering import scan_in_order
 from ratebook.sinks import overwrite_parquet
 from ratebook.sources.tables import TableFolder
-from ratebook.workspace import new_folder
+from ratebook.workspace import new_folder, spread
 
 UPDATE_ORDER = ["revised_at", "update_id"]
 IS_UPSERT = "change_type = 'upsert'"
@@ -44,7 +46,7 @@ def merge_updates(deaths: DataFrame, updates: DataFrame) -> DataFrame:
 def run_merge_updates(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Write the revision-10 deaths with all corrections and withdrawals merged in."""
     tables = TableFolder(spark, data_dir)
-    merged = merge_updates(tables.read("deaths_icd10"), tables.read("death_updates"))
+    merged = merge_updates(spread(tables.read("deaths_icd10")), tables.read("death_updates"))
     return overwrite_parquet(merged, f"{output_dir or new_folder(spark, 'merge')}/merged_deaths")
 
 
@@ -71,3 +73,33 @@ def run_update_history(spark: SparkSession, data_dir: str, output_dir: str | Non
     """Write every corrected version of a death row with the period in which it was valid."""
     history = update_history(TableFolder(spark, data_dir).read("death_updates"))
     return overwrite_parquet(history, f"{output_dir or new_folder(spark, 'history')}/update_history")
+
+
+def correction_impact(deaths: DataFrame, updates: DataFrame) -> DataFrame:
+    """What :func:`merge_updates` would do to each country and year that it touches, to review before publishing.
+
+    A key is 'added' or 'replaced' by an upsert and 'withdrawn' by a delete; 'unmatched' deletes name no stored row.
+    ``deaths_removed`` and ``deaths_added`` sum the all-ages counts of single causes in the rows that go and come.
+    """
+    total = F.when(is_single_cause(), count_of("deaths1"))
+    changes = updates.select(*RECORD_KEY, *UPDATE_ORDER, "change_type", total.alias("new_deaths"))
+    stored = deaths.groupBy(*RECORD_KEY).agg(F.lit(True).alias("is_stored"), F.sum(total).alias("old_deaths"))
+    return (
+        join_groups(latest_updates(changes), stored, RECORD_KEY, "left")
+        .groupBy("country", "year")
+        .agg(
+            F.expr(f"COUNT_IF({IS_UPSERT} AND is_stored IS NULL) AS added_keys"),
+            F.expr(f"COUNT_IF({IS_UPSERT} AND is_stored) AS replaced_keys"),
+            F.expr(f"COUNT_IF({IS_DELETE} AND is_stored) AS withdrawn_keys"),
+            F.expr(f"COUNT_IF({IS_DELETE} AND is_stored IS NULL) AS unmatched_deletes"),
+            sum_or_zero("old_deaths").alias("deaths_removed"),
+            sum_or_zero(F.when(F.expr(IS_UPSERT), F.col("new_deaths"))).alias("deaths_added"),
+        )
+        .withColumn("net_change", F.expr("deaths_added - deaths_removed"))
+    )
+
+
+def run_correction_impact(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Show how many rows and deaths the corrections would add and remove in each country and year."""
+    tables = TableFolder(spark, data_dir)
+    return correction_impact(tables.read("deaths_icd10"), tables.read("death_updates"))

@@ -8,9 +8,9 @@ Each view aggregates before it joins, so a key meets the population once per cau
 """
 
 import string
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ratebook.functions.ages import (
@@ -18,11 +18,13 @@ from ratebook.functions.ages import (
     AGE_CATEGORIES,
     KNOWN_AGE_BANDS,
     band_columns,
+    group_cells,
     group_columns,
     group_sums,
 )
 from ratebook.functions.causes import is_single_cause
-from ratebook.functions.cells import all_over, counts, each, with_calendar_year
+from ratebook.functions.cells import count_sql, mark_plain, with_calendar_year
+from ratebook.functions.wide import all_of, array_of, named, sum_present_sql
 from ratebook.layout import PAIR_KEY
 
 CAUSE_KEY = [*PAIR_KEY, "cause"]
@@ -31,7 +33,8 @@ SERIES_KEY = ["country", "sex", "cause"]
 # Rates are stated per this many people.
 RATE_BASE = 100_000
 
-CATEGORY_DEATHS = group_columns("deaths", AGE_CATEGORIES)
+CATEGORY_CELLS = group_cells("deaths", AGE_CATEGORIES)
+CATEGORY_DEATHS = list(CATEGORY_CELLS)
 GROUPS = range(len(ABRIDGED_GROUPS))
 GROUP_DEATHS = group_columns("deaths", ABRIDGED_GROUPS)
 GROUP_POPULATION = group_columns("pop", ABRIDGED_GROUPS)
@@ -40,18 +43,19 @@ LETTERS = string.ascii_uppercase
 
 def greatest_counts(rows: DataFrame, keys: Sequence[str], cells: Sequence[str]) -> DataFrame:
     """One row per key, with the greatest count of each cell."""
-    return rows.select(*keys, *counts(cells)).groupBy(*keys).agg(*each(cells, "MAX({0})"))
+    greatest = {cell: f"MAX({count_sql(cell)})" for cell in cells}
+    return mark_plain(rows, cells).groupBy(*keys).agg(*named(greatest))
 
 
-def category_deaths(deaths: DataFrame, keep: Sequence[str]) -> DataFrame:
-    """Each row's deaths by age category, in the columns ``CATEGORY_DEATHS``."""
-    cells = deaths.select(*keep, *counts(band_columns("deaths", KNOWN_AGE_BANDS)))
-    return cells.select(*keep, *group_sums("deaths", AGE_CATEGORIES))
+def summed_counts(rows: DataFrame, keys: Sequence[str], groups: Mapping[str, Sequence[str]]) -> DataFrame:
+    """One row per key, with the sum of the counts in each named group of cells; null where there is none."""
+    totals = {name: f"SUM({sum_present_sql(map(count_sql, cells))})" for name, cells in groups.items()}
+    return mark_plain(rows, [cell for cells in groups.values() for cell in cells]).groupBy(*keys).agg(*named(totals))
 
 
 def deaths_by_letter(causes: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Sum the numeric ``deaths`` of lettered causes per key: in all, and in ``by_letter``, an array from A to Z."""
-    spread = f"TRANSFORM(SEQUENCE(0, {len(LETTERS) - 1}), letter -> COALESCE(sums[letter], 0))"
+    in_order = f"TRANSFORM(SEQUENCE(0, {len(LETTERS) - 1}), letter -> COALESCE(sums[letter], 0))"
     return (
         causes.where(is_single_cause())
         .withColumn("letter", F.expr("ASCII(cause) - ASCII('A')"))
@@ -60,10 +64,15 @@ def deaths_by_letter(causes: DataFrame, keys: Sequence[str]) -> DataFrame:
         .agg(F.sum("deaths").alias("deaths"))
         .groupBy(*keys)
         .agg(F.sum("deaths").alias("deaths"), F.expr("MAP_FROM_ENTRIES(COLLECT_LIST(STRUCT(letter, deaths))) AS sums"))
-        .selectExpr(*keys, "deaths", f"{spread} AS by_letter")
+        .selectExpr(*keys, "deaths", f"{in_order} AS by_letter")
     )
 
 
+def keyed_causes(deaths: DataFrame) -> DataFrame:
+    """The rows of single causes that have a country, a sex and a four-digit year, with the year as an integer."""
+    return with_calendar_year(deaths.where("country IS NOT NULL AND sex IS NOT NULL").where(is_single_cause()))
+
+
 def place_totals(deaths: DataFrame) -> DataFrame:
     """The greatest all-ages ``deaths`` per country, year, sex, cause and ``admin1``, which is null for the nation."""
     rows = deaths.where("subdiv IS NULL").dropna(subset=CAUSE_KEY)
@@ -93,6 +102,15 @@ def national_bands(deaths: DataFrame, population: DataFrame, bands: Sequence[int
     return national_deaths(deaths, band_columns("deaths", bands)).join(residents, PAIR_KEY)
 
 
+def usable_cells(bands: Sequence[int]) -> tuple[list[str], list[str]]:
+    """SQL for the deaths and for the population of each band; both are 0 unless they can form a rate together."""
+    is_usable = {band: f"deaths{band} IS NOT NULL AND pop{band} > 0" for band in bands}
+    return (
+        [f"IF({is_usable[band]}, deaths{band}, 0)" for band in bands],
+        [f"IF({is_usable[band]}, pop{band}, 0)" for band in bands],
+    )
+
+
 def national_totals(deaths: DataFrame, population: DataFrame) -> DataFrame:
     """Per country, year, sex and cause: all-ages ``deaths``, where known, and a positive ``population``."""
     totals = national_bands(deaths, population, [1]).withColumnsRenamed({"deaths1": "deaths", "pop1": "population"})
@@ -102,11 +120,23 @@ def national_totals(deaths: DataFrame, population: DataFrame) -> DataFrame:
 def complete_population(population: DataFrame) -> DataFrame:
     """The national populations that are positive in all abridged age groups, in the columns ``GROUP_POPULATION``."""
     bands = national_population(population, band_columns("pop", KNOWN_AGE_BANDS))
-    return bands.select(*PAIR_KEY, *group_sums("pop", ABRIDGED_GROUPS)).where(all_over(GROUP_POPULATION, "{0} > 0"))
+    groups = bands.select(*PAIR_KEY, *group_sums("pop", ABRIDGED_GROUPS))
+    return groups.where(all_of(f"{group} > 0" for group in GROUP_POPULATION))
 
 
 def complete_age_groups(deaths: DataFrame, population: DataFrame) -> DataFrame:
     """The national causes with deaths (``GROUP_DEATHS``) in all abridged age groups, beside a complete population."""
     bands = national_deaths(deaths, band_columns("deaths", KNOWN_AGE_BANDS))
     groups = bands.select(*CAUSE_KEY, *group_sums("deaths", ABRIDGED_GROUPS))
-    return groups.where(all_over(GROUP_DEATHS, "{0} IS NOT NULL")).join(complete_population(population), PAIR_KEY)
+    complete = groups.where(all_of(f"{group} IS NOT NULL" for group in GROUP_DEATHS))
+    return complete.join(complete_population(population), PAIR_KEY)
+
+
+def group_rates() -> Column:
+    """For a row of :func:`complete_age_groups`: the array of its deaths per person, from the youngest group up."""
+    return array_of(f"{died} / {lived}" for died, lived in zip(GROUP_DEATHS, GROUP_POPULATION))
+
+
+def in_year(year: int, value: str) -> Column:
+    """An aggregate that picks the SQL ``value`` from the group's one row of that ``year``; null if there is none."""
+    return F.expr(f"MAX(IF(year = {year}, {value}, NULL))")

@@ -3,14 +3,16 @@
 from collections.abc import Sequence
 from itertools import combinations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from ratebook.functions.ages import AGE_CATEGORIES
+from ratebook.functions.ages import AGE_CATEGORIES, KNOWN_AGE_BANDS, band_columns, group_sums
 from ratebook.functions.causes import dotted_code, is_single_cause
-from ratebook.functions.cells import count_of, each, sum_over, sum_present, with_calendar_year
+from ratebook.functions.cells import count_of, counts
+from ratebook.functions.wide import add_up, named, sum_present, sums
+from ratebook.layout import PAIR_KEY
 from ratebook.operators.reshape import to_long
-from ratebook.plans.counts import CATEGORY_DEATHS, category_deaths
+from ratebook.plans.counts import CATEGORY_CELLS, CATEGORY_DEATHS, CAUSE_KEY, keyed_causes, summed_counts
 from ratebook.plans.pipeline.selection import REPORT_YEARS
 from ratebook.sinks import overwrite_csv
 from ratebook.sources.tables import TableFolder
@@ -24,18 +26,19 @@ def dashboard_cube(deaths: DataFrame) -> DataFrame:
     in columns until the end, so each row is expanded eight times instead of ninety-six.
     """
     filters = ["year", "sex", "cause_code"]
-    rows = with_calendar_year(deaths.where("country IS NOT NULL AND sex IS NOT NULL").where(is_single_cause()))
-    by_age = category_deaths(rows.withColumn("cause_code", dotted_code()), ["country", *filters])
+    bands = keyed_causes(deaths).select(*CAUSE_KEY, *counts(band_columns("deaths", KNOWN_AGE_BANDS)))
+    by_age = bands.select(*PAIR_KEY, dotted_code().alias("cause_code"), *group_sums("deaths", AGE_CATEGORIES))
     measures = [*CATEGORY_DEATHS, "all_ages"]
     subsets = [["country", *subset] for size in range(len(filters) + 1) for subset in combinations(filters, size)]
+    countries = {f"countries_{measure}": f"COUNT_IF({measure} > 0)" for measure in measures}
     cube = (
         by_age.withColumn("all_ages", sum_present(CATEGORY_DEATHS))
         .groupingSets(subsets, "country", *filters)
-        .agg(*each(measures, "SUM({0})"))
+        .agg(*sums(measures))
         .groupBy(*filters)
-        .agg(*each(measures, "SUM({0})"), *(F.expr(f"COUNT_IF({m} > 0) AS countries_{m}") for m in measures))
+        .agg(*sums(measures), *named(countries))
     )
-    values = {"deaths": measures, "countries": [f"countries_{measure}" for measure in measures]}
+    values = {"deaths": measures, "countries": list(countries)}
     return (
         to_long(cube, filters, "age_group_category", [*AGE_CATEGORIES, None], values)
         .where("deaths IS NOT NULL")
@@ -56,7 +59,7 @@ def deaths_by_year_wide(deaths: DataFrame, years: Sequence[int] = REPORT_YEARS)
         .withColumn("deaths", count_of("deaths1"))
         .groupBy("country", "sex", dotted_code().alias("cause_code"))
         .agg(*(F.expr(f"SUM(deaths) FILTER (WHERE year = '{year}') AS {name}") for year, name in columns.items()))
-        .withColumn("years_reported", sum_over(columns.values(), "INT({0} IS NOT NULL)"))
+        .withColumn("years_reported", add_up(f"INT({name} IS NOT NULL)" for name in columns.values()))
     )
 
 
@@ -65,3 +68,39 @@ def run_deaths_by_year_wide(spark: SparkSession, data_dir: str, output_dir: str
     wide = stage(deaths_by_year_wide(TableFolder(spark, data_dir).read("deaths_icd10")), "deaths-by-year")
     overwrite_csv(wide, f"{output_dir or new_folder(spark, 'export')}/deaths_by_year")
     return wide
+
+
+def suppress_small_counts(deaths: DataFrame, least_shown: int = 5) -> DataFrame:
+    """Deaths per country, year, sex, cause and age category, with counts that could point to a person hidden.
+
+    A count from 1 to below ``least_shown`` is hidden as 'small'. Where it is the only one of its cause, the
+    ``all_ages`` total would give it away, so the next smallest is hidden too, as 'covering'. A small total is hidden
+    as well. Only that total is guarded: publishing others, such as :func:`dashboard_cube`, can undo the hiding.
+    """
+    keys = [*PAIR_KEY, "cause_code"]
+    rows = keyed_causes(deaths).withColumn("cause_code", dotted_code())
+    causes = summed_counts(rows, keys, CATEGORY_CELLS)
+    from_smallest = Window.partitionBy(*keys).orderBy(F.col("deaths") == 0, "deaths", "age_group_category")
+    all_ages = from_smallest.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    follows_only_small = (F.row_number().over(from_smallest) == 2) & (F.lag("deaths").over(from_smallest) < least_shown)
+    hidden = (
+        F.when(F.col("deaths") == 0, None)
+        .when(F.col("deaths") < least_shown, "small")
+        .when(follows_only_small, "covering")
+    )
+    return (
+        to_long(causes, keys, "age_group_category", AGE_CATEGORIES, {"deaths": CATEGORY_DEATHS})
+        .where("deaths IS NOT NULL")
+        .withColumns({"hidden": hidden, "all_ages": F.sum("deaths").over(all_ages)})
+        .withColumns(
+            {
+                "deaths": F.expr("IF(hidden IS NULL, deaths, NULL)"),
+                "all_ages": F.expr(f"IF(all_ages = 0 OR all_ages >= {least_shown}, all_ages, NULL)"),
+            }
+        )
+    )
+
+
+def run_suppress_small_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Prepare deaths by cause and age category for publication, hiding counts below five."""
+    return suppress_small_counts(TableFolder(spark, data_dir).read("deaths_icd10"))

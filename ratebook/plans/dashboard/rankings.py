@@ -9,9 +9,9 @@ from pyspark.sql import functions as F
 
 from ratebook.functions.ages import AGE_CATEGORIES
 from ratebook.functions.causes import dotted_code, is_single_cause
-from ratebook.functions.cells import count_of, each, with_calendar_year
+from ratebook.functions.cells import count_of
 from ratebook.operators.reshape import to_long
-from ratebook.plans.counts import CATEGORY_DEATHS, category_deaths
+from ratebook.plans.counts import CATEGORY_CELLS, CATEGORY_DEATHS, keyed_causes, summed_counts
 from ratebook.plans.pipeline.selection import REPORT_YEARS
 from ratebook.sources.tables import TableFolder
 
@@ -20,7 +20,7 @@ def cause_share_by_age(deaths: DataFrame) -> DataFrame:
     """Each cause's share of the deaths of a country and age category, and the running share from the top down."""
     keys = ["country", "cause_code"]
     rows = deaths.where(F.col("country").isNotNull() & is_single_cause()).withColumn("cause_code", dotted_code())
-    sums = category_deaths(rows, keys).groupBy(*keys).agg(*each(CATEGORY_DEATHS, "SUM({0})"))
+    sums = summed_counts(rows, keys, CATEGORY_CELLS)
 
     from_top = Window.partitionBy("country", "age_group_category").orderBy(F.desc("deaths"), "cause_code")
     total = F.sum("deaths").over(from_top.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing))
@@ -45,7 +45,7 @@ def leading_causes_with_titles(deaths: DataFrame, countries: DataFrame, codes: D
     """
     report = ["country", "year", "sex", "icd_code"]
     leading = (
-        with_calendar_year(deaths.where("country IS NOT NULL AND sex IS NOT NULL").where(is_single_cause()))
+        keyed_causes(deaths)
         .groupBy(*report, "cause")
         .agg(F.sum(count_of("deaths1")).alias("deaths"))
         .where("deaths > 0")

@@ -4,7 +4,8 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ratebook.functions.ages import WAREHOUSE_CATEGORIES
-from ratebook.functions.cells import each, lenient_year
+from ratebook.functions.cells import lenient_year
+from ratebook.functions.wide import sums
 from ratebook.operators.reshape import to_long
 from ratebook.plans.pipeline.paired_sums import DEATH_SUMS, denominators, paired_sums, percentage_rows, pool
 from ratebook.plans.pipeline.selection import DEFAULT_SELECTION, Selection
@@ -18,10 +19,11 @@ def _selected_sums(sources: SourceTables, selection: Selection) -> DataFrame:
 
 def top_causes_by_age(sources: SourceTables, selection: Selection = DEFAULT_SELECTION, top: int = 10) -> DataFrame:
     """The ``top`` causes of each age category over all selected years, with their share of the category's deaths."""
-    per_cause = _selected_sums(sources, selection).groupBy("cause_code").agg(*each(DEATH_SUMS, "COALESCE(SUM({0}), 0)"))
+    per_cause = _selected_sums(sources, selection).groupBy("cause_code").agg(*sums(DEATH_SUMS))
     category = Window.partitionBy("age_group_category")
     return (
         to_long(per_cause, ["cause_code"], "age_group_category", WAREHOUSE_CATEGORIES, {"deaths": DEATH_SUMS})
+        .withColumn("deaths", F.expr("COALESCE(deaths, 0)"))
         .select(
             "age_group_category",
             F.row_number().over(category.orderBy(F.desc("deaths"), "cause_code")).alias("cause_rank"),
@@ -56,5 +58,6 @@ def death_trend_by_age(percentages: DataFrame) -> DataFrame:
 
 def run_death_trend_by_age(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show the selected country's mortality over the years, for each age category and sex."""
-    sums = _selected_sums(TableFolder(spark, data_dir).sources(), DEFAULT_SELECTION).withColumn("year", lenient_year())
-    return death_trend_by_age(percentage_rows(pool(sums, ["year", "sex", "cause_code"])))
+    paired = _selected_sums(TableFolder(spark, data_dir).sources(), DEFAULT_SELECTION)
+    pooled = pool(paired.withColumn("year", lenient_year()), ["year", "sex", "cause_code"])
+    return death_trend_by_age(percentage_rows(pooled))

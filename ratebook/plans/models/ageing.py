@@ -7,8 +7,8 @@ from pyspark.sql import functions as F
 
 from ratebook.functions.ages import middle_age
 from ratebook.functions.causes import is_total
-from ratebook.functions.cells import all_over, array_over, sum_over
-from ratebook.plans.counts import SERIES_KEY, national_bands
+from ratebook.functions.wide import add_up, all_of, array_of
+from ratebook.plans.counts import SERIES_KEY, national_bands, usable_cells
 from ratebook.sources.tables import TableFolder
 
 # Ages 30 to 84.
@@ -40,19 +40,19 @@ def ageing_curve_fit(deaths: DataFrame, population: DataFrame, min_bands: int =
 
     Years are pooled, and the curve is the Poisson maximum-likelihood fit, so it reproduces the total deaths.
     """
-    is_usable = "deaths{0} IS NOT NULL AND pop{0} > 0"
+    died, lived = usable_cells(ADULT_BANDS)
     places = range(len(ADULT_BANDS))
     fit = F.pandas_udf(_fit_exponential, "slope double, exposure double")
     return (
         national_bands(deaths, population, ADULT_BANDS)
         .groupBy(*SERIES_KEY)
         .agg(
-            array_over(ADULT_BANDS, f"SUM(IF({is_usable}, deaths{{0}}, 0))").alias("died"),
-            array_over(ADULT_BANDS, f"SUM(IF({is_usable}, pop{{0}}, 0D))").alias("lived"),
+            array_of(f"SUM({cell})" for cell in died).alias("died"),
+            array_of(f"SUM(DOUBLE({cell}))" for cell in lived).alias("lived"),
         )
-        .where(sum_over(places, "INT(died[{0}] > 0)") >= min_bands)
-        .withColumn("deaths", sum_over(places, "died[{0}]"))
-        .withColumn("age_sum", sum_over(enumerate(_YEARS_FROM_ANCHOR), "died[{0[0]}] * {0[1]}D"))
+        .where(add_up(f"INT(died[{place}] > 0)" for place in places) >= min_bands)
+        .withColumn("deaths", add_up(f"died[{place}]" for place in places))
+        .withColumn("age_sum", add_up(f"died[{place}] * {age}D" for place, age in enumerate(_YEARS_FROM_ANCHOR)))
         .withColumn("fit", fit("lived", F.expr("age_sum / deaths")))
         .selectExpr(*SERIES_KEY, "deaths", "deaths / fit.exposure AS rate_at_60", "EXP(fit.slope) AS yearly_factor")
     )
@@ -85,8 +85,8 @@ def age_year_factor_model(deaths: DataFrame, population: DataFrame, min_years: i
     fit = F.pandas_udf(_fit_one_factor, "array<double>")
     return (
         national_bands(deaths.where(is_total()), population, ADULT_BANDS)
-        .where(all_over(ADULT_BANDS, "deaths{0} > 0 AND pop{0} > 0"))
-        .withColumn("rates", array_over(ADULT_BANDS, "deaths{0} / pop{0}"))
+        .where(all_of(f"deaths{band} > 0 AND pop{band} > 0" for band in ADULT_BANDS))
+        .withColumn("rates", array_of(f"deaths{band} / pop{band}" for band in ADULT_BANDS))
         .groupBy("country", "sex")
         .agg(F.expr("SORT_ARRAY(COLLECT_LIST(STRUCT(year, rates))) AS surface"))
         .where(F.size("surface") >= min_years)

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from ratebook.functions.ages import AGE_CATEGORIES, KNOWN_AGE_BANDS, band_columns, group_columns, group_sums
 from ratebook.functions.causes import is_single_cause
-from ratebook.functions.cells import each
+from ratebook.functions.wide import named, sums
 from ratebook.layout import PAIR_KEY
 from ratebook.operators.reshape import to_long
 from ratebook.plans.counts import CATEGORY_DEATHS, deaths_by_letter, national_deaths, national_population
@@ -27,14 +27,14 @@ def _age_features(causes: DataFrame, population: DataFrame) -> DataFrame:
         national_deaths(causes, band_columns("deaths", KNOWN_AGE_BANDS))
         .select(*PAIR_KEY, *group_sums("deaths", AGE_CATEGORIES))
         .groupBy(*PAIR_KEY)
-        .agg(*each(CATEGORY_DEATHS, "SUM({0})"))
+        .agg(*sums(CATEGORY_DEATHS))
         .join(residents.select(*PAIR_KEY, *group_sums("pop", AGE_CATEGORIES)), PAIR_KEY, "left")
     )
     return (
         to_long(by_sex.repartition(*_REPORT), _REPORT, "feature", AGE_CATEGORIES, values)
         .where("deaths IS NOT NULL")
         .groupBy(*_REPORT, "feature")
-        .agg(*each(values, "SUM({0})"), F.expr("SUM(deaths) FILTER (WHERE residents > 0) + 0.5D AS matched"))
+        .agg(*sums(values), F.expr("SUM(deaths) FILTER (WHERE residents > 0) + 0.5D AS matched"))
         .withColumn("total", F.sum("deaths").over(Window.partitionBy(*_REPORT)))
         .where("total > 0")
         .selectExpr(
@@ -70,7 +70,7 @@ def anomalous_reports(deaths: DataFrame, population: DataFrame) -> DataFrame:
     The usual level and spread of each feature are its median and quartiles over all reports, which the outliers
     themselves cannot move. A report's deviation is measured against that spread plus its own sampling noise, so
     small countries are not flagged for chance alone. A family's score is its root mean square deviation, about 1
-    for an ordinary report. ``anomaly_score`` is the highest of the three, and ``strongest_signal`` says where to look.
+    for an ordinary report. ``anomaly_score`` is the highest of the three; ``strongest_signal`` says where to look.
     """
     causes = deaths.where(is_single_cause())
     features = stage(_age_features(causes, population).unionByName(_cause_features(causes)), "features")
@@ -81,15 +81,14 @@ def anomalous_reports(deaths: DataFrame, population: DataFrame) -> DataFrame:
         .where("is_used")
     )
     spread = f"(quartiles[2] - quartiles[0]) / {_QUARTILE_SPAN}"
-    scores = {f"{family}_score": f"SQRT(AVG(deviation * deviation) FILTER (WHERE family = '{family}'))" for family in FAMILIES}
+    scores = {
+        f"{family}_score": f"SQRT(AVG(deviation * deviation) FILTER (WHERE family = '{family}'))" for family in FAMILIES
+    }
     return (
         features.join(F.broadcast(norms), ["family", "feature"])
         .withColumn("deviation", F.expr(f"(value - quartiles[1]) / SQRT(POWER({spread}, 2) + noise)"))
         .groupBy(*_REPORT)
-        .agg(
-            *(F.expr(score).alias(name) for name, score in scores.items()),
-            F.expr("MAX(STRUCT(ABS(deviation), deviation, family, feature)) AS strongest"),
-        )
+        .agg(*named(scores), F.expr("MAX(STRUCT(ABS(deviation), deviation, family, feature)) AS strongest"))
         .selectExpr(
             *_REPORT,
             f"GREATEST({', '.join(scores)}) AS anomaly_score",

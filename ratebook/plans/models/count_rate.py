@@ -15,8 +15,8 @@ from pyspark.sql import functions as F
 
 from ratebook.errors import ConvergenceError
 from ratebook.functions.causes import is_total
-from ratebook.functions.cells import array_over
-from ratebook.plans.counts import national_bands
+from ratebook.functions.wide import array_of
+from ratebook.plans.counts import national_bands, usable_cells
 from ratebook.sources.tables import TableFolder
 from ratebook.workspace import checkpoint
 
@@ -124,11 +124,10 @@ def _fit_shared_factors(countries: DataFrame, years: np.ndarray) -> np.ndarray:
 
 def count_rate_model(deaths: DataFrame, population: DataFrame) -> DataFrame:
     """Observed and expected deaths per country, year and sex, under the maximum-likelihood fit to all of them."""
-    is_usable = "deaths{0} IS NOT NULL AND pop{0} > 0"
+    died, lived = usable_cells(MODEL_BANDS)
     countries = checkpoint(
         national_bands(deaths.where(is_total()), population, MODEL_BANDS)
-        .withColumn("died", array_over(MODEL_BANDS, f"IF({is_usable}, deaths{{0}}, 0)"))
-        .withColumn("lived", array_over(MODEL_BANDS, f"IF({is_usable}, pop{{0}}, 0)"))
+        .withColumns({"died": array_of(died), "lived": array_of(lived)})
         .where("ARRAY_MAX(died) > 0")
         .groupBy("country")
         .agg(F.expr("COLLECT_LIST(STRUCT(year, sex, died, lived)) AS reports"))

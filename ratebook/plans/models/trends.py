@@ -103,8 +103,8 @@ def death_rate_forecast(
 ) -> DataFrame:
     """Each series' rate for the ``horizon`` years after ``last_year``, from data up to that year only.
 
-    A line is fitted with weights that fall by ``decay`` per year of age. A noisy slope is then shrunk toward
-    the mean slope of its cause in all countries, from which true slopes are taken to differ by about ``slope_spread``.
+    A line is fitted with weights that fall by ``decay`` per year of age. A noisy slope is then shrunk toward the
+    mean slope of its cause in all countries, from which true slopes are taken to differ by about ``slope_spread``.
     """
     # Weights stop falling after fifty years, so that those of an ancient series do not vanish.
     history = (
@@ -148,3 +148,30 @@ def run_death_rate_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     """Forecast each cause's death rate for the five years after the report period."""
     tables = TableFolder(spark, data_dir)
     return death_rate_forecast(tables.read("deaths_icd10"), tables.read("population"))
+
+
+def forecast_backtest(deaths: DataFrame, population: DataFrame, last_year: int = REPORT_YEARS[-1]) -> DataFrame:
+    """How well :func:`death_rate_forecast` foresaw the years after ``last_year`` that have since been reported.
+
+    Per cause and number of ``years_ahead``: the mean absolute error of the log rate, for the forecast and for simply
+    carrying the last rate forward. A ``relative_error`` below 1 means that the forecast is worth using for that cause,
+    and a positive ``bias`` that it runs high.
+    """
+    return (
+        death_rate_forecast(deaths, population, last_year)
+        .join(_log_rates(deaths, population).where(F.col("year") > last_year), [*SERIES_KEY, "year"])
+        .groupBy("cause", (F.col("year") - last_year).alias("years_ahead"))
+        .agg(
+            F.expr("COUNT(*) AS series"),
+            F.expr("AVG(LN(forecast_rate) - log_rate) AS bias"),
+            F.expr("AVG(ABS(LN(forecast_rate) - log_rate)) AS forecast_error"),
+            F.expr("AVG(ABS(LN(last_rate) - log_rate)) AS last_rate_error"),
+        )
+        .withColumn("relative_error", F.try_divide("forecast_error", "last_rate_error"))
+    )
+
+
+def run_forecast_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Score the forecasts against the years reported since, by cause and years ahead."""
+    tables = TableFolder(spark, data_dir)
+    return forecast_backtest(tables.read("deaths_icd10"), tables.read("population"))

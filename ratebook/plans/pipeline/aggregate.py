@@ -8,7 +8,7 @@ from pyspark.sql.types import FloatType, IntegerType, StringType, StructField, S
 
 from ratebook.functions.ages import OLDEST_CATEGORY, WAREHOUSE_CATEGORIES, AgeGrouping, category_of
 from ratebook.functions.causes import dotted_code, is_single_cause
-from ratebook.functions.cells import lenient_year, numbers
+from ratebook.functions.cells import lenient_year, number_of
 from ratebook.plans.pipeline.prepare import prepare
 from ratebook.plans.pipeline.selection import DEFAULT_SELECTION, Selection
 from ratebook.sinks import WarehouseTable
@@ -49,7 +49,8 @@ def death_percentages(
         "sex",
         category_of("age_group", categories, OLDEST_CATEGORY).alias("age_group_category"),
         dotted_code().alias("cause_code"),
-        *numbers(["death_count", "population"]),
+        number_of("death_count").alias("death_count"),
+        number_of("population").alias("population"),
     )
     ratio_of_sums = F.expr(percentage("SUM(death_count)", "SUM(population)"))
     return cells.groupBy(*scope, *WAREHOUSE_KEY).agg(ratio_of_sums.alias("death_percentage"))

@@ -6,7 +6,7 @@ from ratebook import layout
 from ratebook.operators.reshape import to_long
 from ratebook.sinks import overwrite_parquet
 from ratebook.sources.tables import TableFolder
-from ratebook.workspace import new_folder
+from ratebook.workspace import new_folder, spread
 
 BAND_LABELS = [str(band) for band in layout.BANDS]
 INFANT_LABELS = [f"IM{band}" for band in layout.INFANT_BANDS]
@@ -20,7 +20,7 @@ def deaths_long(deaths: DataFrame) -> DataFrame:
 
 def run_deaths_long(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Publish the deaths of all four revisions as one long table."""
-    long = deaths_long(TableFolder(spark, data_dir).all_deaths())
+    long = deaths_long(spread(TableFolder(spark, data_dir).all_deaths()))
     return overwrite_parquet(long, f"{output_dir or new_folder(spark, 'long')}/deaths_long")
 
 

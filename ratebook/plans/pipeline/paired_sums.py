@@ -7,13 +7,14 @@ Both sides can be aggregated before they meet, so neither fan-out nor a hot key
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
-from ratebook.functions.ages import WAREHOUSE_CATEGORIES, band_columns, group_columns, group_sums
+from ratebook.functions.ages import WAREHOUSE_CATEGORIES, band_columns, group_cells, group_columns
 from ratebook.functions.causes import dotted_code, is_single_cause
-from ratebook.functions.cells import each, lenient_year, numbers
+from ratebook.functions.cells import lenient_year, mark_plain, number_sql
+from ratebook.functions.wide import named, sum_present_sql, sums
 from ratebook.layout import BANDS, PAIR_KEY
 from ratebook.operators.reshape import to_long
 from ratebook.plans.pipeline.aggregate import WAREHOUSE_SCHEMA, percentage
@@ -27,12 +28,14 @@ ALL_COUNTRIES_SCHEMA = StructType([StructField("country", StringType()), *WAREHO
 
 
 def _category_sums(rows: DataFrame, keys: Sequence[str], prefix: str) -> DataFrame:
-    cells = rows.select(*keys, *numbers(band_columns(prefix, BANDS)))
-    return (
-        cells.select(*keys, *group_sums(prefix, WAREHOUSE_CATEGORIES))
-        .groupBy(*keys)
-        .agg(F.count("*").alias(f"{prefix}_rows"), *each(group_columns(prefix, WAREHOUSE_CATEGORIES), "SUM({0})"))
-    )
+    categories = group_cells(prefix, WAREHOUSE_CATEGORIES)
+    totals = {name: f"SUM({sum_present_sql(map(number_sql, cells))})" for name, cells in categories.items()}
+    marked = mark_plain(rows, band_columns(prefix, BANDS))
+    return marked.groupBy(*keys).agg(F.count("*").alias(f"{prefix}_rows"), *named(totals))
+
+
+def _times(columns: Sequence[str], factor: str) -> list[Column]:
+    return named({column: f"{column} * {factor}" for column in columns})
 
 
 def denominators(population: DataFrame, countries: DataFrame | None = None) -> DataFrame:
@@ -40,11 +43,11 @@ def denominators(population: DataFrame, countries: DataFrame | None = None) -> D
 
     With ``countries``, both count once per name of the country, and a country without one is left out.
     """
-    sums = _category_sums(population, PAIR_KEY, "pop")
+    totals = _category_sums(population, PAIR_KEY, "pop")
     if countries is None:
-        return sums
+        return totals
     names = countries.groupBy("country").agg(F.count("*").alias("names"))
-    return sums.join(names, "country").select(*PAIR_KEY, *each(["pop_rows", *POPULATION_SUMS], "{0} * names"))
+    return totals.join(names, "country").select(*PAIR_KEY, *_times(["pop_rows", *POPULATION_SUMS], "names"))
 
 
 def paired_sums(deaths: DataFrame, population_sums: DataFrame) -> DataFrame:
@@ -54,19 +57,19 @@ def paired_sums(deaths: DataFrame, population_sums: DataFrame) -> DataFrame:
     return (
         _category_sums(causes, keys, "deaths")
         .join(population_sums, PAIR_KEY)
-        .select(*keys, *each(DEATH_SUMS, "{0} * pop_rows"), *each(POPULATION_SUMS, "{0} * deaths_rows"))
+        .select(*keys, *_times(DEATH_SUMS, "pop_rows"), *_times(POPULATION_SUMS, "deaths_rows"))
     )
 
 
-def pool(sums: DataFrame, keys: Sequence[str]) -> DataFrame:
+def pool(paired: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Add up paired sums by ``keys``."""
-    return sums.groupBy(*keys).agg(*each(DEATH_SUMS + POPULATION_SUMS, "SUM({0})"))
+    return paired.groupBy(*keys).agg(*sums(DEATH_SUMS + POPULATION_SUMS))
 
 
-def percentage_rows(sums: DataFrame, scope: Sequence[str] = ()) -> DataFrame:
+def percentage_rows(paired: DataFrame, scope: Sequence[str] = ()) -> DataFrame:
     """Six warehouse rows, one per age category, for each row of paired sums."""
     values = {"death_percentage": list(map(percentage, DEATH_SUMS, POPULATION_SUMS))}
-    long = to_long(sums, [*scope, "year", "sex", "cause_code"], "age_group_category", WAREHOUSE_CATEGORIES, values)
+    long = to_long(paired, [*scope, "year", "sex", "cause_code"], "age_group_category", WAREHOUSE_CATEGORIES, values)
     return long.select(*scope, *WAREHOUSE_SCHEMA.names)
 
 

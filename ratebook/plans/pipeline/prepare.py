@@ -13,14 +13,15 @@ from pyspark.sql import functions as F
 
 from ratebook import layout
 from ratebook.errors import EmptySelectionError
-from ratebook.functions.cells import numbers
+from ratebook.functions.cells import number_of
+from ratebook.functions.wide import all_of
 from ratebook.layout import PAIR_KEY
-from ratebook.operators.joins import balanced_join, count_pairs
+from ratebook.operators.joins import balanced_join, count_pairs, key_sizes
 from ratebook.operators.reshape import require_columns, to_long
 from ratebook.plans.pipeline.selection import DEFAULT_SELECTION, EVERYTHING, Selection
 from ratebook.sinks import log_preview, overwrite_parquet
 from ratebook.sources.tables import SourceTables, TableFolder
-from ratebook.workspace import new_folder
+from ratebook.workspace import checkpoint, new_folder
 
 DEFAULT_FILE_COUNT = 4
 MAX_ROWS_PER_FILE = 5_000_000
@@ -36,7 +37,7 @@ def pairing_sides(sources: SourceTables, scope: Sequence[str] = ()) -> tuple[Dat
     population = require_columns(sources.population, [*scope, *layout.REQUIRED_POPULATION_COLUMNS], "population")
     countries = require_columns(sources.countries, [*scope, *layout.REQUIRED_COUNTRIES_COLUMNS], "country names")
     named = population.join(countries.withColumnRenamed("name", "country_name"), [*scope, "country"])
-    has_key = " AND ".join(f"{key} IS NOT NULL" for key in PAIR_KEY)
+    has_key = all_of(f"{key} IS NOT NULL" for key in PAIR_KEY)
     # Infant cells have no population to be paired with.
     return deaths.where(has_key).drop(*layout.INFANT_CELLS), named.where(has_key)
 
@@ -49,11 +50,14 @@ def cleaned_rows(pairs: DataFrame, scope: Sequence[str] = ()) -> DataFrame:
     return long.select(*scope, *PAIR_KEY, "age_group", *described, *cells, "country_name")
 
 
-def _some_joined_rows(sources: SourceTables) -> DataFrame:
-    """Rows of the unselected join to look at, at the cost of a lookup instead of the whole join."""
+def _some_joined_rows(sources: SourceTables, cleaned: DataFrame) -> DataFrame:
+    """Rows of the unselected join to look at, at the cost of a lookup instead of the whole join.
+
+    The selected rows are part of that join too, and fill up if the rows looked up find no partner.
+    """
     names = sources.countries.withColumnRenamed("name", "country_name")
     pairs = sources.deaths.limit(_PREVIEW_CANDIDATES).join(sources.population, PAIR_KEY).join(names, "country")
-    return cleaned_rows(pairs)
+    return cleaned_rows(pairs).unionByName(cleaned)
 
 
 def prepare(
@@ -70,16 +74,16 @@ def prepare(
     a shuffle. ``preview`` logs five rows from before the selection and five from after it.
     """
     deaths, population = pairing_sides(selection.narrow(sources))
-    if preview:
-        log_preview(_some_joined_rows(sources), "Joined rows")
-    row_count = count_pairs(deaths, population, PAIR_KEY) * len(layout.BANDS)
+    sizes = checkpoint(key_sizes(deaths, population, PAIR_KEY))
+    row_count = count_pairs(sizes) * len(layout.BANDS)
     if row_count == 0:
         raise EmptySelectionError(f"No deaths with population and a country name for {selection}")
-    pairs = balanced_join(deaths, population, PAIR_KEY)
+    pairs = balanced_join(deaths, population, PAIR_KEY, sizes=sizes)
     if file_count is not None:
         pairs = pairs.repartition(max(file_count, math.ceil(row_count / MAX_ROWS_PER_FILE)))
     cleaned = overwrite_parquet(cleaned_rows(pairs), cleaned_dir)
     if preview:
+        log_preview(_some_joined_rows(sources, cleaned), "Joined rows")
         log_preview(cleaned, "Selected rows")
     return cleaned
 
@@ -92,10 +96,9 @@ def run_prepare_cleaned_set(spark: SparkSession, data_dir: str, output_dir: str
 
 def control_totals(cleaned: DataFrame) -> DataFrame:
     """Rows and sums of a cleaned set per country, year and revision, to reconcile a load with its source."""
-    keys = ["country", "year", "icd_code"]
     return (
-        cleaned.select(*keys, *numbers(["death_count", "population"]))
-        .groupBy(*keys)
+        cleaned.withColumns({cell: number_of(cell) for cell in ("death_count", "population")})
+        .groupBy("country", "year", "icd_code")
         .agg(
             F.count("*").alias("row_count"),
             F.count("death_count").alias("numeric_deaths"),

@@ -12,8 +12,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ratebook import layout
-from ratebook.functions.cells import array_over
 from ratebook.functions.files import by_kind_of_file, revision_of_file
+from ratebook.functions.wide import constant_array
 from ratebook.layout import PAIR_KEY, RELEASE_KEY
 from ratebook.operators.joins import balanced_join
 from ratebook.plans.ingest.extraction import blocks_of, route_files, stage_files, unreadable_archives
@@ -32,7 +32,8 @@ _ALL_REQUIRED_COLUMNS = [*layout.REQUIRED_DEATHS_COLUMNS, *layout.POPULATION_CEL
 
 def _selected_records(blocks: DataFrame, selection: Selection, columns: Sequence[str]) -> DataFrame:
     """The selected records of the routed files of all kinds, parsed in one pass."""
-    records = records_by_name(blocks_of(route_files(blocks), blocks), [*RELEASE_KEY, "file_name"], columns)
+    routed = blocks_of(route_files(blocks), blocks)
+    records = records_by_name(routed, [*RELEASE_KEY, "file_name"], columns, wanted_value=selection.country)
     has_no_year = F.col("file_name") == layout.COUNTRIES_FILE
     return records.where(selection.has_country() & (selection.has_year() | has_no_year))
 
@@ -66,11 +67,11 @@ def _gate(objects: DataFrame, blocks: DataFrame, records: DataFrame) -> DataFram
         findings = findings.unionByName(more, allowMissingColumns=True)
 
     delivered = F.collect_set("file_name")
-    absent_parts = F.array_except(array_over(layout.ICD10_FILES, "'{0}'"), delivered)
+    absent_parts = F.array_except(constant_array(layout.ICD10_FILES), delivered)
     status = (
         F.when(F.count("error") > 0, "bad_archive")
         .when(F.size(absent_parts) == len(layout.ICD10_FILES), "no_icd10_file")
-        .when(F.size(F.array_except(array_over(_INDISPENSABLE_FILES, "'{0}'"), delivered)) > 0, "missing_file")
+        .when(F.size(F.array_except(constant_array(_INDISPENSABLE_FILES), delivered)) > 0, "missing_file")
         .when(F.bool_or("lacks_column"), "missing_column")
         .when(F.bool_or("has_pairs"), "ok")
         .otherwise("empty_selection")

@@ -6,7 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ratebook.functions.causes import is_single_cause
-from ratebook.functions.cells import count_of, packed, sum_or_zero
+from ratebook.functions.cells import count_of, packed
+from ratebook.functions.wide import sum_or_zero
 from ratebook.layout import ALL_CAUSES, BANDS, PAIR_KEY, RECORD_KEY, VALUE_COLUMNS
 from ratebook.sources.tables import TableFolder
 

@@ -4,7 +4,8 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ratebook.functions.causes import is_total
-from ratebook.functions.cells import counts, sum_over, sum_present
+from ratebook.functions.cells import counts
+from ratebook.functions.wide import add_up, named, sum_present
 from ratebook.layout import BANDS, COUNT_CELLS, DEATH_CELLS, INFANT_CELLS, RECORD_KEY, REPORT_KEY
 from ratebook.operators.reshape import to_long
 from ratebook.plans.counts import CAUSE_KEY, place_totals
@@ -30,16 +31,14 @@ def run_age_total_check(spark: SparkSession, data_dir: str) -> DataFrame:
 def all_causes_total_check(deaths: DataFrame) -> DataFrame:
     """Per report: in how many bands the all-causes row differs from the sum of the others. Copies count once."""
     report = ["icd_code", *REPORT_KEY]
-    per_band = [
-        *(F.expr(f"MAX(IF(is_total, deaths{band}, NULL)) AS stated{band}") for band in BANDS),
-        *(F.expr(f"SUM(IF(is_total, 0, COALESCE(deaths{band}, 0))) AS summed{band}") for band in BANDS),
-    ]
+    stated = {f"stated{band}": f"MAX(IF(is_total, deaths{band}, NULL))" for band in BANDS}
+    summed = {f"summed{band}": f"SUM(IF(is_total, 0, COALESCE(deaths{band}, 0)))" for band in BANDS}
     return (
         deaths.distinct()
         .select(*report, is_total().alias("is_total"), *counts(DEATH_CELLS))
         .groupBy(*report)
-        .agg(F.bool_or("is_total").alias("has_total"), *per_band)
-        .withColumn("bands_off", sum_over(BANDS, "IF(stated{0} <> summed{0}, 1, 0)"))
+        .agg(F.bool_or("is_total").alias("has_total"), *named(stated), *named(summed))
+        .withColumn("bands_off", add_up(f"IF(stated{band} <> summed{band}, 1, 0)" for band in BANDS))
         .selectExpr(
             *report,
             "stated1 AS stated_total",

@@ -1,66 +1,90 @@
 """Checks of single values against the published formats."""
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Mapping
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ratebook import layout
-from ratebook.functions.cells import COUNT_PATTERN, YEAR_PATTERN, array_over, each, match_sql
+from ratebook.functions.cells import COUNT_PATTERN, YEAR_PATTERN, are_counts, is_count_sql, mark_plain, match_sql
+from ratebook.functions.wide import array_of, literal_sql
 from ratebook.operators.joins import Lookup
-from ratebook.operators.reshape import to_long, union_by_name
+from ratebook.operators.reshape import union_by_name
 from ratebook.sinks import overwrite_parquet
-from ratebook.sources.tables import TableFolder
+from ratebook.sources.tables import DEATHS_TABLES, TableFolder
 from ratebook.workspace import new_folder
 
-# The valid form of each column that preparation needs.
-VALID_FORMS = {
+# The valid form of each key column that preparation needs.
+KEY_FORMS = {
     "country": "[1-9][0-9]*",
     "year": YEAR_PATTERN,
     "list": "[0-9A-Z]{3}",
     "cause": "[0-9A-Z]{3,4}",
     "sex": "[129]",
-    **dict.fromkeys(layout.COUNT_CELLS + layout.POPULATION_CELLS, COUNT_PATTERN),
 }
+# A column that is null in every row, so that its nulls count the rows.
+_EVERY_ROW = "every_row"
 
 
-def _is_valid(column: str) -> str:
-    return match_sql(column, VALID_FORMS[column])
+def _checked_columns(table: DataFrame) -> list[str]:
+    return [name for name in table.columns if name in (*KEY_FORMS, *layout.COUNT_CELLS, *layout.POPULATION_CELLS)]
 
 
-def _profile(table: DataFrame, table_name: str, columns: Sequence[str]) -> DataFrame:
-    malformed = {name: f"IF(NOT {_is_valid(name)}, {name}, NULL)" for name in columns}
-    totals = table.selectExpr(
-        "COUNT(*) AS total",
-        *(f"STRUCT(COUNT({name}) filled, COUNT({bad}) bad, MIN({bad}) example) {name}" for name, bad in malformed.items()),
-    )
-    return to_long(totals, ["total"], "column_name", columns, {"found": columns}).select(
-        F.lit(table_name).alias("table_name"),
-        "column_name",
-        F.expr("total - found.filled AS null_count"),
-        F.expr("found.filled - found.bad AS valid_count"),
-        F.expr("found.bad AS malformed_count"),
-        "found.example",
+def _invalid_values(table: DataFrame) -> DataFrame:
+    """One row of ``column_name`` and ``value`` for each null or malformed value."""
+    columns = _checked_columns(table)
+    key_checks = " ".join(f"WHEN '{key}' THEN {match_sql('value', form)}" for key, form in KEY_FORMS.items())
+    return (
+        mark_plain(table, [name for name in columns if name not in KEY_FORMS])
+        .withColumn(_EVERY_ROW, F.lit(None).cast("string"))
+        .unpivot("is_plain", [*columns, _EVERY_ROW], "column_name", "value")
+        .where(f"CASE column_name {key_checks} ELSE {is_count_sql('value')} END IS NOT TRUE")
+        .drop("is_plain")
     )
 
 
 def validation_report(tables: Mapping[str, DataFrame]) -> DataFrame:
     """Null, valid and malformed values per named table and needed column, with the least malformed as an example.
 
-    Each table is scanned once, and only one row of totals per task is shuffled.
+    Each table is scanned once. Only null and malformed values are tallied; the valid ones are the remainder.
     """
-    return union_by_name(
-        _profile(table, name, [column for column in table.columns if column in VALID_FORMS])
-        for name, table in tables.items()
+    key = ["table_name", "column_name"]
+    invalid = union_by_name(
+        _invalid_values(table).withColumn("table_name", F.lit(name)) for name, table in tables.items()
+    )
+    findings = F.struct(
+        F.expr("SUM(IF(value IS NULL, count, 0)) AS missing"),
+        F.expr("SUM(IF(value IS NULL, 0, count)) AS malformed"),
+        F.min("value").alias("example"),
+    )
+    per_column = invalid.groupBy(*key, "value").count().groupBy(*key).agg(findings.alias("findings"))
+    # One entry per checked column at most. Columns without any finding must be reported too.
+    lookup = per_column.selectExpr("MAP_FROM_ENTRIES(COLLECT_LIST((ARRAY(table_name, column_name), findings))) found")
+    checked = array_of(
+        f"({literal_sql(name)}, '{column}')" for name, table in tables.items() for column in _checked_columns(table)
+    )
+    return (
+        lookup.select("found", F.inline(checked).alias(*key))
+        .selectExpr(
+            *key,
+            "found[ARRAY(table_name, column_name)] AS own",
+            f"COALESCE(found[ARRAY(table_name, '{_EVERY_ROW}')].missing, 0) AS total",
+        )
+        .selectExpr(
+            *key,
+            "COALESCE(own.missing, 0) AS null_count",
+            "total - COALESCE(own.missing + own.malformed, 0) AS valid_count",
+            "COALESCE(own.malformed, 0) AS malformed_count",
+            "own.example",
+        )
     )
 
 
 def run_validation_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count null, valid and malformed values in the deaths and population tables."""
     tables = TableFolder(spark, data_dir)
-    names = [*(f"deaths_icd{revision}" for revision in layout.REVISIONS), "population"]
-    return validation_report({name: tables.read(name) for name in names})
+    return validation_report({name: tables.read(name) for name in [*DEATHS_TABLES, "population"]})
 
 
 class Screening(NamedTuple):
@@ -76,21 +100,20 @@ def quarantine_bad_rows(deaths: DataFrame, countries: DataFrame) -> Screening:
     Faults are an unlisted country, a missing or malformed year, sex or cause, and any malformed count.
     """
     listed = countries.where("country IS NOT NULL").selectExpr("country", "TRUE AS is_listed").distinct()
-    bad_cells = array_over((f"IF(NOT {_is_valid(cell)}, '{cell}', NULL)" for cell in layout.COUNT_CELLS), "{0}")
-    faults = [
-        "IF(is_listed, NULL, 'country')",
-        *(f"IF({_is_valid(key)}, NULL, '{key}')" for key in ("year", "sex", "cause")),
-        "IF(bad_columns = '', NULL, 'count')",
-    ]
-    checked = (
-        Lookup(listed, ["country"])
-        .join(deaths.withColumn("bad_columns", F.array_join(bad_cells, ",")), "left")
-        .withColumn("reasons", F.array_join(array_over(faults, "{0}"), ","))
-    )
-    typed = {"year": F.expr("INT(year)"), **dict(zip(layout.COUNT_CELLS, each(layout.COUNT_CELLS, "BIGINT({0})")))}
+    passes = {
+        "country": F.col("is_listed"),
+        **{key: F.expr(match_sql(key, KEY_FORMS[key])) for key in ("year", "sex", "cause")},
+        "count": are_counts(layout.COUNT_CELLS),
+    }
+    reasons = F.concat_ws(",", *(F.when(passed, None).otherwise(fault) for fault, passed in passes.items()))
+    checked = Lookup(listed, ["country"]).join(deaths, "left").withColumn("reasons", reasons).drop("is_listed")
+
+    typed = {"year": F.expr("INT(year)"), **{cell: F.expr(f"BIGINT({cell})") for cell in layout.COUNT_CELLS}}
+    by_name = ", ".join(f"'{cell}', {cell}" for cell in layout.COUNT_CELLS)
+    bad_cells = F.expr(f"MAP_FILTER(MAP({by_name}), (name, text) -> NOT {match_sql('text', COUNT_PATTERN)})")
     return Screening(
-        clean=checked.where("reasons = ''").selectExpr(*deaths.columns).withColumns(typed),
-        rejected=checked.where("reasons <> ''").selectExpr(*deaths.columns, "reasons", "bad_columns"),
+        clean=checked.where("reasons = ''").drop("reasons").withColumns(typed),
+        rejected=checked.where("reasons <> ''").withColumn("bad_columns", F.array_join(F.map_keys(bad_cells), ",")),
     )
 
 

@@ -5,7 +5,8 @@ from pyspark.sql import functions as F
 
 from ratebook.functions.ages import AGE_CATEGORIES, KNOWN_AGE_BANDS, band_columns, group_columns
 from ratebook.functions.causes import is_single_cause, is_total
-from ratebook.functions.cells import sum_over, sum_present, with_calendar_year
+from ratebook.functions.cells import with_calendar_year
+from ratebook.functions.wide import add_up, sum_present
 from ratebook.layout import INFANT_CELLS, PAIR_KEY, PLACE_KEY
 from ratebook.operators.joins import join_groups
 from ratebook.operators.ordering import scan_in_order
@@ -17,6 +18,7 @@ from ratebook.plans.counts import (
     national_deaths,
     national_population,
     national_totals,
+    usable_cells,
 )
 from ratebook.sources.tables import TableFolder
 from ratebook.workspace import checkpoint
@@ -36,11 +38,10 @@ def corrected_death_percentage(deaths: DataFrame, population: DataFrame) -> Data
 
     causes = bands(deaths.where(is_single_cause()), [*place, "cause"], "deaths")
     values = {"deaths": group_columns("deaths", AGE_CATEGORIES), "population": group_columns("pop", AGE_CATEGORIES)}
-    sums = {}
+    totals = {}
     for deaths_sum, population_sum, category in zip(*values.values(), AGE_CATEGORIES.values()):
-        sums[deaths_sum] = sum_over(category, "IF(deaths{0} IS NOT NULL AND pop{0} > 0, deaths{0}, 0)")
-        sums[population_sum] = sum_over(category, "IF(deaths{0} IS NOT NULL AND pop{0} > 0, pop{0}, 0)")
-    matched = join_groups(causes, bands(population, place, "pop"), place).withColumns(sums)
+        totals[deaths_sum], totals[population_sum] = map(add_up, usable_cells(category))
+    matched = join_groups(causes, bands(population, place, "pop"), place).withColumns(totals)
     return (
         to_long(matched, [*place, "cause"], "age_group_category", AGE_CATEGORIES, values)
         .where("population > 0")

@@ -1,68 +1,32 @@
-"""How long people live and at what ages they die."""
-
-from itertools import pairwise
+"""At what ages people die, and how many years that costs them."""
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from ratebook.functions.ages import ABRIDGED_GROUPS, KNOWN_AGE_BANDS, band_columns, middle_age
-from ratebook.functions.causes import is_single_cause, is_total
-from ratebook.functions.cells import array_over, counts, sum_over, with_calendar_year
-from ratebook.layout import PAIR_KEY, PLACE_KEY
-from ratebook.plans.counts import GROUP_DEATHS, GROUPS, RATE_BASE, SERIES_KEY, complete_age_groups
+from ratebook.functions.ages import KNOWN_AGE_BANDS, band_columns, middle_age
+from ratebook.functions.causes import is_single_cause
+from ratebook.functions.cells import count_sql, mark_plain, packed, with_calendar_year
+from ratebook.functions.wide import add_up, array_of, sums
+from ratebook.layout import PLACE_KEY, RECORD_KEY, VALUE_COLUMNS
+from ratebook.plans.counts import SERIES_KEY
 from ratebook.sources.tables import TableFolder
 
 
-def life_table(deaths: DataFrame, population: DataFrame) -> DataFrame:
-    """An abridged life table per country, year and sex, taking each age group's death rate as a constant hazard.
-
-    ``survivors`` reach the group out of 100,000 born. Life expectancy is accumulated from the open last
-    group downwards, so it stays defined even where hardly anybody survives.
-    """
-    widths = array_over((later - age for age, later in pairwise(ABRIDGED_GROUPS)), "{0}")
-    last = GROUPS[-1]
-    hazard_before = "AGGREGATE(SLICE(spans, 1, at), 0D, (hazard, span) -> hazard + span.rates * span.widths)"
-    expectancy = f"""AGGREGATE(
-        REVERSE(SLICE(spans, at + 1, {last} - at)),
-        1 / rates[{last}],
-        (later, span) -> IF(span.rates = 0, span.widths, -EXPM1(-span.rates * span.widths) / span.rates)
-                         + EXP(-span.rates * span.widths) * later)"""
-    return (
-        complete_age_groups(deaths.where(is_total()), population)
-        .where(F.col(GROUP_DEATHS[last]) > 0)
-        .withColumns({"rates": array_over(GROUPS, "deaths_{0} / pop_{0}"), "widths": widths})
-        .withColumn("spans", F.arrays_zip("rates", "widths"))
-        .select(*PAIR_KEY, "rates", "spans", F.posexplode(array_over(ABRIDGED_GROUPS, "{0}")).alias("at", "age_from"))
-        .selectExpr(
-            *PAIR_KEY,
-            "age_from",
-            "rates[at] AS death_rate",
-            f"{RATE_BASE} * EXP(-{hazard_before}) AS survivors",
-            f"{expectancy} AS life_expectancy",
-        )
-    )
-
-
-def run_life_table(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Build a life table for every country, year and sex."""
-    tables = TableFolder(spark, data_dir)
-    return life_table(tables.all_deaths(), tables.read("population"))
-
-
 def years_of_life_lost(deaths: DataFrame, age_limit: int = 75) -> DataFrame:
     """Causes ranked within each place and year by the years lost before ``age_limit``. Copies count once."""
-    losses = {band: age_limit - middle_age(band) for band in KNOWN_AGE_BANDS[:-1] if middle_age(band) < age_limit}
+    early_bands = [band for band in KNOWN_AGE_BANDS[:-1] if middle_age(band) < age_limit]
+    cells = band_columns("deaths", early_bands)
+    died = [f"COALESCE({count_sql(cell)}, 0)" for cell in cells]
+    lost = [f"{count} * {age_limit - middle_age(band)}D" for band, count in zip(early_bands, died)]
     place_year = [*PLACE_KEY, "year"]
-    rows = deaths.where(F.col("country").isNotNull() & is_single_cause())
+    rows = with_calendar_year(deaths.where(F.col("country").isNotNull() & is_single_cause()))
     return (
-        with_calendar_year(rows)
-        .distinct()
-        .select(*place_year, "cause", *counts(band_columns("deaths", losses)))
+        mark_plain(rows, VALUE_COLUMNS)
+        .withColumn("version", packed(VALUE_COLUMNS))
+        .groupBy(*RECORD_KEY, "version")
+        .agg(F.max(add_up(died)).alias("early_deaths"), F.max(add_up(lost)).alias("years_lost"))
         .groupBy(*place_year, "cause")
-        .agg(
-            F.sum(sum_over(losses, "COALESCE(deaths{0}, 0)")).alias("early_deaths"),
-            F.sum(sum_over(losses.items(), "COALESCE(deaths{0[0]}, 0) * {0[1]}D")).alias("years_lost"),
-        )
+        .agg(*sums(["early_deaths", "years_lost"]))
         .where("years_lost > 0")
         .withColumn("loss_rank", F.rank().over(Window.partitionBy(*place_year).orderBy(F.desc("years_lost"))))
     )
@@ -77,16 +41,15 @@ def age_at_death_quartiles(deaths: DataFrame) -> DataFrame:
     """Per country, sex and cause: the bands in which a quarter, half and three quarters of the deaths are reached."""
     cells = band_columns("deaths", KNOWN_AGE_BANDS)
     first_band = KNOWN_AGE_BANDS[0]
-    running = "AGGREGATE(by_band, ARRAY(0L), (totals, deaths) -> ARRAY_APPEND(totals, ELEMENT_AT(totals, -1) + deaths))"
+    running = "AGGREGATE(by_band, ARRAY(0L), (totals, more) -> ARRAY_APPEND(totals, ELEMENT_AT(totals, -1) + more))"
     quartiles = [
         f"{first_band - 1} + SIZE(FILTER(running, total -> 4 * total < {quarters} * deaths)) AS {name}"
         for quarters, name in enumerate(["lower_band", "median_band", "upper_band"], 1)
     ]
     return (
-        deaths.dropna(subset=SERIES_KEY)
-        .select(*SERIES_KEY, *counts(cells))
+        mark_plain(deaths.dropna(subset=SERIES_KEY), cells)
         .groupBy(*SERIES_KEY)
-        .agg(array_over(cells, "COALESCE(SUM({0}), 0)").alias("by_band"))
+        .agg(array_of(f"COALESCE(SUM({count_sql(cell)}), 0)" for cell in cells).alias("by_band"))
         .where("ARRAY_MAX(by_band) > 0")
         .withColumn("running", F.expr(running))
         .withColumn("deaths", F.array_max("running"))

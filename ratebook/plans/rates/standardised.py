@@ -3,17 +3,18 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ratebook.functions.cells import array_over, sum_over
+from ratebook.functions.wide import add_up, array_of
 from ratebook.operators.joins import join_groups
 from ratebook.plans.counts import (
     CAUSE_KEY,
+    GROUPS,
     GROUP_DEATHS,
     GROUP_POPULATION,
-    GROUPS,
     RATE_BASE,
     SERIES_KEY,
     complete_age_groups,
     complete_population,
+    in_year,
 )
 from ratebook.plans.pipeline.selection import REPORT_YEARS
 from ratebook.sources.tables import TableFolder
@@ -26,17 +27,18 @@ def age_standardised_rate(deaths: DataFrame, population: DataFrame) -> DataFrame
     """
     standard = (
         complete_population(population)
-        .agg(array_over(GROUP_POPULATION, "SUM(DOUBLE({0}))").alias("sizes"))
+        .agg(array_of(f"SUM(DOUBLE({group}))" for group in GROUP_POPULATION).alias("sizes"))
         .selectExpr("TRANSFORM(sizes, size -> size / AGGREGATE(sizes, 0D, (total, more) -> total + more))")
     )
-    variance = sum_over(GROUPS, "POWER(weights[{0}] / pop_{0}, 2) * deaths_{0}")
+    rate = add_up(f"weights[{group}] / pop_{group} * deaths_{group}" for group in GROUPS)
+    variance = add_up(f"POWER(weights[{group}] / pop_{group}, 2) * deaths_{group}" for group in GROUPS)
     return (
         complete_age_groups(deaths, population)
         .withColumn("weights", standard.scalar())
         .select(
             *CAUSE_KEY,
-            sum_over(GROUP_DEATHS, "{0}").alias("deaths"),
-            (RATE_BASE * sum_over(GROUPS, "weights[{0}] / pop_{0} * deaths_{0}")).alias("standardised_rate"),
+            add_up(GROUP_DEATHS).alias("deaths"),
+            (RATE_BASE * rate).alias("standardised_rate"),
             (RATE_BASE * F.sqrt(variance)).alias("standard_error"),
         )
     )
@@ -52,13 +54,14 @@ def standardised_death_ratio(deaths: DataFrame, population: DataFrame) -> DataFr
     """Per country and cause: observed deaths over those expected at the age-specific rates of all countries."""
     stratum = ["year", "sex", "cause"]
     rows = complete_age_groups(deaths, population)
-    common = rows.groupBy(*stratum).agg(array_over(GROUPS, "SUM(deaths_{0}) / SUM(DOUBLE(pop_{0}))").alias("rates"))
+    pooled_rates = array_of(f"SUM(deaths_{group}) / SUM(DOUBLE(pop_{group}))" for group in GROUPS)
+    common = rows.groupBy(*stratum).agg(pooled_rates.alias("rates"))
     return (
         join_groups(rows, common, stratum)
         .groupBy("country", "cause")
         .agg(
-            F.sum(sum_over(GROUP_DEATHS, "{0}")).alias("observed"),
-            F.sum(sum_over(GROUPS, "pop_{0} * rates[{0}]")).alias("expected"),
+            F.sum(add_up(GROUP_DEATHS)).alias("observed"),
+            F.sum(add_up(f"pop_{group} * rates[{group}]" for group in GROUPS)).alias("expected"),
         )
         .withColumn("death_ratio", F.try_divide("observed", "expected"))
     )
@@ -79,25 +82,22 @@ def rate_change_decomposition(
     """
     is_compared = F.col("year").isin(str(first_year), str(last_year))
     rows = complete_age_groups(deaths.where(is_compared), population.where(is_compared)).withColumns(
-        {"deaths": sum_over(GROUP_DEATHS, "{0}"), "population": sum_over(GROUP_POPULATION, "{0}")}
+        {"deaths": add_up(GROUP_DEATHS), "population": add_up(GROUP_POPULATION)}
     )
-
-    def in_year(year: int, value: str, name: str):
-        return F.expr(f"MAX(IF(year = {year}, {value}, NULL)) AS {name}")
-
     side_by_side = rows.groupBy(*SERIES_KEY).agg(
-        in_year(first_year, "deaths", "first_deaths"),
-        in_year(first_year, "deaths / population", "first_rate"),
-        in_year(last_year, "deaths / population", "last_rate"),
-        *(in_year(first_year, f"pop_{group}", f"first_pop_{group}") for group in GROUPS),
-        *(in_year(last_year, f"deaths_{group} / pop_{group}", f"last_rate_{group}") for group in GROUPS),
+        in_year(first_year, "deaths").alias("first_deaths"),
+        in_year(first_year, "deaths / population").alias("first_rate"),
+        in_year(last_year, "deaths / population").alias("last_rate"),
+        *(in_year(first_year, f"pop_{group}").alias(f"first_pop_{group}") for group in GROUPS),
+        *(in_year(last_year, f"deaths_{group} / pop_{group}").alias(f"last_rate_{group}") for group in GROUPS),
     )
+    deaths_at_last_rates = add_up(f"last_rate_{group} * first_pop_{group}" for group in GROUPS)
     return (
         side_by_side.where("first_rate > 0 AND last_rate > 0")
         .select(
             *SERIES_KEY,
             F.expr("last_rate / first_rate AS total_factor"),
-            (sum_over(GROUPS, "last_rate_{0} * first_pop_{0}") / F.col("first_deaths")).alias("risk_factor"),
+            (deaths_at_last_rates / F.col("first_deaths")).alias("risk_factor"),
         )
         .withColumn("ageing_factor", F.expr("total_factor / risk_factor"))
     )

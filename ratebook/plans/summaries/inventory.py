@@ -4,20 +4,17 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ratebook.functions.causes import is_single_cause
-from ratebook.functions.cells import counts, each, sum_or_zero, with_calendar_year
+from ratebook.functions.cells import with_calendar_year
+from ratebook.functions.wide import fingerprint, sum_or_zero
 from ratebook.layout import BANDS, DEATH_CELLS, PLACE_KEY, RECORD_KEY
 from ratebook.operators.reshape import to_long, union_by_name
+from ratebook.plans.counts import summed_counts
 from ratebook.sources.tables import TableFolder
 
 # 2**14 registers give a standard error of 0.8%.
 _SKETCH_BITS = 14
 
 
-def _fingerprint(columns: list[str], seed: int = 0):
-    """A 64-bit hash of text columns. Spark's hash skips nulls, so their places are hashed too."""
-    return F.expr(f"XXHASH64({seed}, {', '.join(f'{name}, {name} IS NULL' for name in columns)})")
-
-
 def approx_distinct_series(deaths: DataFrame) -> DataFrame:
     """Rows, and estimated distinct series and causes, per revision and year, per revision, and overall.
 
@@ -28,8 +25,8 @@ def approx_distinct_series(deaths: DataFrame) -> DataFrame:
         .groupBy("icd_code", "year")
         .agg(
             F.count("*").alias("row_count"),
-            F.hll_sketch_agg(_fingerprint([*PLACE_KEY, "sex", "cause"]), _SKETCH_BITS).alias("series"),
-            F.hll_sketch_agg(_fingerprint(["cause"]), _SKETCH_BITS).alias("cause"),
+            F.hll_sketch_agg(fingerprint([*PLACE_KEY, "sex", "cause"]), _SKETCH_BITS).alias("series"),
+            F.hll_sketch_agg(fingerprint(["cause"]), _SKETCH_BITS).alias("cause"),
         )
     )
     merged = [
@@ -51,9 +48,8 @@ def heavy_causes(deaths: DataFrame, one_in: int = 100) -> DataFrame:
 
     Each task shuffles one row of sums per cause. That is as little as a sketch would, so the figures are exact.
     """
-    rows = deaths.where(is_single_cause()).select("cause", *counts(DEATH_CELLS))
-    sums = rows.groupBy("cause").agg(*each(DEATH_CELLS, "SUM({0})"))
-    cells = to_long(sums, ["cause"], "band", BANDS, {"deaths_estimate": DEATH_CELLS}).where("deaths_estimate > 0")
+    causes = summed_counts(deaths.where(is_single_cause()), ["cause"], {cell: [cell] for cell in DEATH_CELLS})
+    cells = to_long(causes, ["cause"], "band", BANDS, {"deaths_estimate": DEATH_CELLS}).where("deaths_estimate > 0")
     one_row_per_band = cells.groupBy("band").agg(F.sum("deaths_estimate").alias("band_deaths"))
     return (
         cells.join(F.broadcast(one_row_per_band), "band")
@@ -74,7 +70,7 @@ def audit_sample(deaths: DataFrame, size: int = 20, seed: int = 0) -> DataFrame:
     Spark keeps only the best ``size`` per country in each task before it shuffles by country.
     """
     records = deaths.where("country IS NOT NULL").select(*RECORD_KEY).distinct()
-    by_lot = Window.partitionBy("country").orderBy(_fingerprint(RECORD_KEY, seed), *RECORD_KEY)
+    by_lot = Window.partitionBy("country").orderBy(fingerprint(RECORD_KEY, seed), *RECORD_KEY)
     return (
         records.withColumn("draw", F.row_number().over(by_lot))
         .where(F.col("draw") <= size)

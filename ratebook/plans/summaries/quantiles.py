@@ -5,63 +5,75 @@ from pyspark.sql import functions as F
 
 from ratebook.functions.ages import KNOWN_AGE_BANDS, band_columns
 from ratebook.functions.causes import is_single_cause
-from ratebook.functions.cells import counts, each, with_calendar_year
+from ratebook.functions.cells import counts, with_calendar_year
+from ratebook.functions.wide import named
 from ratebook.layout import PAIR_KEY
-from ratebook.operators.joins import balanced_join, join_groups
+from ratebook.operators.joins import Lookup, balanced_join, join_groups
 from ratebook.operators.ordering import scan_in_order
 from ratebook.operators.reshape import to_long
 from ratebook.sources.tables import TableFolder
-from ratebook.workspace import stage
+from ratebook.workspace import checkpoint, stage
 
 PERCENTILES = (50, 90, 99)
-# The sketch is off by at most one in this many ranks.
-_ACCURACY = 1_000
-_STRATUM = ["year", "sex", "band"]
+# A KLL sketch of this size is exact up to as many values, and beyond that off by less than a thousandth of the ranks.
+_SKETCH_SIZE = 4_096
+# A key's populations are condensed to this many weighted values at most, which moves ranks by less than one in as many.
+_POPULATION_STEPS = 400
+_YEAR_AND_SEX = ["year", "sex"]
+_STRATUM = [*_YEAR_AND_SEX, "band"]
+_CELL_KEY = [*PAIR_KEY, "band"]
 
 
 def _sketch_pairs(deaths: DataFrame, population: DataFrame) -> DataFrame:
     """Feed the pairs to one sketch per band. With bands as columns, a task holds just a few dozen groups."""
-    values = band_columns("value", KNOWN_AGE_BANDS)
-    levels = ", ".join(f"{percentile / 100}D" for percentile in PERCENTILES)
+    values = {f"band{band}": f"100D * deaths{band} / pop{band}" for band in KNOWN_AGE_BANDS}
     sketches = (
         balanced_join(deaths, population, PAIR_KEY)
-        .selectExpr(
-            "year",
-            "sex",
-            *(f"IF(deaths{b} > 0 AND pop{b} > 0, 100 * deaths{b} / pop{b}, NULL) AS value{b}" for b in KNOWN_AGE_BANDS),
-        )
-        .groupBy("year", "sex")
-        .agg(*each(values, f"STRUCT(COUNT({{0}}) AS size, PERCENTILE_APPROX({{0}}, ARRAY({levels}), {_ACCURACY}) AS at)"))
+        .select(*_YEAR_AND_SEX, *named(values))
+        .groupBy(*_YEAR_AND_SEX)
+        .agg(*named({name: f"KLL_SKETCH_AGG_DOUBLE({name}, {_SKETCH_SIZE})" for name in values}))
     )
+    estimates = {f"p{p}": f"KLL_SKETCH_GET_QUANTILE_DOUBLE(sketch, {p / 100}D)" for p in PERCENTILES}
     return (
-        to_long(sketches, ["year", "sex"], "band", KNOWN_AGE_BANDS, {"found": values})
-        .where("found.size > 0")
-        .selectExpr(
-            *_STRATUM,
-            "found.size AS value_count",
-            *(f"found.at[{place}] AS p{percentile}" for place, percentile in enumerate(PERCENTILES)),
-        )
+        to_long(sketches, _YEAR_AND_SEX, "band", KNOWN_AGE_BANDS, {"sketch": list(values)})
+        .withColumn("value_count", F.expr("KLL_SKETCH_GET_N_DOUBLE(sketch)"))
+        .where("value_count > 0")
+        .select(*_STRATUM, "value_count", *named(estimates))
     )
 
 
-def _weigh_distinct_counts(deaths: DataFrame, population: DataFrame) -> DataFrame:
-    """Exact quantiles from the distinct counts of each key and band, weighted by how often each occurs."""
+def _tally(rows: DataFrame, prefix: str) -> DataFrame:
+    """The distinct counts of each key and band, with the number of rows that hold each."""
+    cells = to_long(rows, PAIR_KEY, "band", KNOWN_AGE_BANDS, {prefix: band_columns(prefix, KNOWN_AGE_BANDS)})
+    tallies = cells.where(f"{prefix} IS NOT NULL").groupBy(*cells.columns).agg(F.count("*").alias(f"{prefix}_rows"))
+    return stage(tallies, "tallies")
+
+
+def _condense(tallies: DataFrame) -> DataFrame:
+    """Merge the neighbouring populations of a key and band into the greatest of them, which takes their weight."""
+    totals = tallies.groupBy(*_CELL_KEY).agg(F.sum("pop_rows").alias("total"))
+    return (
+        join_groups(scan_in_order(tallies, _CELL_KEY, ["pop"], "pop_rows"), totals, _CELL_KEY)
+        .groupBy(*_CELL_KEY, F.expr(f"(running_total - pop_rows) * {_POPULATION_STEPS} DIV total AS step"))
+        .agg(F.max("pop").alias("pop"), F.sum("pop_rows").alias("pop_rows"))
+    )
 
-    def tally(rows: DataFrame, prefix: str) -> DataFrame:
-        cells = to_long(rows, PAIR_KEY, "band", KNOWN_AGE_BANDS, {prefix: band_columns(prefix, KNOWN_AGE_BANDS)})
-        return cells.where(f"{prefix} > 0").groupBy(*cells.columns).agg(F.count("*").alias(f"{prefix}_rows"))
 
+def _weigh_distinct_counts(deaths: DataFrame, population: DataFrame) -> DataFrame:
+    """Quantiles from weighted pairs of values instead of pairs of rows. Every row keeps its full weight."""
+    residents = stage(_condense(_tally(population, "pop")), "populations")
     values = stage(
-        balanced_join(tally(deaths, "deaths"), tally(population, "pop"), [*PAIR_KEY, "band"])
+        balanced_join(_tally(deaths, "deaths"), residents, _CELL_KEY)
         .groupBy(*_STRATUM, F.expr("100 * deaths / pop AS value"))
         .agg(F.expr("SUM(deaths_rows * pop_rows) AS pairs")),
         "percentages",
     )
     sizes = values.groupBy(*_STRATUM).agg(F.sum("pairs").alias("value_count"))
+    reached = {f"p{p}": f"MIN(IF(100D * running_total >= {p}D * value_count, value, NULL))" for p in PERCENTILES}
     return (
         join_groups(scan_in_order(values, _STRATUM, ["value"], "pairs"), sizes, _STRATUM)
         .groupBy(*_STRATUM, "value_count")
-        .agg(*(F.expr(f"MIN(IF(100D * running_total >= {p}D * value_count, value, NULL)) AS p{p}") for p in PERCENTILES))
+        .agg(*named(reached))
     )
 
 
@@ -69,17 +81,24 @@ def approx_percentage_quantiles(deaths: DataFrame, population: DataFrame, max_fa
     """Percentiles of the positive death percentages per year, sex and band, over all pairs of the cleaned set.
 
     Normally a key has few population rows, and its pairs are sketched. If one has more than ``max_fanout``,
-    pairing rows would be quadratic, so equal counts are tallied first and the percentiles come from weights.
+    pairing rows would be quadratic. The counts of its year and sex are then tallied, and the percentiles weighted.
     """
 
-    def bands(rows: DataFrame, prefix: str) -> DataFrame:
+    def positive_counts(rows: DataFrame, prefix: str) -> DataFrame:
+        cells = band_columns(prefix, KNOWN_AGE_BANDS)
         usable = with_calendar_year(rows.where("country IS NOT NULL AND sex IS NOT NULL"))
-        return usable.select(*PAIR_KEY, *counts(band_columns(prefix, KNOWN_AGE_BANDS)))
+        positive = named({cell: f"IF({cell} > 0, {cell}, NULL)" for cell in cells})
+        return usable.select(*PAIR_KEY, *counts(cells)).select(*PAIR_KEY, *positive)
 
-    causes, residents = bands(deaths.where(is_single_cause()), "deaths"), bands(population, "pop")
-    if residents.groupBy(*PAIR_KEY).count().where(F.col("count") > max_fanout).isEmpty():
+    causes = positive_counts(deaths.where(is_single_cause()), "deaths")
+    residents = positive_counts(population, "pop")
+    crowded_keys = residents.groupBy(*PAIR_KEY).count().where(F.col("count") > max_fanout)
+    if crowded_keys.isEmpty():
         return _sketch_pairs(causes, residents)
-    return _weigh_distinct_counts(causes, residents)
+    crowded = Lookup(checkpoint(crowded_keys.select(*_YEAR_AND_SEX).distinct()), _YEAR_AND_SEX)
+    sketched = _sketch_pairs(crowded.join(causes, "left_anti"), crowded.join(residents, "left_anti"))
+    weighed = _weigh_distinct_counts(crowded.join(causes, "left_semi"), crowded.join(residents, "left_semi"))
+    return sketched.unionByName(weighed)
 
 
 def run_approx_percentage_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -13,6 +13,8 @@ from typing import IO, NamedTuple
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from ratebook.functions.wide import literal_sql
+
 _INSIDE_QUOTES = r'(?:[^"]++|"")*+'
 # A non-empty record without its LF or CRLF. Only a quote that starts a field opens a quoted section.
 _RECORD = rf'(?:[^"\r\n]++|(?<![^,\n])"{_INSIDE_QUOTES}"?|"|\r(?=[^\n]))++'
@@ -75,17 +77,24 @@ def positions_of(columns: Sequence[str], names: Column) -> Column:
     return F.transform(wanted, lambda column: (F.array_position(names, column) - 1).cast("int"))
 
 
-def records_by_position(blocks: DataFrame, keep: Sequence[str], columns: Sequence[str]) -> DataFrame:
+def records_by_position(
+    blocks: DataFrame, keep: Sequence[str], columns: Sequence[str], wanted_value: str | None = None
+) -> DataFrame:
     """One row per data record, with ``columns`` taken from the fields that the block's ``positions`` name.
 
     Empty lines and surplus fields are ignored, empty and absent fields are null, and nothing is trimmed.
     ``record_no`` counts from 1 in each file, and ``field_count`` is the record's number of fields.
+    A caller that will filter for one ``wanted_value`` may name it; records that cannot hold it are skipped unsplit.
     """
     text = r"STRING(IF(block_no = 0 AND SUBSTR(content, 1, 3) = X'EFBBBF', SUBSTR(content, 4), content))"
-    records = f"TRANSFORM(REGEXP_EXTRACT_ALL({text}, r'{_RECORD}', 0), record -> {_fields('record')})"
+    fields = _fields("record")
+    if wanted_value is not None:
+        # Quotes may interrupt a value, so a record with any must be split to tell.
+        fields = f"""IF(CONTAINS(record, {literal_sql(wanted_value)}) OR CONTAINS(record, '"'), {fields}, NULL)"""
+    records = f"TRANSFORM(REGEXP_EXTRACT_ALL({text}, r'{_RECORD}', 0), record -> {fields})"
     return (
         blocks.selectExpr(*keep, "positions", "records_before", f"POSEXPLODE({records}) AS (place, fields)")
-        .where("records_before + place > 0")
+        .where("records_before + place > 0 AND fields IS NOT NULL")
         .selectExpr(
             *keep,
             "records_before + place AS record_no",
@@ -96,7 +105,9 @@ def records_by_position(blocks: DataFrame, keep: Sequence[str], columns: Sequenc
     )
 
 
-def records_by_name(blocks: DataFrame, keep: Sequence[str], columns: Sequence[str]) -> DataFrame:
+def records_by_name(
+    blocks: DataFrame, keep: Sequence[str], columns: Sequence[str], wanted_value: str | None = None
+) -> DataFrame:
     """Like :func:`records_by_position`, finding the lower-case ``columns`` in each file's own header.
 
     ``ragged`` marks the records that have more or fewer fields than the header.
@@ -104,5 +115,5 @@ def records_by_name(blocks: DataFrame, keep: Sequence[str], columns: Sequence[st
     named = blocks.withColumn("names", header_names()).withColumns(
         {"positions": positions_of(columns, F.col("names")), "width": F.size("names")}
     )
-    records = records_by_position(named, [*keep, "width"], columns)
+    records = records_by_position(named, [*keep, "width"], columns, wanted_value)
     return records.withColumn("ragged", F.expr("field_count <> width")).drop("field_count", "width")

@@ -14,8 +14,10 @@ def _all_text(columns) -> str:
     return ", ".join(f"{name} string" for name in columns)
 
 
+# The revision that each deaths table is coded in.
+DEATHS_TABLES = {f"deaths_icd{revision}": revision for revision in layout.REVISIONS}
 SCHEMAS = {
-    **{f"deaths_icd{revision}": _all_text(layout.DEATHS_COLUMNS) for revision in layout.REVISIONS},
+    **dict.fromkeys(DEATHS_TABLES, _all_text(layout.DEATHS_COLUMNS)),
     "population": _all_text(layout.POPULATION_COLUMNS),
     "country_codes": _all_text(layout.COUNTRIES_HEADER),
     "cause_codes": (
@@ -50,9 +52,13 @@ class TableFolder:
     spark: SparkSession
     data_dir: str
 
+    def path(self, name: str) -> str:
+        """Where the table is stored."""
+        return f"{self.data_dir}/{name}.parquet"
+
     def read(self, name: str) -> DataFrame:
         """One table under its declared schema, which spares a pass over file footers."""
-        return self.spark.read.schema(SCHEMAS[name]).parquet(f"{self.data_dir}/{name}.parquet")
+        return self.spark.read.schema(SCHEMAS[name]).parquet(self.path(name))
 
     def stream(self, name: str, bytes_per_batch: int = 256 * 2**30) -> DataFrame:
         """One table as a stream of its files, in batches of bounded size."""
@@ -62,9 +68,7 @@ class TableFolder:
 
     def all_deaths(self) -> DataFrame:
         """The deaths of all four revisions, told apart by ``icd_code``."""
-        return union_by_name(
-            tag_revision(self.read(f"deaths_icd{revision}"), revision) for revision in layout.REVISIONS
-        )
+        return union_by_name(tag_revision(self.read(name), revision) for name, revision in DEATHS_TABLES.items())
 
     def sources(self) -> SourceTables:
         """Deaths, population and country names under their declared schemas."""
@@ -73,8 +77,8 @@ class TableFolder:
     def checked_sources(self) -> SourceTables:
         """Like :meth:`sources`, but fails if a stored table lacks a required column instead of reading nulls."""
         deaths = union_by_name(
-            tag_revision(self._checked(f"deaths_icd{revision}", layout.REQUIRED_DEATHS_COLUMNS), revision)
-            for revision in layout.REVISIONS
+            tag_revision(self._checked(name, layout.REQUIRED_DEATHS_COLUMNS), revision)
+            for name, revision in DEATHS_TABLES.items()
         )
         return SourceTables(
             deaths,
@@ -83,4 +87,4 @@ class TableFolder:
         )
 
     def _checked(self, name: str, required: list[str]) -> DataFrame:
-        return require_columns(self.spark.read.parquet(f"{self.data_dir}/{name}.parquet"), required, name)
+        return require_columns(self.spark.read.parquet(self.path(name)), required, name)

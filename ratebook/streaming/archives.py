@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from ratebook.functions.cells import each
+from ratebook.functions.wide import sums
 from ratebook.layout import RELEASE_KEY
 from ratebook.sinks import LARGE_VALUES, overwrite_parquet
 from ratebook.sources.archives import unpack
@@ -20,7 +20,7 @@ _LEDGER_SCHEMA = (
 
 
 def _per_release(tallies: DataFrame) -> DataFrame:
-    return tallies.groupBy(*RELEASE_KEY).agg(*each(_TALLIES, "SUM({0})"), *each(["last_stored_at"], "MAX({0})"))
+    return tallies.groupBy(*RELEASE_KEY).agg(*sums(_TALLIES), F.max("last_stored_at").alias("last_stored_at"))
 
 
 class ArchiveIngest:
@@ -47,7 +47,7 @@ class ArchiveIngest:
         self.ledger.add(_per_release(tallies), batch_id, _per_release)
 
     def read(self) -> DataFrame:
-        """Per release: its archives, the unreadable among them, the entries and bytes unpacked, and the last arrival."""
+        """Per release: its archives, the unreadable ones, the entries and bytes unpacked, and the last arrival."""
         return self.ledger.read()
 
 

@@ -9,7 +9,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from ratebook.functions.causes import is_single_cause
-from ratebook.functions.cells import count_of, sum_or_zero
+from ratebook.functions.cells import count_of
+from ratebook.functions.wide import sum_or_zero
 from ratebook.layout import RECORD_KEY
 from ratebook.plans.corrections.merge import IS_DELETE, IS_UPSERT, latest_updates
 from ratebook.sources.tables import SCHEMAS, TableFolder

@@ -47,3 +47,12 @@ def stage(rows: DataFrame, label: str) -> DataFrame:
 def task_count(spark: SparkSession) -> int:
     """Partitions for work whose cost is not visible in its shuffled bytes, which Spark would coalesce too far."""
     return max(int(spark.conf.get("spark.sql.shuffle.partitions")), spark.sparkContext.defaultParallelism)
+
+
+def spread(scan: DataFrame) -> DataFrame:
+    """The rows of a file scan on all cores, ahead of work that costs far more than reading them.
+
+    Only a table with fewer splits than there are cores is shuffled, so a large one is left as it is.
+    """
+    cores = scan.sparkSession.sparkContext.defaultParallelism
+    return scan if scan.select().rdd.getNumPartitions() >= cores else scan.repartition(cores)

@@ -64,12 +64,10 @@ def _deaths(places, years, causes, chance: random.Random) -> list[dict]:
 
 def _population(places, years, chance: random.Random) -> list[dict]:
     cells = [*POPULATION_CELLS, "lb"]
-    rows = [
-        population_row(
-            country=country, admin1=admin1, year=str(year), sex=sex, **{c: str(chance.randrange(5, 9) * 100) for c in cells}
-        )
-        for (country, admin1), year, sex in itertools.product(places, years, "12")
-    ]
+    rows = []
+    for (country, admin1), year, sex in itertools.product(places, years, "12"):
+        sizes = {cell: str(chance.randrange(5, 9) * 100) for cell in cells}
+        rows.append(population_row(country=country, admin1=admin1, year=str(year), sex=sex, **sizes))
     odd_keys = [population_row(**{key: value}) for key in ("country", "year", "sex") for value in ODD_KEYS[key]]
     return [*_spoil(rows, cells, chance), *odd_keys, population_row("0", year="2011", sex="9")]
 
@@ -110,12 +108,13 @@ def _cause_codes() -> list[dict]:
 def _archives() -> list[dict]:
     odd_rows = [deaths_row(cause="B01", deaths3=cell) for cell in ('say "hi", twice', "two\nlines", " 7 ", "é")]
     ragged = csv_file(DEATHS_HEADER, odd_rows, "\r\n") + b'\r\n\n5020,,,2010,104,C50,1\r\n \n""\n' + b"1," * 50 + b'5"x'
+    residents = [population_row(), population_row("7", admin1="901"), population_row(sex=None)]
     untidy = release_files(
         Morticd10_part2=codecs.BOM_UTF8 + b"\n" + ragged,
         Morticd10_part4=csv_file([name.upper() for name in reversed(DEATHS_HEADER)], [deaths_row(cause="D10")]),
         Morticd10_part5=csv_file([n for n in DEATHS_HEADER if n not in ("Admin1", "Frmat")], [deaths_row()] * 2),
         Morticd9=csv_file([*DEATHS_HEADER, "Note", "", " Year", "note"], [deaths_row(cause="B020")]),
-        pop=csv_file(POPULATION_HEADER, [population_row(), population_row("7", admin1="901"), population_row(sex=None)]),
+        pop=csv_file(POPULATION_HEADER, residents),
     )
     documents = {
         **{"docs/": b"", "docs/Guide.PDF": b"\xff\xfe", "docs/sheet.xlsx": b"x", "docs/résumé.txt": b""},
@@ -168,7 +167,8 @@ def write_awkward_tables(folder: Path) -> str:
     places = [("5020", None), ("5020", "901"), ("5020", "902"), ("1000", None), ("2000", None), ("3000", None)]
     deaths = _deaths(places, [*range(2001, 2007), *range(2008, 2018)], CAUSES, chance)
     deaths += [deaths_row(**{key: value}) for key, values in ODD_KEYS.items() for value in values]
-    deaths += [deaths_row(year="2011", sex="9"), *(deaths_row(cell, cause=f"X{n:02}") for n, cell in enumerate(ODD_CELLS))]
+    deaths += [deaths_row(year="2011", sex="9")]
+    deaths += [deaths_row(cell, cause=f"X{n:02}") for n, cell in enumerate(ODD_CELLS)]
     names = [("5020", "Australia"), ("5020", "Australia"), ("5020", "Australia "), ("1000", None), ("3000", "Ébor")]
     names += [(None, "Nowhere"), ("05020", "Australia"), ("3000", "Zed"), ("", "Blank")]
     return write_tables(

@@ -231,6 +231,8 @@ def discover_archive_links(data_dir: str):
     for page in read_rows(data_dir, "download_pages"):
         hrefs = [href for href in _Anchors(page["html"] or "").hrefs if ".zip" in href]
         addresses = [urlsplit(urljoin(page["url"], href)) for href in hrefs]
+        # The standard also removes dot segments from addresses that were absolute already; urljoin does not.
+        addresses = [address._replace(path=address.path and urljoin("/", address.path)) for address in addresses]
         names = [address.path.split("/")[-1] if address.scheme else None for address in addresses]
         for number, (href, address, name) in enumerate(zip(hrefs, addresses, names), 1):
             target = (address.geturl(), name, f"raw/{name}", name not in names[number:])

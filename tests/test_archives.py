@@ -101,6 +101,15 @@ def test_records_are_those_of_the_csv_module_wherever_blocks_are_cut(spark, bloc
     assert_same_rows(records, expected)
 
 
+def test_only_records_that_cannot_hold_the_wanted_value_are_skipped(spark):
+    data = b'a,b\n1000,1\n5020,2\n"50"20,3\n4000,4\n"5020",5\n'
+    objects = arrow_table("raw_archives", raw_objects((1, 1, "raw/a.zip", zip_file({"pop": data}))))
+
+    records = records_by_name(unpack(spark.createDataFrame(objects)), [], ["a", "b"], wanted_value="5020")
+
+    assert_same_rows(records.drop("ragged"), [(2, "5020", "2"), (3, "5020", "3"), (5, "5020", "5")])
+
+
 def test_a_huge_quoted_field_and_stray_bytes_are_read_whole(spark):
     note = 'a "long",\nnote ' * 50_000
     data = b"a,b\n" + ('"' + note.replace('"', '""') + '",1\n').encode() + b"\xff,2\n"

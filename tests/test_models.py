@@ -170,7 +170,8 @@ def test_cohort_model_recovers_planted_effects(spark, tmp_path):
 
     fit = _run(spark, "age_period_cohort_model", write_tables(tmp_path, deaths_icd9=deaths, population=population))
 
-    period, cohort = fit.groupby("period_from")["period_factor"].max(), fit.groupby("birth_cohort")["cohort_factor"].max()
+    period = fit.groupby("period_from")["period_factor"].max()
+    cohort = fit.groupby("birth_cohort")["cohort_factor"].max()
     assert period[1990] / np.sqrt(period[1985] * period[1995]) == pytest.approx(1.3, rel=1e-4)
     assert cohort[1940] / np.sqrt(cohort[1935] * cohort[1945]) == pytest.approx(1.5, rel=1e-4)
     assert np.allclose(fit["yearly_drift"], 0.98, atol=1e-3)
@@ -300,3 +301,55 @@ def test_audit_sample_is_uniform_weighted_and_independent_of_order_and_repeats(s
         expected = (1 / records["weight"]).groupby(records[column]).sum()
         assert (drawn.groupby(column).size().sub(expected, fill_value=0).abs() <= 5 * np.sqrt(expected) + 5).all()
     assert_same_rows(audit_sample(deaths.union(deaths.where("sex = '1'")).repartition(3)), sample)
+
+
+def test_quantiles_stay_within_their_rank_error_where_both_sides_crowd_one_key(spark, tmp_path):
+    chance = np.random.default_rng(10)
+    sizes = {"2010": (300, 1_500), "2011": (400, 50)}
+    cells = {year: (chance.integers(1, 90, d), chance.integers(100, 10**6, p)) for year, (d, p) in sizes.items()}
+    folder = write_tables(
+        tmp_path,
+        deaths_icd10=[deaths_row(None, year=year, deaths9=str(n)) for year, (died, _) in cells.items() for n in died],
+        population=[population_row(None, year=year, pop9=str(n)) for year, (_, lived) in cells.items() for n in lived],
+    )
+
+    found = _run(spark, "approx_percentage_quantiles", folder)
+
+    assert sorted(found["year"]) == [2010, 2011]
+    for row in found.itertuples():
+        died, lived = cells[str(row.year)]
+        percentages = np.divide.outer(100 * died, lived)
+        assert row.value_count == percentages.size
+        for level, value in ((0.5, row.p50), (0.9, row.p90), (0.99, row.p99)):
+            low, high = np.quantile(percentages, [level - 0.003, level + 0.003], method="inverted_cdf")
+            assert low <= value <= high
+
+
+def test_backtest_reports_the_errors_of_the_forecast(spark, data_dir):
+    truth = query(data_dir, "SELECT *, 100000 * deaths / residents AS rate FROM national_totals WHERE deaths > 0")
+    known = _run(spark, "death_rate_forecast", data_dir).merge(truth).eval("years_ahead = year - 2015")
+    errors = known.eval("bias = log(forecast_rate / rate)").eval("last_rate_error = abs(log(last_rate / rate))")
+    groups = errors.eval("forecast_error = abs(bias)").groupby(["cause", "years_ahead"])
+
+    scores = _run(spark, "forecast_backtest", data_dir).sort_values(["cause", "years_ahead"])
+
+    measures = ["bias", "forecast_error", "last_rate_error"]
+    assert len(scores) and list(scores["series"]) == list(groups.size())
+    assert np.allclose(scores[measures], groups[measures].mean())
+
+
+def test_comparability_pools_each_country_at_its_own_change_of_revision(spark, tmp_path):
+    def rows(*records: tuple[str, int, str, str]) -> list[dict]:
+        return [deaths_row(count, country=country, year=str(year), cause=c) for country, year, c, count in records]
+
+    codes = [(9, "B01", ["A00", "A01"]), (10, "A00", None), (10, "A01", None)]
+    folder = write_tables(
+        tmp_path,
+        cause_codes=[dict(zip(("icd_code", "code", "next_codes"), code)) for code in codes],
+        deaths_icd9=rows(("1", 1998, "B01", "10"), ("1", 1999, "B01", "99"), ("2", 2003, "B01", "30"))
+        + rows(("gap", 1990, "B01", "99"), (None, 1998, "B01", "99")),
+        deaths_icd10=rows(("1", 1999, "A000", "8"), ("1", 1999, "A01", "7"), ("1", 2000, "A00", "99"))
+        + rows(("2", 2004, "A01", "35"), ("2", 2004, "A01", "x"), ("gap", 1999, "A00", "9"), (None, 1999, "A00", "9")),
+    )
+
+    assert_same_rows(jobs()["revision_comparability"](spark, folder), [(9, "B01", 10, 2, 40, 50, 1.25)])

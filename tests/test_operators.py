@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from ratebook.operators.clustering import k_means
 from ratebook.operators.graphs import connected_components, paths_to_root
-from ratebook.operators.joins import Lookup, balanced_join, count_pairs, join_groups
+from ratebook.operators.joins import Lookup, balanced_join, count_pairs, join_groups, key_sizes
 from ratebook.operators.neighbours import nearest_neighbours
 from ratebook.operators.ordering import scan_in_order
 from ratebook.operators.proportional_fitting import fit_margins
@@ -44,7 +44,7 @@ def test_sliced_and_looked_up_joins_equal_the_plain_join(sides, how):
 
 
 def test_pairs_are_counted_without_forming_them(sides):
-    assert count_pairs(*sides, KEYS) == 90 * 30 + 40 * 1 + 3 * 80 + 2 * 2
+    assert count_pairs(key_sizes(*sides, KEYS)) == 90 * 30 + 40 * 1 + 3 * 80 + 2 * 2
 
 
 @pytest.mark.parametrize(("left_rows", "right_rows"), [(30_000, 1), (1, 30_000), (200, 150)])
@@ -122,7 +122,8 @@ def test_components_cover_long_chains_hubs_and_single_nodes(spark):
     links = [*itertools.pairwise(chain), *((star[0], leaf) for leaf in star), *itertools.pairwise(ring * 2)]
 
     components = connected_components(
-        spark.createDataFrame([(node,) for node in nodes], "node int"), spark.createDataFrame(links, "one int, other int")
+        spark.createDataFrame([(node,) for node in nodes], "node int"),
+        spark.createDataFrame(links, "one int, other int"),
     )
 
     groups = [chain, star, ring, *([node] for node in singles)]

@@ -49,6 +49,8 @@ POPULATION = [
     population_row(None, year="2011", sex="2", admin1="901", **_bands("pop", "80,20,20,20,20")),
     population_row(None, country="4000", **_bands("pop", "1000,100,200,300,400")),
 ]
+# Five deaths rows of 2010 meet one population row, and the one of 2011 meets two.
+CLEANED_ROWS = (5 + 2) * 26
 # Worked by hand. Two lists double the denominator of B01, and a regional population row doubles the deaths of 2011.
 PERCENTAGES = [
     (2010, "1", "kid-before-10", "A00.0", 100 * 2 / 200),
@@ -101,7 +103,8 @@ def test_preparation_previews_and_writes_the_files_asked_for(spark, worked_dir,
 
     assert [message.count("death_count") for message in caplog.messages] == [5, 5]
     assert len(list(tmp_path.glob("cleaned/*.parquet"))) == 4
-    assert prepare(TableFolder(spark, worked_dir).sources(), str(tmp_path / "cleaned"), file_count=1).count() == 5 * 26
+    cleaned = prepare(TableFolder(spark, worked_dir).sources(), str(tmp_path / "cleaned"), file_count=1)
+    assert cleaned.count() == CLEANED_ROWS
     assert len(list(tmp_path.glob("cleaned/*.parquet"))) == 1
 
 
@@ -124,7 +127,7 @@ def test_a_restart_does_not_prepare_again_and_a_failed_run_changes_nothing(spark
         BatchRun("2024/02", sources, cleaned_dir, table, Selection(country="4000")).complete()
 
     _assert_worked_figures(table.read(spark, WAREHOUSE_SCHEMA))
-    assert spark.read.parquet(cleaned_dir).count() == 5 * 26
+    assert spark.read.parquet(cleaned_dir).count() == CLEANED_ROWS
 
 
 def test_commands_go_from_csv_files_to_a_catalog_table_and_replace_it(spark, tmp_path):
@@ -132,8 +135,9 @@ def test_commands_go_from_csv_files_to_a_catalog_table_and_replace_it(spark, tmp
 
     assert main(["prepare", "--csv-folder", folder, "--output", cleaned_dir]) == 0
     assert main(["prepare", "--csv-folder", folder, "--output", cleaned_dir, "--years", "1900"]) == 1
+    table = ["--output", "percentages", "--catalog", "--format", "orc"]
     for _ in range(2):
-        assert main(["aggregate", "--input", cleaned_dir, "--output", "percentages", "--catalog", "--format", "orc"]) == 0
+        assert main(["aggregate", "--input", cleaned_dir, *table]) == 0
 
     _assert_worked_figures(spark.sql("SELECT * FROM percentages"))
 
@@ -160,6 +164,17 @@ def test_any_listed_job_runs_by_name(spark, worked_dir, tmp_path, capsys):
     assert_same_rows(exported, result)
 
 
+def test_sql_sees_the_tables_their_long_forms_and_a_cleaned_set(spark, worked_dir, tmp_path):
+    prepare(TableFolder(spark, worked_dir).sources(), str(tmp_path / "cleaned"))
+    sizes = {"deaths": 8, "deaths_long": 8 * 30, "population_long": 4 * 26, "population": 4, "selected": CLEANED_ROWS}
+    statement = " UNION ALL ".join(f"SELECT '{view}' AS name, COUNT(*) AS size FROM {view}" for view in sizes)
+    inputs = ["--tables", worked_dir, "--cleaned", str(tmp_path / "cleaned"), "--view", "selected"]
+
+    assert main(["sql", statement, *inputs, "--output", str(tmp_path / "out")]) == 0
+
+    assert_same_rows(spark.read.parquet(str(tmp_path / "out" / "result")), list(sizes.items()))
+
+
 @pytest.mark.parametrize(
     ("changed", "error"),
     [
