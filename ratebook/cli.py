@@ -10,7 +10,9 @@ from pyspark.sql import DataFrame
 
 from ratebook.catalog import jobs
 from ratebook.errors import RatebookError
+from ratebook.plans.ingest.download import RETRY_DELAY_SECONDS, download_archives, fetch_pages
 from ratebook.plans.pipeline.aggregate import aggregate
+from ratebook.plans.pipeline.batch import BatchRun
 from ratebook.plans.pipeline.prepare import DEFAULT_FILE_COUNT, prepare
 from ratebook.plans.pipeline.refresh import monthly_refresh
 from ratebook.plans.pipeline.releases import prepare_from_archives
@@ -19,7 +21,7 @@ from ratebook.session import build_session
 from ratebook.sinks import WarehouseTable, overwrite_parquet
 from ratebook.sources.archives import read_archive_folder
 from ratebook.sources.csv_folder import read_release_folder
-from ratebook.sources.tables import TableFolder
+from ratebook.sources.tables import SourceTables, TableFolder
 from ratebook.views import CLEANED_VIEW, register_cleaned_set, register_tables
 
 logger = logging.getLogger(__name__)
@@ -44,6 +46,13 @@ def _objects(args: argparse.Namespace) -> DataFrame:
     return TableFolder(spark, args.tables).read("raw_archives")
 
 
+def _sources(args: argparse.Namespace) -> SourceTables:
+    spark = build_session()
+    if args.csv_folder:
+        return read_release_folder(spark, args.csv_folder, by_position=args.by_position)
+    return TableFolder(spark, args.tables).checked_sources()
+
+
 def _deliver(result: DataFrame, output_dir: str | None) -> None:
     if output_dir:
         overwrite_parquet(result, f"{output_dir}/result")
@@ -51,14 +60,18 @@ def _deliver(result: DataFrame, output_dir: str | None) -> None:
         result.show(truncate=False)
 
 
+def _download(args: argparse.Namespace) -> None:
+    """Fetch a site's download pages, and every archive that they link to."""
+    sites = build_session().createDataFrame([(args.site_id, url) for url in args.url], "site_id bigint, url string")
+    tables = TableFolder(sites.sparkSession, args.output)
+    pages = fetch_pages(sites, args.run_date, retry_delay=args.retry_delay)
+    download_archives(pages, tables.path("raw_archives"), retry_delay=args.retry_delay)
+    overwrite_parquet(pages, tables.path("download_pages"))
+
+
 def _prepare(args: argparse.Namespace) -> None:
     """Save the cleaned set from Parquet tables or from one release's CSV files."""
-    spark = build_session()
-    if args.csv_folder:
-        sources = read_release_folder(spark, args.csv_folder, by_position=args.by_position)
-    else:
-        sources = TableFolder(spark, args.tables).checked_sources()
-    prepare(sources, args.output, _selection(args), args.files, preview=True)
+    prepare(_sources(args), args.output, _selection(args), args.files, preview=True)
 
 
 def _aggregate(args: argparse.Namespace) -> None:
@@ -66,6 +79,11 @@ def _aggregate(args: argparse.Namespace) -> None:
     aggregate(build_session(), args.input, _table(args), Selection(country_name=args.country_name))
 
 
+def _batch(args: argparse.Namespace) -> None:
+    """Prepare and aggregate in one run, which resumes if it is started again under the same id."""
+    BatchRun(args.run_id, _sources(args), args.cleaned, _table(args), _selection(args)).complete()
+
+
 def _prepare_archives(args: argparse.Namespace) -> None:
     """Unpack, route, check and prepare every release."""
     prepare_from_archives(_objects(args), args.output, _selection(args))
@@ -114,15 +132,26 @@ def _add_table(parser: argparse.ArgumentParser) -> None:
     parser.add_argument("--option", nargs=2, action="append", default=[], metavar=("NAME", "VALUE"))
 
 
-def _add_archives(parser: argparse.ArgumentParser) -> None:
+def _add_sources(parser: argparse.ArgumentParser) -> None:
     source = parser.add_mutually_exclusive_group(required=True)
-    source.add_argument("--tables", help="folder holding raw_archives.parquet")
-    source.add_argument("--zip-folder", help="folder holding the ZIP files of one release")
-    parser.add_argument("--site-id", type=int, default=0, help="site of the release in --zip-folder")
+    source.add_argument("--tables", help="folder of Parquet tables")
+    source.add_argument("--csv-folder", help="folder of one release's CSV files")
+    parser.add_argument("--by-position", action="store_true", help="stack CSV parts by position, not by name")
+
+
+def _add_release(parser: argparse.ArgumentParser) -> None:
+    parser.add_argument("--site-id", type=int, default=0, help="site of a single release (default: %(default)s)")
     this_month = datetime.date.today().replace(day=1)
     parser.add_argument("--run-date", type=datetime.date.fromisoformat, default=this_month, help="its month")
 
 
+def _add_archives(parser: argparse.ArgumentParser) -> None:
+    source = parser.add_mutually_exclusive_group(required=True)
+    source.add_argument("--tables", help="folder holding raw_archives.parquet")
+    source.add_argument("--zip-folder", help="folder holding the ZIP files of a single release")
+    _add_release(parser)
+
+
 def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="ratebook", description=__doc__)
     commands = parser.add_subparsers(required=True, metavar="COMMAND")
@@ -132,11 +161,14 @@ def _parser() -> argparse.ArgumentParser:
         added.set_defaults(handler=handler)
         return added
 
+    downloading = command("download", _download)
+    downloading.add_argument("--url", nargs="+", required=True, help="pages that link to the archives")
+    downloading.add_argument("--output", required=True, help="folder for the tables download_pages and raw_archives")
+    downloading.add_argument("--retry-delay", type=float, default=RETRY_DELAY_SECONDS, help="in seconds")
+    _add_release(downloading)
+
     preparing = command("prepare", _prepare)
-    source = preparing.add_mutually_exclusive_group(required=True)
-    source.add_argument("--tables", help="folder of Parquet tables")
-    source.add_argument("--csv-folder", help="folder of one release's CSV files")
-    preparing.add_argument("--by-position", action="store_true", help="stack CSV parts by position, not by name")
+    _add_sources(preparing)
     preparing.add_argument("--output", required=True, help="folder of the cleaned set")
     preparing.add_argument("--files", type=int, default=DEFAULT_FILE_COUNT, help="number of output files")
     preparing.add_argument("--all", action="store_true", help="select every country and year")
@@ -147,6 +179,13 @@ def _parser() -> argparse.ArgumentParser:
     aggregating.add_argument("--country-name", default=DEFAULT_SELECTION.country_name, help="default: %(default)s")
     _add_table(aggregating)
 
+    batching = command("batch", _batch)
+    batching.add_argument("--run-id", required=True, help="name of this run, such as its month")
+    batching.add_argument("--cleaned", required=True, help="folder of the cleaned set")
+    _add_sources(batching)
+    _add_table(batching)
+    _add_selection(batching)
+
     unpacking = command("prepare-archives", _prepare_archives)
     unpacking.add_argument("--output", required=True, help="folder for the cleaned set and the release report")
     _add_archives(unpacking)

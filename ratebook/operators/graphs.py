@@ -1,5 +1,8 @@
 """Reachability in graphs of unknown depth, in a logarithmic number of joins."""
 
+from collections.abc import Iterator
+
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -26,6 +29,30 @@ def paths_to_root(nodes: DataFrame) -> DataFrame:
             return paths.drop("next")
 
 
+def _least_members(edges: list[tuple]) -> dict:
+    """For each node of a few ``edges``, the least node that they connect it with."""
+    parent = {node: node for edge in edges for node in edge}
+
+    def root(node):
+        while parent[node] != node:
+            parent[node] = parent[parent[node]]
+            node = parent[node]
+        return node
+
+    for edge in edges:
+        low, high = sorted(map(root, edge))
+        parent[high] = low
+    return {node: root(node) for node in parent}
+
+
+def _contract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Turn the edges of each batch into stars. That shortens chains before any shuffle and keeps every connection."""
+    for batch in batches:
+        ends = [[tuple(n.values()) if isinstance(n, dict) else n for n in end.to_pylist()] for end in batch.columns]
+        stars = [{"high": node, "low": low} for node, low in _least_members(list(zip(*ends))).items() if node != low]
+        yield pa.RecordBatch.from_pylist(stars, batch.schema)
+
+
 def _large_star(edges: DataFrame) -> DataFrame:
     """Hand every node's greater neighbours to its least neighbour."""
     least = edges.groupBy(F.col("high").alias("low")).agg(F.min("low").alias("least"))
@@ -50,8 +77,8 @@ def connected_components(nodes: DataFrame, links: DataFrame) -> DataFrame:
     and Beyond" (2014). The number of edges never grows, and no node's neighbours are collected.
     """
     edges = links.selectExpr("GREATEST(one, other) AS high", "LEAST(one, other) AS low").where("high <> low")
-    while True:
+    edges = checkpoint(edges.mapInArrow(_contract, edges.schema))
+    while not _are_stars(edges):
         edges = checkpoint(_small_star(checkpoint(_large_star(edges))))
-        if _are_stars(edges):
-            labels = edges.selectExpr("high AS node", "low AS component")
-            return nodes.join(labels, "node", "left").withColumn("component", F.coalesce("component", "node"))
+    labels = edges.selectExpr("high AS node", "low AS component")
+    return nodes.join(labels, "node", "left").withColumn("component", F.coalesce("component", "node"))

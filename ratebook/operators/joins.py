@@ -7,7 +7,7 @@ import math
 from collections.abc import Sequence
 
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ratebook.functions.wide import all_of, fingerprint
@@ -34,9 +34,14 @@ def join_groups(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str
     return left.join(right.withColumnsRenamed(renamed), same_group, how).drop(*renamed.values())
 
 
+def _key_hash(keys: Sequence[str]) -> Column:
+    # Hashed as text, because an int and a bigint of equal value hash differently.
+    return fingerprint(f"STRING({key})" for key in keys)
+
+
 def key_sizes(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The ``left_rows`` and ``right_rows`` of each ``key_hash``, from one pass over the key columns alone."""
-    key_hash = fingerprint(keys).alias("key_hash")
+    key_hash = _key_hash(keys).alias("key_hash")
     sides = left.select(key_hash, F.lit(True).alias("is_left")).union(right.select(key_hash, F.lit(False)))
     return sides.groupBy("key_hash").agg(
         F.expr("COUNT_IF(is_left) AS left_rows"), F.expr("COUNT_IF(NOT is_left) AS right_rows")
@@ -97,7 +102,7 @@ def balanced_join(
     """
     spark = left.sparkSession
     plan = _plan_slices(key_sizes(left, right, keys) if sizes is None else sizes, how == "inner", pairs_per_slice)
-    identity = {"key_hash": fingerprint(keys), "key_fields": F.struct(*keys)}
+    identity = {"key_hash": _key_hash(keys), "key_fields": F.struct(*keys)}
     left, right = left.withColumns(identity), right.withColumns(identity).drop(*keys)
     join_keys = list(identity)
     if plan:

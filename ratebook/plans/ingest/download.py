@@ -1,5 +1,6 @@
-"""Fetching the linked archives, in parallel on the executors."""
+"""Fetching download pages and the archives that they link to, in parallel on the executors."""
 
+import datetime
 import http.client
 import string
 import time
@@ -20,9 +21,7 @@ from ratebook.workspace import new_folder, task_count
 
 Fetch = Callable[[str], bytes]
 
-_FETCHED_SCHEMA = (
-    "site_id bigint, run_date date, path string, file_url string, content binary, attempts int, error string"
-)
+RETRY_DELAY_SECONDS = 5
 
 
 def http_get(url: str, timeout_seconds: float = 120) -> bytes:
@@ -45,6 +44,49 @@ def _fetch_with_retry(fetch: Fetch, url: str, retry_delay: float) -> tuple[bytes
     return None, 2, error
 
 
+def _fetch_all(requests: DataFrame, url_column: str, fetch: Fetch, retry_delay: float) -> DataFrame:
+    """Add each request's ``content``, ``attempts``, ``fetched_at`` and a unique ``request_id``.
+
+    The responses are saved on shared storage, so that using them never repeats a request.
+    """
+
+    def responses(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for row, url in enumerate(batch[url_column].to_pylist()):
+                content, attempts, error = _fetch_with_retry(fetch, url, retry_delay)
+                yield (
+                    batch.slice(row, 1)
+                    .append_column("content", pa.array([content], pa.binary()))
+                    .append_column("attempts", pa.array([attempts], pa.int32()))
+                    .append_column("error", pa.array([error], pa.string()))
+                )
+
+    spark = requests.sparkSession
+    schema = f"{requests.schema.toDDL()}, content binary, attempts int, error string"
+    answered = requests.repartition(task_count(spark)).mapInArrow(responses, schema)
+    stamps = {"request_id": F.monotonically_increasing_id(), "fetched_at": F.current_timestamp()}
+    fetched = overwrite_parquet(answered.withColumns(stamps), new_folder(spark, "downloads"), options=LARGE_VALUES)
+    if failed := fetched.where("error IS NOT NULL").select(url_column, "error").first():
+        raise DownloadError(f"Could not fetch {failed[url_column]}: {failed.error}")
+    return fetched
+
+
+def fetch_pages(
+    sites: DataFrame, run_date: datetime.date, fetch: Fetch = http_get, retry_delay: float = RETRY_DELAY_SECONDS
+) -> DataFrame:
+    """The page at each ``url`` of a ``site_id``, in the shape of the ``download_pages`` table.
+
+    A page that fails twice raises :class:`DownloadError`, as its release would otherwise look empty.
+    """
+    return _fetch_all(sites.select("site_id", "url"), "url", fetch, retry_delay).select(
+        F.col("request_id").alias("page_id"),
+        F.col("site_id").cast("long"),
+        F.lit(run_date).alias("run_date"),
+        "url",
+        F.expr("MAKE_VALID_UTF8(STRING(content)) AS html"),
+    )
+
+
 def planned_downloads(pages: DataFrame) -> DataFrame:
     """One address per release and raw path: the last one linked, as it would overwrite the earlier ones."""
     links = archive_links(pages).where("is_final")
@@ -53,33 +95,18 @@ def planned_downloads(pages: DataFrame) -> DataFrame:
     )
 
 
-def download_archives(pages: DataFrame, raw_dir: str, fetch: Fetch = http_get, retry_delay: float = 5) -> DataFrame:
+def download_archives(
+    pages: DataFrame, raw_dir: str, fetch: Fetch = http_get, retry_delay: float = RETRY_DELAY_SECONDS
+) -> DataFrame:
     """Fetch every archive that the pages link to, and replace the table of raw objects in ``raw_dir``.
 
     The table has the columns of ``raw_archives``, plus ``file_url`` and ``attempts``. A failed request is
     retried once; if it fails again the job raises :class:`DownloadError` and leaves ``raw_dir`` as it was.
     """
-
-    def fetch_all(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for row, url in enumerate(batch["file_url"].to_pylist()):
-                content, attempts, error = _fetch_with_retry(fetch, url, retry_delay)
-                yield (
-                    batch.slice(row, 1)
-                    .append_column("content", pa.array([content], pa.binary()))
-                    .append_column("attempts", pa.array([attempts], pa.int32()))
-                    .append_column("error", pa.array([error], pa.string()))
-                )
-
-    spark = pages.sparkSession
-    requests = planned_downloads(pages).repartition(task_count(spark), *RELEASE_KEY, "path")
-    responses = requests.mapInArrow(fetch_all, _FETCHED_SCHEMA).withColumns(
-        {"object_id": F.monotonically_increasing_id(), "stored_at": F.current_timestamp()}
+    fetched = _fetch_all(planned_downloads(pages), "file_url", fetch, retry_delay)
+    objects = fetched.selectExpr(
+        "request_id AS object_id", *RELEASE_KEY, "path", "fetched_at AS stored_at", "content", "file_url", "attempts"
     )
-    fetched = overwrite_parquet(responses, new_folder(spark, "downloads"), options=LARGE_VALUES)
-    if failed := fetched.where("error IS NOT NULL").select("file_url", "error").first():
-        raise DownloadError(f"Could not fetch {failed.file_url}: {failed.error}")
-    objects = fetched.select("object_id", *RELEASE_KEY, "path", "stored_at", "content", "file_url", "attempts")
     return overwrite_parquet(objects, raw_dir, options=LARGE_VALUES)
 
 

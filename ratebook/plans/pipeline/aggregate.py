@@ -8,7 +8,8 @@ from pyspark.sql.types import FloatType, IntegerType, StringType, StructField, S
 
 from ratebook.functions.ages import OLDEST_CATEGORY, WAREHOUSE_CATEGORIES, AgeGrouping, category_of
 from ratebook.functions.causes import dotted_code, is_single_cause
-from ratebook.functions.cells import lenient_year, number_of
+from ratebook.functions.cells import mark_plain, number_sql
+from ratebook.operators.reshape import require_columns
 from ratebook.plans.pipeline.prepare import prepare
 from ratebook.plans.pipeline.selection import DEFAULT_SELECTION, Selection
 from ratebook.sinks import WarehouseTable
@@ -25,6 +26,7 @@ WAREHOUSE_SCHEMA = StructType(
         StructField("death_percentage", FloatType()),
     ]
 )
+_NEEDED_COLUMNS = ["year", "sex", "age_group", "cause", "death_count", "population", "country_name"]
 
 
 def percentage(deaths: str, population: str) -> str:
@@ -43,24 +45,27 @@ def death_percentages(
     Each sum skips the cells that are no numbers, so a row with unreadable deaths still adds its population.
     Bands that ``categories`` does not name count among the oldest.
     """
-    cells = cleaned.where(selection.has_name("country_name") & is_single_cause()).select(
-        *scope,
-        lenient_year().alias("year"),
-        "sex",
-        category_of("age_group", categories, OLDEST_CATEGORY).alias("age_group_category"),
-        dotted_code().alias("cause_code"),
-        number_of("death_count").alias("death_count"),
-        number_of("population").alias("population"),
+    rows = cleaned.where(selection.has_name("country_name") & is_single_cause())
+    ratio_of_sums = percentage(f"SUM({number_sql('death_count')})", f"SUM({number_sql('population')})")
+    return (
+        mark_plain(rows, ["year", "death_count", "population"])
+        .groupBy(
+            *scope,
+            F.expr(f"TRY_CAST({number_sql('year')} AS INT) AS year"),
+            "sex",
+            category_of("age_group", categories, OLDEST_CATEGORY).alias("age_group_category"),
+            dotted_code().alias("cause_code"),
+        )
+        .agg(F.expr(ratio_of_sums).alias("death_percentage"))
     )
-    ratio_of_sums = F.expr(percentage("SUM(death_count)", "SUM(population)"))
-    return cells.groupBy(*scope, *WAREHOUSE_KEY).agg(ratio_of_sums.alias("death_percentage"))
 
 
 def aggregate(
     spark: SparkSession, cleaned_dir: str, table: WarehouseTable, selection: Selection = DEFAULT_SELECTION
 ) -> None:
     """Replace the warehouse table by the percentages of the cleaned set saved in ``cleaned_dir``."""
-    table.overwrite(death_percentages(spark.read.parquet(cleaned_dir), selection), WAREHOUSE_SCHEMA)
+    cleaned = require_columns(spark.read.parquet(cleaned_dir), _NEEDED_COLUMNS, cleaned_dir)
+    table.overwrite(death_percentages(cleaned, selection), WAREHOUSE_SCHEMA)
 
 
 def run_aggregate_death_percentage(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:

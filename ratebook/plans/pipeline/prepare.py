@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from ratebook import layout
 from ratebook.errors import EmptySelectionError
-from ratebook.functions.cells import number_of
+from ratebook.functions.cells import mark_plain, number_sql
 from ratebook.functions.wide import all_of
 from ratebook.layout import PAIR_KEY
 from ratebook.operators.joins import balanced_join, count_pairs, key_sizes
@@ -96,8 +96,10 @@ def run_prepare_cleaned_set(spark: SparkSession, data_dir: str, output_dir: str
 
 def control_totals(cleaned: DataFrame) -> DataFrame:
     """Rows and sums of a cleaned set per country, year and revision, to reconcile a load with its source."""
+    cells = ["death_count", "population"]
     return (
-        cleaned.withColumns({cell: number_of(cell) for cell in ("death_count", "population")})
+        mark_plain(cleaned, cells)
+        .withColumns({cell: F.expr(number_sql(cell)) for cell in cells})
         .groupBy("country", "year", "icd_code")
         .agg(
             F.count("*").alias("row_count"),

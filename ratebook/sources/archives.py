@@ -58,7 +58,10 @@ _BLOCK_SCHEMA = pa.schema(
 
 
 def read_archive_folder(spark: SparkSession, folder: str, site_id: int, run_date: datetime.date) -> DataFrame:
-    """The ZIP files below ``folder`` as one release, in the shape of the ``raw_archives`` table."""
+    """The ZIP files below ``folder`` as one release, in the shape of the ``raw_archives`` table.
+
+    Spark's file sources pass over files of zero bytes, so these are not reported as unreadable.
+    """
     files = spark.read.load(folder, "binaryFile", pathGlobFilter=f"*{ARCHIVE_SUFFIX}", recursiveFileLookup=True)
     return files.select(
         F.xxhash64("path").alias("object_id"),

@@ -7,9 +7,10 @@ from pathlib import Path
 
 import pytest
 
+from ratebook.cli import main
 from ratebook.errors import DownloadError
 from ratebook.functions.urls import decode_attribute, resolve
-from ratebook.plans.ingest.download import download_archives, http_get
+from ratebook.plans.ingest.download import download_archives, fetch_pages, http_get
 from ratebook.plans.pipeline.releases import release_gate_report
 from ratebook.sources.pages import archive_links
 from tests.compare import assert_same_rows, physical_plan
@@ -91,6 +92,21 @@ def test_an_error_response_fails_the_job_and_keeps_earlier_downloads(spark, tmp_
     assert_same_rows(spark.read.parquet(str(tmp_path)).select("path"), [("raw/first.zip",)])
 
 
+def test_fetched_pages_lead_to_their_archives(spark, tmp_path):
+    bodies = {"https://site.example/": b"\xff<a href=data/all.zip>", "https://site.example/data/all.zip": b"bytes"}
+    sites = spark.createDataFrame([(7, "https://site.example/")], "site_id int, url string")
+
+    objects = download_archives(fetch_pages(sites, START.date(), bodies.get), str(tmp_path), bodies.get)
+
+    saved = objects.select("site_id", "run_date", "path", "content")
+    assert_same_rows(saved, [(7, START.date(), "raw/all.zip", b"bytes")])
+
+
+def test_a_page_that_cannot_be_fetched_stops_the_download_command(spark, tmp_path):
+    assert main(["download", "--url", "file:///page", "--output", str(tmp_path / "out"), "--retry-delay", "0"]) == 1
+    assert not (tmp_path / "out").exists()
+
+
 def test_http_get_encodes_only_what_it_must_and_refuses_local_files(monkeypatch):
     monkeypatch.setattr(urllib.request, "urlopen", lambda url, timeout: io.BytesIO(url.encode()))
 

@@ -43,6 +43,12 @@ def test_sliced_and_looked_up_joins_equal_the_plain_join(sides, how):
     assert_same_rows(large.join(left, how), expected)
 
 
+def test_keys_of_different_integer_types_still_match(spark):
+    left, right = spark.range(5).selectExpr("INT(id) AS a"), spark.range(3).selectExpr("id AS a")
+
+    assert_same_rows(balanced_join(left, right, ["a"]), [(0,), (1,), (2,)])
+
+
 def test_pairs_are_counted_without_forming_them(sides):
     assert count_pairs(key_sizes(*sides, KEYS)) == 90 * 30 + 40 * 1 + 3 * 80 + 2 * 2
 
@@ -120,6 +126,7 @@ def test_components_cover_long_chains_hubs_and_single_nodes(spark):
     nodes = chance.sample(range(400), 400)
     chain, star, ring, singles = nodes[:200], nodes[200:350], nodes[350:390], nodes[390:]
     links = [*itertools.pairwise(chain), *((star[0], leaf) for leaf in star), *itertools.pairwise(ring * 2)]
+    chance.shuffle(links)
 
     components = connected_components(
         spark.createDataFrame([(node,) for node in nodes], "node int"),

@@ -130,6 +130,18 @@ def test_a_restart_does_not_prepare_again_and_a_failed_run_changes_nothing(spark
     assert spark.read.parquet(cleaned_dir).count() == CLEANED_ROWS
 
 
+def test_a_cleaned_set_that_cannot_be_read_leaves_the_table_intact(spark, worked_dir, tmp_path):
+    folders = ["--tables", worked_dir, "--cleaned", str(tmp_path / "cleaned"), "--output", str(tmp_path / "table")]
+    assert main(["batch", "--run-id", "first", *folders]) == 0
+    # A file deliberately corrupted for the test.
+    (tmp_path / "cleaned" / "part-damaged.parquet").write_bytes(b"no Parquet in here")
+
+    with pytest.raises(Exception, match="part-damaged"):
+        main(["batch", "--run-id", "first", *folders])
+
+    _assert_worked_figures(spark.read.parquet(str(tmp_path / "table")))
+
+
 def test_commands_go_from_csv_files_to_a_catalog_table_and_replace_it(spark, tmp_path):
     folder, cleaned_dir = _write_files(tmp_path / "files", FILES), str(tmp_path / "cleaned")
 
