@@ -1,12 +1,12 @@
 """Fetching download pages and the archives that they link to, in parallel on the executors."""
 
 import datetime
-import http.client
 import string
 import time
 import urllib.parse
 import urllib.request
 from collections.abc import Callable, Iterator
+from http.client import HTTPException
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -33,15 +33,24 @@ def http_get(url: str, timeout_seconds: float = 120) -> bytes:
         return response.read()
 
 
-def _fetch_with_retry(fetch: Fetch, url: str, retry_delay: float) -> tuple[bytes | None, int, str | None]:
-    for attempt in (1, 2):
+def _fetch_with_retry(fetch: Fetch, urls: list[str], retry_delay: float) -> Iterator[tuple[int, dict]]:
+    """The place and the response of each address. Failures are retried last, so that one pause serves them all."""
+
+    def attempt(url: str, number: int) -> dict:
         try:
-            return fetch(url), attempt, None
-        except (OSError, ValueError, http.client.HTTPException) as failure:
-            error = f"{type(failure).__name__}: {failure}"
-            if attempt == 1:
-                time.sleep(retry_delay)
-    return None, 2, error
+            return {"content": fetch(url), "attempts": number, "error": None}
+        except (OSError, ValueError, HTTPException) as failure:
+            return {"content": None, "attempts": number, "error": f"{type(failure).__name__}: {failure}"}
+
+    failed = []
+    for place, url in enumerate(urls):
+        if (response := attempt(url, 1))["error"]:
+            failed.append(place)
+        else:
+            yield place, response
+    if failed:
+        time.sleep(retry_delay)
+    yield from ((place, attempt(urls[place], 2)) for place in failed)
 
 
 def _fetch_all(requests: DataFrame, url_column: str, fetch: Fetch, retry_delay: float) -> DataFrame:
@@ -52,13 +61,12 @@ def _fetch_all(requests: DataFrame, url_column: str, fetch: Fetch, retry_delay:
 
     def responses(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for row, url in enumerate(batch[url_column].to_pylist()):
-                content, attempts, error = _fetch_with_retry(fetch, url, retry_delay)
+            for row, response in _fetch_with_retry(fetch, batch[url_column].to_pylist(), retry_delay):
                 yield (
                     batch.slice(row, 1)
-                    .append_column("content", pa.array([content], pa.binary()))
-                    .append_column("attempts", pa.array([attempts], pa.int32()))
-                    .append_column("error", pa.array([error], pa.string()))
+                    .append_column("content", pa.array([response["content"]], pa.binary()))
+                    .append_column("attempts", pa.array([response["attempts"]], pa.int32()))
+                    .append_column("error", pa.array([response["error"]], pa.string()))
                 )
 
     spark = requests.sparkSession
@@ -113,7 +121,7 @@ def download_archives(
 def download_manifest(objects: DataFrame) -> DataFrame:
     """What :func:`download_archives` saved, without the bytes."""
     return objects.selectExpr(
-        *RELEASE_KEY, "path", "file_url", "attempts", "BIGINT(LENGTH(content)) size_bytes", "SHA2(content, 256) sha256"
+        *RELEASE_KEY, "path", "file_url", "BIGINT(LENGTH(content)) AS size_bytes", "SHA2(content, 256) AS sha256"
     )
 
 

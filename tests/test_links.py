@@ -1,6 +1,7 @@
 """Finding, resolving and fetching links. All pages and addresses are made up, and nothing opens a connection."""
 
 import io
+import time
 import urllib.error
 import urllib.request
 from pathlib import Path
@@ -79,6 +80,24 @@ def test_downloads_are_retried_once_and_feed_the_pipeline(spark, tmp_path):
     assert release_gate_report(objects).first().status == "ok"
 
 
+def test_many_failures_share_one_pause(spark, tmp_path):
+    asked = set()
+
+    def busy_site(url: str) -> bytes:
+        if url not in asked:
+            asked.add(url)
+            raise ConnectionResetError
+        return b"bytes"
+
+    pages = _pages(spark, "".join(f"<a href={number}.zip>" for number in range(400)))
+    started = time.monotonic()
+
+    objects = download_archives(pages, str(tmp_path), busy_site, retry_delay=1)
+
+    assert_same_rows(objects.groupBy("attempts").count(), [(2, 400)])
+    assert time.monotonic() - started < 60
+
+
 def test_an_error_response_fails_the_job_and_keeps_earlier_downloads(spark, tmp_path):
     def site(url: str) -> bytes:
         if url.endswith("gone.zip"):
