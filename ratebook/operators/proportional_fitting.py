@@ -5,11 +5,11 @@ from collections.abc import Sequence
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from ratebook.operators.joins import join_groups
-from ratebook.workspace import stage, task_count
+from ratebook.operators.joins import Lookup, join_groups
+from ratebook.workspace import checkpoint, stage, task_count
 
 CELLS_PER_TASK = 500_000
 
@@ -38,24 +38,27 @@ def _fit_in_tasks(
     return bucketed.groupBy("bucket").applyInPandas(fit, schema)
 
 
-def _fit_with_joins(cells: DataFrame, row: list[str], column: list[str], iterations: int) -> DataFrame:
-    """Large tables stay spread over the cluster; only a factor per row and per column is carried along.
+def _fit_across_tasks(cells: DataFrame, row: list[str], column: list[str], iterations: int) -> DataFrame:
+    """Large tables are spread over the cluster once, row by row. An iteration then shuffles only sums per column.
 
     Scaling all row targets of a table alike is undone by the next column step, so the rows' own sums serve.
     """
+    by_row = Window.partitionBy(*row)
+    to_row_target = F.sum("value").over(by_row) / F.sum(F.expr("value * column_factor")).over(by_row)
 
-    def with_factors(factors: DataFrame, key: list[str]) -> DataFrame:
-        return join_groups(cells, factors, key)
-
-    row_factors = cells.select(*row).distinct().withColumn("row_factor", F.lit(1.0))
-    for iteration in range(1, iterations + 1):
+    def column_factors(scaled: DataFrame) -> Lookup:
         to_column_target = F.expr("MAX(column_target) / SUM(value * row_factor) AS column_factor")
-        column_factors = stage(with_factors(row_factors, row).groupBy(*column).agg(to_column_target), "factors")
-        if iteration < iterations:
-            to_row_target = F.expr("SUM(value) / SUM(value * column_factor) AS row_factor")
-            row_factors = with_factors(column_factors, column).groupBy(*row).agg(to_row_target)
-    fitted = join_groups(with_factors(row_factors, row), column_factors, column)
-    return fitted.select(*cells.columns, F.expr("value * row_factor * column_factor AS fitted"))
+        return Lookup(checkpoint(scaled.groupBy(*column).agg(to_column_target)), column)
+
+    placed = cells.repartition(task_count(cells.sparkSession), *row).sortWithinPartitions(*row).persist()
+    try:
+        scaled = placed.withColumn("row_factor", F.lit(1.0))
+        for _ in range(iterations - 1):
+            scaled = column_factors(scaled).join(placed).select(*cells.columns, to_row_target.alias("row_factor"))
+        fitted = column_factors(scaled).join(scaled)
+        return stage(fitted.select(*cells.columns, F.expr("value * row_factor * column_factor AS fitted")), "fitted")
+    finally:
+        placed.unpersist()
 
 
 def fit_margins(
@@ -81,7 +84,7 @@ def fit_margins(
 
     large = stage(sizes.where(F.col("count") > cells_per_task).select(*table), "large-tables")
     small_cells = join_groups(cells, large, table, "left_anti")
-    large_cells = stage(join_groups(cells, large, table, "left_semi"), "large-cells")
+    large_cells = join_groups(cells, large, table, "left_semi")
     return _fit_in_tasks(small_cells, table, row_key, column_key, iterations, buckets).unionByName(
-        _fit_with_joins(large_cells, row_key, column_key, iterations)
+        _fit_across_tasks(large_cells, row_key, column_key, iterations)
     )

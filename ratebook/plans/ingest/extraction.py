@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from ratebook.layout import RELEASE_KEY
 from ratebook.sinks import LARGE_VALUES, overwrite_parquet
 from ratebook.sources.archives import BLOCK_KEY, unpack
+from ratebook.sources.csv_blocks import may_hold_sql
 from ratebook.sources.tables import TableFolder
 from ratebook.workspace import new_folder
 
@@ -56,9 +57,15 @@ def run_extract_archives(spark: SparkSession, data_dir: str, output_dir: str | N
     )
 
 
-def stage_files(objects: DataFrame, file_names: Collection[str]) -> DataFrame:
-    """Unpack just the named files onto shared storage, for jobs that look at headers first and records later."""
+def stage_files(objects: DataFrame, file_names: Collection[str], wanted_value: str | None = None) -> DataFrame:
+    """Unpack just the named files onto shared storage, for jobs that look at headers first and records later.
+
+    With a ``wanted_value``, blocks that cannot hold it are saved without their content.
+    """
     blocks = unpack(objects.select(*_ARCHIVE_COLUMNS, "content"), file_names)
+    if wanted_value is not None:
+        is_needed = F.expr(may_hold_sql("STRING(content)", wanted_value))
+        blocks = blocks.withColumn("content", F.when(is_needed, F.col("content")))
     return overwrite_parquet(blocks, new_folder(objects.sparkSession, "unpacked"), options=LARGE_VALUES)
 
 

@@ -25,7 +25,7 @@ from ratebook.workspace import checkpoint, new_folder
 
 DEFAULT_FILE_COUNT = 4
 MAX_ROWS_PER_FILE = 5_000_000
-_PREVIEW_CANDIDATES = 1_000
+_PREVIEW_CANDIDATES = 100
 
 
 def pairing_sides(sources: SourceTables, scope: Sequence[str] = ()) -> tuple[DataFrame, DataFrame]:
@@ -55,8 +55,14 @@ def _some_joined_rows(sources: SourceTables, cleaned: DataFrame) -> DataFrame:
 
     The selected rows are part of that join too, and fill up if the rows looked up find no partner.
     """
-    names = sources.countries.withColumnRenamed("name", "country_name")
-    pairs = sources.deaths.limit(_PREVIEW_CANDIDATES).join(sources.population, PAIR_KEY).join(names, "country")
+    # Fetched first, because a limit inside a plan would read and shuffle that many rows of every partition.
+    first_rows = sources.deaths.limit(_PREVIEW_CANDIDATES).toArrow()
+    is_looked_up = F.col("country").isin(first_rows["country"].unique().to_pylist())
+    pairs = (
+        cleaned.sparkSession.createDataFrame(first_rows)
+        .join(sources.population.where(is_looked_up), PAIR_KEY)
+        .join(sources.countries.where(is_looked_up).withColumnRenamed("name", "country_name"), "country")
+    )
     return cleaned_rows(pairs).unionByName(cleaned)
 
 

@@ -89,7 +89,7 @@ def release_gate_report(objects: DataFrame, selection: Selection = DEFAULT_SELEC
     The checks are 'bad_archive', 'no_icd10_file', 'missing_file' (any other data file), 'missing_column'
     and 'empty_selection'. Some revision-10 parts may be absent; ``absent_icd10_files`` names them.
     """
-    blocks = stage_files(objects, layout.DATA_FILES)
+    blocks = stage_files(objects, layout.DATA_FILES, wanted_value=selection.country)
     return _gate(objects, blocks, _selected_records(blocks, selection, PAIR_KEY))
 
 
@@ -111,7 +111,7 @@ class CheckedReleases(NamedTuple):
 
 def check_releases(objects: DataFrame, report_dir: str, selection: Selection = DEFAULT_SELECTION) -> CheckedReleases:
     """Unpack, route and read all releases, and save their :func:`release_gate_report` in ``report_dir``."""
-    blocks = stage_files(objects, layout.DATA_FILES)
+    blocks = stage_files(objects, layout.DATA_FILES, wanted_value=selection.country)
     records = stage(_selected_records(blocks, selection, _ALL_REQUIRED_COLUMNS), "records")
     report = overwrite_parquet(_gate(objects, blocks, records), report_dir)
     failed, partial = report.selectExpr(

@@ -15,6 +15,8 @@ logger = logging.getLogger(__name__)
 PREVIEW_ROWS = 5
 # Write options for tables of file contents: small row groups bound a reader's memory and split finely.
 LARGE_VALUES = {"parquet.block.size": str(16 * 2**20), "parquet.page.size.row.check.min": "1"}
+# Whatever the cluster's defaults: replace all partitions, and leave the _SUCCESS file that tells a finished write.
+_WHOLE_AND_MARKED = {"partitionOverwriteMode": "static", "mapreduce.fileoutputcommitter.marksuccessfuljobs": "true"}
 
 
 def conform(rows: DataFrame, schema: StructType) -> DataFrame:
@@ -31,7 +33,7 @@ def overwrite_parquet(
     rows: DataFrame, folder: str, partition_by: Sequence[str] = (), options: Mapping[str, str] | None = None
 ) -> DataFrame:
     """Replace the Parquet table in ``folder`` and return it as saved."""
-    writer = rows.write.mode("overwrite").options(partitionOverwriteMode="static", **(options or {}))
+    writer = rows.write.mode("overwrite").options(**_WHOLE_AND_MARKED, **(options or {}))
     writer.partitionBy(*partition_by).parquet(folder)
     return rows.sparkSession.read.schema(rows.schema).parquet(folder)
 

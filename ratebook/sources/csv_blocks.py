@@ -66,6 +66,13 @@ def _fields(record: str) -> str:
     return f"""IF(CONTAINS({record}, '"'), {with_quotes}, SPLIT({record}, ','))"""
 
 
+def may_hold_sql(text: str, value: str) -> str:
+    """SQL that is false only if no field in the CSV ``text`` has that ``value``. It is far cheaper than splitting."""
+    # Quotes may interrupt a value, so both sides are compared without any.
+    unquoted = literal_sql(value.replace('"', ""))
+    return f"""CONTAINS(REPLACE({text}, '"'), {unquoted})"""
+
+
 def header_names(lower_case: bool = True) -> Column:
     """The names in a block's ``header``, in file order; none for an empty file."""
     return F.expr(f"COALESCE({_fields('LOWER(header)' if lower_case else 'header')}, ARRAY())")
@@ -89,8 +96,7 @@ def records_by_position(
     text = r"STRING(IF(block_no = 0 AND SUBSTR(content, 1, 3) = X'EFBBBF', SUBSTR(content, 4), content))"
     fields = _fields("record")
     if wanted_value is not None:
-        # Quotes may interrupt a value, so a record with any must be split to tell.
-        fields = f"""IF(CONTAINS(record, {literal_sql(wanted_value)}) OR CONTAINS(record, '"'), {fields}, NULL)"""
+        fields = f"IF({may_hold_sql('record', wanted_value)}, {fields}, NULL)"
     records = f"TRANSFORM(REGEXP_EXTRACT_ALL({text}, r'{_RECORD}', 0), record -> {fields})"
     return (
         blocks.selectExpr(*keep, "positions", "records_before", f"POSEXPLODE({records}) AS (place, fields)")

@@ -10,7 +10,7 @@ from pyspark.sql.types import StructType
 
 from ratebook import storage
 from ratebook.operators.joins import join_groups
-from ratebook.sinks import conform, no_rows
+from ratebook.sinks import conform, no_rows, overwrite_parquet
 from ratebook.workspace import checkpoint
 
 
@@ -47,7 +47,7 @@ class KeyedTable:
         if batch_id > 0 and batch_id % self.snapshot_every == 0:
             earlier = self.read(before=batch_id).withColumn("batch", F.lit(batch_id - 1))
             rows = self._newest(rows.withColumn("batch", F.lit(batch_id)).unionByName(earlier))
-        rows.write.mode("overwrite").parquet(f"{self.folder}/batch={batch_id}")
+        overwrite_parquet(rows, f"{self.folder}/batch={batch_id}")
 
     def add(self, increments: DataFrame, batch_id: int, combine: Callable[[DataFrame], DataFrame]) -> None:
         """Record the keys in ``increments``, each with its earlier row and its increment reduced by ``combine``."""

@@ -10,6 +10,7 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
+_PARTITION_SETTINGS = ("spark.sql.shuffle.partitions", "spark.sql.adaptive.coalescePartitions.initialPartitionNum")
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -46,7 +47,8 @@ def stage(rows: DataFrame, label: str) -> DataFrame:
 
 def task_count(spark: SparkSession) -> int:
     """Partitions for work whose cost is not visible in its shuffled bytes, which Spark would coalesce too far."""
-    return max(int(spark.conf.get("spark.sql.shuffle.partitions")), spark.sparkContext.defaultParallelism)
+    configured = [spark.conf.get(setting, None) or "" for setting in _PARTITION_SETTINGS]
+    return max([spark.sparkContext.defaultParallelism, *(int(count) for count in configured if count.isdigit())])
 
 
 def spread(scan: DataFrame) -> DataFrame:

@@ -14,7 +14,13 @@ from hypothesis import settings as hypothesis_settings
 from hypothesis import strategies as st
 
 from ratebook.catalog import jobs
-from ratebook.plans.ingest.extraction import blocks_of, route_files, run_route_extracted_files, run_unreadable_archives
+from ratebook.plans.ingest.extraction import (
+    blocks_of,
+    route_files,
+    run_route_extracted_files,
+    run_unreadable_archives,
+    stage_files,
+)
 from ratebook.sources.archives import read_archive_folder, unpack
 from ratebook.sources.csv_blocks import cut_at_records, records_by_name
 from ratebook.sources.tables import TableFolder
@@ -110,6 +116,17 @@ def test_only_records_that_cannot_hold_the_wanted_value_are_skipped(spark):
     assert_same_rows(records.drop("ragged"), [(2, "5020", "2"), (3, "5020", "3"), (5, "5020", "5")])
 
 
+def test_blocks_without_the_wanted_value_keep_their_header_but_not_their_content(spark):
+    # The stray byte before the quotes is made up for the test.
+    files = {"pop": b"a,b\n1000,1\n", "country_codes": b'a,b\n\xf0,"50"20\n'}
+    objects = arrow_table("raw_archives", raw_objects((1, 1, "raw/a.zip", zip_file(files))))
+
+    blocks = stage_files(spark.createDataFrame(objects), files, wanted_value="5020").where("block_no = 0")
+
+    expected = [("pop", "a,b", None), ("country_codes", "a,b", files["country_codes"])]
+    assert_same_rows(blocks.select("file_name", "header", "content"), expected)
+
+
 def test_a_huge_quoted_field_and_stray_bytes_are_read_whole(spark):
     note = 'a "long",\nnote ' * 50_000
     data = b"a,b\n" + ('"' + note.replace('"', '""') + '",1\n').encode() + b"\xff,2\n"

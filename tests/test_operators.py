@@ -147,9 +147,9 @@ def test_large_tables_are_fitted_like_small_ones(spark):
     ]
     frame = spark.createDataFrame(cells, "t string, r int, c int, value bigint, column_target bigint")
 
-    with_joins = fit_margins(frame, ["t"], "r", "c", iterations=3, cells_per_task=40)
+    across_tasks = fit_margins(frame, ["t"], "r", "c", iterations=3, cells_per_task=40)
 
-    assert_same_rows(with_joins, fit_margins(frame, ["t"], "r", "c", iterations=3))
+    assert_same_rows(across_tasks, fit_margins(frame, ["t"], "r", "c", iterations=3))
 
 
 def _vectors(spark, vectors: np.ndarray):
