@@ -26,12 +26,26 @@ def cumulative_hazards(rates: str) -> Column:
     return F.expr(f"AGGREGATE({_closed_groups(rates)}, ARRAY(0D), (hazards, ages) -> {step})")
 
 
+def _in_last_group(rates: str) -> str:
+    return f"TRY_DIVIDE(1, ELEMENT_AT({rates}, -1))"
+
+
+def _one_group_younger(expectancy: str) -> str:
+    """SQL for the expectancy at the start of the group ``ages``, from the ``expectancy`` at its end."""
+    in_group = "IF(ages.rate = 0, ages.width, -EXPM1(-ages.rate * ages.width) / ages.rate)"
+    return f"{in_group} + EXP(-ages.rate * ages.width) * {expectancy}"
+
+
 def life_expectancies(rates: str) -> Column:
     """For each group, the years left to someone who has just reached it; null if the last rate is 0.
 
     They are accumulated from the oldest group downwards, so they stay defined even where hardly anybody survives.
     """
-    in_last_group = f"TRY_DIVIDE(1, ELEMENT_AT({rates}, -1))"
-    in_group = "IF(ages.rate = 0, ages.width, -EXPM1(-ages.rate * ages.width) / ages.rate)"
-    step = f"ARRAY_PREPEND(older, {in_group} + EXP(-ages.rate * ages.width) * older[0])"
-    return F.expr(f"AGGREGATE(REVERSE({_closed_groups(rates)}), ARRAY({in_last_group}), (older, ages) -> {step})")
+    step = f"(older, ages) -> ARRAY_PREPEND(older, {_one_group_younger('older[0]')})"
+    return F.expr(f"AGGREGATE(REVERSE({_closed_groups(rates)}), ARRAY({_in_last_group(rates)}), {step})")
+
+
+def expectancy_at_birth(rates: str) -> Column:
+    """The first of the :func:`life_expectancies`, without the cost of keeping the others."""
+    step = f"(older, ages) -> {_one_group_younger('older')}"
+    return F.expr(f"AGGREGATE(REVERSE({_closed_groups(rates)}), {_in_last_group(rates)}, {step})")

@@ -34,15 +34,15 @@ def join_groups(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str
     return left.join(right.withColumnsRenamed(renamed), same_group, how).drop(*renamed.values())
 
 
-def _key_hash(keys: Sequence[str]) -> Column:
-    # Hashed as text, because an int and a bigint of equal value hash differently.
+def key_hash(keys: Sequence[str]) -> Column:
+    """A hash of the row's key. It is taken of the text, because an int and a bigint of equal value hash differently."""
     return fingerprint(f"STRING({key})" for key in keys)
 
 
 def key_sizes(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The ``left_rows`` and ``right_rows`` of each ``key_hash``, from one pass over the key columns alone."""
-    key_hash = _key_hash(keys).alias("key_hash")
-    sides = left.select(key_hash, F.lit(True).alias("is_left")).union(right.select(key_hash, F.lit(False)))
+    hashed = key_hash(keys).alias("key_hash")
+    sides = left.select(hashed, F.lit(True).alias("is_left")).union(right.select(hashed, F.lit(False)))
     return sides.groupBy("key_hash").agg(
         F.expr("COUNT_IF(is_left) AS left_rows"), F.expr("COUNT_IF(NOT is_left) AS right_rows")
     )
@@ -63,12 +63,12 @@ def _plan_slices(sizes: DataFrame, slice_right: bool, pairs_per_slice: int) -> l
     )
     most_slices = _SLICES_PER_TASK * task_count(sizes.sparkSession)
     plan = []
-    for key_hash, left_rows, right_rows in largest:
+    for hashed, left_rows, right_rows in largest:
         slices = min(math.ceil(left_rows * right_rows / pairs_per_slice), most_slices)
         # Square tiles copy the fewest rows.
         right_slices = min(max(round(math.sqrt(slices * right_rows / left_rows)), 1), slices) if slice_right else 1
         left_slices = math.ceil(slices / right_slices)
-        plan.append({"key_hash": key_hash, "left_slices": left_slices, "right_slices": right_slices})
+        plan.append({"key_hash": hashed, "left_slices": left_slices, "right_slices": right_slices})
     return plan
 
 
@@ -102,7 +102,7 @@ def balanced_join(
     """
     spark = left.sparkSession
     plan = _plan_slices(key_sizes(left, right, keys) if sizes is None else sizes, how == "inner", pairs_per_slice)
-    identity = {"key_hash": _key_hash(keys), "key_fields": F.struct(*keys)}
+    identity = {"key_hash": key_hash(keys), "key_fields": F.struct(*keys)}
     left, right = left.withColumns(identity), right.withColumns(identity).drop(*keys)
     join_keys = list(identity)
     if plan:
@@ -128,8 +128,8 @@ class Lookup:
         size = rows.select(F.sum(F.octet_length(text) + _BYTES_PER_FIELD * len(rows.columns))).first()[0]
         self.is_small = (size or 0) <= broadcast_bytes
 
-    def join(self, large: DataFrame, how: str = "inner") -> DataFrame:
-        """Join ``large``, as the left side, with this table."""
+    def join(self, large: DataFrame, how: str = "inner", on: Sequence[str] | None = None) -> DataFrame:
+        """Join ``large``, as the left side, with this table: ``on`` the given columns, or else on all its keys."""
         if self.is_small:
-            return join_groups(large, F.broadcast(self.rows), self.keys, how)
-        return balanced_join(large, self.rows, self.keys, how)
+            return join_groups(large, F.broadcast(self.rows), on or self.keys, how)
+        return balanced_join(large, self.rows, on or self.keys, how)

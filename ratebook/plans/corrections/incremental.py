@@ -1,7 +1,7 @@
 """Keeping the percentages of all countries current without recomputing them all."""
 
 import datetime
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from ratebook import storage
+from ratebook.functions.causes import dotted_code
 from ratebook.functions.cells import lenient_year
 from ratebook.operators.joins import Lookup, join_groups
 from ratebook.plans.corrections.merge import latest_updates, merge_updates
@@ -19,29 +20,37 @@ from ratebook.workspace import new_folder
 
 SECOND_LOAD_FROM = datetime.datetime(2024, 1, 1, tzinfo=datetime.UTC)
 
-# The unit of recomputation. It goes by the year as a number, because '2010' and '2010.0' share warehouse rows.
-_SLICE = ["country", "table_year"]
-_SLICE_SCHEMA = "country string, table_year int"
+# The unit of recomputation: the six warehouse rows that a deaths row feeds.
+# It goes by the year as a number, because '2010' and '2010.0' share warehouse rows.
+_DENOMINATOR = ["country", "table_year", "sex"]
+_UNIT = [*_DENOMINATOR, "cause_code"]
+_UNIT_SCHEMA = "country string, table_year int, sex string, cause_code string"
 # A load that touches no more countries than this names them in a filter, which lets the scans skip all others.
 _MAX_NAMED_COUNTRIES = 200
 
 
-def _rows_in(slices: DataFrame) -> Callable[[DataFrame], DataFrame]:
-    """A function that narrows any table with a country and a year to the given ``slices``."""
-    lookup = Lookup(slices, _SLICE)
-    countries = [row.country for row in slices.select("country").distinct().take(_MAX_NAMED_COUNTRIES + 1)]
+class _Touched:
+    """Narrows the source tables to the rows behind some units."""
 
-    def narrow(rows: DataFrame) -> DataFrame:
-        if len(countries) <= _MAX_NAMED_COUNTRIES:
-            rows = rows.where(F.col("country").isin(countries))
-        return lookup.join(rows.withColumn("table_year", lenient_year()), "left_semi").drop("table_year")
+    def __init__(self, units: DataFrame):
+        self.units = Lookup(units, _UNIT)
+        self.countries = [row.country for row in units.select("country").distinct().take(_MAX_NAMED_COUNTRIES + 1)]
 
-    return narrow
+    def population(self, rows: DataFrame) -> DataFrame:
+        return self._matching(rows, _DENOMINATOR)
+
+    def deaths(self, rows: DataFrame) -> DataFrame:
+        return self._matching(rows.withColumn("cause_code", dotted_code()), _UNIT).drop("cause_code")
+
+    def _matching(self, rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+        if len(self.countries) <= _MAX_NAMED_COUNTRIES:
+            rows = rows.where(F.col("country").isin(self.countries))
+        return self.units.join(rows.withColumn("table_year", lenient_year()), "left_semi", keys).drop("table_year")
 
 
 @dataclass(frozen=True)
 class IncrementalPercentages:
-    """The warehouse table of all countries, as an initial load plus the countries and years replaced since.
+    """The warehouse table of all countries, as an initial load plus the rows replaced since.
 
     Load N writes ``corrections/load=N``, then ``replaced/load=N``, the list of what it replaces, and last
     ``percentages/load=N``. Until that is complete, readers do not see the load and the next one overwrites it.
@@ -58,7 +67,7 @@ class IncrementalPercentages:
             self._save("percentages", 0, death_percentage_all_countries(self.sources))
 
     def apply(self, updates: DataFrame) -> None:
-        """Recompute the countries and years that ``updates`` touch.
+        """Recompute the countries and years that ``updates`` touch, and within them only the sexes and causes.
 
         Earlier corrections, deletes included, compete with the new ones, so a stale or repeated load does no harm.
         """
@@ -66,26 +75,27 @@ class IncrementalPercentages:
         earlier = self._finished_loads()[1:]
         load = max(earlier, default=0) + 1
         arrived = self._save("corrections", load, latest_updates(updates))
-        touched = arrived.select("country", lenient_year().alias("table_year")).distinct()
-        touched_rows = _rows_in(self._save("replaced", load, touched))
+        units = arrived.withColumns({"table_year": lenient_year(), "cause_code": dotted_code()}).select(*_UNIT)
+        touched = _Touched(self._save("replaced", load, units.distinct()))
 
-        deaths = touched_rows(self.sources.deaths)
-        corrections = touched_rows(self._open("corrections", [*earlier, load], arrived.schema))
+        deaths = touched.deaths(self.sources.deaths)
+        corrections = touched.deaths(self._open("corrections", [*earlier, load], arrived.schema))
         merged = merge_updates(deaths.where("icd_code = 10"), corrections)
         corrected = self.sources._replace(
             deaths=merged.unionByName(deaths.where("icd_code <> 10"), allowMissingColumns=True),
-            population=touched_rows(self.sources.population),
+            population=touched.population(self.sources.population),
         )
         self._save("percentages", load, death_percentage_all_countries(corrected))
 
     def read(self) -> DataFrame:
-        """The current table: for each country and year, the rows of the last load that replaced it."""
+        """The current table: for each unit, the rows of the last load that replaced it."""
         loads = self._finished_loads()
         rows = self._open("percentages", loads, ALL_COUNTRIES_SCHEMA)
         if later_loads := loads[1:]:
-            replaced = self._open("replaced", later_loads, _SLICE_SCHEMA).withColumnRenamed("table_year", "year")
-            newest = replaced.groupBy("country", "year").agg(F.max("load").alias("newest"))
-            rows = join_groups(rows, newest, ["country", "year"], "left").where("load = COALESCE(newest, 0)")
+            replaced = self._open("replaced", later_loads, _UNIT_SCHEMA).withColumnRenamed("table_year", "year")
+            unit = replaced.drop("load").columns
+            newest = replaced.groupBy(*unit).agg(F.max("load").alias("newest"))
+            rows = join_groups(rows, newest, unit, "left").where("load = COALESCE(newest, 0)")
         return rows.select(*ALL_COUNTRIES_SCHEMA.names)
 
     def _finished_loads(self) -> list[int]:

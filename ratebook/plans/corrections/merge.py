@@ -14,7 +14,7 @@ from ratebook.operators.joins import Lookup, join_groups
 from ratebook.operators.ordering import scan_in_order
 from ratebook.sinks import overwrite_parquet
 from ratebook.sources.tables import TableFolder
-from ratebook.workspace import new_folder, spread
+from ratebook.workspace import checkpoint, new_folder, spread
 
 UPDATE_ORDER = ["revised_at", "update_id"]
 IS_UPSERT = "change_type = 'upsert'"
@@ -83,9 +83,13 @@ def correction_impact(deaths: DataFrame, updates: DataFrame) -> DataFrame:
     """
     total = F.when(is_single_cause(), count_of("deaths1"))
     changes = updates.select(*RECORD_KEY, *UPDATE_ORDER, "change_type", total.alias("new_deaths"))
+    latest = checkpoint(latest_updates(changes))
+    # A few corrections pick out their rows before the shuffle; for many, that would only add a second one.
+    if (corrected := Lookup(latest.select(*RECORD_KEY), RECORD_KEY)).is_small:
+        deaths = corrected.join(deaths, "left_semi")
     stored = deaths.groupBy(*RECORD_KEY).agg(F.lit(True).alias("is_stored"), F.sum(total).alias("old_deaths"))
     return (
-        join_groups(latest_updates(changes), stored, RECORD_KEY, "left")
+        join_groups(latest, stored, RECORD_KEY, "left")
         .groupBy("country", "year")
         .agg(
             F.expr(f"COUNT_IF({IS_UPSERT} AND is_stored IS NULL) AS added_keys"),

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from ratebook.functions.ages import ABRIDGED_GROUPS
 from ratebook.functions.causes import is_single_cause, is_total
-from ratebook.functions.survival import cumulative_hazards, life_expectancies
+from ratebook.functions.survival import cumulative_hazards, expectancy_at_birth, life_expectancies
 from ratebook.functions.wide import constant_array
 from ratebook.layout import PAIR_KEY
 from ratebook.plans.counts import CAUSE_KEY, GROUP_DEATHS, RATE_BASE, complete_age_groups, group_rates, in_year
@@ -50,14 +50,14 @@ def life_expectancy_gain_by_cause(deaths: DataFrame, population: DataFrame) -> D
     This is the cause-deleted life table: the cause's rates are taken off those of all causes, which are otherwise
     assumed to stay as they are. ``years_gained`` is null for a cause that accounts for all deaths at 85 and over.
     """
-    overall = all_cause_rates(deaths, population).withColumn("life_expectancy", life_expectancies("rates")[0])
+    overall = all_cause_rates(deaths, population).withColumn("life_expectancy", expectancy_at_birth("rates"))
     other_rates = F.zip_with("rates", "own_rates", lambda total, own: F.greatest(total - own, F.lit(0.0)))
     return (
         complete_age_groups(deaths.where(is_single_cause()), population)
         .select(*CAUSE_KEY, group_rates().alias("own_rates"))
         .join(overall, PAIR_KEY)
         .withColumn("other_rates", other_rates)
-        .select(*CAUSE_KEY, "life_expectancy", life_expectancies("other_rates")[0].alias("expectancy_without"))
+        .select(*CAUSE_KEY, "life_expectancy", expectancy_at_birth("other_rates").alias("expectancy_without"))
         .withColumn("years_gained", F.expr("expectancy_without - life_expectancy"))
     )
 

@@ -8,7 +8,7 @@ from ratebook.functions.causes import is_single_cause
 from ratebook.functions.cells import counts, with_calendar_year
 from ratebook.functions.wide import named
 from ratebook.layout import PAIR_KEY
-from ratebook.operators.joins import Lookup, balanced_join, join_groups
+from ratebook.operators.joins import Lookup, balanced_join, join_groups, key_hash, key_sizes
 from ratebook.operators.ordering import scan_in_order
 from ratebook.operators.reshape import to_long
 from ratebook.sources.tables import TableFolder
@@ -19,17 +19,18 @@ PERCENTILES = (50, 90, 99)
 _SKETCH_SIZE = 4_096
 # A key's populations are condensed to this many weighted values at most, which moves ranks by less than one in as many.
 _POPULATION_STEPS = 400
+# Keys are judged as if they had this many more deaths rows, because a small one is cheap whatever its fan-out.
+_SLACK_ROWS = 2_000
 _YEAR_AND_SEX = ["year", "sex"]
 _STRATUM = [*_YEAR_AND_SEX, "band"]
 _CELL_KEY = [*PAIR_KEY, "band"]
 
 
-def _sketch_pairs(deaths: DataFrame, population: DataFrame) -> DataFrame:
+def _sketch_pairs(pairs: DataFrame) -> DataFrame:
     """Feed the pairs to one sketch per band. With bands as columns, a task holds just a few dozen groups."""
     values = {f"band{band}": f"100D * deaths{band} / pop{band}" for band in KNOWN_AGE_BANDS}
     sketches = (
-        balanced_join(deaths, population, PAIR_KEY)
-        .select(*_YEAR_AND_SEX, *named(values))
+        pairs.select(*_YEAR_AND_SEX, *named(values))
         .groupBy(*_YEAR_AND_SEX)
         .agg(*named({name: f"KLL_SKETCH_AGG_DOUBLE({name}, {_SKETCH_SIZE})" for name in values}))
     )
@@ -77,10 +78,10 @@ def _weigh_distinct_counts(deaths: DataFrame, population: DataFrame) -> DataFram
     )
 
 
-def approx_percentage_quantiles(deaths: DataFrame, population: DataFrame, max_fanout: int = 256) -> DataFrame:
+def approx_percentage_quantiles(deaths: DataFrame, population: DataFrame, max_fanout: int = 8) -> DataFrame:
     """Percentiles of the positive death percentages per year, sex and band, over all pairs of the cleaned set.
 
-    Normally a key has few population rows, and its pairs are sketched. If one has more than ``max_fanout``,
+    Normally a key has few population rows, and its pairs are sketched. If a large one has over ``max_fanout``,
     pairing rows would be quadratic. The counts of its year and sex are then tallied, and the percentiles weighted.
     """
 
@@ -92,11 +93,15 @@ def approx_percentage_quantiles(deaths: DataFrame, population: DataFrame, max_fa
 
     causes = positive_counts(deaths.where(is_single_cause()), "deaths")
     residents = positive_counts(population, "pop")
-    crowded_keys = residents.groupBy(*PAIR_KEY).count().where(F.col("count") > max_fanout)
+    sizes = checkpoint(key_sizes(causes, residents, PAIR_KEY))
+    crowded_keys = sizes.where(f"left_rows * right_rows > {max_fanout} * (left_rows + {_SLACK_ROWS})")
     if crowded_keys.isEmpty():
-        return _sketch_pairs(causes, residents)
-    crowded = Lookup(checkpoint(crowded_keys.select(*_YEAR_AND_SEX).distinct()), _YEAR_AND_SEX)
-    sketched = _sketch_pairs(crowded.join(causes, "left_anti"), crowded.join(residents, "left_anti"))
+        return _sketch_pairs(balanced_join(causes, residents, PAIR_KEY, sizes=sizes))
+
+    crowded_rows = residents.withColumn("key_hash", key_hash(PAIR_KEY)).join(crowded_keys, "key_hash", "left_semi")
+    crowded = Lookup(checkpoint(crowded_rows.select(*_YEAR_AND_SEX).distinct()), _YEAR_AND_SEX)
+    ordinary = (crowded.join(side, "left_anti") for side in (causes, residents))
+    sketched = _sketch_pairs(balanced_join(*ordinary, PAIR_KEY))
     weighed = _weigh_distinct_counts(crowded.join(causes, "left_semi"), crowded.join(residents, "left_semi"))
     return sketched.unionByName(weighed)
 

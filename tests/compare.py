@@ -1,6 +1,9 @@
 """Comparing results with DuckDB and with plain Python."""
 
+import contextlib
+import io
 import math
+import re
 
 import duckdb
 import pyarrow as pa
@@ -9,6 +12,8 @@ from pyspark.sql import DataFrame
 from ratebook.catalog import with_shared_views
 from ratebook.sources.tables import SCHEMAS
 
+LARGEST_COMPILED_METHOD = 8_000
+
 
 def run_sql(data_dir: str, statement: str) -> pa.Table:
     with duckdb.connect() as connection:
@@ -48,3 +53,12 @@ def assert_same_rows(actual, expected, tolerance: float = 1e-9) -> None:
 def physical_plan(rows: DataFrame) -> str:
     """The plan as it stands; after an action, the one that adaptive execution settled on."""
     return rows._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
+
+
+def assert_scalable_plan(rows: DataFrame) -> None:
+    """The executed plan has no cross join, no row-wise Python, and no method too large for the JVM to compile."""
+    assert not re.search("CartesianProduct|NestedLoopJoin|BatchEvalPython", physical_plan(rows))
+    with contextlib.redirect_stdout(io.StringIO()) as generated:
+        rows.explain("codegen")
+    method_sizes = map(int, re.findall(r"maxMethodCodeSize:(\d+)", generated.getvalue()))
+    assert max(method_sizes, default=0) <= LARGEST_COMPILED_METHOD

@@ -1,6 +1,7 @@
 """Properties that hold for all jobs alike."""
 
 import re
+from pathlib import Path
 from types import SimpleNamespace
 
 import pytest
@@ -30,6 +31,20 @@ def test_job_copes_with_empty_tables(spark, empty_dir, name):
         assert_same_rows(JOBS[name](spark, empty_dir), expected)
 
 
+def test_the_guide_lists_every_job_with_its_purpose():
+    guide = (Path(__file__).parents[1] / "README.md").read_text()
+
+    assert [name for name, job in JOBS.items() if f"| `{name}` | {job.__doc__} |" not in guide] == []
+
+
+def test_a_job_on_totals_reads_no_age_band(spark, sample_dir, settings):
+    settings({"spark.sql.maxMetadataStringLength": "1000"})
+
+    scanned = " ".join(re.findall(r"ReadSchema: (.*)", physical_plan(JOBS["excess_deaths"](spark, sample_dir))))
+
+    assert set(re.findall(r"(?:deaths|pop)[0-9]+", scanned)) == {"deaths1", "pop1"}
+
+
 def test_the_selection_reaches_every_scan(spark, sample_dir, settings):
     settings({"spark.sql.maxMetadataStringLength": "1000"})
     sides = pairing_sides(DEFAULT_SELECTION.narrow(TableFolder(spark, sample_dir).sources()))

@@ -305,7 +305,8 @@ def test_audit_sample_is_uniform_weighted_and_independent_of_order_and_repeats(s
 
 def test_quantiles_stay_within_their_rank_error_where_both_sides_crowd_one_key(spark, tmp_path):
     chance = np.random.default_rng(10)
-    sizes = {"2010": (300, 1_500), "2011": (400, 50)}
+    # The first year is weighed, and the second has more pairs than its sketch can hold exactly.
+    sizes = {"2010": (300, 1_500), "2011": (4_000, 5)}
     cells = {year: (chance.integers(1, 90, d), chance.integers(100, 10**6, p)) for year, (d, p) in sizes.items()}
     folder = write_tables(
         tmp_path,

@@ -15,6 +15,7 @@ from ratebook.operators.neighbours import nearest_neighbours
 from ratebook.operators.ordering import scan_in_order
 from ratebook.operators.proportional_fitting import fit_margins
 from ratebook.operators.reshape import to_long
+from ratebook.workspace import spread
 from tests.compare import assert_same_rows, physical_plan, tuples
 
 KEYS = ["a", "b"]
@@ -95,6 +96,14 @@ def test_split_groups_scan_like_a_plain_window(spark):
     assert_same_rows(walked.selectExpr("id", "running_total", "following.id AS next_id"), expected)
 
 
+def test_only_a_scan_with_fewer_splits_than_cores_is_spread(spark):
+    cores = spark.sparkContext.defaultParallelism
+    narrow, wide = (spark.range(100, numPartitions=splits) for splits in (1, cores))
+
+    assert spread(wide) is wide
+    assert spread(narrow).select(F.spark_partition_id()).distinct().count() == cores
+
+
 def test_long_form_keeps_nulls_and_takes_any_label(spark):
     wide = spark.createDataFrame([(1, "a", None)], "id int, x string, y string")
 

@@ -47,7 +47,7 @@ def test_loads_recompute_only_what_they_touch_and_may_be_stale_repeated_or_cut_s
     years = ["2010", "2010.0", "2011", "2012"]
     folder = write_tables(
         tmp_path / "tables",
-        deaths_icd10=[deaths_row(year=year) for year in years],
+        deaths_icd10=[*(deaths_row(year=year) for year in years), deaths_row(cause="B01")],
         population=[population_row(year=year) for year in years],
         country_codes=[{"country": "5020"}],
         death_updates=[
@@ -62,7 +62,7 @@ def test_loads_recompute_only_what_they_touch_and_may_be_stale_repeated_or_cut_s
     table.initialise()
 
     def by_year():
-        return table.read().groupBy("year", "death_percentage").count()
+        return table.read().groupBy("year", "death_percentage").count().orderBy(F.desc("death_percentage"))
 
     def fail_before_publishing(rows, target):
         if "replaced" in target:
@@ -72,11 +72,11 @@ def test_loads_recompute_only_what_they_touch_and_may_be_stale_repeated_or_cut_s
     with monkeypatch.context() as patch, pytest.raises(OSError):
         patch.setattr(incremental, "overwrite_parquet", fail_before_publishing)
         table.apply(first)
-    assert_same_rows(by_year(), [(2010, 1.0, 6), (2011, 1.0, 6), (2012, 1.0, 6)])
+    assert_same_rows(by_year(), [(2010, 1.0, 12), (2011, 1.0, 6), (2012, 1.0, 6)])
 
     for load in (first, stale, stale):
         table.apply(load)
 
-    assert_same_rows(by_year(), [(2010, 3.0, 6), (2012, 1.0, 6)])
+    assert_same_rows(by_year(), [(2010, 3.0, 6), (2010, 1.0, 6), (2012, 1.0, 6)])
     recomputed = spark.read.parquet(str(tmp_path / "out" / "percentages")).where(F.col("load") > 0)
-    assert_same_rows(recomputed.select("load", "year").distinct(), [(1, 2010)])
+    assert_same_rows(recomputed.select("load", "year", "cause_code").distinct(), [(1, 2010, "A00.0")])
