@@ -45,7 +45,7 @@ def _least_members(edges: list[tuple]) -> dict:
     return {node: root(node) for node in parent}
 
 
-def _contract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _local_stars(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Turn the edges of each batch into stars. That shortens chains before any shuffle and keeps every connection."""
     for batch in batches:
         ends = [[tuple(n.values()) if isinstance(n, dict) else n for n in end.to_pylist()] for end in batch.columns]
@@ -77,7 +77,7 @@ def connected_components(nodes: DataFrame, links: DataFrame) -> DataFrame:
     and Beyond" (2014). The number of edges never grows, and no node's neighbours are collected.
     """
     edges = links.selectExpr("GREATEST(one, other) AS high", "LEAST(one, other) AS low").where("high <> low")
-    edges = checkpoint(edges.mapInArrow(_contract, edges.schema))
+    edges = checkpoint(edges.mapInArrow(_local_stars, edges.schema))
     while not _are_stars(edges):
         edges = checkpoint(_small_star(checkpoint(_large_star(edges))))
     labels = edges.selectExpr("high AS node", "low AS component")

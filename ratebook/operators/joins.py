@@ -75,9 +75,8 @@ def _plan_slices(sizes: DataFrame, slice_right: bool, pairs_per_slice: int) -> l
 def _deal(rows: DataFrame, plan: DataFrame, own: str, other: str) -> DataFrame:
     """Put each row into one slice of its ``own`` side, with a copy for every slice of the ``other``."""
     # Dealing by position also splits identical rows; sorting first makes a retried task deal the same way.
-    numbered = rows.sortWithinPartitions(F.xxhash64(*rows.columns)).withColumn(
-        "position", F.monotonically_increasing_id()
-    )
+    in_fixed_order = rows.sortWithinPartitions(fingerprint(f"`{name}`" for name in rows.columns))
+    numbered = in_fixed_order.withColumn("position", F.monotonically_increasing_id())
     return numbered.join(F.broadcast(plan), "key_hash", "left").select(
         *rows.columns,
         F.expr(f"INT(PMOD(XXHASH64(position), COALESCE({own}_slices, 1))) AS {own}_slice"),

@@ -10,7 +10,7 @@ WITH known AS (
     FROM gaps AS g LEFT JOIN known AS k USING (country, sex, band) GROUP BY ALL
 )
 SELECT * EXCLUDE (earlier, later),
-    coalesce((earlier * (year_after - year) + later * (year - year_before)) / (year_after - year_before), earlier, later)
-        AS estimate,
+    coalesce((earlier * (year_after - year) + later * (year - year_before)) / (year_after - year_before),
+        earlier, later) AS estimate,
     ['none', 'carried', 'interpolated'][1 + list_count([earlier, later])] AS method
 FROM bracketed

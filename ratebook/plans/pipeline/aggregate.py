@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import FloatType, IntegerType, StringType, StructField, StructType
 
+from ratebook import storage
 from ratebook.functions.ages import OLDEST_CATEGORY, WAREHOUSE_CATEGORIES, AgeGrouping, category_of
 from ratebook.functions.causes import dotted_code, is_single_cause
 from ratebook.functions.cells import mark_plain, number_sql
@@ -64,7 +65,7 @@ def aggregate(
     spark: SparkSession, cleaned_dir: str, table: WarehouseTable, selection: Selection = DEFAULT_SELECTION
 ) -> None:
     """Replace the warehouse table by the percentages of the cleaned set saved in ``cleaned_dir``."""
-    cleaned = require_columns(spark.read.parquet(cleaned_dir), _NEEDED_COLUMNS, cleaned_dir)
+    cleaned = require_columns(spark.read.parquet(storage.require(spark, cleaned_dir)), _NEEDED_COLUMNS, cleaned_dir)
     table.overwrite(death_percentages(cleaned, selection), WAREHOUSE_SCHEMA)
 
 

@@ -1,5 +1,6 @@
 """Preparation and aggregation as one run that can be restarted."""
 
+import hashlib
 import logging
 from dataclasses import dataclass
 
@@ -23,7 +24,7 @@ EARLIER_YEARS = range(2004, 2010)
 
 @dataclass(frozen=True)
 class BatchRun:
-    """One run of the pipeline. Starting a run again under the same ``run_id`` resumes it."""
+    """One run of the pipeline. Starting a run again with the same ``run_id`` and selection resumes it."""
 
     run_id: str
     sources: SourceTables
@@ -35,7 +36,8 @@ class BatchRun:
         """Save the cleaned set, unless this run has already done so."""
         spark = self.sources.deaths.sparkSession
         # The marker lies inside the cleaned folder, so it goes when a later run replaces the set.
-        marker = f"{self.cleaned_dir}/_prepared_by_{self.run_id.encode().hex()}"
+        identity = hashlib.sha256(repr((self.run_id, self.selection)).encode()).hexdigest()
+        marker = f"{self.cleaned_dir}/_prepared_by_{identity}"
         if storage.exists(spark, marker):
             logger.info("Run %s resumes from the cleaned set in %s", self.run_id, self.cleaned_dir)
             return

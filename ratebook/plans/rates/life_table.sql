@@ -13,7 +13,9 @@ WITH rates AS (
         CASE WHEN width IS NULL THEN 1 / death_rate WHEN death_rate = 0 THEN width
              ELSE 2 / (1 + 1 / tanh(death_rate * width / 2)) / death_rate END AS years_in_group
     FROM rates
-    WINDOW younger AS (PARTITION BY country, year, sex ORDER BY age_from ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)
+    WINDOW younger AS (
+        PARTITION BY country, year, sex ORDER BY age_from ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING
+    )
 )
 SELECT country, year, sex, own.age_from, own.death_rate, 100000 * exp(-own.hazard) AS survivors,
     sum(exp(own.hazard - later.hazard) * later.years_in_group) AS life_expectancy

@@ -15,9 +15,9 @@ from ratebook.sources.tables import TableFolder
 from ratebook.workspace import checkpoint, stage
 
 PERCENTILES = (50, 90, 99)
-# A KLL sketch of this size is exact up to as many values, and beyond that off by less than a thousandth of the ranks.
+# A KLL sketch of this size is exact up to as many values, and beyond that rarely off by a thousandth of the ranks.
 _SKETCH_SIZE = 4_096
-# A key's populations are condensed to this many weighted values at most, which moves ranks by less than one in as many.
+# A key's populations are condensed to this many weighted values at most. That shifts a rank by less than one step.
 _POPULATION_STEPS = 400
 # Keys are judged as if they had this many more deaths rows, because a small one is cheap whatever its fan-out.
 _SLACK_ROWS = 2_000

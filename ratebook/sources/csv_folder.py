@@ -15,9 +15,7 @@ logger = logging.getLogger(__name__)
 
 def read_csv(spark: SparkSession, path: str) -> DataFrame:
     """A CSV file under its header's names, with every column as untrimmed text and empty fields as null."""
-    if not storage.exists(spark, path):
-        raise MissingFileError(f"{path} is absent")
-    return spark.read.csv(path, header=True, escape='"')
+    return spark.read.csv(storage.require(spark, path), header=True, escape='"')
 
 
 def read_deaths_parts(spark: SparkSession, paths: Sequence[str], by_position: bool = False) -> DataFrame:

@@ -6,7 +6,7 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ratebook import layout
+from ratebook import layout, storage
 from ratebook.operators.reshape import require_columns, union_by_name
 
 
@@ -87,4 +87,4 @@ class TableFolder:
         )
 
     def _checked(self, name: str, required: list[str]) -> DataFrame:
-        return require_columns(self.spark.read.parquet(self.path(name)), required, name)
+        return require_columns(self.spark.read.parquet(storage.require(self.spark, self.path(name))), required, name)

@@ -2,6 +2,8 @@
 
 from pyspark.sql import SparkSession
 
+from ratebook.errors import MissingFileError
+
 
 def _locate(spark: SparkSession, path: str):
     location = spark._jvm.org.apache.hadoop.fs.Path(path)
@@ -14,6 +16,13 @@ def exists(spark: SparkSession, path: str) -> bool:
     return file_system.exists(location)
 
 
+def require(spark: SparkSession, path: str) -> str:
+    """``path``, if anything is there."""
+    if not exists(spark, path):
+        raise MissingFileError(f"{path} is absent")
+    return path
+
+
 def touch(spark: SparkSession, path: str) -> None:
     """Create an empty marker file, unless it exists."""
     file_system, location = _locate(spark, path)

@@ -36,9 +36,12 @@ def tuples(table: pa.Table | DataFrame) -> list[tuple]:
 def assert_same_rows(actual, expected, tolerance: float = 1e-9) -> None:
     """The same rows, as often, in any order. Floating-point values may differ by the relative ``tolerance``."""
 
+    def floats_last(row: tuple) -> tuple:
+        floats = [value for value in row if isinstance(value, float)]
+        return repr([value for value in row if not isinstance(value, float)]), floats
+
     def in_order(rows) -> list[tuple]:
-        rows = rows if isinstance(rows, list) else tuples(rows)
-        return sorted(rows, key=lambda row: repr([value for value in row if not isinstance(value, float)]))
+        return sorted(rows if isinstance(rows, list) else tuples(rows), key=floats_last)
 
     def same(one, other) -> bool:
         are_floats = isinstance(one, float) and isinstance(other, float)

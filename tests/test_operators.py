@@ -64,6 +64,17 @@ def test_one_key_of_identical_rows_is_spread_over_the_tasks(spark, left_rows, ri
     assert sum(per_task) == 30_000 and max(per_task) < 15_000
 
 
+def test_a_retried_task_deals_its_rows_alike_in_any_order(spark):
+    rows = [("hot", *cells) for number in range(100) for cells in ((number, None), (None, number))]
+    right = spark.range(1).selectExpr("'hot' AS a")
+
+    def tasks_of(ordered: list[tuple]):
+        left = spark.createDataFrame(ordered, "a string, x int, y int").coalesce(1)
+        return balanced_join(left, right, ["a"], pairs_per_slice=10).select("x", "y", F.spark_partition_id())
+
+    assert_same_rows(tasks_of(rows), tasks_of(rows[::-1]))
+
+
 def test_adaptive_execution_can_split_a_join_with_a_group_summary(spark, settings):
     settings(
         {

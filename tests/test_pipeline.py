@@ -130,6 +130,23 @@ def test_a_restart_does_not_prepare_again_and_a_failed_run_changes_nothing(spark
     assert spark.read.parquet(cleaned_dir).count() == CLEANED_ROWS
 
 
+def test_a_run_id_used_for_another_selection_prepares_again(spark, worked_dir, tmp_path):
+    run = ("june", TableFolder(spark, worked_dir).sources(), str(tmp_path / "cleaned"), WarehouseTable("unused"))
+
+    BatchRun(*run).ensure_prepared()
+    BatchRun(*run, Selection(years=[2011])).ensure_prepared()
+
+    assert_same_rows(spark.read.parquet(str(tmp_path / "cleaned")).select("year").distinct(), [("2011",)])
+
+
+def test_commands_report_an_absent_input_and_write_nothing(spark, tmp_path):
+    absent, output = str(tmp_path / "absent"), tmp_path / "out"
+
+    assert main(["prepare", "--tables", absent, "--output", str(output)]) == 1
+    assert main(["aggregate", "--input", absent, "--output", str(output)]) == 1
+    assert not output.exists()
+
+
 def test_a_cleaned_set_that_cannot_be_read_leaves_the_table_intact(spark, worked_dir, tmp_path):
     folders = ["--tables", worked_dir, "--cleaned", str(tmp_path / "cleaned"), "--output", str(tmp_path / "table")]
     assert main(["batch", "--run-id", "first", *folders]) == 0
