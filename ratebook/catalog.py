@@ -10,14 +10,14 @@ from pyspark.sql import DataFrame
 from ratebook import plans, streaming
 
 _JOB_PREFIX = "run_"
-_PACKAGE_DIR = Path(__file__).parent
-_SHARED_VIEWS = _PACKAGE_DIR / "plans" / "shared_views.sql"
+_JOB_PACKAGES = (plans, streaming)
+_SHARED_VIEWS = Path(plans.__file__).parent / "shared_views.sql"
 
 
 def jobs() -> dict[str, Callable[..., DataFrame]]:
     """Every ``run_NAME(spark, data_dir)`` of the library, by name."""
     found = {}
-    for package in (plans, streaming):
+    for package in _JOB_PACKAGES:
         for module in pkgutil.walk_packages(package.__path__, f"{package.__name__}."):
             for name, member in vars(importlib.import_module(module.name)).items():
                 if name.startswith(_JOB_PREFIX):
@@ -35,5 +35,5 @@ def sql_statements() -> dict[str, str]:
 
     The statements take the obvious route, through long rows and full joins, so they check the jobs' shortcuts.
     """
-    files = (path for path in sorted(_PACKAGE_DIR.rglob("*.sql")) if path != _SHARED_VIEWS)
-    return {path.stem: with_shared_views(path.read_text()) for path in files}
+    files = (path for package in _JOB_PACKAGES for path in sorted(Path(package.__file__).parent.rglob("*.sql")))
+    return {path.stem: with_shared_views(path.read_text()) for path in files if path != _SHARED_VIEWS}
