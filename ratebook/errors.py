@@ -21,5 +21,9 @@ class DownloadError(RatebookError):
     """An archive could not be fetched, even on retry."""
 
 
+class UnreadableTableError(RatebookError):
+    """A table whose rows must be kept cannot be read."""
+
+
 class ConvergenceError(RatebookError):
     """An iterative fit did not settle."""

@@ -4,11 +4,15 @@ import logging
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field
 
+from py4j.protocol import Py4JJavaError
+from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from ratebook import storage
+from ratebook.errors import UnreadableTableError
+from ratebook.workspace import default_settings
 
 logger = logging.getLogger(__name__)
 
@@ -17,6 +21,10 @@ PREVIEW_ROWS = 5
 LARGE_VALUES = {"parquet.block.size": str(16 * 2**20), "parquet.page.size.row.check.min": "1"}
 # Whatever the cluster's defaults: replace all partitions, and leave the _SUCCESS file that tells a finished write.
 _WHOLE_AND_MARKED = {"partitionOverwriteMode": "static", "mapreduce.fileoutputcommitter.marksuccessfuljobs": "true"}
+# With this setting a task writes its few partitions side by side. Without it, Spark sorts all its rows first.
+_WITHOUT_SORTING = {"spark.sql.maxConcurrentOutputFileWriters": "32"}
+# The formats whose table is the folder at its location, and so does not exist if that folder does not.
+_FOLDER_FORMATS = ("parquet", "orc", "csv", "json", "avro", "xml", "delta")
 
 
 def conform(rows: DataFrame, schema: StructType) -> DataFrame:
@@ -34,10 +42,17 @@ def overwrite_parquet(
 ) -> DataFrame:
     """Replace the Parquet table in ``folder`` and return it as saved."""
     writer = rows.write.mode("overwrite").options(**_WHOLE_AND_MARKED, **(options or {}))
-    writer.partitionBy(*partition_by).parquet(folder)
+    with default_settings(rows.sparkSession, _WITHOUT_SORTING if partition_by else {}):
+        writer.partitionBy(*partition_by).parquet(folder)
     return rows.sparkSession.read.schema(rows.schema).parquet(folder)
 
 
+def replace_partitions(rows: DataFrame, folder: str, partition_by: Sequence[str], options: Mapping[str, str]) -> None:
+    """Replace those partitions of the Parquet table in ``folder`` that ``rows`` belong to, and keep all others."""
+    writer = rows.hint("rebalance", *partition_by).write.mode("overwrite").partitionBy(*partition_by)
+    writer.options(partitionOverwriteMode="dynamic", **options).parquet(folder)
+
+
 def overwrite_csv(rows: DataFrame, folder: str) -> None:
     """Replace the CSV export in ``folder``. Each file has a header, and padded text stays padded."""
     rows.write.mode("overwrite").csv(
@@ -72,14 +87,21 @@ class WarehouseTable:
         else:
             writer.save(self.location)
 
-    def exists(self, spark: SparkSession) -> bool:
-        """Whether the catalog table or the folder was ever written."""
-        return spark.catalog.tableExists(self.location) if self.in_catalog else storage.exists(spark, self.location)
-
     def read(self, spark: SparkSession, schema: StructType) -> DataFrame:
-        """The rows of the catalog table or the folder; none if it was never written."""
-        if not self.exists(spark):
-            return no_rows(spark, schema)
+        """The table's rows; none if it is a catalog table or a folder that was never written.
+
+        A connector cannot be asked whether its table is absent or merely out of reach. Taking it for empty could
+        lose its rows, so that raises :class:`UnreadableTableError`.
+        """
         if self.in_catalog:
-            return conform(spark.table(self.location), schema)
-        return spark.read.format(self.format).options(**self.options).schema(schema).load(self.location)
+            is_written = spark.catalog.tableExists(self.location)
+            return conform(spark.table(self.location), schema) if is_written else no_rows(spark, schema)
+        reader = spark.read.format(self.format).options(**self.options)
+        if self.format.lower() in _FOLDER_FORMATS:
+            is_written = storage.exists(spark, self.location)
+            return reader.schema(schema).load(self.location) if is_written else no_rows(spark, schema)
+        try:
+            return conform(reader.load(self.location), schema)
+        except (PySparkException, Py4JJavaError) as failure:
+            advice = "If it is new, create it without rows first"
+            raise UnreadableTableError(f"Cannot read the {self.format} table {self.location}. {advice}") from failure

@@ -24,6 +24,7 @@ SCHEMAS = {
         "code string, icd_code int, parent_code string, title string, only_sex string, next_codes array<string>"
     ),
     "download_pages": "page_id bigint, site_id bigint, run_date date, url string, html string",
+    "download_responses": "response_id bigint, run_date date, url string, attempt int, status int, content binary",
     "raw_archives": "object_id bigint, site_id bigint, run_date date, path string, stored_at timestamp, content binary",
     "death_updates": (
         "update_id bigint, revised_at timestamp, received_at timestamp, change_type string, "
@@ -64,7 +65,8 @@ class TableFolder:
         """One table as a stream of its files, in batches of bounded size."""
         reader = self.spark.readStream.schema(SCHEMAS[name]).option("maxBytesPerTrigger", bytes_per_batch)
         # A file stream takes a plain path only if it is a folder, but takes a pattern for a single file too.
-        return reader.parquet(f"{self.data_dir}/{name}[.]parquet")
+        is_folder = storage.is_folder(self.spark, self.path(name))
+        return reader.parquet(self.path(name) if is_folder else f"{self.data_dir}/{name}[.]parquet")
 
     def all_deaths(self) -> DataFrame:
         """The deaths of all four revisions, told apart by ``icd_code``."""

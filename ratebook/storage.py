@@ -23,6 +23,22 @@ def require(spark: SparkSession, path: str) -> str:
     return path
 
 
+def is_folder(spark: SparkSession, path: str) -> bool:
+    """Whether a folder is at ``path``."""
+    file_system, location = _locate(spark, path)
+    return file_system.isDirectory(location)
+
+
+def empty_files(spark: SparkSession, folder: str) -> dict[str, int]:
+    """The files of zero bytes anywhere below ``folder``, with when they were written, in milliseconds since 1970."""
+    file_system, location = _locate(spark, folder)
+    listing, found = file_system.listFiles(location, True), {}
+    while listing.hasNext():
+        if (status := listing.next()).getLen() == 0:
+            found[status.getPath().toString()] = status.getModificationTime()
+    return found
+
+
 def qualified(spark: SparkSession, path: str) -> str:
     """The complete URI of ``path``, which means the same on every machine."""
     file_system, location = _locate(spark, path)

@@ -2,6 +2,7 @@ import os
 from pathlib import Path
 
 import pytest
+from pyspark.sql.classic.dataframe import DataFrame
 
 from ratebook.session import build_session
 from tests.awkward_tables import write_awkward_tables
@@ -35,6 +36,8 @@ def spark(tmp_path_factory):
 @pytest.fixture(scope="session")
 def sample_dir() -> str:
     """Tables of realistic content."""
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("Set TEST_DATA_DIR to the folder that holds the sample tables in sf0.01", pytrace=False)
     return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.01")
 
 
@@ -68,3 +71,11 @@ def settings(spark):
     yield change
     for name, value in before.items():
         spark.conf.set(name, value)
+
+
+@pytest.fixture
+def written(monkeypatch) -> list[DataFrame]:
+    """Everything that the test writes, as the rows were before the write, so that their plans can be looked at."""
+    seen, writer = [], DataFrame.write.fget
+    monkeypatch.setattr(DataFrame, "write", property(lambda rows: seen.append(rows) or writer(rows)))
+    return seen
