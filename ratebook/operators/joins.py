@@ -11,12 +11,15 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ratebook.functions.wide import all_of, fingerprint
-from ratebook.workspace import task_count
+from ratebook.workspace import checkpoint, task_count
 
 PAIRS_PER_SLICE = 20_000
+PAIRS_PER_TASK = 2_000_000
 # Any key beyond the largest ten thousand holds less than a ten-thousandth of the work and needs no slicing.
 MAX_SLICED_KEYS = 10_000
 BROADCAST_BYTES = 64 * 2**20
+# A broadcast join cannot slice a key, so it is for sides that repeat none more often than this.
+BROADCAST_FAN_OUT = 64
 _BYTES_PER_FIELD = 24
 # Slices are hashed to tasks, so it takes several per task to fill the tasks evenly.
 _SLICES_PER_TASK = 8
@@ -72,16 +75,18 @@ def _plan_slices(sizes: DataFrame, slice_right: bool, pairs_per_slice: int) -> l
     return plan
 
 
-def _deal(rows: DataFrame, plan: DataFrame, own: str, other: str) -> DataFrame:
+def _deal(rows: DataFrame, plan: list[dict], own: str, other: str) -> DataFrame:
     """Put each row into one slice of its ``own`` side, with a copy for every slice of the ``other``."""
-    # Dealing by position also splits identical rows; sorting first makes a retried task deal the same way.
-    in_fixed_order = rows.sortWithinPartitions(fingerprint(f"`{name}`" for name in rows.columns))
-    numbered = in_fixed_order.withColumn("position", F.monotonically_increasing_id())
-    return numbered.join(F.broadcast(plan), "key_hash", "left").select(
-        *rows.columns,
-        F.expr(f"INT(PMOD(XXHASH64(position), COALESCE({own}_slices, 1))) AS {own}_slice"),
-        F.expr(f"EXPLODE(SEQUENCE(0, COALESCE({other}_slices, 1) - 1)) AS {other}_slice"),
-    )
+    slices = F.broadcast(rows.sparkSession.createDataFrame(pa.Table.from_pylist(plan, _PLAN_SCHEMA)))
+    planned = rows.join(slices, "key_hash", "left")
+    dealt = planned.where(f"COALESCE({own}_slices, 1) = 1").withColumn(f"{own}_slice", F.lit(0))
+    if any(key[f"{own}_slices"] > 1 for key in plan):
+        # Dealing by position also splits identical rows; sorting first makes a retried task deal the same way.
+        sliced = planned.where(f"{own}_slices > 1").sortWithinPartitions(fingerprint(f"`{n}`" for n in rows.columns))
+        place = F.expr(f"INT(PMOD(XXHASH64(MONOTONICALLY_INCREASING_ID()), {own}_slices))")
+        dealt = dealt.union(sliced.withColumn(f"{own}_slice", place))
+    copies = F.expr(f"EXPLODE(SEQUENCE(0, COALESCE({other}_slices, 1) - 1)) AS {other}_slice")
+    return dealt.select(*rows.columns, f"{own}_slice", copies)
 
 
 def balanced_join(
@@ -91,28 +96,52 @@ def balanced_join(
     how: str = "inner",
     sizes: DataFrame | None = None,
     pairs_per_slice: int = PAIRS_PER_SLICE,
+    pairs_per_task: int = PAIRS_PER_TASK,
 ) -> DataFrame:
     """A shuffle join whose tasks produce similar numbers of rows, also where both sides repeat a key.
 
     Adaptive execution balances the bytes that go into a join, not the rows that come out. So one pass
-    over the key columns finds the keys with many pairs, and each of these is cut into a grid of slices
-    that are joined separately. ``how`` is inner, left, left_semi or left_anti.
-    A caller that has the :func:`key_sizes` already saves that pass by giving them as ``sizes``.
+    over the key columns counts the pairs, which sets the number of tasks. Each key with many pairs is cut
+    into a grid of slices that are joined separately. ``how`` is inner, left, left_semi or left_anti.
+    A caller that has checkpointed the :func:`key_sizes` already saves that pass by giving them as ``sizes``.
     """
-    spark = left.sparkSession
-    plan = _plan_slices(key_sizes(left, right, keys) if sizes is None else sizes, how == "inner", pairs_per_slice)
+    sizes = checkpoint(key_sizes(left, right, keys)) if sizes is None else sizes
     identity = {"key_hash": key_hash(keys), "key_fields": F.struct(*keys)}
     left, right = left.withColumns(identity), right.withColumns(identity).drop(*keys)
     join_keys = list(identity)
-    if plan:
-        slices = spark.createDataFrame(pa.Table.from_pylist(plan, _PLAN_SCHEMA))
-        left, right = _deal(left, slices, "left", "right"), _deal(right, slices, "right", "left")
+    if plan := _plan_slices(sizes, how == "inner", pairs_per_slice):
+        left, right = _deal(left, plan, "left", "right"), _deal(right, plan, "right", "left")
         join_keys += ["left_slice", "right_slice"]
-    tasks = task_count(spark)
+    made = "left_rows * right_rows" if how in ("inner", "left") else "0"
+    work = sizes.selectExpr(f"SUM(GREATEST({made}, left_rows + right_rows))").first()[0] or 0
+    tasks = max(task_count(left.sparkSession), math.ceil(work / pairs_per_task))
     joined = left.repartition(tasks, *join_keys).join(right.repartition(tasks, *join_keys), join_keys, how)
     return joined.drop(*join_keys)
 
 
+def _row_bytes(rows: DataFrame) -> Column:
+    """More than a row takes in a broadcast table."""
+    text = F.concat_ws("", *(F.expr(f"STRING(`{name}`)") for name in rows.columns))
+    return F.octet_length(text) + _BYTES_PER_FIELD * len(rows.columns)
+
+
+def matched_pairs(
+    left: DataFrame, right: DataFrame, keys: Sequence[str], broadcast_bytes: int = BROADCAST_BYTES
+) -> DataFrame | None:
+    """The inner join of a large ``left`` side with ``right``, or None if it has no row.
+
+    If ``right`` measures small and repeats no key often, it is broadcast and ``left`` is not shuffled at all.
+    Otherwise the sides meet in a :func:`balanced_join`.
+    """
+    per_key = right.groupBy(*keys).agg(F.count("*").alias("repeats"), F.sum(_row_bytes(right)).alias("size"))
+    fan_out, size = per_key.selectExpr("COALESCE(MAX(repeats), 0)", "COALESCE(SUM(size), 0)").first()
+    if size <= broadcast_bytes and fan_out <= BROADCAST_FAN_OUT:
+        pairs = join_groups(left, F.broadcast(right), keys)
+        return None if pairs.isEmpty() else pairs
+    sizes = checkpoint(key_sizes(left, right, keys))
+    return balanced_join(left, right, keys, sizes=sizes) if count_pairs(sizes) else None
+
+
 class Lookup:
     """A table that large tables are matched against, measured once.
 
@@ -123,9 +152,7 @@ class Lookup:
     def __init__(self, rows: DataFrame, keys: Sequence[str], broadcast_bytes: int = BROADCAST_BYTES):
         self.rows = rows
         self.keys = keys
-        text = F.concat_ws("", *(F.expr(f"STRING(`{name}`)") for name in rows.columns))
-        size = rows.select(F.sum(F.octet_length(text) + _BYTES_PER_FIELD * len(rows.columns))).first()[0]
-        self.is_small = (size or 0) <= broadcast_bytes
+        self.is_small = (rows.select(F.sum(_row_bytes(rows))).first()[0] or 0) <= broadcast_bytes
 
     def join(self, large: DataFrame, how: str = "inner", on: Sequence[str] | None = None) -> DataFrame:
         """Join ``large``, as the left side, with this table: ``on`` the given columns, or else on all its keys."""

@@ -5,7 +5,6 @@ so regional and repeated rows multiply; ``join_loss_and_fanout`` shows where. Ce
 The join runs on wide rows and the bands are turned long afterwards, which shuffles 26 times fewer rows.
 """
 
-import math
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -13,18 +12,17 @@ from pyspark.sql import functions as F
 
 from ratebook import layout
 from ratebook.errors import EmptySelectionError
-from ratebook.functions.cells import mark_plain, number_sql
+from ratebook.functions.cells import YEAR_PATTERN, mark_plain, match_sql, number_sql
 from ratebook.functions.wide import all_of
 from ratebook.layout import PAIR_KEY
-from ratebook.operators.joins import balanced_join, count_pairs, key_sizes
+from ratebook.operators.joins import matched_pairs
 from ratebook.operators.reshape import require_columns, to_long
 from ratebook.plans.pipeline.selection import DEFAULT_SELECTION, EVERYTHING, Selection
 from ratebook.sinks import log_preview, overwrite_parquet
 from ratebook.sources.tables import SourceTables, TableFolder
-from ratebook.workspace import checkpoint, new_folder
+from ratebook.workspace import new_folder
 
 DEFAULT_FILE_COUNT = 4
-MAX_ROWS_PER_FILE = 5_000_000
 _PREVIEW_CANDIDATES = 100
 
 
@@ -72,22 +70,25 @@ def prepare(
     selection: Selection = DEFAULT_SELECTION,
     file_count: int | None = DEFAULT_FILE_COUNT,
     preview: bool = False,
+    by_year: bool = False,
 ) -> DataFrame:
     """Replace the cleaned set in ``cleaned_dir`` and return it as saved.
 
     A missing column or an empty selection fails before anything is written. The set has ``file_count``
-    files, or more where these would pass five million rows each; None leaves the number to Spark and saves
-    a shuffle. ``preview`` logs five rows from before the selection and five from after it.
+    files, however large it is; None leaves the number to Spark. With ``by_year`` that goes for each folder
+    ``calendar_year=N``, and years of any form but four digits share one folder.
+    ``preview`` logs five rows from before the selection and five from after it.
     """
-    deaths, population = pairing_sides(selection.narrow(sources))
-    sizes = checkpoint(key_sizes(deaths, population, PAIR_KEY))
-    row_count = count_pairs(sizes) * len(layout.BANDS)
-    if row_count == 0:
+    pairs = matched_pairs(*pairing_sides(selection.narrow(sources)), PAIR_KEY)
+    if pairs is None:
         raise EmptySelectionError(f"No deaths with population and a country name for {selection}")
-    pairs = balanced_join(deaths, population, PAIR_KEY, sizes=sizes)
+    folders = ["calendar_year"] if by_year else []
+    pairs = pairs.withColumn("calendar_year", F.expr(f"IF({match_sql('year', YEAR_PATTERN)}, INT(year), NULL)"))
     if file_count is not None:
-        pairs = pairs.repartition(max(file_count, math.ceil(row_count / MAX_ROWS_PER_FILE)))
-    cleaned = overwrite_parquet(cleaned_rows(pairs), cleaned_dir)
+        pairs = pairs.repartition(file_count)
+    elif by_year:
+        pairs = pairs.hint("rebalance", *folders)
+    cleaned = overwrite_parquet(cleaned_rows(pairs, folders), cleaned_dir, folders).drop(*folders)
     if preview:
         log_preview(_some_joined_rows(sources, cleaned), "Joined rows")
         log_preview(cleaned, "Selected rows")
@@ -120,4 +121,4 @@ def run_prepare_all_countries(spark: SparkSession, data_dir: str, output_dir: st
     """Save the cleaned set of every country and year, and return control totals read back from it."""
     output_dir = output_dir or new_folder(spark, "preparation")
     sources = TableFolder(spark, data_dir).checked_sources()
-    return control_totals(prepare(sources, f"{output_dir}/cleaned", EVERYTHING, file_count=None))
+    return control_totals(prepare(sources, f"{output_dir}/cleaned", EVERYTHING, file_count=None, by_year=True))
