@@ -1,112 +1,65 @@
 """The spread of death percentages over all countries and causes."""
 
+import math
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ratebook.functions.ages import KNOWN_AGE_BANDS, band_columns
 from ratebook.functions.causes import is_single_cause
-from ratebook.functions.cells import counts, with_calendar_year
+from ratebook.functions.cells import count_of, with_calendar_year
 from ratebook.functions.wide import named
 from ratebook.layout import PAIR_KEY
-from ratebook.operators.joins import Lookup, balanced_join, join_groups, key_hash, key_sizes
+from ratebook.operators.joins import Lookup, join_groups
 from ratebook.operators.ordering import scan_in_order
+from ratebook.operators.quantiles import weighted_quantiles
 from ratebook.operators.reshape import to_long
 from ratebook.sources.tables import TableFolder
-from ratebook.workspace import checkpoint, stage
+from ratebook.workspace import spread, stage
 
 PERCENTILES = (50, 90, 99)
-# A KLL sketch of this size is exact up to as many values, and beyond that rarely off by a thousandth of the ranks.
-_SKETCH_SIZE = 4_096
-# A key's populations are condensed to this many weighted values at most. That shifts a rank by less than one step.
-_POPULATION_STEPS = 400
-# Keys are judged as if they had this many more deaths rows, because a small one is cheap whatever its fan-out.
-_SLACK_ROWS = 2_000
-_YEAR_AND_SEX = ["year", "sex"]
-_STRATUM = [*_YEAR_AND_SEX, "band"]
+_STRATUM = ["year", "sex", "band"]
 _CELL_KEY = [*PAIR_KEY, "band"]
 
 
-def _sketch_pairs(pairs: DataFrame) -> DataFrame:
-    """Feed the pairs to one sketch per band. With bands as columns, a task holds just a few dozen groups."""
-    values = {f"band{band}": f"100D * deaths{band} / pop{band}" for band in KNOWN_AGE_BANDS}
-    sketches = (
-        pairs.select(*_YEAR_AND_SEX, *named(values))
-        .groupBy(*_YEAR_AND_SEX)
-        .agg(*named({name: f"KLL_SKETCH_AGG_DOUBLE({name}, {_SKETCH_SIZE})" for name in values}))
-    )
-    estimates = {f"p{p}": f"KLL_SKETCH_GET_QUANTILE_DOUBLE(sketch, {p / 100}D)" for p in PERCENTILES}
-    return (
-        to_long(sketches, _YEAR_AND_SEX, "band", KNOWN_AGE_BANDS, {"sketch": list(values)})
-        .withColumn("value_count", F.expr("KLL_SKETCH_GET_N_DOUBLE(sketch)"))
-        .where("value_count > 0")
-        .select(*_STRATUM, "value_count", *named(estimates))
-    )
-
-
 def _tally(rows: DataFrame, prefix: str) -> DataFrame:
-    """The distinct counts of each key and band, with the number of rows that hold each."""
-    cells = to_long(rows, PAIR_KEY, "band", KNOWN_AGE_BANDS, {prefix: band_columns(prefix, KNOWN_AGE_BANDS)})
-    tallies = cells.where(f"{prefix} IS NOT NULL").groupBy(*cells.columns).agg(F.count("*").alias(f"{prefix}_rows"))
-    return stage(tallies, "tallies")
+    """The distinct positive counts of each key and band, with the number of rows that hold each."""
+    usable = with_calendar_year(rows.where("country IS NOT NULL AND sex IS NOT NULL"))
+    cells = to_long(usable, PAIR_KEY, "band", KNOWN_AGE_BANDS, {"text": band_columns(prefix, KNOWN_AGE_BANDS)})
+    # Texts repeat so much that they are counted first and read as numbers afterwards.
+    texts = cells.where("text <> '0'").groupBy(*_CELL_KEY, "text").agg(F.count("*").alias(f"{prefix}_rows"))
+    return stage(texts.withColumn(prefix, count_of("text")).where(f"{prefix} > 0").drop("text"), "tallies")
 
 
-def _condense(tallies: DataFrame) -> DataFrame:
-    """Merge the neighbouring populations of a key and band into the greatest of them, which takes their weight."""
+def _condense(tallies: DataFrame, steps: int) -> DataFrame:
+    """At most ``steps`` weighted populations per key and band. Neighbours merge into the greatest of them."""
     totals = tallies.groupBy(*_CELL_KEY).agg(F.sum("pop_rows").alias("total"))
     return (
         join_groups(scan_in_order(tallies, _CELL_KEY, ["pop"], "pop_rows"), totals, _CELL_KEY)
-        .groupBy(*_CELL_KEY, F.expr(f"(running_total - pop_rows) * {_POPULATION_STEPS} DIV total AS step"))
+        .groupBy(*_CELL_KEY, F.expr(f"(running_total - pop_rows) * {steps} DIV total AS step"))
         .agg(F.max("pop").alias("pop"), F.sum("pop_rows").alias("pop_rows"))
+        .drop("step")
     )
 
 
-def _weigh_distinct_counts(deaths: DataFrame, population: DataFrame) -> DataFrame:
-    """Quantiles from weighted pairs of values instead of pairs of rows. Every row keeps its full weight."""
-    residents = stage(_condense(_tally(population, "pop")), "populations")
-    values = stage(
-        balanced_join(_tally(deaths, "deaths"), residents, _CELL_KEY)
-        .groupBy(*_STRATUM, F.expr("100 * deaths / pop AS value"))
-        .agg(F.expr("SUM(deaths_rows * pop_rows) AS pairs")),
-        "percentages",
-    )
-    sizes = values.groupBy(*_STRATUM).agg(F.sum("pairs").alias("value_count"))
-    reached = {f"p{p}": f"MIN(IF(100D * running_total >= {p}D * value_count, value, NULL))" for p in PERCENTILES}
-    return (
-        join_groups(scan_in_order(values, _STRATUM, ["value"], "pairs"), sizes, _STRATUM)
-        .groupBy(*_STRATUM, "value_count")
-        .agg(*named(reached))
-    )
-
-
-def approx_percentage_quantiles(deaths: DataFrame, population: DataFrame, max_fanout: int = 8) -> DataFrame:
+def approx_percentage_quantiles(deaths: DataFrame, population: DataFrame, rank_error: float = 0.0025) -> DataFrame:
     """Percentiles of the positive death percentages per year, sex and band, over all pairs of the cleaned set.
 
-    Normally a key has few population rows, and its pairs are sketched. If a large one has over ``max_fanout``,
-    pairing rows would be quadratic. The counts of its year and sex are then tallied, and the percentiles weighted.
+    Distinct counts are paired instead of rows, weighted by how many rows hold them, and a count meets no more than
+    the inverse of ``rank_error`` populations. That can lower a rank by less than ``rank_error``, and the search for
+    the quantile can raise it by no more. Every row keeps its full weight, and every run gives the same result.
     """
-
-    def positive_counts(rows: DataFrame, prefix: str) -> DataFrame:
-        cells = band_columns(prefix, KNOWN_AGE_BANDS)
-        usable = with_calendar_year(rows.where("country IS NOT NULL AND sex IS NOT NULL"))
-        positive = named({cell: f"IF({cell} > 0, {cell}, NULL)" for cell in cells})
-        return usable.select(*PAIR_KEY, *counts(cells)).select(*PAIR_KEY, *positive)
-
-    causes = positive_counts(deaths.where(is_single_cause()), "deaths")
-    residents = positive_counts(population, "pop")
-    sizes = checkpoint(key_sizes(causes, residents, PAIR_KEY))
-    crowded_keys = sizes.where(f"left_rows * right_rows > {max_fanout} * (left_rows + {_SLACK_ROWS})")
-    if crowded_keys.isEmpty():
-        return _sketch_pairs(balanced_join(causes, residents, PAIR_KEY, sizes=sizes))
-
-    crowded_rows = residents.withColumn("key_hash", key_hash(PAIR_KEY)).join(crowded_keys, "key_hash", "left_semi")
-    crowded = Lookup(checkpoint(crowded_rows.select(*_YEAR_AND_SEX).distinct()), _YEAR_AND_SEX)
-    ordinary = (crowded.join(side, "left_anti") for side in (causes, residents))
-    sketched = _sketch_pairs(balanced_join(*ordinary, PAIR_KEY))
-    weighed = _weigh_distinct_counts(crowded.join(causes, "left_semi"), crowded.join(residents, "left_semi"))
-    return sketched.unionByName(weighed)
+    residents = stage(_condense(_tally(population, "pop"), math.ceil(1 / rank_error)), "populations")
+    pairs = Lookup(residents, _CELL_KEY).join(_tally(deaths.where(is_single_cause()), "deaths"))
+    values = pairs.selectExpr(*_STRATUM, "100 * deaths / pop AS value", "deaths_rows * pop_rows AS weight")
+    return (
+        weighted_quantiles(values, _STRATUM, PERCENTILES, rank_error)
+        .groupBy(*_STRATUM, F.col("total").alias("value_count"))
+        .agg(*named({f"p{p}": f"MAX(IF(percentile = {p}, estimate, NULL))" for p in PERCENTILES}))
+    )
 
 
 def run_approx_percentage_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimate the spread of death percentages, for dashboard scales and plausibility limits."""
     tables = TableFolder(spark, data_dir)
-    return approx_percentage_quantiles(tables.read("deaths_icd10"), tables.read("population"))
+    return approx_percentage_quantiles(spread(tables.read("deaths_icd10")), tables.read("population"))
