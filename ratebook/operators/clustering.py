@@ -6,9 +6,9 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ratebook.errors import ConvergenceError
 from ratebook.functions.wide import array_of
 
-_MAX_STEPS = 100
 _SETTLED_SHIFT = 1e-4
 
 
@@ -24,19 +24,20 @@ def _assign(points: DataFrame, column: str, centres: np.ndarray) -> DataFrame:
     return measured.selectExpr("*", "ARRAY_MIN(gaps) AS gap", "INT(ARRAY_POSITION(gaps, gap) - 1) AS cluster")
 
 
-def k_means(points: DataFrame, column: str, clusters: int, seed: int = 0) -> DataFrame:
+def k_means(points: DataFrame, column: str, clusters: int, seed: int = 0, max_steps: int = 200) -> DataFrame:
     """Add ``cluster``, numbered from 0, and ``distance``, from the array in ``column`` to its cluster's mean.
 
     MLlib finds the centres, but may return too few or leave one without points. Further steps give each spare
-    cluster the point that fits worst, until all are used or all points fit exactly.
+    cluster the point that fits worst, until all are used or all points fit exactly. Centres that still move
+    after ``max_steps`` of either kind raise :class:`ConvergenceError`.
     ``points`` is read several times, so checkpoint it if it is costly.
     """
     if points.isEmpty():
         return points.selectExpr("*", "0 AS cluster", "0D AS distance")
-    estimator = KMeans(k=clusters, seed=seed, maxIter=_MAX_STEPS, tol=_SETTLED_SHIFT)
+    estimator = KMeans(k=clusters, seed=seed, maxIter=max_steps, tol=_SETTLED_SHIFT)
     centres = np.array(estimator.fit(points.select(array_to_vector(column).alias("features"))).clusterCenters())
 
-    for _ in range(_MAX_STEPS):
+    for _ in range(max_steps):
         assigned = _assign(points, column, centres)
         summaries = assigned.groupBy("cluster").agg(
             array_of(f"AVG({column}[{axis}])" for axis in range(centres.shape[1])).alias("mean"),
@@ -50,6 +51,8 @@ def k_means(points: DataFrame, column: str, clusters: int, seed: int = 0) -> Dat
         if not misfits and np.linalg.norm(means - centres, axis=1).max() <= _SETTLED_SHIFT:
             break
         centres = np.array([row.mean for row in found] + [worst[column] for worst in misfits])
+    else:
+        raise ConvergenceError(f"The cluster centres still moved after {max_steps} steps")
 
     distance = f"SQRT({_squared_distances(column, means)}[cluster]) AS distance"
     return assigned.selectExpr(*points.columns, "cluster", distance)

@@ -9,12 +9,13 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ratebook.errors import ConvergenceError
 from ratebook.functions.ages import band_columns, first_age
 from ratebook.functions.causes import is_total
 from ratebook.operators.reshape import to_long
 from ratebook.plans.counts import national_bands
 from ratebook.sources.tables import TableFolder
-from ratebook.workspace import task_count
+from ratebook.workspace import stage, task_count
 
 # Ages 5 to 84, in bands as wide as the periods.
 FIVE_YEAR_BANDS = range(7, 23)
@@ -22,7 +23,8 @@ PERIOD_YEARS = 5
 
 # A very weak pull toward no effect, which keeps a cohort without deaths finite.
 _RIDGE = 1e-3
-_MAX_STEPS = 50
+# A fit has settled when a step changes its log rates by less than this, as a root mean square over the deaths.
+_SETTLED_SHIFT = 1e-6
 _CELL_COLUMNS = ["period_from", "age_from", "deaths", "population"]
 _EFFECTS = ["age_rate", "yearly_drift", "drift_factor", "period_factor", "cohort_factor"]
 
@@ -34,36 +36,45 @@ def _departures(values: np.ndarray) -> np.ndarray:
     return basis[level_of, 2:]
 
 
-def _fit_surface(period: np.ndarray, age: np.ndarray, deaths: np.ndarray, population: np.ndarray) -> list[np.ndarray]:
-    """The values of ``_EFFECTS`` for each cell of one country and sex, by iteratively reweighted least squares."""
+def _fit_surface(
+    period: np.ndarray, age: np.ndarray, deaths: np.ndarray, population: np.ndarray, max_steps: int
+) -> list[np.ndarray | None]:
+    """The ``_EFFECTS`` in each cell of one country and sex, by reweighted least squares; None if they do not settle."""
     terms = [age[:, None] == np.unique(age), period[:, None] - np.unique(period).mean()]
     terms += [_departures(period), _departures(period - age)]
     design = np.hstack(terms)
     crude_rate = deaths.sum() / population.sum()
     exposure = crude_rate * population
     log_ratio = np.log((deaths + 0.5) / exposure)
-    for _ in range(_MAX_STEPS):
+    for _ in range(max_steps):
         expected = exposure * np.exp(log_ratio)
         information = (design.T * expected) @ design + _RIDGE * np.eye(design.shape[1])
         effects = np.linalg.solve(information, design.T @ (expected * log_ratio + deaths - expected))
         previous, log_ratio = log_ratio, design @ effects
-        if np.abs(log_ratio - previous).max() < 1e-9:
+        if np.average((log_ratio - previous) ** 2, weights=expected) < _SETTLED_SHIFT**2:
             break
+    else:
+        return [None] * len(_EFFECTS)
     by_term = np.split(effects, np.cumsum([term.shape[1] for term in terms]))
     by_age, *factors = (np.exp(term @ effect) for term, effect in zip(terms, by_term))
     return [crude_rate * by_age, np.repeat(np.exp(by_term[1]), len(age)), *factors]
 
 
-def _fit_surfaces(surfaces: pd.DataFrame) -> pd.DataFrame:
-    return pd.DataFrame([_fit_surface(*cells) for cells in surfaces.itertuples(index=False)], columns=_EFFECTS)
-
-
-def age_period_cohort_model(deaths: DataFrame, population: DataFrame, min_periods: int = 3) -> DataFrame:
+def age_period_cohort_model(
+    deaths: DataFrame, population: DataFrame, min_periods: int = 3, max_steps: int = 200
+) -> DataFrame:
     """One row per country, sex, five-year period and age band, from a Poisson model of that country and sex.
 
     ``fitted_rate`` is the product of ``age_rate``, ``drift_factor`` (``yearly_drift`` compounded from the middle
     period), ``period_factor`` and ``cohort_factor``. ``birth_cohort`` is the cell's central year of birth.
+    A fit that has not settled after ``max_steps`` raises :class:`ConvergenceError`.
     """
+
+    @F.pandas_udf(", ".join(f"{name} array<double>" for name in _EFFECTS))
+    def fit(surfaces: pd.DataFrame) -> pd.DataFrame:
+        fits = [_fit_surface(*cells, max_steps) for cells in surfaces.itertuples(index=False)]
+        return pd.DataFrame(fits, columns=_EFFECTS)
+
     measures = {name: band_columns(name, FIVE_YEAR_BANDS) for name in ("deaths", "pop")}
     years = national_bands(deaths.where(is_total()), population, FIVE_YEAR_BANDS)
     surfaces = (
@@ -76,10 +87,11 @@ def age_period_cohort_model(deaths: DataFrame, population: DataFrame, min_period
         .agg(F.sort_array(F.collect_list(F.struct(*_CELL_COLUMNS))).alias("cells"))
         .where(f"SIZE(ARRAY_DISTINCT(cells.period_from)) >= {min_periods} AND ARRAY_MAX(cells.deaths) > 0")
     )
-    fit = F.pandas_udf(_fit_surfaces, ", ".join(f"{name} array<double>" for name in _EFFECTS))
+    fitted = stage(surfaces.withColumn("fit", fit(F.struct(*(f"cells.{name}" for name in _CELL_COLUMNS)))), "fits")
+    if unsettled := fitted.where("fit.age_rate IS NULL").select("country", "sex").first():
+        raise ConvergenceError(f"Country {unsettled.country}, sex {unsettled.sex} did not settle in {max_steps} steps")
     return (
-        surfaces.withColumn("fit", fit(F.struct(*(f"cells.{name}" for name in _CELL_COLUMNS))))
-        .select("country", "sex", "fit", F.posexplode("cells").alias("at", "cell"))
+        fitted.select("country", "sex", "fit", F.posexplode("cells").alias("at", "cell"))
         .selectExpr("country", "sex", "cell.*", *(f"fit.{name}[at] AS {name}" for name in _EFFECTS))
         .selectExpr(
             "country",

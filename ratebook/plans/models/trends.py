@@ -100,21 +100,25 @@ def death_rate_forecast(
     min_years: int = 8,
     decay: float = 0.9,
     slope_spread: float = 0.015,
+    damping: float = 0.98,
 ) -> DataFrame:
     """Each series' rate for the ``horizon`` years after ``last_year``, from data up to that year only.
 
     A line is fitted with weights that fall by ``decay`` per year of age. A noisy slope is then shrunk toward the
     mean slope of its cause in all countries, from which true slopes are taken to differ by about ``slope_spread``.
+    Past the series' own last year the slope fades by ``damping`` per year, so an old series does not run away.
     """
-    # Weights stop falling after fifty years, so that those of an ancient series do not vanish.
+    if not 0 < damping < 1:
+        raise ValueError("damping must lie between 0 and 1")
     history = (
         _log_rates(deaths, population)
         .where(F.col("year") <= last_year)
-        .selectExpr("*", f"year - {last_year} AS x", "log_rate AS y", f"POWER({decay}, LEAST(-x, 50)) AS weight")
+        .withColumn("own_last_year", F.max("year").over(Window.partitionBy(*SERIES_KEY)))
+        .selectExpr("*", "year - own_last_year AS x", "log_rate AS y", f"POWER({decay}, -x) AS weight")
     )
     moments = {"x": "x", "y": "y", "xx": "x * x", "xy": "x * y", "yy": "y * y"}
     lines = checkpoint(
-        history.groupBy(*SERIES_KEY)
+        history.groupBy(*SERIES_KEY, "own_last_year")
         .agg(
             F.expr("COUNT(*) AS years"),
             F.expr("SUM(weight) / MAX(weight) AS effective_years"),
@@ -124,6 +128,7 @@ def death_rate_forecast(
         .where(F.col("years") >= min_years)
         .selectExpr(
             *SERIES_KEY,
+            "own_last_year",
             "last_rate",
             "mean_x",
             "mean_y",
@@ -135,8 +140,8 @@ def death_rate_forecast(
     # Two imagined flat series keep a cause that few countries report from confirming its own noise.
     priors = lines.groupBy("cause").agg(F.expr("SUM(slope) / (COUNT(*) + 2) AS prior"))
     trust = f"{slope_spread**2}D / ({slope_spread**2}D + slope_variance)"
-    # A line is followed for at most thirty years from the centre of its data.
-    log_forecast = f"mean_y + (prior + {trust} * (slope - prior)) * LEAST(year - {last_year} - mean_x, 30)"
+    damped_years = f"{damping / (1 - damping)}D * (1 - POWER({damping}, year - own_last_year))"
+    log_forecast = f"mean_y + (prior + {trust} * (slope - prior)) * ({damped_years} - mean_x)"
     return (
         join_groups(lines, priors, ["cause"])
         .withColumn("year", F.expr(f"EXPLODE(SEQUENCE({last_year + 1}, {last_year + horizon}))"))

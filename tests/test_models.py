@@ -7,8 +7,10 @@ import pandas as pd
 import pytest
 
 from ratebook.catalog import jobs
+from ratebook.errors import ConvergenceError
 from ratebook.functions.ages import first_age
 from ratebook.layout import RECORD_KEY
+from ratebook.plans.models.cohorts import age_period_cohort_model
 from ratebook.plans.models.trends import death_rate_forecast
 from ratebook.plans.summaries.inventory import audit_sample
 from ratebook.plans.summaries.quantiles import approx_percentage_quantiles
@@ -158,6 +160,25 @@ def test_forecast_covers_every_long_series_with_finite_rates(spark, data_dir):
     assert np.isfinite(np.log(forecast["forecast_rate"].to_numpy())).all()
 
 
+def test_the_slope_of_an_old_series_fades_instead_of_stopping(spark, tmp_path):
+    years = {str(1950 + n): str(1_000 * 2**n) for n in range(8)}
+    deaths = [deaths_row(count, year=year) for year, count in years.items()]
+    population = [population_row("100000", year=year) for year in years]
+    tables = TableFolder(spark, write_tables(tmp_path, deaths_icd10=deaths, population=population))
+
+    forecast = death_rate_forecast(tables.read("deaths_icd10"), tables.read("population"), damping=0.9)
+
+    doublings = {year: sum(0.9**n for n in range(1, year - 1957 + 1)) for year in range(2016, 2021)}
+    assert_same_rows(forecast.select("year", "forecast_rate"), [(y, 128_000 * 2**n) for y, n in doublings.items()])
+
+
+def test_a_cohort_model_that_has_not_settled_is_refused(spark, sample_dir):
+    tables = TableFolder(spark, sample_dir)
+
+    with pytest.raises(ConvergenceError, match="in 1 steps"):
+        age_period_cohort_model(tables.all_deaths(), tables.read("population"), max_steps=1)
+
+
 def test_cohort_model_recovers_planted_effects(spark, tmp_path):
     def count(period: int, age: int) -> str:
         effects = (1.3 if period == 1990 else 1) * (1.5 if period - age == 1940 else 1)
@@ -263,8 +284,8 @@ def test_distinct_estimates_are_within_five_percent(spark, data_dir):
         assert (abs(both[f"{name}_estimate"] - both[name]) <= np.maximum(0.05 * both[name], 2)).all()
 
 
-@pytest.mark.parametrize(("max_fanout", "rank_error"), [(256, 0.005), (0, 1e-9)])
-def test_quantiles_lie_within_their_rank_error(spark, data_dir, max_fanout, rank_error):
+@pytest.mark.parametrize("rank_error", [0.005, 1e-9])
+def test_quantiles_lie_within_their_rank_error(spark, data_dir, rank_error):
     exact = query(
         data_dir,
         """SELECT d.calendar_year AS year, sex, band, list(100 * deaths / residents) AS percentages
@@ -274,7 +295,7 @@ def test_quantiles_lie_within_their_rank_error(spark, data_dir, max_fanout, rank
         GROUP BY ALL""",
     )
     tables = TableFolder(spark, data_dir)
-    found = approx_percentage_quantiles(tables.read("deaths_icd10"), tables.read("population"), max_fanout)
+    found = approx_percentage_quantiles(tables.read("deaths_icd10"), tables.read("population"), rank_error)
 
     both = exact.merge(found.toArrow().to_pandas(), "outer", validate="one_to_one")
     assert len(both) == len(exact)
@@ -305,7 +326,7 @@ def test_audit_sample_is_uniform_weighted_and_independent_of_order_and_repeats(s
 
 def test_quantiles_stay_within_their_rank_error_where_both_sides_crowd_one_key(spark, tmp_path):
     chance = np.random.default_rng(10)
-    # The first year is weighed, and the second has more pairs than its sketch can hold exactly.
+    # The first year has so many populations that neighbours are merged, and the second so few that none are.
     sizes = {"2010": (300, 1_500), "2011": (4_000, 5)}
     cells = {year: (chance.integers(1, 90, d), chance.integers(100, 10**6, p)) for year, (d, p) in sizes.items()}
     folder = write_tables(
