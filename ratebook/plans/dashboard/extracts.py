@@ -3,13 +3,13 @@
 from collections.abc import Sequence
 from itertools import combinations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ratebook.functions.ages import AGE_CATEGORIES, KNOWN_AGE_BANDS, band_columns, group_sums
 from ratebook.functions.causes import dotted_code, is_single_cause
 from ratebook.functions.cells import count_of, counts
-from ratebook.functions.wide import add_up, named, sum_present, sums
+from ratebook.functions.wide import add_up, all_of, named, sum_present, sums
 from ratebook.layout import PAIR_KEY
 from ratebook.operators.reshape import to_long
 from ratebook.plans.counts import CATEGORY_CELLS, CATEGORY_DEATHS, CAUSE_KEY, keyed_causes, summed_counts
@@ -73,31 +73,20 @@ def run_deaths_by_year_wide(spark: SparkSession, data_dir: str, output_dir: str
 def suppress_small_counts(deaths: DataFrame, least_shown: int = 5) -> DataFrame:
     """Deaths per country, year, sex, cause and age category, with counts that could point to a person hidden.
 
-    A count from 1 to below ``least_shown`` is hidden as 'small'. Where it is the only one of its cause, the
-    ``all_ages`` total would give it away, so the next smallest is hidden too, as 'covering'. A small total is hidden
-    as well. Only that total is guarded: publishing others, such as :func:`dashboard_cube`, can undo the hiding.
+    A count from 1 to below ``least_shown`` is null and flagged as ``hidden``. Its cause's ``all_ages`` total is then
+    null too, since any exact total narrows the hidden counts down. So nothing shown depends on which small value a
+    hidden count has. Other totals, such as those of :func:`dashboard_cube`, must not be published beside these.
     """
+    if least_shown < 3:
+        raise ValueError("least_shown must be at least 3, or a hidden count could only be 1")
     keys = [*PAIR_KEY, "cause_code"]
-    rows = keyed_causes(deaths).withColumn("cause_code", dotted_code())
-    causes = summed_counts(rows, keys, CATEGORY_CELLS)
-    from_smallest = Window.partitionBy(*keys).orderBy(F.col("deaths") == 0, "deaths", "age_group_category")
-    all_ages = from_smallest.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    follows_only_small = (F.row_number().over(from_smallest) == 2) & (F.lag("deaths").over(from_smallest) < least_shown)
-    hidden = (
-        F.when(F.col("deaths") == 0, None)
-        .when(F.col("deaths") < least_shown, "small")
-        .when(follows_only_small, "covering")
-    )
-    return (
-        to_long(causes, keys, "age_group_category", AGE_CATEGORIES, {"deaths": CATEGORY_DEATHS})
-        .where("deaths IS NOT NULL")
-        .withColumns({"hidden": hidden, "all_ages": F.sum("deaths").over(all_ages)})
-        .withColumns(
-            {
-                "deaths": F.expr("IF(hidden IS NULL, deaths, NULL)"),
-                "all_ages": F.expr(f"IF(all_ages = 0 OR all_ages >= {least_shown}, all_ages, NULL)"),
-            }
-        )
+    small = f"BETWEEN 1 AND {least_shown - 1}"
+    causes = summed_counts(keyed_causes(deaths).withColumn("cause_code", dotted_code()), keys, CATEGORY_CELLS)
+    shows_all = all_of(f"COALESCE({count}, 0) NOT {small}" for count in CATEGORY_DEATHS)
+    causes = causes.withColumn("all_ages", F.when(shows_all, sum_present(CATEGORY_DEATHS)))
+    cells = to_long(causes, [*keys, "all_ages"], "age_group_category", AGE_CATEGORIES, {"died": CATEGORY_DEATHS})
+    return cells.where("died IS NOT NULL").selectExpr(
+        *keys, "age_group_category", f"IF(died {small}, NULL, died) AS deaths", f"died {small} AS hidden", "all_ages"
     )
 
 

@@ -3,13 +3,8 @@ WITH cells AS (
     WHERE icd_code = 10 AND country IS NOT NULL AND sex IS NOT NULL AND calendar_year IS NOT NULL AND cause <> 'AAA'
         AND category IS NOT NULL AND deaths IS NOT NULL
     GROUP BY ALL
-), judged AS (
-    SELECT *, sum(n) OVER one_cause::BIGINT AS total,
-        CASE WHEN n BETWEEN 1 AND 4 THEN 'small'
-             WHEN count(*) FILTER (n BETWEEN 1 AND 4) OVER one_cause = 1
-                AND (n, category) = min((n, category)) FILTER (n >= 5) OVER one_cause THEN 'covering' END AS hidden
-    FROM cells WINDOW one_cause AS (PARTITION BY country, year, sex, cause_code)
 )
-SELECT country, year, sex, cause_code, category AS age_group_category, CASE WHEN hidden IS NULL THEN n END AS deaths,
-    hidden, CASE WHEN total NOT BETWEEN 1 AND 4 THEN total END AS all_ages
-FROM judged
+SELECT country, year, sex, cause_code, category AS age_group_category,
+    CASE WHEN n NOT BETWEEN 1 AND 4 THEN n END AS deaths, n BETWEEN 1 AND 4 AS hidden,
+    CASE WHEN NOT bool_or(n BETWEEN 1 AND 4) OVER one_cause THEN sum(n) OVER one_cause END::BIGINT AS all_ages
+FROM cells WINDOW one_cause AS (PARTITION BY country, year, sex, cause_code)
