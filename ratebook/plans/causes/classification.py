@@ -6,9 +6,11 @@ The graph work is done on the code lists alone. Deaths are summed per code first
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from ratebook.functions.causes import is_single_cause
 from ratebook.functions.cells import count_of, with_calendar_year
 from ratebook.operators.graphs import connected_components, paths_to_root
 from ratebook.operators.joins import Lookup
+from ratebook.plans.counts import CAUSE_KEY, greatest_counts
 from ratebook.sources.tables import TableFolder
 from ratebook.workspace import checkpoint, stage
 
@@ -86,13 +88,24 @@ def run_cause_concordance_series(spark: SparkSession, data_dir: str) -> DataFram
     return cause_concordance_series(tables.all_deaths(), tables.read("cause_codes"))
 
 
-def revision_comparability(series: DataFrame) -> DataFrame:
-    """From a :func:`cause_concordance_series`: how each group's deaths jumped when countries changed revision.
+def _counted_once(deaths: DataFrame) -> DataFrame:
+    """National rows of the list with the most causes in their year and revision, each key with its greatest count."""
+    national = deaths.where("admin1 IS NULL AND subdiv IS NULL AND sex IN ('1', '2', '9')").where(is_single_cause())
+    causes = stage(greatest_counts(national, ["icd_code", "list", *CAUSE_KEY], ["deaths1"]), "national-causes")
+    lists = causes.groupBy("country", "year", "icd_code", "list").agg(F.count_distinct("cause").alias("causes"))
+    best = lists.groupBy("country", "year", "icd_code").agg(F.expr("MAX(STRUCT(causes, list)).list AS list"))
+    return Lookup(checkpoint(best), best.columns).join(causes, "left_semi")
+
+
+def revision_comparability(deaths: DataFrame, codes: DataFrame) -> DataFrame:
+    """How the national deaths of each comparable group of causes jumped when countries changed revision.
 
     Each country's first year in revision ``icd_code`` is set against the year before it in the previous revision,
     and countries are pooled. A ``comparability_ratio`` far from 1 shows a change in coding, not in mortality;
-    earlier figures multiplied by it continue the later ones.
+    earlier figures multiplied by it continue the later ones. Regions, second lists and copies are left out, because
+    a change in how often deaths are delivered would look like such a jump.
     """
+    series = stage(cause_concordance_series(_counted_once(deaths), codes), "concordance-series")
     group = ["group_icd_code", "group_code"]
     first_year = F.min("year").over(Window.partitionBy("country", "icd_code"))
     after = series.withColumn("first_year", first_year).where("year = first_year")
@@ -112,5 +125,4 @@ def revision_comparability(series: DataFrame) -> DataFrame:
 def run_revision_comparability(spark: SparkSession, data_dir: str) -> DataFrame:
     """Measure the breaks that each change of revision made in the series of comparable causes."""
     tables = TableFolder(spark, data_dir)
-    series = cause_concordance_series(tables.all_deaths(), tables.read("cause_codes"))
-    return revision_comparability(stage(series, "concordance-series"))
+    return revision_comparability(tables.all_deaths(), tables.read("cause_codes"))

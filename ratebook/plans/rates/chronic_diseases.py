@@ -24,7 +24,8 @@ _YEARS_PER_BAND = 5
 def premature_death_risk(deaths: DataFrame, population: DataFrame) -> DataFrame:
     """Per country, year, sex and disease: the chance that a 30-year-old dies of it before 70, other causes aside.
 
-    ``combined_risk`` is the chance of dying of any disease shown. All eight bands need deaths and population.
+    ``combined_risk`` is the chance of dying of any of the diseases that are reported. A ``risk`` needs deaths and
+    population in all eight bands. Where one is missing, it is null and so is the combined risk.
     A year reported under several code lists counts once: each band takes the list with the most deaths.
     """
     cells = band_columns("deaths", PREMATURE_BANDS)
@@ -32,6 +33,8 @@ def premature_death_risk(deaths: DataFrame, population: DataFrame) -> DataFrame:
     disease = F.coalesce(*(F.when(code.between(*span), name) for name, span in CHRONIC_DISEASES.items()))
     chronic = national_rows(deaths).withColumn("disease", disease).where("disease IS NOT NULL")
     hazard = _YEARS_PER_BAND * add_up(f"TRY_DIVIDE(deaths{band}, pop{band})" for band in PREMATURE_BANDS)
+    report = Window.partitionBy(*PAIR_KEY)
+    all_known = F.bool_and(F.col("hazard").isNotNull()).over(report)
     return (
         greatest_counts(chronic, [*CAUSE_KEY, "list", "disease"], cells)
         .groupBy(*PAIR_KEY, "disease", "list")
@@ -40,11 +43,10 @@ def premature_death_risk(deaths: DataFrame, population: DataFrame) -> DataFrame:
         .agg(*named({cell: f"MAX({cell})" for cell in cells}))
         .join(national_population(population, band_columns("pop", PREMATURE_BANDS)), PAIR_KEY)
         .select(*PAIR_KEY, "disease", add_up(cells).alias("deaths"), hazard.alias("hazard"))
-        .where("hazard IS NOT NULL")
         .withColumns(
             {
                 "risk": -F.expm1(-F.col("hazard")),
-                "combined_risk": -F.expm1(-F.sum("hazard").over(Window.partitionBy(*PAIR_KEY))),
+                "combined_risk": F.when(all_known, -F.expm1(-F.sum("hazard").over(report))),
             }
         )
         .drop("hazard")

@@ -10,8 +10,9 @@ WITH coded AS (
     GROUP BY country, year, sex, disease, band, list
     QUALIFY row_number() OVER (PARTITION BY country, year, sex, disease, band ORDER BY died DESC NULLS LAST) = 1
 ), risks AS (
-    SELECT country, year, sex, disease, sum(died)::BIGINT AS deaths, 1 - product(exp(-5 * died / residents)) AS risk
-    FROM fullest_list JOIN national_residents USING (country, year, sex, band)
-    WHERE died IS NOT NULL AND residents > 0 GROUP BY ALL HAVING count(*) = 8
+    SELECT country, year, sex, disease, CASE WHEN count(died) = 8 THEN sum(died) END::BIGINT AS deaths,
+        CASE WHEN count(died) FILTER (residents > 0) = 8 THEN 1 - product(exp(-5 * died / residents)) END AS risk
+    FROM fullest_list JOIN national_residents USING (country, year, sex, band) GROUP BY ALL
 )
-SELECT *, 1 - product(1 - risk) OVER (PARTITION BY country, year, sex) AS combined_risk FROM risks
+SELECT *, CASE WHEN bool_and(risk IS NOT NULL) OVER report THEN 1 - product(1 - risk) OVER report END AS combined_risk
+FROM risks WINDOW report AS (PARTITION BY country, year, sex)
