@@ -2,12 +2,13 @@
 
 Both are tables of blocks (see :mod:`ratebook.sources.archives`) with one folder per month. A release's area
 is its ``site_id`` within that folder: a file per entry or a folder per site would mean millions of tiny files.
+For ordinary files, see :mod:`ratebook.plans.ingest.export`.
 """
 
 import logging
 from collections.abc import Collection
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ratebook.layout import RELEASE_KEY
@@ -33,7 +34,8 @@ def unreadable_archives(blocks: DataFrame) -> DataFrame:
 
 def run_unreadable_archives(spark: SparkSession, data_dir: str) -> DataFrame:
     """Verify every stored archive and list those that must be downloaded again."""
-    return unreadable_archives(unpack(TableFolder(spark, data_dir).read("raw_archives"), file_names=()))
+    objects = TableFolder(spark, data_dir).read("raw_archives")
+    return unreadable_archives(unpack(objects, file_names=(), with_digest=False))
 
 
 def _save_by_month(blocks: DataFrame, folder: str) -> DataFrame:
@@ -62,23 +64,27 @@ def stage_files(objects: DataFrame, file_names: Collection[str], wanted_value: s
 
     With a ``wanted_value``, blocks that cannot hold it are saved without their content.
     """
-    blocks = unpack(objects.select(*_ARCHIVE_COLUMNS, "content"), file_names)
+    blocks = unpack(objects.select(*_ARCHIVE_COLUMNS, "content"), file_names, with_digest=False)
     if wanted_value is not None:
         is_needed = F.expr(may_hold_sql("STRING(content)", wanted_value))
         blocks = blocks.withColumn("content", F.when(is_needed, F.col("content")))
     return overwrite_parquet(blocks, new_folder(objects.sparkSession, "unpacked"), options=LARGE_VALUES)
 
 
+def is_document() -> Column:
+    """Whether ``file_name`` is documentation, which does not go on to processing."""
+    return F.lower("file_name").rlike(rf"\.({'|'.join(DOCUMENT_EXTENSIONS)})\z")
+
+
 def route_files(blocks: DataFrame) -> DataFrame:
     """The files that go on to processing: one row per release and file name, documents left out.
 
     Where a name occurs more than once, the entry that would be unpacked last wins, going by archive path
     and then position; ``overwritten`` counts the others. No content is read or shuffled.
     """
-    is_document = F.lower("file_name").rlike(rf"\.({'|'.join(DOCUMENT_EXTENSIONS)})\z")
     last_block = F.max(F.struct("path", "entry_no", "object_id", "block_no", "size_bytes", "sha256", "header"))
     return (
-        blocks.where(~is_document)
+        blocks.where(~is_document())
         .groupBy(*RELEASE_KEY, "file_name")
         .agg(last_block.alias("winner"), F.expr("COUNT_IF(block_no = 0) - 1 AS overwritten"))
         .select(*RELEASE_KEY, "file_name", "winner.*", "overwritten")

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DateType, LongType, StructField, StructType
 
 from ratebook.layout import RELEASE_KEY
+from ratebook.operators.joins import Lookup
 from ratebook.plans.pipeline.aggregate import WAREHOUSE_SCHEMA, death_percentages
 from ratebook.plans.pipeline.releases import check_releases, prepare_releases
 from ratebook.plans.pipeline.selection import DEFAULT_SELECTION, Selection
@@ -38,6 +39,24 @@ def _latest_per_site(releases: DataFrame) -> DataFrame:
     return releases.groupBy("site_id").agg(F.max("run_date").alias("run_date"))
 
 
+def newest_releases(passed: DataFrame, stored: DataFrame) -> DataFrame:
+    """Each site's latest release among those that ``passed``, unless the site's ``stored`` rows are newer."""
+    return passed.join(_latest_per_site(passed.union(stored.select(*RELEASE_KEY))), RELEASE_KEY, "left_semi")
+
+
+def with_releases(stored: DataFrame, incoming: DataFrame, rows: DataFrame) -> DataFrame:
+    """The ``stored`` table, with the sites of the ``incoming`` releases given these ``rows`` instead.
+
+    It is complete on shared storage before the table, which it partly comes from, is touched.
+    """
+    return stage(rows.unionByName(stored.join(incoming, "site_id", "left_anti")), "warehouse")
+
+
+def _not_superseded(objects: DataFrame, stored: DataFrame) -> DataFrame:
+    serving = Lookup(_latest_per_site(stored).withColumnRenamed("run_date", "serving"), ["site_id"])
+    return serving.join(objects, "left").where("serving IS NULL OR run_date >= serving").drop("serving")
+
+
 def monthly_refresh(
     objects: DataFrame,
     work_dir: str,
@@ -47,22 +66,22 @@ def monthly_refresh(
 ) -> DataFrame:
     """Give each site the percentages of its latest good release, and return the table.
 
-    ``objects`` may be the whole history or only the new month: a site whose releases all fail their checks,
-    or are older than what the table holds, keeps its rows. Superseded releases are checked but not prepared.
+    ``objects`` may be the whole history or only the new month. Releases older than what the table holds are not even
+    unpacked, those that a newer good one supersedes are checked but not prepared, and a site whose releases all fail
+    keeps its rows. If the table cannot be read, nothing is written.
     ``release_report`` and ``cleaned`` are written below ``work_dir``. Each stage is retried once.
     """
     spark = objects.sparkSession
-    checked = retry_once("check", lambda: check_releases(objects, f"{work_dir}/release_report", selection), retry_delay)
-
     stored = table.read(spark, SITES_SCHEMA)
-    latest = _latest_per_site(checked.passed().union(stored.select(*RELEASE_KEY)))
-    incoming = checked.passed().join(latest, RELEASE_KEY, "left_semi")
+    recent = _not_superseded(objects, stored)
+    checked = retry_once("check", lambda: check_releases(recent, f"{work_dir}/release_report", selection), retry_delay)
+
+    incoming = newest_releases(checked.passed(), stored)
     cleaned_dir = f"{work_dir}/cleaned"
     cleaned = retry_once("prepare", lambda: prepare_releases(checked.records, incoming, cleaned_dir), retry_delay)
 
-    # The new content is complete on shared storage before the table, which it partly comes from, is touched.
-    rows = death_percentages(cleaned, selection, RELEASE_KEY).unionByName(stored.join(incoming, "site_id", "left_anti"))
-    content = retry_once("aggregate", lambda: stage(rows, "percentages"), retry_delay)
+    rows = death_percentages(cleaned, selection, RELEASE_KEY)
+    content = retry_once("aggregate", lambda: with_releases(stored, incoming, rows), retry_delay)
     retry_once("load", lambda: table.overwrite(content, SITES_SCHEMA), retry_delay)
     return table.read(spark, SITES_SCHEMA)
 

@@ -22,7 +22,7 @@ from ratebook.plans.pipeline.selection import DEFAULT_SELECTION, Selection
 from ratebook.sinks import overwrite_parquet
 from ratebook.sources.csv_blocks import header_names, records_by_name
 from ratebook.sources.tables import SourceTables, TableFolder
-from ratebook.workspace import new_folder, stage
+from ratebook.workspace import checkpoint, new_folder, stage
 
 logger = logging.getLogger(__name__)
 
@@ -30,9 +30,21 @@ _INDISPENSABLE_FILES = [name for name in layout.DATA_FILES if name not in layout
 _ALL_REQUIRED_COLUMNS = [*layout.REQUIRED_DEATHS_COLUMNS, *layout.POPULATION_CELLS, "name"]
 
 
-def _selected_records(blocks: DataFrame, selection: Selection, columns: Sequence[str]) -> DataFrame:
+class _Unpacked(NamedTuple):
+    """The ``blocks`` of the data files, and which ``files`` are routed; both are worked out once."""
+
+    blocks: DataFrame
+    files: DataFrame
+
+    @classmethod
+    def of(cls, objects: DataFrame, selection: Selection) -> "_Unpacked":
+        blocks = stage_files(objects, layout.DATA_FILES, wanted_value=selection.country)
+        return cls(blocks, checkpoint(route_files(blocks)))
+
+
+def _selected_records(unpacked: _Unpacked, selection: Selection, columns: Sequence[str]) -> DataFrame:
     """The selected records of the routed files of all kinds, parsed in one pass."""
-    routed = blocks_of(route_files(blocks), blocks)
+    routed = blocks_of(unpacked.files, unpacked.blocks)
     records = records_by_name(routed, [*RELEASE_KEY, "file_name"], columns, wanted_value=selection.country)
     has_no_year = F.col("file_name") == layout.COUNTRIES_FILE
     return records.where(selection.has_country() & (selection.has_year() | has_no_year))
@@ -53,15 +65,15 @@ def _releases_with_pairs(records: DataFrame) -> DataFrame:
     )
 
 
-def _gate(objects: DataFrame, blocks: DataFrame, records: DataFrame) -> DataFrame:
+def _gate(objects: DataFrame, unpacked: _Unpacked, records: DataFrame) -> DataFrame:
     required = by_kind_of_file(
         layout.REQUIRED_DEATHS_COLUMNS, layout.REQUIRED_POPULATION_COLUMNS, layout.REQUIRED_COUNTRIES_COLUMNS
     )
     lacks_column = F.size(F.array_except(required, header_names())) > 0
     findings = objects.select(*RELEASE_KEY)
     for more in (
-        unreadable_archives(blocks).select(*RELEASE_KEY, "error"),
-        route_files(blocks).select(*RELEASE_KEY, "file_name", lacks_column.alias("lacks_column")),
+        unreadable_archives(unpacked.blocks).select(*RELEASE_KEY, "error"),
+        unpacked.files.select(*RELEASE_KEY, "file_name", lacks_column.alias("lacks_column")),
         _releases_with_pairs(records),
     ):
         findings = findings.unionByName(more, allowMissingColumns=True)
@@ -89,8 +101,8 @@ def release_gate_report(objects: DataFrame, selection: Selection = DEFAULT_SELEC
     The checks are 'bad_archive', 'no_icd10_file', 'missing_file' (any other data file), 'missing_column'
     and 'empty_selection'. Some revision-10 parts may be absent; ``absent_icd10_files`` names them.
     """
-    blocks = stage_files(objects, layout.DATA_FILES, wanted_value=selection.country)
-    return _gate(objects, blocks, _selected_records(blocks, selection, PAIR_KEY))
+    unpacked = _Unpacked.of(objects, selection)
+    return _gate(objects, unpacked, _selected_records(unpacked, selection, PAIR_KEY))
 
 
 def run_release_gate_report(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -111,9 +123,9 @@ class CheckedReleases(NamedTuple):
 
 def check_releases(objects: DataFrame, report_dir: str, selection: Selection = DEFAULT_SELECTION) -> CheckedReleases:
     """Unpack, route and read all releases, and save their :func:`release_gate_report` in ``report_dir``."""
-    blocks = stage_files(objects, layout.DATA_FILES, wanted_value=selection.country)
-    records = stage(_selected_records(blocks, selection, _ALL_REQUIRED_COLUMNS), "records")
-    report = overwrite_parquet(_gate(objects, blocks, records), report_dir)
+    unpacked = _Unpacked.of(objects, selection)
+    records = stage(_selected_records(unpacked, selection, _ALL_REQUIRED_COLUMNS), "records")
+    report = overwrite_parquet(_gate(objects, unpacked, records), report_dir)
     failed, partial = report.selectExpr(
         "COUNT_IF(status <> 'ok')", "COUNT_IF(status = 'ok' AND SIZE(absent_icd10_files) > 0)"
     ).first()

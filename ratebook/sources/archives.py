@@ -14,6 +14,7 @@ import zipfile
 import zlib
 from collections.abc import Collection, Iterator
 from dataclasses import dataclass
+from typing import BinaryIO
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -21,6 +22,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 from pyspark.sql.types import StructType
 
+from ratebook import storage
 from ratebook.layout import DATA_FILES
 from ratebook.sources.csv_blocks import Block, cut_at_records
 
@@ -35,6 +37,8 @@ _WRONG_SUFFIX, _RIGHT_SUFFIX = ".file", ".csv"
 
 _BATCH_BYTES = 16 * 2**20
 _ROW_OVERHEAD_BYTES = 512
+# So much of an archive is kept from its verification. Entries beyond that are inflated a second time.
+_KEPT_BYTES = 64 * 2**20
 # What the standard library raises for damaged, encrypted or unsupported archives.
 _DAMAGE = (
     *(zipfile.BadZipFile, zlib.error, lzma.LZMAError, struct.error),
@@ -60,9 +64,13 @@ _BLOCK_SCHEMA = pa.schema(
 def read_archive_folder(spark: SparkSession, folder: str, site_id: int, run_date: datetime.date) -> DataFrame:
     """The ZIP files below ``folder`` as one release, in the shape of the ``raw_archives`` table.
 
-    Spark's file sources pass over files of zero bytes, so these are not reported as unreadable.
+    Spark's file sources pass over files of zero bytes. Those are listed separately, as they are failed downloads.
     """
     files = spark.read.load(folder, "binaryFile", pathGlobFilter=f"*{ARCHIVE_SUFFIX}", recursiveFileLookup=True)
+    empty = [file for file in storage.empty_files(spark, folder).items() if file[0].endswith(ARCHIVE_SUFFIX)]
+    if empty:
+        listed = spark.createDataFrame(empty, "path string, millis bigint")
+        files = files.union(listed.selectExpr("path", "TIMESTAMP_MILLIS(millis)", "0", "X''"))
     return files.select(
         F.xxhash64("path").alias("object_id"),
         F.lit(site_id).cast("long").alias("site_id"),
@@ -73,41 +81,56 @@ def read_archive_folder(spark: SparkSession, folder: str, site_id: int, run_date
     )
 
 
-def _describe(archive: zipfile.ZipFile, entry: zipfile.ZipInfo, entry_no: int) -> dict:
-    """Read an entry to its end, which verifies its checksum, and say what it holds."""
+def _names(entry: zipfile.ZipInfo) -> dict:
     name = entry.filename.rpartition("/")[2]
-    conversion = "text" if name.endswith(_WRONG_SUFFIX) else "copy"
-    digest, size, decoder = hashlib.sha256(), 0, codecs.getincrementaldecoder("utf-8")()
-    with archive.open(entry) as file:
+    file_name = name.replace(_WRONG_SUFFIX, _RIGHT_SUFFIX) if name.endswith(_WRONG_SUFFIX) else name
+    return {"entry_name": entry.filename, "file_name": file_name}
+
+
+@dataclass(frozen=True)
+class _Unpacker:
+    file_names: Collection[str] | None
+    with_content: bool
+    with_digest: bool
+    block_bytes: int
+
+    def is_wanted(self, entry: zipfile.ZipInfo) -> bool:
+        is_file = not entry.filename.endswith("/") and _SYSTEM_FOLDER not in entry.filename
+        return is_file and (self.file_names is None or _names(entry)["file_name"] in self.file_names)
+
+    def describe(self, file: BinaryIO, entry: zipfile.ZipInfo, copy: BinaryIO | None) -> dict:
+        """Read an entry to its end, which verifies its checksum, and say what it holds."""
+        conversion = "text" if entry.filename.endswith(_WRONG_SUFFIX) else "copy"
+        digest, size, decoder = hashlib.sha256(), 0, codecs.getincrementaldecoder("utf-8")()
         while True:
             piece = file.read(BLOCK_BYTES)
-            digest.update(piece)
             size += len(piece)
+            if self.with_digest:
+                digest.update(piece)
+            if copy:
+                copy.write(piece)
             if conversion == "text":
                 try:
                     decoder.decode(piece, final=not piece)
                 except UnicodeDecodeError:
                     conversion = "binary"
             if not piece:
-                break
-    return {
-        "entry_no": entry_no,
-        "entry_name": entry.filename,
-        "file_name": name if conversion == "copy" else name.replace(_WRONG_SUFFIX, _RIGHT_SUFFIX),
-        "conversion": conversion,
-        "size_bytes": size,
-        "sha256": digest.hexdigest(),
-    }
-
-
-@dataclass(frozen=True)
-class _Unpacker:
-    file_names: Collection[str] | None
-    with_content: bool
-    block_bytes: int
-
-    def blocks(self, archive: zipfile.ZipFile, entry: zipfile.ZipInfo, file_name: str) -> Iterator[Block]:
-        with archive.open(entry) as file:
+                sha256 = digest.hexdigest() if self.with_digest else None
+                return {**_names(entry), "conversion": conversion, "size_bytes": size, "sha256": sha256}
+
+    def verify(self, archive: zipfile.ZipFile) -> Iterator[tuple[zipfile.ZipInfo, dict, bytes | None]]:
+        """Read all entries, and give the wanted ones with their facts and, while there is room, their bytes."""
+        room = _KEPT_BYTES
+        for entry_no, entry in enumerate(archive.infolist(), 1):
+            copy = io.BytesIO() if self.is_wanted(entry) and entry.file_size <= room else None
+            with archive.open(entry) as file:
+                facts = self.describe(file, entry, copy)
+            room -= entry.file_size if copy else 0
+            if self.is_wanted(entry):
+                yield entry, {"entry_no": entry_no, **facts}, copy and copy.getvalue()
+
+    def blocks(self, file: BinaryIO, file_name: str) -> Iterator[Block]:
+        with file:
             if file_name in DATA_FILES:
                 yield from cut_at_records(file, self.block_bytes)
             else:
@@ -118,16 +141,13 @@ class _Unpacker:
         # Everything is verified before the first block is given out, as a damaged archive must give none.
         try:
             archive = zipfile.ZipFile(io.BytesIO(content))
-            entries = [(entry, _describe(archive, entry, no)) for no, entry in enumerate(archive.infolist(), 1)]
+            entries = list(self.verify(archive))
         except _DAMAGE as damage:
             yield {"error": f"{type(damage).__name__}: {damage}"}
             return
         yield {"error": None}
-        for entry, facts in entries:
-            is_wanted = self.file_names is None or facts["file_name"] in self.file_names
-            if not is_wanted or entry.filename.endswith("/") or _SYSTEM_FOLDER in entry.filename:
-                continue
-            blocks = self.blocks(archive, entry, facts["file_name"])
+        for entry, facts, kept in entries:
+            blocks = self.blocks(archive.open(entry) if kept is None else io.BytesIO(kept), facts["file_name"])
             if not self.with_content:
                 blocks = [next(blocks)._replace(content=None)]
             for block_no, block in enumerate(blocks):
@@ -158,6 +178,7 @@ def unpack(
     objects: DataFrame,
     file_names: Collection[str] | None = None,
     with_content: bool = True,
+    with_digest: bool = True,
     block_bytes: int = BLOCK_BYTES,
 ) -> DataFrame:
     """Unpack the objects stored as ``raw/*.zip``, from a table or a stream; their other columns are carried along.
@@ -167,8 +188,9 @@ def unpack(
     ``file_name`` drops the entry's folders and corrects a ``.file`` suffix to ``.csv``; ``conversion`` tells
     whether such a renamed entry holds UTF-8 ('text') or not ('binary'), and is 'copy' for all others.
 
-    ``file_names`` limits the files given out. Without ``with_content`` each file gives one row and no bytes.
+    ``file_names`` limits the files given out. Without ``with_content`` each file gives one row and no bytes,
+    and without ``with_digest`` its ``sha256`` is null.
     """
     archives = objects.where(F.col("path").startswith(RAW_PREFIX) & F.col("path").endswith(ARCHIVE_SUFFIX))
     schema = StructType([*archives.drop("content").schema, *from_arrow_schema(_BLOCK_SCHEMA)])
-    return archives.mapInArrow(_Unpacker(file_names, with_content, block_bytes), schema)
+    return archives.mapInArrow(_Unpacker(file_names, with_content, with_digest, block_bytes), schema)
