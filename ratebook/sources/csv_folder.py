@@ -13,12 +13,35 @@ from ratebook.sources.tables import SourceTables, tag_revision
 logger = logging.getLogger(__name__)
 
 
-def read_csv(spark: SparkSession, path: str) -> DataFrame:
-    """A CSV file under its header's names, with every column as untrimmed text and empty fields as null."""
-    return spark.read.csv(storage.require(spark, path), header=True, escape='"')
+def _without_framing(rows: DataFrame) -> DataFrame:
+    """Drop the byte-order mark and the returns before line feeds, which Spark keeps where fields may span lines.
+
+    Spark could guess the kind of line end from a file's first line, but some files mix both kinds.
+    """
+    fields = [f"field{place}" for place in range(len(rows.columns))]
+    trimmed = (
+        rf"IF({following} IS NULL AND ENDSWITH({field}, '\r'), NULLIF(LEFT({field}, LENGTH({field}) - 1), ''), {field})"
+        for field, following in zip(fields, [*fields[1:], "NULL"])
+    )
+    names = (name.strip('\N{BYTE ORDER MARK}"\r') for name in rows.columns)
+    return rows.toDF(*fields).selectExpr(*trimmed).toDF(*names)
+
+
+def read_csv(spark: SparkSession, path: str, multi_line: bool = True) -> DataFrame:
+    """A CSV file under its header's names, with every column as untrimmed text and empty fields as null.
+
+    A quoted field may hold line breaks, so each file is read by one task. Where a publisher's files have none,
+    ``multi_line=False`` lets Spark split a large one.
+    """
+    reader = spark.read.options(header=True, escape='"')
+    if not multi_line:
+        return reader.csv(storage.require(spark, path))
+    return _without_framing(reader.csv(storage.require(spark, path), multiLine=True, lineSep="\n"))
 
 
-def read_deaths_parts(spark: SparkSession, paths: Sequence[str], by_position: bool = False) -> DataFrame:
+def read_deaths_parts(
+    spark: SparkSession, paths: Sequence[str], by_position: bool = False, multi_line: bool = True
+) -> DataFrame:
     """Stack the parts of one revision. Absent parts are reported and skipped, but one must exist.
 
     Columns are matched by name. ``by_position`` matches them by their place instead, for publishers
@@ -27,7 +50,7 @@ def read_deaths_parts(spark: SparkSession, paths: Sequence[str], by_position: bo
     parts = {}
     for path in paths:
         try:
-            parts[path] = read_csv(spark, path)
+            parts[path] = read_csv(spark, path, multi_line)
         except MissingFileError:
             logger.warning("Skipping absent part %s", path)
     if not parts:
@@ -39,7 +62,11 @@ def read_deaths_parts(spark: SparkSession, paths: Sequence[str], by_position: bo
 
 
 def read_release_folder(
-    spark: SparkSession, folder: str, renamed: Mapping[str, str] | None = None, by_position: bool = False
+    spark: SparkSession,
+    folder: str,
+    renamed: Mapping[str, str] | None = None,
+    by_position: bool = False,
+    multi_line: bool = True,
 ) -> SourceTables:
     """The inputs of preparation from a folder of CSV files. Only revision-10 parts may be absent.
 
@@ -50,9 +77,9 @@ def read_release_folder(
         return f"{folder}/{(renamed or {}).get(name, name)}"
 
     def read_required(name: str, columns: list[str]) -> DataFrame:
-        return require_columns(read_csv(spark, path_of(name)), columns, path_of(name))
+        return require_columns(read_csv(spark, path_of(name), multi_line), columns, path_of(name))
 
-    latest = read_deaths_parts(spark, [path_of(name) for name in layout.ICD10_FILES], by_position)
+    latest = read_deaths_parts(spark, [path_of(name) for name in layout.ICD10_FILES], by_position, multi_line)
     older = [
         tag_revision(read_required(name, layout.REQUIRED_DEATHS_COLUMNS), revision)
         for name, revision in layout.OLDER_DEATHS_FILES.items()

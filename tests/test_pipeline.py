@@ -1,5 +1,6 @@
 """Preparation and aggregation: worked figures, gates, reruns and the command line."""
 
+import codecs
 import logging
 
 import pyarrow.parquet as pq
@@ -7,16 +8,16 @@ import pytest
 
 from ratebook import layout
 from ratebook.cli import main
-from ratebook.errors import EmptySelectionError, MissingColumnError, MissingFileError
+from ratebook.errors import EmptySelectionError, MissingColumnError, MissingFileError, UnreadableTableError
 from ratebook.plans.pipeline import refresh
 from ratebook.plans.pipeline.aggregate import WAREHOUSE_SCHEMA, run_aggregate_death_percentage
 from ratebook.plans.pipeline.batch import BatchRun
-from ratebook.plans.pipeline.prepare import prepare, run_prepare_cleaned_set
+from ratebook.plans.pipeline.prepare import prepare, run_prepare_all_countries, run_prepare_cleaned_set
 from ratebook.plans.pipeline.selection import Selection
 from ratebook.sinks import WarehouseTable
 from ratebook.sources.csv_folder import read_release_folder
 from ratebook.sources.tables import TableFolder
-from tests.compare import assert_same_rows, tuples
+from tests.compare import assert_same_rows, physical_plan, tuples
 from tests.tables import (
     arrow_table,
     csv_file,
@@ -108,6 +109,30 @@ def test_preparation_previews_and_writes_the_files_asked_for(spark, worked_dir,
     assert len(list(tmp_path.glob("cleaned/*.parquet"))) == 1
 
 
+def test_the_file_count_holds_for_millions_of_rows(spark, worked_dir, tmp_path):
+    sources = TableFolder(spark, worked_dir).sources()
+    many = sources.deaths.where("cause = 'A000'").selectExpr("*", "EXPLODE(SEQUENCE(1, 200000)) AS copy")
+
+    cleaned = prepare(sources._replace(deaths=many), str(tmp_path / "cleaned"), file_count=1)
+
+    assert cleaned.count() == 200_000 * 26 and len(list(tmp_path.glob("cleaned/*.parquet"))) == 1
+
+
+def test_the_selected_deaths_are_joined_without_a_shuffle(spark, sample_dir, tmp_path, written):
+    prepare(TableFolder(spark, sample_dir).sources(), str(tmp_path), file_count=None)
+
+    [plan] = map(physical_plan, written)
+    assert "BroadcastHashJoin" in plan and " Exchange" not in plan
+
+
+def test_the_set_of_all_countries_has_a_folder_per_year_and_keeps_odd_years_as_text(spark, awkward_dir, tmp_path):
+    run_prepare_all_countries(spark, awkward_dir, str(tmp_path))
+
+    years = dict(tuples(spark.read.parquet(str(tmp_path / "cleaned")).select("year", "calendar_year").distinct()))
+    assert (years["2010"], years["2010.0"]) == (2010, None)
+    assert len(list(tmp_path.glob("cleaned/calendar_year=*/*.parquet"))) == len(set(years.values()))
+
+
 def test_a_table_without_a_required_column_is_refused(spark, worked_dir, tmp_path):
     pq.write_table(arrow_table("deaths_icd8", []).drop_columns("im_deaths4"), f"{worked_dir}/deaths_icd8.parquet")
 
@@ -181,6 +206,14 @@ def test_commands_go_from_zip_files_to_the_warehouse(spark, tmp_path):
     assert spark.read.parquet(str(tmp_path / "2011" / "cleaned")).count() == 2 * 26
 
 
+def test_an_empty_zip_file_in_a_folder_fails_its_release(spark, tmp_path):
+    folder = _write_files(tmp_path / "raw", {"all.zip": zip_file(FILES), "part2.zip": b"", "_SUCCESS": b""})
+
+    assert main(["prepare-archives", "--zip-folder", folder, "--output", str(tmp_path)]) == 0
+
+    assert_same_rows(spark.read.parquet(str(tmp_path / "release_report")).select("status"), [("bad_archive",)])
+
+
 def test_any_listed_job_runs_by_name(spark, worked_dir, tmp_path, capsys):
     assert main(["list"]) == 0
     assert "deaths_by_year_wide" in capsys.readouterr().out
@@ -227,6 +260,25 @@ def test_csv_parts_can_be_renamed_and_stacked_by_position(spark, tmp_path):
         assert_same_rows(deaths.where("icd_code = 10").select("cause"), [("A000",), (cause,)])
 
 
+@pytest.mark.parametrize("line_end", ["\n", "\r\n"])
+def test_a_quoted_line_break_spoils_no_other_cell(spark, tmp_path, line_end):
+    part = csv_file(layout.DEATHS_HEADER, [deaths_row(deaths2='see "note",\nbelow')], line_end)
+    folder = _write_files(tmp_path / "files", release_files(Morticd10_part1=codecs.BOM_UTF8 + part))
+
+    cleaned = prepare(read_release_folder(spark, folder), str(tmp_path / "cleaned"))
+
+    assert_same_rows(cleaned.groupBy("death_count").count(), [("1", 25), ('see "note",\nbelow', 1)])
+
+
+def test_a_refresh_that_cannot_read_its_table_writes_nothing(spark, awkward_dir, tmp_path, written):
+    objects, table = TableFolder(spark, awkward_dir).read("raw_archives"), WarehouseTable("data.percentages", "noop")
+
+    with pytest.raises(UnreadableTableError):
+        refresh.monthly_refresh(objects, str(tmp_path), table, retry_delay=0)
+
+    assert written == []
+
+
 def _refresh(spark, folder, *releases: tuple[int, int, dict]) -> set[tuple]:
     objects = raw_objects(*((site, month, "raw/all.zip", zip_file(files)) for site, month, files in releases))
     archives = spark.createDataFrame(arrow_table("raw_archives", objects))
@@ -245,6 +297,7 @@ def test_refresh_replaces_only_the_sites_with_a_newer_good_release(spark, tmp_pa
     report = spark.read.parquet(str(tmp_path / "release_report"))
     assert_same_rows(report.where("status <> 'ok'").select("site_id", "status"), [(2, "missing_file")])
     assert report.first().absent_icd10_files == list(layout.ICD10_FILES[1:])
+    assert report.where("site_id = 3").isEmpty()
 
 
 def test_a_failed_stage_is_retried_once_and_no_more():
