@@ -11,12 +11,13 @@ from pyspark.sql.types import StructType
 from ratebook import storage
 from ratebook.functions.causes import dotted_code
 from ratebook.functions.cells import lenient_year
-from ratebook.operators.joins import Lookup, join_groups
+from ratebook.operators.joins import Lookup
+from ratebook.operators.pruning import covering_ranges
 from ratebook.plans.corrections.merge import latest_updates, merge_updates
 from ratebook.plans.pipeline.paired_sums import ALL_COUNTRIES_SCHEMA, death_percentage_all_countries
 from ratebook.sinks import overwrite_parquet
 from ratebook.sources.tables import SourceTables, TableFolder
-from ratebook.workspace import new_folder
+from ratebook.workspace import checkpoint, new_folder
 
 SECOND_LOAD_FROM = datetime.datetime(2024, 1, 1, tzinfo=datetime.UTC)
 
@@ -25,16 +26,20 @@ SECOND_LOAD_FROM = datetime.datetime(2024, 1, 1, tzinfo=datetime.UTC)
 _DENOMINATOR = ["country", "table_year", "sex"]
 _UNIT = [*_DENOMINATOR, "cause_code"]
 _UNIT_SCHEMA = "country string, table_year int, sex string, cause_code string"
-# A load that touches no more countries than this names them in a filter, which lets the scans skip all others.
-_MAX_NAMED_COUNTRIES = 200
+_SPELLINGS_SCHEMA = "year string, table_year int"
 
 
-class _Touched:
-    """Narrows the source tables to the rows behind some units."""
+class Touched:
+    """Narrows the source tables to the rows behind some ``units``.
 
-    def __init__(self, units: DataFrame):
+    Ranges of their countries, and of all ``spellings`` of their years, reach every scan, so that it can skip
+    partitions, files and row groups. A join then picks the exact rows from the rest.
+    """
+
+    def __init__(self, units: DataFrame, spellings: DataFrame):
         self.units = Lookup(units, _UNIT)
-        self.countries = [row.country for row in units.select("country").distinct().take(_MAX_NAMED_COUNTRIES + 1)]
+        years = self.units.join(spellings, "left_semi", ["table_year"])
+        self.may_be_touched = covering_ranges(years, "year") & covering_ranges(units, "country")
 
     def population(self, rows: DataFrame) -> DataFrame:
         return self._matching(rows, _DENOMINATOR)
@@ -43,27 +48,31 @@ class _Touched:
         return self._matching(rows.withColumn("cause_code", dotted_code()), _UNIT).drop("cause_code")
 
     def _matching(self, rows: DataFrame, keys: Sequence[str]) -> DataFrame:
-        if len(self.countries) <= _MAX_NAMED_COUNTRIES:
-            rows = rows.where(F.col("country").isin(self.countries))
-        return self.units.join(rows.withColumn("table_year", lenient_year()), "left_semi", keys).drop("table_year")
+        candidates = rows.where(self.may_be_touched).withColumn("table_year", lenient_year())
+        return self.units.join(candidates, "left_semi", keys).drop("table_year")
 
 
 @dataclass(frozen=True)
 class IncrementalPercentages:
-    """The warehouse table of all countries, as an initial load plus the rows replaced since.
+    """The warehouse table of all countries, as a snapshot plus the rows replaced since.
 
     Load N writes ``corrections/load=N``, then ``replaced/load=N``, the list of what it replaces, and last
     ``percentages/load=N``. Until that is complete, readers do not see the load and the next one overwrites it.
-    Untouched rows are neither recomputed nor rewritten.
+    Untouched rows are not recomputed. They are rewritten only by every ``snapshot_every``-th load, which holds all
+    percentages and corrections, so that nothing before it is read again and it may be expired.
     """
 
     spark: SparkSession
     sources: SourceTables
     folder: str
+    snapshot_every: int = 12
 
     def initialise(self) -> None:
         """Write the table for the uncorrected deaths, unless that has been done."""
-        if not self._finished_loads():
+        if not self._current_loads():
+            # Only a year that is spelled as in the population table can reach the warehouse.
+            spellings = self.sources.population.select("year").distinct().withColumn("table_year", lenient_year())
+            self._save("spellings", 0, spellings)
             self._save("percentages", 0, death_percentage_all_countries(self.sources))
 
     def apply(self, updates: DataFrame) -> None:
@@ -72,34 +81,49 @@ class IncrementalPercentages:
         Earlier corrections, deletes included, compete with the new ones, so a stale or repeated load does no harm.
         """
         self.initialise()
-        earlier = self._finished_loads()[1:]
+        earlier = [load for load in self._current_loads() if load > 0]
         load = max(earlier, default=0) + 1
-        arrived = self._save("corrections", load, latest_updates(updates))
-        units = arrived.withColumns({"table_year": lenient_year(), "cause_code": dotted_code()}).select(*_UNIT)
-        touched = _Touched(self._save("replaced", load, units.distinct()))
+        is_snapshot = load % self.snapshot_every == 0
+        corrections = arrived = self._save("arrived" if is_snapshot else "corrections", load, latest_updates(updates))
+        if earlier:
+            corrections = arrived.unionByName(self._open("corrections", earlier, arrived.schema).drop("load"))
+        if is_snapshot:
+            corrections = self._save("corrections", load, latest_updates(corrections))
 
-        deaths = touched.deaths(self.sources.deaths)
-        corrections = touched.deaths(self._open("corrections", [*earlier, load], arrived.schema))
-        merged = merge_updates(deaths.where("icd_code = 10"), corrections)
-        corrected = self.sources._replace(
-            deaths=merged.unionByName(deaths.where("icd_code <> 10"), allowMissingColumns=True),
-            population=touched.population(self.sources.population),
-        )
-        self._save("percentages", load, death_percentage_all_countries(corrected))
+        units = arrived.withColumns({"table_year": lenient_year(), "cause_code": dotted_code()}).select(*_UNIT)
+        units = self._save("replaced", load, units.distinct())
+        touched = Touched(units, self._open("spellings", [0], _SPELLINGS_SCHEMA))
+        rows = self._recompute(touched, corrections)
+        if is_snapshot:
+            untouched = touched.units.join(self.read().withColumn("table_year", F.col("year")), "left_anti")
+            rows = rows.unionByName(untouched.drop("table_year"))
+        self._save("percentages", load, rows)
 
     def read(self) -> DataFrame:
         """The current table: for each unit, the rows of the last load that replaced it."""
-        loads = self._finished_loads()
-        rows = self._open("percentages", loads, ALL_COUNTRIES_SCHEMA)
-        if later_loads := loads[1:]:
+        snapshot, *later_loads = self._current_loads()
+        rows = self._open("percentages", [snapshot, *later_loads], ALL_COUNTRIES_SCHEMA)
+        if later_loads:
             replaced = self._open("replaced", later_loads, _UNIT_SCHEMA).withColumnRenamed("table_year", "year")
             unit = replaced.drop("load").columns
-            newest = replaced.groupBy(*unit).agg(F.max("load").alias("newest"))
-            rows = join_groups(rows, newest, unit, "left").where("load = COALESCE(newest, 0)")
+            newest = Lookup(checkpoint(replaced.groupBy(*unit).agg(F.max("load").alias("newest"))), unit)
+            rows = newest.join(rows, "left").where(f"load = COALESCE(newest, {snapshot})")
         return rows.select(*ALL_COUNTRIES_SCHEMA.names)
 
-    def _finished_loads(self) -> list[int]:
-        return storage.committed_parts(self.spark, f"{self.folder}/percentages", "load")
+    def _recompute(self, touched: Touched, corrections: DataFrame) -> DataFrame:
+        deaths = touched.deaths(self.sources.deaths)
+        merged = merge_updates(deaths.where("icd_code = 10"), touched.deaths(corrections))
+        corrected = self.sources._replace(
+            deaths=merged.unionByName(deaths.where("icd_code <> 10"), allowMissingColumns=True),
+            population=touched.population(self.sources.population),
+        )
+        return death_percentage_all_countries(corrected)
+
+    def _current_loads(self) -> list[int]:
+        """The last finished snapshot and the finished loads after it."""
+        finished = storage.committed_parts(self.spark, f"{self.folder}/percentages", "load")
+        snapshot = max((load for load in finished if load % self.snapshot_every == 0), default=0)
+        return [load for load in finished if load >= snapshot]
 
     def _save(self, part: str, load: int, rows: DataFrame) -> DataFrame:
         return overwrite_parquet(rows, f"{self.folder}/{part}/load={load}")

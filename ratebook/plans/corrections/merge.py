@@ -14,7 +14,7 @@ from ratebook.operators.joins import Lookup, join_groups
 from ratebook.operators.ordering import scan_in_order
 from ratebook.sinks import overwrite_parquet
 from ratebook.sources.tables import TableFolder
-from ratebook.workspace import checkpoint, new_folder, spread
+from ratebook.workspace import checkpoint, new_folder, spread, stage
 
 UPDATE_ORDER = ["revised_at", "update_id"]
 IS_UPSERT = "change_type = 'upsert'"
@@ -37,7 +37,7 @@ def merge_updates(deaths: DataFrame, updates: DataFrame) -> DataFrame:
 
     ``update_id`` names the upsert that a row comes from and is null in untouched rows.
     """
-    latest = latest_updates(updates)
+    latest = stage(latest_updates(updates), "latest-updates")
     untouched = Lookup(latest.select(*RECORD_KEY), RECORD_KEY).join(deaths, "left_anti")
     replacements = latest.where(IS_UPSERT).selectExpr(*DEATHS_COLUMNS, "update_id")
     return untouched.unionByName(replacements, allowMissingColumns=True)

@@ -8,12 +8,15 @@ import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
+from ratebook.errors import ConvergenceError
 from ratebook.operators.clustering import k_means
 from ratebook.operators.graphs import connected_components, paths_to_root
-from ratebook.operators.joins import Lookup, balanced_join, count_pairs, join_groups, key_sizes
+from ratebook.operators.joins import Lookup, balanced_join, count_pairs, join_groups, key_sizes, matched_pairs
 from ratebook.operators.neighbours import nearest_neighbours
 from ratebook.operators.ordering import scan_in_order
 from ratebook.operators.proportional_fitting import fit_margins
+from ratebook.operators.pruning import covering_ranges
+from ratebook.operators.quantiles import weighted_quantiles
 from ratebook.operators.reshape import to_long
 from ratebook.workspace import spread
 from tests.compare import assert_same_rows, physical_plan, tuples
@@ -44,6 +47,48 @@ def test_sliced_and_looked_up_joins_equal_the_plain_join(sides, how):
     assert_same_rows(large.join(left, how), expected)
 
 
+def test_pairs_come_by_broadcast_only_from_a_small_side_without_a_crowded_key(sides):
+    left, crowded = sides
+    light = crowded.where("a = 'x'")
+
+    for right, limit, is_shuffled in ((light, 10**6, False), (light, 100, True), (crowded, 10**6, True)):
+        pairs = matched_pairs(left, right, KEYS, limit)
+        assert ("Exchange hashpartitioning" in physical_plan(pairs)) == is_shuffled
+        assert_same_rows(pairs, join_groups(left, right, KEYS))
+        assert matched_pairs(left.where("a = ''"), right, KEYS, limit) is None
+
+
+def test_the_number_of_tasks_follows_the_number_of_pairs(sides):
+    # 2,984 pairs, and 110 rows without a partner that tasks must read all the same.
+    assert balanced_join(*sides, KEYS, pairs_per_task=100).rdd.getNumPartitions() == 31
+
+
+def test_weighted_quantiles_keep_their_rank_error_and_repeat_under_any_partitioning(spark):
+    chance = np.random.default_rng(12)
+    values, weights = np.concatenate([1 + chance.random(3_000) * 1e-9, [1e-7, 1e9]]), chance.integers(1, 9, 3_002)
+    rows = spark.createDataFrame(list(zip(values.tolist(), weights.tolist())), "value double, weight long")
+
+    def estimates(partitions: int) -> dict:
+        found = weighted_quantiles(rows.repartition(partitions).withColumn("a", F.lit(1)), ["a"], [1, 50, 99], 0.001)
+        return dict(tuples(found.select("percentile", "estimate")))
+
+    found = estimates(1)
+    assert found == estimates(5) and len(found) == 3
+    for percentile, estimate in found.items():
+        levels = [percentile / 100, percentile / 100 + 0.001]
+        low, high = np.quantile(values, levels, weights=weights, method="inverted_cdf")
+        assert low <= estimate <= high
+
+
+def test_ranges_cover_any_number_of_texts_and_are_exact_for_a_few(spark):
+    texts = spark.range(1_000).selectExpr(r"FORMAT_STRING('it\'s\\%03d', id) AS a", "id")
+    few, many = texts.where("id IN (3, 500, 998)"), texts.where("id BETWEEN 100 AND 700 AND id % 2 = 0")
+
+    assert_same_rows(texts.where(covering_ranges(few, "a")), few)
+    assert_same_rows(texts.where(covering_ranges(many, "a")).where("id % 2 = 0"), many)
+    assert texts.where(covering_ranges(texts.limit(0), "a")).isEmpty()
+
+
 def test_keys_of_different_integer_types_still_match(spark):
     left, right = spark.range(5).selectExpr("INT(id) AS a"), spark.range(3).selectExpr("id AS a")
 
@@ -200,3 +245,10 @@ def test_every_cluster_is_used_if_there_are_enough_distinct_points(spark, distin
     clusters = {row.cluster for row in k_means(_vectors(spark, vectors), "vector", 5).collect()}
 
     assert len(clusters) == min(distinct, 5) and clusters <= set(range(5))
+
+
+def test_clusters_that_have_not_settled_are_refused(spark):
+    points = spark.createDataFrame([(row,) for row in np.random.default_rng(13).random((300, 2)).tolist()], ["point"])
+
+    with pytest.raises(ConvergenceError):
+        k_means(points, "point", 7, max_steps=1)
