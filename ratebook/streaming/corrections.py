@@ -1,21 +1,17 @@
 """Following the feed of corrections, with Spark's state store remembering keys and update ids."""
 
-from collections.abc import Iterator
-
-import numpy as np
-import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from ratebook.functions.causes import is_single_cause
 from ratebook.functions.cells import count_of
-from ratebook.functions.wide import sum_or_zero
+from ratebook.functions.wide import named, sum_or_zero, sums
 from ratebook.layout import RECORD_KEY
 from ratebook.plans.corrections.merge import IS_DELETE, IS_UPSERT, latest_updates
 from ratebook.sources.tables import SCHEMAS, TableFolder
 from ratebook.streaming.keyed_table import KeyedTable, start_batches
-from ratebook.workspace import new_folder
+from ratebook.workspace import new_folder, stage
 
 _MICROS_PER_MINUTE = 60_000_000
 _MINUTES_PER_DAY = 24 * 60
@@ -27,42 +23,55 @@ def _period_no(minutes: int) -> str:
     return f"(UNIX_MICROS(revised_at) - PMOD(UNIX_MICROS(revised_at), {micros})) DIV {micros}"
 
 
-def _without_nearby_copies(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        yield batch.take(np.unique(batch["update_id"].to_numpy(), return_index=True)[1])
-
-
 def first_deliveries(updates: DataFrame) -> DataFrame:
-    """Each update of a stream once.
+    """Each update of a stream once, in the batch that first delivers it. Redeliveries are exact copies.
 
-    Streaming deduplication has no step before its shuffle, so a storm of redeliveries is thinned out first.
+    Spark's own deduplication has no step before its shuffle, so one task would get a whole storm of redeliveries.
+    An aggregation has such a step. The clock stands still within a batch, also one that is repeated, and so names it.
     """
-    return updates.mapInArrow(_without_nearby_copies, updates.schema).dropDuplicates(["update_id"])
+    batches = named({"first_batch": "MIN(batch_time)", "last_batch": "MAX(batch_time)"})
+    seen = updates.withColumn("batch_time", F.current_timestamp()).groupBy(*updates.columns).agg(*batches)
+    return seen.where("first_batch = last_batch").select(*updates.columns)
 
 
 class CurrentTotals:
-    """Keeps each key's latest update in ``latest``. Deletes stay there, so that a late upsert cannot revive a key."""
+    """Keeps each key's latest update in ``latest``, and moves ``totals`` by the difference that each batch makes.
+
+    Deletes stay in ``latest``, so that a late upsert cannot revive a key.
+    """
+
+    _GROUP = ["country", "year"]
+    _SCHEMA = "country string, year string, live_keys bigint, deleted_keys bigint, deaths bigint"
 
     def __init__(self, spark: SparkSession, folder: str):
         self.folder = folder
         self.latest = KeyedTable(spark, f"{folder}/latest", RECORD_KEY, SCHEMAS["death_updates"])
+        self.totals = KeyedTable(spark, f"{folder}/totals", self._GROUP, self._SCHEMA)
 
     def start(self, updates: DataFrame, interval: str | None = None) -> StreamingQuery:
         """Consume a stream of updates."""
-        return start_batches(latest_updates(updates), self.folder, self.latest.upsert, interval)
+        return start_batches(latest_updates(updates), self.folder, self._record, interval)
 
     def read(self) -> DataFrame:
         """Per country and year: the keys that are live and deleted, and the live keys' deaths from single causes."""
-        live_deaths = F.when(F.expr(IS_UPSERT) & is_single_cause(), count_of("deaths1"))
-        return (
-            self.latest.read()
-            .groupBy("country", "year")
-            .agg(
-                F.expr(f"COUNT_IF({IS_UPSERT}) AS live_keys"),
-                F.expr(f"COUNT_IF({IS_DELETE}) AS deleted_keys"),
-                sum_or_zero(live_deaths).alias("deaths"),
-            )
+        return self.totals.read()
+
+    def _record(self, changed: DataFrame, batch_id: int) -> None:
+        changed = stage(changed, "changed-keys")
+        signed = changed.withColumn("sign", F.lit(1))
+        if batch_id > 0:
+            signed = signed.unionByName(self.latest.read(batch_id, keys_of=changed).withColumn("sign", F.lit(-1)))
+        live_deaths = F.when(F.expr(IS_UPSERT) & is_single_cause(), F.col("sign") * count_of("deaths1"))
+        differences = signed.groupBy(*self._GROUP).agg(
+            F.expr(f"SUM(IF({IS_UPSERT}, sign, 0)) AS live_keys"),
+            F.expr(f"SUM(IF({IS_DELETE}, sign, 0)) AS deleted_keys"),
+            sum_or_zero(live_deaths).alias("deaths"),
         )
+        self.totals.add(differences, batch_id, self._add_up)
+        self.latest.upsert(changed, batch_id)
+
+    def _add_up(self, totals: DataFrame) -> DataFrame:
+        return totals.groupBy(*self._GROUP).agg(*sums(["live_keys", "deleted_keys", "deaths"]))
 
 
 def run_stream_current_totals(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -87,21 +96,26 @@ class MonthlyRevisions:
 
     def start(self, updates: DataFrame, interval: str | None = None) -> StreamingQuery:
         """Consume a stream of updates."""
-        month = f"TRUNC(DATE_FROM_UNIX_DATE(INT({_period_no(_MINUTES_PER_DAY)})), 'month') AS month_start"
+        needed = updates.select("update_id", "country", "change_type", "revised_at", "received_at")
+        return start_batches(first_deliveries(needed), self.folder, self._record, interval)
+
+    def _record(self, updates: DataFrame, batch_id: int) -> None:
         delay = "UNIX_MICROS(received_at) - UNIX_MICROS(revised_at)"
-        counts = (
-            first_deliveries(updates.select("update_id", "country", "change_type", "revised_at", "received_at"))
-            .groupBy(F.expr(month), "country")
-            .agg(
-                F.expr("COUNT(*) AS updates"),
-                F.expr(f"COUNT_IF({IS_UPSERT}) AS upserts"),
-                F.expr(f"COUNT_IF({IS_DELETE}) AS deletes"),
-                F.expr(f"COUNT_IF({delay} > {self.late_after_hours * 60 * _MICROS_PER_MINUTE}) AS late_updates"),
-                F.expr("MAX(received_at) AS last_received_at"),
-            )
-            .withColumn("rejected", F.expr("updates - upserts - deletes"))
+        counted = updates.selectExpr(
+            f"TRUNC(DATE_FROM_UNIX_DATE(INT({_period_no(_MINUTES_PER_DAY)})), 'month') AS month_start",
+            "country",
+            "1 AS updates",
+            f"IF({IS_UPSERT}, 1, 0) AS upserts",
+            f"IF({IS_DELETE}, 1, 0) AS deletes",
+            "1 - upserts - deletes AS rejected",
+            f"IF({delay} > {self.late_after_hours * 60 * _MICROS_PER_MINUTE}, 1, 0) AS late_updates",
+            "received_at AS last_received_at",
         )
-        return start_batches(counts, self.folder, self.counts.upsert, interval)
+        self.counts.add(self._add_up(counted), batch_id, self._add_up)
+
+    def _add_up(self, counts: DataFrame) -> DataFrame:
+        totals = sums(["updates", "upserts", "deletes", "rejected", "late_updates"])
+        return counts.groupBy(*self.counts.keys).agg(*totals, F.max("last_received_at").alias("last_received_at"))
 
     def read(self) -> DataFrame:
         """Per month and country: the updates by type, how many came late, and the last arrival."""
@@ -132,12 +146,17 @@ class SubmissionSessions:
 
     def start(self, updates: DataFrame, interval: str | None = None) -> StreamingQuery:
         """Consume a stream of updates."""
-        slots = (
-            first_deliveries(updates.where("country IS NOT NULL").select("update_id", "country", "year", "revised_at"))
-            .groupBy("country", F.expr(f"{_period_no(self.gap_minutes)} AS slot"), "year")
-            .agg(F.expr("MIN(revised_at) first_at"), F.expr("MAX(revised_at) last_at"), F.expr("COUNT(*) updates"))
-        )
-        return start_batches(slots, self.folder, self.slots.upsert, interval)
+        needed = updates.where("country IS NOT NULL").select("update_id", "country", "year", "revised_at")
+        return start_batches(first_deliveries(needed), self.folder, self._record, interval)
+
+    def _record(self, updates: DataFrame, batch_id: int) -> None:
+        slot = f"{_period_no(self.gap_minutes)} AS slot"
+        placed = updates.selectExpr("*", slot, "revised_at AS first_at", "revised_at AS last_at", "1 AS updates")
+        self.slots.add(self._add_up(placed), batch_id, self._add_up)
+
+    def _add_up(self, slots: DataFrame) -> DataFrame:
+        merged = named({"first_at": "MIN(first_at)", "last_at": "MAX(last_at)", "updates": "SUM(updates)"})
+        return slots.groupBy(*self.slots.keys).agg(*merged)
 
     def read(self) -> DataFrame:
         """One row per session so far, including those that may still grow or merge."""

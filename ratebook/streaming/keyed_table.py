@@ -9,9 +9,18 @@ from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
 from ratebook import storage
-from ratebook.operators.joins import join_groups
+from ratebook.operators.joins import Lookup
 from ratebook.sinks import conform, no_rows, overwrite_parquet
-from ratebook.workspace import checkpoint
+from ratebook.workspace import checkpoint, default_settings
+
+# State is never expired, so it belongs on disk rather than on the heap.
+_STATE_ON_DISK = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    "spark.sql.streaming.stateStore.rocksdb.boundedMemoryUsage": "true",
+}
 
 
 def start_batches(
@@ -21,10 +30,12 @@ def start_batches(
 
     With an ``interval`` such as '5 minutes' the query keeps running; without, it stops when it has caught up.
     A batch that was cut short is passed again, so ``handle`` must be safe to repeat.
+    State is kept in RocksDB, unless the session names a state store of its own.
     """
     writer = stream.writeStream.outputMode("update").option("checkpointLocation", f"{folder}/checkpoint")
     writer = writer.trigger(processingTime=interval) if interval else writer.trigger(availableNow=True)
-    return writer.foreachBatch(handle).start()
+    with default_settings(stream.sparkSession, _STATE_ON_DISK):
+        return writer.foreachBatch(handle).start()
 
 
 @dataclass(frozen=True)
@@ -54,11 +65,14 @@ class KeyedTable:
         rows = conform(increments, StructType.fromDDL(self.schema))
         if batch_id > 0:
             rows = checkpoint(rows)
-            rows = combine(rows.unionByName(join_groups(self.read(before=batch_id), rows, self.keys, "left_semi")))
+            rows = combine(rows.unionByName(self.read(before=batch_id, keys_of=rows)))
         self.upsert(rows, batch_id)
 
-    def read(self, before: int | None = None) -> DataFrame:
-        """The current rows, or those that were current ``before`` the given batch."""
+    def read(self, before: int | None = None, keys_of: DataFrame | None = None) -> DataFrame:
+        """The current rows, or those that were current ``before`` the given batch.
+
+        With ``keys_of``, the versions of all other keys are dropped before any is shuffled.
+        """
         schema = StructType.fromDDL(self.schema)
         batches = [n for n in storage.committed_parts(self.spark, self.folder, "batch") if before is None or n < before]
         if not batches:
@@ -66,6 +80,8 @@ class KeyedTable:
         snapshot = max((batch for batch in batches if batch % self.snapshot_every == 0), default=0)
         folders = [f"{self.folder}/batch={batch}" for batch in batches if batch >= snapshot]
         versions = self.spark.read.schema(schema).option("basePath", self.folder).parquet(*folders)
+        if keys_of is not None:
+            versions = Lookup(keys_of.select(*self.keys), self.keys).join(versions, "left_semi")
         return versions.drop("batch") if len(folders) == 1 else self._newest(versions)
 
     def _newest(self, versions: DataFrame) -> DataFrame:

@@ -7,7 +7,13 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from ratebook.catalog import jobs, sql_statements
-from ratebook.streaming.corrections import run_stream_submission_sessions
+from ratebook.sources.tables import TableFolder
+from ratebook.streaming.corrections import (
+    CurrentTotals,
+    MonthlyRevisions,
+    SubmissionSessions,
+    run_stream_submission_sessions,
+)
 from ratebook.streaming.keyed_table import KeyedTable
 from tests import brute_force
 from tests.compare import assert_same_rows, run_sql
@@ -59,6 +65,20 @@ def test_stream_survives_shuffled_arrival_a_stop_and_a_crash(spark, awkward_dir,
         assert_same_rows(run(), run_sql(awkward_dir, sql_statements()[name]), tolerance=2e-7)
 
 
+@pytest.mark.parametrize("job", [CurrentTotals, MonthlyRevisions, SubmissionSessions])
+def test_corrections_are_thinned_in_the_jvm_and_remembered_off_the_heap(spark, awkward_dir, tmp_path, capsys, job):
+    stream = job(spark, str(tmp_path))
+    running = stream.start(TableFolder(spark, awkward_dir).stream("death_updates"))
+    running.awaitTermination()
+
+    running.explain()
+    plan = capsys.readouterr().out
+    assert "partial_" in plan and "Arrow" not in plan
+    assert "rocksdbGetCount" in running.lastProgress["stateOperators"][0]["customMetrics"]
+    assert spark.conf.get("spark.sql.streaming.stateStore.providerClass", None) is None
+    assert not any("/latest/" in path for path in stream.read().inputFiles())
+
+
 def test_a_late_update_joins_two_sessions(spark, tmp_path):
     def session_sizes():
         sessions = run_stream_submission_sessions(spark, str(tmp_path), str(tmp_path / "out"))
