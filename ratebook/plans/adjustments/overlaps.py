@@ -13,17 +13,17 @@ _UNIT = [*PLACE_KEY, "year"]
 _CANDIDATE = [*_UNIT, "icd_code", "list"]
 
 
-def resolve_overlapping_reports(deaths: DataFrame, kept_dir: str) -> DataFrame:
-    """Write the distinct rows of each place's and year's best report to ``kept_dir``, and return what was chosen.
+def _usable(deaths: DataFrame) -> DataFrame:
+    return deaths.dropna(subset=["country", "year", "list", "cause"])
 
-    The best report has the latest revision, then the most causes, then the greatest list. The choice needs
-    only the key columns, and the wide rows are matched against the few reports that lost.
-    """
-    rows = deaths.dropna(subset=["country", "year", "list", "cause"])
+
+def _rank_reports(deaths: DataFrame) -> DataFrame:
+    """The reports of each place and year. The best has the latest revision, the most causes, the greatest list."""
     unit = Window.partitionBy(*_UNIT)
     preference = unit.orderBy(F.desc("icd_code"), F.desc("causes"), F.desc("list"))
-    candidates = stage(
-        rows.groupBy(*_CANDIDATE)
+    return stage(
+        _usable(deaths)
+        .groupBy(*_CANDIDATE)
         .agg(F.count_distinct("cause").alias("causes"), F.count("*").alias("delivered"))
         .withColumns(
             {
@@ -34,8 +34,24 @@ def resolve_overlapping_reports(deaths: DataFrame, kept_dir: str) -> DataFrame:
         ),
         "candidates",
     )
-    losers = Lookup(candidates.where("NOT is_best").select(*_CANDIDATE), _CANDIDATE)
-    kept = overwrite_parquet(losers.join(rows, "left_anti").distinct(), kept_dir)
+
+
+def _without_losers(deaths: DataFrame, candidates: DataFrame) -> DataFrame:
+    return Lookup(candidates.where("NOT is_best").select(*_CANDIDATE), _CANDIDATE).join(_usable(deaths), "left_anti")
+
+
+def keep_best_reports(deaths: DataFrame) -> DataFrame:
+    """The rows of the reports that :func:`resolve_overlapping_reports` chooses, copies included."""
+    return _without_losers(deaths, _rank_reports(deaths))
+
+
+def resolve_overlapping_reports(deaths: DataFrame, kept_dir: str) -> DataFrame:
+    """Write the distinct rows of each place's and year's best report to ``kept_dir``, and return what was chosen.
+
+    The choice needs only the key columns, and the wide rows are matched against the few reports that lost.
+    """
+    candidates = _rank_reports(deaths)
+    kept = overwrite_parquet(_without_losers(deaths, candidates).distinct(), kept_dir)
     kept_rows = kept.groupBy(*_UNIT).agg(F.count("*").alias("kept_rows"))
     return join_groups(candidates.where("is_best"), kept_rows, _UNIT).selectExpr(
         *_CANDIDATE, "candidates", "causes", "kept_rows", "delivered - kept_rows AS dropped_rows"

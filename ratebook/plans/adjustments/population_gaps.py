@@ -1,5 +1,7 @@
 """Estimating the denominators that are missing."""
 
+from collections.abc import Mapping
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -9,37 +11,41 @@ from ratebook.plans.counts import national_population, national_rows
 from ratebook.sources.tables import TableFolder
 
 
-def population_gap_fill(deaths: DataFrame, population: DataFrame) -> DataFrame:
-    """An estimate for each band that has no population in a national year with deaths.
+def estimate_cells(needed: DataFrame, reported: DataFrame, columns: Mapping[int, str]) -> DataFrame:
+    """For each ``needed`` country, year and sex and each ``band`` of ``columns``: an ``estimate`` and its ``method``.
 
-    It is 'interpolated' between the nearest reported years, 'carried' from the only one, or 'none'.
+    It is 'reported', 'interpolated' between the nearest reported years, 'carried' from the only one, or 'none'.
     A country's and sex's timeline has one row per four-digit year, and is shuffled while it is still wide.
     """
-    needed = national_rows(deaths).select(*PAIR_KEY).distinct().withColumn("has_deaths", F.lit(True))
-    years = needed.join(national_population(population, POPULATION_CELLS), PAIR_KEY, "full")
-    cells = to_long(
-        years.repartition("country", "sex"), [*PAIR_KEY, "has_deaths"], "band", BANDS, {"residents": POPULATION_CELLS}
-    )
+    years = needed.withColumn("is_needed", F.lit(True)).join(reported, PAIR_KEY, "full").repartition("country", "sex")
+    cells = to_long(years, [*PAIR_KEY, "is_needed"], "band", columns, {"residents": list(columns.values())})
     timeline = Window.partitionBy("country", "sex", "band").rowsBetween(Window.unboundedPreceding, 0)
     nearest = F.last(F.expr("IF(residents IS NULL, NULL, STRUCT(year, residents))"), ignorenulls=True)
-    growth = "(after.residents - before.residents) * (year - before.year) / (after.year - before.year)"
+    growth = "TRY_DIVIDE((after.residents - before.residents) * (year - before.year), after.year - before.year)"
     return (
         cells.withColumns(
             {"before": nearest.over(timeline.orderBy("year")), "after": nearest.over(timeline.orderBy(F.desc("year")))}
         )
-        .where("has_deaths AND residents IS NULL")
+        .where("is_needed")
         .selectExpr(
             *PAIR_KEY,
             "band",
             "before.year AS year_before",
             "after.year AS year_after",
             f"COALESCE(before.residents + {growth}, before.residents, after.residents) AS estimate",
-            """CASE WHEN before IS NULL AND after IS NULL THEN 'none'
+            """CASE WHEN residents IS NOT NULL THEN 'reported' WHEN before IS NULL AND after IS NULL THEN 'none'
                     WHEN before IS NULL OR after IS NULL THEN 'carried' ELSE 'interpolated' END AS method""",
         )
     )
 
 
+def population_gap_fill(deaths: DataFrame, population: DataFrame) -> DataFrame:
+    """The :func:`estimate_cells` of each band that has no population in a national year with deaths."""
+    needed = national_rows(deaths).select(*PAIR_KEY).distinct()
+    reported = national_population(population, POPULATION_CELLS)
+    return estimate_cells(needed, reported, dict(zip(BANDS, POPULATION_CELLS))).where("method <> 'reported'")
+
+
 def run_population_gap_fill(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimate the population of years that have deaths but no denominator."""
     tables = TableFolder(spark, data_dir)

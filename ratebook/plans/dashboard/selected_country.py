@@ -10,6 +10,7 @@ from ratebook.operators.reshape import to_long
 from ratebook.plans.pipeline.paired_sums import DEATH_SUMS, denominators, paired_sums, percentage_rows, pool
 from ratebook.plans.pipeline.selection import DEFAULT_SELECTION, Selection
 from ratebook.sources.tables import SourceTables, TableFolder
+from ratebook.workspace import checkpoint
 
 
 def _selected_sums(sources: SourceTables, selection: Selection) -> DataFrame:
@@ -20,18 +21,16 @@ def _selected_sums(sources: SourceTables, selection: Selection) -> DataFrame:
 def top_causes_by_age(sources: SourceTables, selection: Selection = DEFAULT_SELECTION, top: int = 10) -> DataFrame:
     """The ``top`` causes of each age category over all selected years, with their share of the category's deaths."""
     per_cause = _selected_sums(sources, selection).groupBy("cause_code").agg(*sums(DEATH_SUMS))
-    category = Window.partitionBy("age_group_category")
+    cells = to_long(per_cause, ["cause_code"], "age_group_category", WAREHOUSE_CATEGORIES, {"deaths": DEATH_SUMS})
+    cells = checkpoint(cells.withColumn("deaths", F.expr("COALESCE(deaths, 0)")))
+    # With the six totals summed apart, each task can cut its causes down to the top ones before the shuffle.
+    totals = cells.groupBy("age_group_category").agg(F.sum("deaths").alias("total"))
+    rank = F.row_number().over(Window.partitionBy("age_group_category").orderBy(F.desc("deaths"), "cause_code"))
     return (
-        to_long(per_cause, ["cause_code"], "age_group_category", WAREHOUSE_CATEGORIES, {"deaths": DEATH_SUMS})
-        .withColumn("deaths", F.expr("COALESCE(deaths, 0)"))
-        .select(
-            "age_group_category",
-            F.row_number().over(category.orderBy(F.desc("deaths"), "cause_code")).alias("cause_rank"),
-            "cause_code",
-            "deaths",
-            F.try_divide("deaths", F.sum("deaths").over(category)).alias("share"),
-        )
+        cells.withColumn("cause_rank", rank)
         .where(F.col("cause_rank") <= top)
+        .join(F.broadcast(totals), "age_group_category")
+        .selectExpr("age_group_category", "cause_rank", "cause_code", "deaths", "TRY_DIVIDE(deaths, total) AS share")
     )
 
 

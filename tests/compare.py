@@ -58,9 +58,14 @@ def physical_plan(rows: DataFrame) -> str:
     return rows._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
 
 
-def assert_scalable_plan(rows: DataFrame) -> None:
-    """The executed plan has no cross join, no row-wise Python, and no method too large for the JVM to compile."""
+def assert_no_slow_operator(rows: DataFrame) -> None:
+    """The plan has no cross join and no row-wise Python."""
     assert not re.search("CartesianProduct|NestedLoopJoin|BatchEvalPython", physical_plan(rows))
+
+
+def assert_scalable_plan(rows: DataFrame) -> None:
+    """The executed plan has no slow operator, and no method too large for the JVM to compile."""
+    assert_no_slow_operator(rows)
     with contextlib.redirect_stdout(io.StringIO()) as generated:
         rows.explain("codegen")
     method_sizes = map(int, re.findall(r"maxMethodCodeSize:(\d+)", generated.getvalue()))

@@ -4,7 +4,7 @@ import pyarrow as pa
 import pytest
 
 from ratebook.catalog import jobs, sql_statements
-from tests.compare import assert_same_rows, assert_scalable_plan, run_sql
+from tests.compare import assert_no_slow_operator, assert_same_rows, assert_scalable_plan, run_sql
 
 JOBS = jobs()
 STATEMENTS = sql_statements()
@@ -15,7 +15,7 @@ def _columns(table: pa.Table) -> list[tuple[str, str]]:
 
 
 @pytest.mark.parametrize("name", STATEMENTS)
-def test_job_agrees_with_its_sql(spark, data_dir, name):
+def test_job_agrees_with_its_sql(spark, data_dir, written, name):
     result = JOBS[name](spark, data_dir)
     actual, expected = result.toArrow(), run_sql(data_dir, STATEMENTS[name])
 
@@ -23,3 +23,5 @@ def test_job_agrees_with_its_sql(spark, data_dir, name):
     assert expected.num_rows > 0
     assert_same_rows(actual, expected, tolerance=2e-7 if pa.float32() in expected.schema.types else 1e-9)
     assert_scalable_plan(result)
+    for rows in written:
+        assert_no_slow_operator(rows)
