@@ -7,10 +7,12 @@ import logging
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from ratebook.catalog import jobs
-from ratebook.errors import RatebookError
-from ratebook.plans.ingest.download import RETRY_DELAY_SECONDS, download_archives, fetch_pages
+from ratebook.errors import MissingFileError, RatebookError
+from ratebook.plans.ingest.download import download_archives, fetch_pages, store_releases
+from ratebook.plans.ingest.export import export_release_files
 from ratebook.plans.pipeline.aggregate import aggregate
 from ratebook.plans.pipeline.batch import BatchRun
 from ratebook.plans.pipeline.prepare import DEFAULT_FILE_COUNT, prepare
@@ -22,6 +24,7 @@ from ratebook.sinks import WarehouseTable, overwrite_parquet
 from ratebook.sources.archives import read_archive_folder
 from ratebook.sources.csv_folder import read_release_folder
 from ratebook.sources.tables import SourceTables, TableFolder
+from ratebook.sources.web import RETRY_DELAY_SECONDS, LiveSites
 from ratebook.views import CLEANED_VIEW, register_cleaned_set, register_tables
 
 logger = logging.getLogger(__name__)
@@ -49,7 +52,7 @@ def _objects(args: argparse.Namespace) -> DataFrame:
 def _sources(args: argparse.Namespace) -> SourceTables:
     spark = build_session()
     if args.csv_folder:
-        return read_release_folder(spark, args.csv_folder, by_position=args.by_position)
+        return read_release_folder(spark, args.csv_folder, by_position=args.by_position, multi_line=args.multi_line)
     return TableFolder(spark, args.tables).checked_sources()
 
 
@@ -64,9 +67,17 @@ def _download(args: argparse.Namespace) -> None:
     """Fetch a site's download pages, and every archive that they link to."""
     sites = build_session().createDataFrame([(args.site_id, url) for url in args.url], "site_id bigint, url string")
     tables = TableFolder(sites.sparkSession, args.output)
-    pages = fetch_pages(sites, args.run_date, retry_delay=args.retry_delay)
-    download_archives(pages, tables.path("raw_archives"), retry_delay=args.retry_delay)
-    overwrite_parquet(pages, tables.path("download_pages"))
+    transport = LiveSites(retry_delay=args.retry_delay)
+    pages = fetch_pages(sites, args.run_date, transport)
+    download_archives(pages, tables.path("raw_archives"), transport).raise_on_failure()
+    store_releases(pages, tables.path("download_pages"))
+
+
+def _export(args: argparse.Namespace) -> None:
+    """Write the files of one release as ordinary files."""
+    is_chosen = (F.col("site_id") == args.site_id) & (F.col("run_date") == args.run_date)
+    if export_release_files(_objects(args).where(is_chosen), args.output).isEmpty():
+        raise MissingFileError(f"Site {args.site_id} has no files for {args.run_date}")
 
 
 def _prepare(args: argparse.Namespace) -> None:
@@ -137,6 +148,9 @@ def _add_sources(parser: argparse.ArgumentParser) -> None:
     source.add_argument("--tables", help="folder of Parquet tables")
     source.add_argument("--csv-folder", help="folder of one release's CSV files")
     parser.add_argument("--by-position", action="store_true", help="stack CSV parts by position, not by name")
+    parser.add_argument(
+        "--split-files", dest="multi_line", action="store_false", help="split large CSV files; no field may span lines"
+    )
 
 
 def _add_release(parser: argparse.ArgumentParser) -> None:
@@ -167,6 +181,10 @@ def _parser() -> argparse.ArgumentParser:
     downloading.add_argument("--retry-delay", type=float, default=RETRY_DELAY_SECONDS, help="in seconds")
     _add_release(downloading)
 
+    exporting = command("export", _export)
+    exporting.add_argument("--output", required=True, help="folder for the release's files and their manifest")
+    _add_archives(exporting)
+
     preparing = command("prepare", _prepare)
     _add_sources(preparing)
     preparing.add_argument("--output", required=True, help="folder of the cleaned set")

@@ -1,132 +1,117 @@
-"""Fetching download pages and the archives that they link to, in parallel on the executors."""
+"""Fetching download pages and the archives that they link to, release by release."""
 
 import datetime
-import string
-import time
-import urllib.parse
-import urllib.request
-from collections.abc import Callable, Iterator
-from http.client import HTTPException
-
-import pyarrow as pa
+import logging
+from typing import NamedTuple
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ratebook.errors import DownloadError
 from ratebook.layout import RELEASE_KEY
-from ratebook.sinks import LARGE_VALUES, overwrite_parquet
+from ratebook.operators.reshape import union_by_name
+from ratebook.sinks import LARGE_VALUES, overwrite_parquet, replace_partitions
 from ratebook.sources.pages import archive_links
 from ratebook.sources.tables import TableFolder
-from ratebook.workspace import new_folder, task_count
-
-Fetch = Callable[[str], bytes]
+from ratebook.sources.web import REQUEST_KEY, RecordedSites, Transport
+from ratebook.workspace import new_folder, stage
 
-RETRY_DELAY_SECONDS = 5
+logger = logging.getLogger(__name__)
 
+TRIES = 2
+_FOLDER_PER_RELEASE = ["run_date", "site_id"]
 
-def http_get(url: str, timeout_seconds: float = 120) -> bytes:
-    """The body at an HTTP or HTTPS address; an error response raises. Other schemes are refused."""
-    # Pages are untrusted, and a file: link would read the executor's own disk.
-    if not url.lower().startswith(("http://", "https://")):
-        raise ValueError(f"Not an HTTP address: {url}")
-    with urllib.request.urlopen(urllib.parse.quote(url, safe=string.punctuation), timeout=timeout_seconds) as response:
-        return response.read()
 
+class Downloads(NamedTuple):
+    """The ``tries`` of each release with the ``error`` that ended its last, if any, and what the others ``fetched``."""
 
-def _fetch_with_retry(fetch: Fetch, urls: list[str], retry_delay: float) -> Iterator[tuple[int, dict]]:
-    """The place and the response of each address. Failures are retried last, so that one pause serves them all."""
+    releases: DataFrame
+    fetched: DataFrame
 
-    def attempt(url: str, number: int) -> dict:
-        try:
-            return {"content": fetch(url), "attempts": number, "error": None}
-        except (OSError, ValueError, HTTPException) as failure:
-            return {"content": None, "attempts": number, "error": f"{type(failure).__name__}: {failure}"}
+    def raise_on_failure(self) -> None:
+        """Raise :class:`DownloadError` if any release failed every try."""
+        if failed := self.releases.where("error IS NOT NULL").first():
+            raise DownloadError(f"Site {failed.site_id} failed for {failed.run_date} at {failed.error}")
 
-    failed = []
-    for place, url in enumerate(urls):
-        if (response := attempt(url, 1))["error"]:
-            failed.append(place)
-        else:
-            yield place, response
-    if failed:
-        time.sleep(retry_delay)
-    yield from ((place, attempt(urls[place], 2)) for place in failed)
 
+def _fetch_whole_releases(requests: DataFrame, transport: Transport) -> Downloads:
+    """Request every ``url`` of each release. If one fails, the whole release is tried again, so no try is mixed in.
 
-def _fetch_all(requests: DataFrame, url_column: str, fetch: Fetch, retry_delay: float) -> DataFrame:
-    """Add each request's ``content``, ``attempts``, ``fetched_at`` and a unique ``request_id``.
-
-    The responses are saved on shared storage, so that using them never repeats a request.
+    Each address is asked once per try, however many releases want it. Answers are saved on shared storage, so that
+    using them never repeats a request.
     """
-
-    def responses(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for row, response in _fetch_with_retry(fetch, batch[url_column].to_pylist(), retry_delay):
-                yield (
-                    batch.slice(row, 1)
-                    .append_column("content", pa.array([response["content"]], pa.binary()))
-                    .append_column("attempts", pa.array([response["attempts"]], pa.int32()))
-                    .append_column("error", pa.array([response["error"]], pa.string()))
-                )
-
-    spark = requests.sparkSession
-    schema = f"{requests.schema.toDDL()}, content binary, attempts int, error string"
-    answered = requests.repartition(task_count(spark)).mapInArrow(responses, schema)
-    stamps = {"request_id": F.monotonically_increasing_id(), "fetched_at": F.current_timestamp()}
-    fetched = overwrite_parquet(answered.withColumns(stamps), new_folder(spark, "downloads"), options=LARGE_VALUES)
-    if failed := fetched.where("error IS NOT NULL").select(url_column, "error").first():
-        raise DownloadError(f"Could not fetch {failed[url_column]}: {failed.error}")
-    return fetched
-
-
-def fetch_pages(
-    sites: DataFrame, run_date: datetime.date, fetch: Fetch = http_get, retry_delay: float = RETRY_DELAY_SECONDS
-) -> DataFrame:
+    releases, fetched = [], []
+    for attempt in range(1, TRIES + 1):
+        answers = transport.answer(requests.select(REQUEST_KEY).distinct(), attempt)
+        answers = answers.withColumn("stored_at", F.current_timestamp())
+        answers = overwrite_parquet(answers, new_folder(requests.sparkSession, "answers"), options=LARGE_VALUES)
+        errors = answers.where("error IS NOT NULL").selectExpr(*REQUEST_KEY, "url || ': ' || error AS error")
+        outcomes = requests.join(errors, REQUEST_KEY, "left").groupBy(RELEASE_KEY).agg(F.min("error").alias("error"))
+        outcomes = stage(outcomes.withColumn("tries", F.lit(attempt)), "tries")
+        succeeded, failed = outcomes.where("error IS NULL"), outcomes.where("error IS NOT NULL")
+        releases.append(outcomes if attempt == TRIES else succeeded)
+        fetched.append(requests.join(succeeded, RELEASE_KEY, "left_semi").join(answers.drop("error"), REQUEST_KEY))
+        if attempt == TRIES or failed.isEmpty():
+            break
+        requests = requests.join(failed, RELEASE_KEY, "left_semi")
+    return Downloads(union_by_name(releases), union_by_name(fetched))
+
+
+def fetch_pages(sites: DataFrame, run_date: datetime.date, transport: Transport) -> DataFrame:
     """The page at each ``url`` of a ``site_id``, in the shape of the ``download_pages`` table.
 
     A page that fails twice raises :class:`DownloadError`, as its release would otherwise look empty.
     """
-    return _fetch_all(sites.select("site_id", "url"), "url", fetch, retry_delay).select(
-        F.col("request_id").alias("page_id"),
-        F.col("site_id").cast("long"),
-        F.lit(run_date).alias("run_date"),
-        "url",
-        F.expr("MAKE_VALID_UTF8(STRING(content)) AS html"),
+    requests = sites.select(F.col("site_id").cast("long"), F.lit(run_date).alias("run_date"), "url").distinct()
+    pages = _fetch_whole_releases(requests, transport)
+    pages.raise_on_failure()
+    return pages.fetched.selectExpr(
+        "XXHASH64(site_id, run_date, url) AS page_id", *RELEASE_KEY, "url", "MAKE_VALID_UTF8(STRING(content)) AS html"
     )
 
 
-def planned_downloads(pages: DataFrame) -> DataFrame:
-    """One address per release and raw path: the last one linked, as it would overwrite the earlier ones."""
-    links = archive_links(pages).where("is_final")
-    return links.groupBy(*RELEASE_KEY, F.col("target_path").alias("path")).agg(
-        F.max_by("file_url", F.struct("page_id", "link_no")).alias("file_url")
-    )
+def store_releases(rows: DataFrame, folder: str) -> None:
+    """Replace the releases that ``rows`` belong to in the table at ``folder``, and leave all others as they are."""
+    replace_partitions(rows, folder, _FOLDER_PER_RELEASE, LARGE_VALUES)
 
 
-def download_archives(
-    pages: DataFrame, raw_dir: str, fetch: Fetch = http_get, retry_delay: float = RETRY_DELAY_SECONDS
-) -> DataFrame:
-    """Fetch every archive that the pages link to, and replace the table of raw objects in ``raw_dir``.
+def download_archives(pages: DataFrame, raw_dir: str, transport: Transport) -> Downloads:
+    """Fetch every archive that the pages link to, and store each release's in the table of raw objects at ``raw_dir``.
 
-    The table has the columns of ``raw_archives``, plus ``file_url`` and ``attempts``. A failed request is
-    retried once; if it fails again the job raises :class:`DownloadError` and leaves ``raw_dir`` as it was.
+    A release that fails twice stores nothing, keeps what it had, and stops no other. Where links share a raw path,
+    the last one wins. The table has the columns of ``raw_archives`` plus ``file_url``. An object's id follows from
+    its site, month and path, so it is the same in every run.
     """
-    fetched = _fetch_all(planned_downloads(pages), "file_url", fetch, retry_delay)
-    objects = fetched.selectExpr(
-        "request_id AS object_id", *RELEASE_KEY, "path", "fetched_at AS stored_at", "content", "file_url", "attempts"
-    )
-    return overwrite_parquet(objects, raw_dir, options=LARGE_VALUES)
-
-
-def download_manifest(objects: DataFrame) -> DataFrame:
-    """What :func:`download_archives` saved, without the bytes."""
-    return objects.selectExpr(
-        *RELEASE_KEY, "path", "file_url", "BIGINT(LENGTH(content)) AS size_bytes", "SHA2(content, 256) AS sha256"
+    links = archive_links(pages).where("file_url IS NOT NULL")
+    without_fragment = "SUBSTRING_INDEX(file_url, '#', 1) AS url"
+    links = links.selectExpr(*RELEASE_KEY, "target_path AS path", "file_url", "page_id", "link_no", without_fragment)
+    last_link = F.max(F.struct("page_id", "link_no", "file_url")).alias("link")
+    requests = stage(links.groupBy(*RELEASE_KEY, "path", "url").agg(last_link), "requests")
+    tried = _fetch_whole_releases(requests, transport)
+
+    winners = requests.groupBy(*RELEASE_KEY, "path").agg(F.max_by("url", "link").alias("url"))
+    objects = tried.fetched.join(winners, winners.columns, "left_semi").selectExpr(
+        "XXHASH64(site_id, run_date, path) AS object_id",
+        *RELEASE_KEY,
+        "path",
+        "stored_at",
+        "COALESCE(content, X'') AS content",
+        "link.file_url",
     )
+    store_releases(objects, raw_dir)
+    releases = pages.select(RELEASE_KEY).distinct().join(tried.releases, RELEASE_KEY, "left")
+    releases = stage(releases.withColumn("tries", F.coalesce("tries", F.lit(1))), "download-report")
+    if failed := releases.where("error IS NOT NULL").count():
+        logger.warning("%d releases could not be downloaded in %d tries", failed, TRIES)
+    stored = pages.sparkSession.read.schema(objects.schema).parquet(raw_dir)
+    return Downloads(releases, stored.join(tried.releases.where("error IS NULL"), RELEASE_KEY, "left_semi"))
 
 
 def run_download_archives(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Fetch every linked archive over HTTP into a table of raw objects, and list what was saved."""
-    pages = TableFolder(spark, data_dir).read("download_pages")
-    output_dir = output_dir or new_folder(spark, "raw")
-    return download_manifest(download_archives(pages, f"{output_dir}/raw_archives.parquet"))
+    """Fetch every linked archive from the recorded responses, and list each release's objects or its error."""
+    tables = TableFolder(spark, data_dir)
+    raw_dir = TableFolder(spark, output_dir or new_folder(spark, "raw")).path("raw_archives")
+    transport = RecordedSites(tables.read("download_responses"))
+    releases, objects = download_archives(tables.read("download_pages"), raw_dir, transport)
+    facts = "BIGINT(LENGTH(content)) AS size_bytes", "SHA2(content, 256) AS sha256"
+    return releases.join(objects.selectExpr(*RELEASE_KEY, "path", "file_url", *facts), RELEASE_KEY, "left")

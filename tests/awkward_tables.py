@@ -1,6 +1,7 @@
 """A small set of tables with every kind of oddity. All of it, the damaged text included, is made up for the tests."""
 
 import codecs
+import datetime
 import itertools
 import random
 import zipfile
@@ -159,7 +160,34 @@ def _pages() -> list[dict]:
     ]
     release = {"site_id": 1, "run_date": _archives()[4]["run_date"]}
     pages = itertools.product(["https://site.example/data/list?page=2", "https://site.example", "no-scheme"], bodies)
-    return [{"page_id": page_id, **release, "url": url, "html": html} for page_id, (url, html) in enumerate(pages)]
+    rows = [{"page_id": page_id, **release, "url": url, "html": html} for page_id, (url, html) in enumerate(pages)]
+    for month in range(1, 10):
+        page = {"page_id": 100 + month, "site_id": 2, "run_date": datetime.date(2024, month, 1)}
+        html = "<a href=old/all.zip><a href=all.zip#top>" if month < 9 else None
+        rows.append({**page, "url": "https://two.example/", "html": html})
+    return rows
+
+
+def _responses() -> list[dict]:
+    good, renamed = zip_file(release_files()), zip_file(release_files(country_codes=b"country,name\n5020,Other\n"))
+    # For each month, the (attempt, status, content) of the link that is overwritten and of the one that is stored.
+    months = [
+        ([(1, 404, b"gone")], [(1, 200, good)]),
+        ([(1, 200, b"stale")], [(1, 500, None), (1, 200, good)]),
+        ([(1, None, None), (2, 200, None)], [(1, 200, good), (2, 599, None)]),
+        ([(2, 304, None)], [(1, 200, b"cut"), (2, 200, zip_file(release_files([deaths_row("7")]))), (3, 400, None)]),
+        ([], [(1, 200, good)]),
+        ([(1, 200, good)], [(1, 204, None)]),
+        ([(1, 200, good)], [(1, 200, renamed), (2, 500, None)]),
+    ]
+    rows = [
+        {"run_date": datetime.date(2024, month, 1), "url": f"https://two.example/{path}"}
+        | dict(zip(("attempt", "status", "content"), answer))
+        for month, addresses in enumerate(months, 1)
+        for path, answers in zip(("old/all.zip", "all.zip"), addresses)
+        for answer in answers
+    ]
+    return [{"response_id": response_id, **row} for response_id, row in enumerate(rows)]
 
 
 def write_awkward_tables(folder: Path) -> str:
@@ -183,4 +211,5 @@ def write_awkward_tables(folder: Path) -> str:
         death_updates=_updates(deaths, chance),
         raw_archives=_archives(),
         download_pages=_pages(),
+        download_responses=_responses(),
     )

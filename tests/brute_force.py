@@ -5,9 +5,11 @@ import hashlib
 import io
 import itertools
 import re
+import tempfile
 import zipfile
 from collections import defaultdict
 from html.parser import HTMLParser
+from pathlib import Path
 from typing import NamedTuple
 from urllib.parse import urljoin, urlsplit
 
@@ -15,7 +17,7 @@ import numpy as np
 
 from ratebook import layout
 from ratebook.functions.ages import WAREHOUSE_CATEGORIES
-from tests.tables import read_rows
+from tests.tables import read_rows, write_tables
 
 YEARS = [str(year) for year in range(2010, 2016)]
 HEADERS = defaultdict(lambda: layout.DEATHS_HEADER, pop=layout.POPULATION_HEADER, country_codes=layout.COUNTRIES_HEADER)
@@ -98,6 +100,13 @@ def route_extracted_files(data_dir: str):
             yield *release, name, f"file_for_process/{name}", winner.source["path"], *winner.facts, len(losers)
 
 
+def export_release_files(data_dir: str):
+    in_order = sorted(entries(data_dir), key=lambda entry: (entry.source["path"].encode(), entry.number))
+    for (release, name), entry in {(_release(entry.source), entry.file_name): entry for entry in in_order}.items():
+        for area in ["extracted"] + ["file_for_process"] * (not name.lower().endswith((".xlsx", ".pdf"))):
+            yield *release, f"{area}/{name}", entry.source["object_id"], *entry.facts
+
+
 def stream_archive_ingest(data_dir: str):
     releases = defaultdict(list)
     for row, found in _archives(data_dir):
@@ -202,12 +211,16 @@ def prepare_from_archives(data_dir: str):
 
 
 def monthly_refresh(data_dir: str):
+    return _percentages(data_dir, dict(_good_releases(data_dir)).items())
+
+
+def _percentages(data_dir: str, releases):
     def numbers(texts) -> list[float]:
         return [float(text) for text in texts if re.fullmatch(r" *[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)? *", text or "")]
 
     category = {str(band): name for name, bands in WAREHOUSE_CATEGORIES.items() for band in bands}
     files, groups = routed(data_dir), defaultdict(list)
-    for release in dict(_good_releases(data_dir)).items():
+    for release in releases:
         for _, year, sex, band, _, cause, _, *cells, name in _cleaned(files[release]):
             if name == "Australia" and cause not in (None, "AAA"):
                 groups[*release, int(year), sex, category[band], re.sub("^(...)(.)$", r"\1.\2", cause)].append(cells)
@@ -249,3 +262,58 @@ def download_reconciliation(data_dir: str):
         if (key[2] or "").startswith("raw/"):
             status = "missing" if key not in sizes else "stored" if links[key] else "unlinked"
             yield *key, len(links[key]), len(set(links[key])), sizes.get(key), status
+
+
+def _downloads(data_dir: str) -> dict[tuple, tuple[int, str | None, dict]]:
+    """For each release: its tries, the least error of the last one, and the address and content stored at each path."""
+    pages = {page["page_id"]: _release(page) for page in read_rows(data_dir, "download_pages")}
+    responses = sorted(read_rows(data_dir, "download_responses"), key=lambda row: (row["attempt"], row["response_id"]))
+    links, found = sorted(link for link in discover_archive_links(data_dir) if link[3]), {}
+    for release in sorted(set(pages.values())):
+        of_month = [row for row in responses if row["run_date"] == release[1]]
+        for attempt in (1, 2):
+            served = {row["url"]: row for row in of_month if row["attempt"] <= attempt}
+            errors, stored = [], {}
+            for _, _, _, link, _, path, _ in (link for link in links if pages[link[0]] == release):
+                url = link.partition("#")[0]
+                if url not in served:
+                    errors.append(f"{url}: No answer")
+                elif (status := served[url]["status"]) is None:
+                    errors.append(f"{url}: The connection failed")
+                elif 400 <= status <= 599:
+                    errors.append(f"{url}: HTTP status {status}")
+                else:
+                    stored[path] = link, served[url]["content"] or b""
+            found[release] = attempt, min(errors, default=None), {} if errors else stored
+            if not errors:
+                break
+    return found
+
+
+def download_archives(data_dir: str):
+    for release, (tries, error, stored) in _downloads(data_dir).items():
+        objects = [(path, url, len(data), hashlib.sha256(data).hexdigest()) for path, (url, data) in stored.items()]
+        yield from ((*release, error, tries, *facts) for facts in objects or [[None] * 4])
+
+
+def pages_to_warehouse(data_dir: str):
+    downloads = _downloads(data_dir)
+    objects = [
+        {"site_id": site, "run_date": month, "path": path, "content": content}
+        for (site, month), (_, _, stored) in downloads.items()
+        for path, (_, content) in stored.items()
+    ]
+    with tempfile.TemporaryDirectory() as folder:
+        raw_dir = write_tables(Path(folder), raw_archives=objects)
+        statuses = {row[:2]: row[-1] for row in release_gate_report(raw_dir)}
+        percentages = list(_percentages(raw_dir, _good_releases(raw_dir)))
+    serving = {}
+    for (site, month), (tries, error, stored) in downloads.items():
+        outcome = "download_failed" if error else statuses.get((site, month), "no_icd10_file")
+        if outcome == "ok":
+            serving[site] = month
+        rows = [row[-1] for row in percentages if row[:2] == (site, serving.get(site))]
+        known = [value for value in rows if value is not None]
+        size = sum(len(content) for _, content in stored.values())
+        served = serving.get(site), len(rows), sum(known) if known else None
+        yield site, month, tries, len(stored), size, outcome, *served

@@ -1,21 +1,11 @@
-"""Finding, resolving and fetching links. All pages and addresses are made up, and nothing opens a connection."""
-
-import io
-import time
-import urllib.error
-import urllib.request
-from pathlib import Path
+"""Finding and resolving links. All pages and addresses are made up for the tests."""
 
 import pytest
 
-from ratebook.cli import main
-from ratebook.errors import DownloadError
 from ratebook.functions.urls import decode_attribute, resolve
-from ratebook.plans.ingest.download import download_archives, fetch_pages, http_get
-from ratebook.plans.pipeline.releases import release_gate_report
 from ratebook.sources.pages import archive_links
 from tests.compare import assert_same_rows, physical_plan
-from tests.tables import START, arrow_table, release_files, zip_file
+from tests.tables import START, arrow_table
 
 
 def _pages(spark, *bodies: str):
@@ -61,74 +51,3 @@ def test_long_and_unfinished_markup_is_scanned_whole_without_a_shuffle(spark):
 
     assert_same_rows(links.select("page_id", "href"), [(0, "end.zip")])
     assert "Exchange" not in physical_plan(links)
-
-
-def test_downloads_are_retried_once_and_feed_the_pipeline(spark, tmp_path):
-    content, marker = zip_file(release_files()), str(tmp_path / "asked")
-
-    def flaky_site(url: str) -> bytes:
-        if not Path(marker).exists():
-            Path(marker).touch()
-            raise ConnectionResetError
-        return content
-
-    pages = _pages(spark, "<a href=all.zip?v=1><a href=all.zip?v=2>", "<a href=old/all.zip><a href=new/all.zip>")
-    objects = download_archives(pages, str(tmp_path / "raw"), flaky_site, retry_delay=0)
-
-    saved = objects.select("path", "file_url", "attempts", "content")
-    assert_same_rows(saved, [("raw/all.zip", "https://site.example/data/new/all.zip", 2, content)])
-    assert release_gate_report(objects).first().status == "ok"
-
-
-def test_many_failures_share_one_pause(spark, tmp_path):
-    asked = set()
-
-    def busy_site(url: str) -> bytes:
-        if url not in asked:
-            asked.add(url)
-            raise ConnectionResetError
-        return b"bytes"
-
-    pages = _pages(spark, "".join(f"<a href={number}.zip>" for number in range(400)))
-    started = time.monotonic()
-
-    objects = download_archives(pages, str(tmp_path), busy_site, retry_delay=1)
-
-    assert_same_rows(objects.groupBy("attempts").count(), [(2, 400)])
-    assert time.monotonic() - started < 60
-
-
-def test_an_error_response_fails_the_job_and_keeps_earlier_downloads(spark, tmp_path):
-    def site(url: str) -> bytes:
-        if url.endswith("gone.zip"):
-            raise urllib.error.HTTPError(url, 404, "Not Found", None, None)
-        return b"bytes"
-
-    download_archives(_pages(spark, "<a href=first.zip>"), str(tmp_path), site, retry_delay=0)
-    with pytest.raises(DownloadError, match="gone.zip.*404"):
-        download_archives(_pages(spark, "<a href=second.zip><a href=gone.zip>"), str(tmp_path), site, retry_delay=0)
-
-    assert_same_rows(spark.read.parquet(str(tmp_path)).select("path"), [("raw/first.zip",)])
-
-
-def test_fetched_pages_lead_to_their_archives(spark, tmp_path):
-    bodies = {"https://site.example/": b"\xff<a href=data/all.zip>", "https://site.example/data/all.zip": b"bytes"}
-    sites = spark.createDataFrame([(7, "https://site.example/")], "site_id int, url string")
-
-    objects = download_archives(fetch_pages(sites, START.date(), bodies.get), str(tmp_path), bodies.get)
-
-    saved = objects.select("site_id", "run_date", "path", "content")
-    assert_same_rows(saved, [(7, START.date(), "raw/all.zip", b"bytes")])
-
-
-def test_a_page_that_cannot_be_fetched_stops_the_download_command(spark, tmp_path):
-    assert main(["download", "--url", "file:///page", "--output", str(tmp_path / "out"), "--retry-delay", "0"]) == 1
-    assert not (tmp_path / "out").exists()
-
-
-def test_http_get_encodes_only_what_it_must_and_refuses_local_files(monkeypatch):
-    monkeypatch.setattr(urllib.request, "urlopen", lambda url, timeout: io.BytesIO(url.encode()))
-
-    assert http_get("https://site.example/é a%20b.zip?x=1&y") == b"https://site.example/%C3%A9%20a%20b.zip?x=1&y"
-    with pytest.raises(ValueError, match="Not an HTTP address"):
-        http_get("file:///private.zip")
