@@ -85,6 +85,11 @@ def packed(cells: Sequence[str]) -> Column:
     return F.expr(f"IF({_only_digits(cells)}, ARRAY_JOIN({texts}, ',', '-'), TO_JSON({texts}))")
 
 
+def unpacked(column: str) -> Column:
+    """The array of the cells that were :func:`packed` into ``column``. A null may come back as a dash."""
+    return F.expr(f"IF(STARTSWITH({column}, '['), FROM_JSON({column}, 'array<string>'), SPLIT({column}, ','))")
+
+
 def lenient_year(column: str = "year") -> Column:
     """The year as the warehouse reads it: any number, truncated, so that '2010.0' is 2010."""
     return number_of(column).try_cast("int")

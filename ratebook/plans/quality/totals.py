@@ -4,9 +4,9 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ratebook.functions.causes import is_total
-from ratebook.functions.cells import counts
+from ratebook.functions.cells import count_sql, counts, mark_plain, packed, unpacked
 from ratebook.functions.wide import add_up, named, sum_present
-from ratebook.layout import BANDS, COUNT_CELLS, DEATH_CELLS, INFANT_CELLS, RECORD_KEY, REPORT_KEY
+from ratebook.layout import BANDS, COUNT_CELLS, DEATH_CELLS, INFANT_CELLS, RECORD_KEY, REPORT_KEY, VALUE_COLUMNS
 from ratebook.operators.reshape import to_long
 from ratebook.plans.counts import CAUSE_KEY, place_totals
 from ratebook.sources.tables import TableFolder
@@ -31,11 +31,16 @@ def run_age_total_check(spark: SparkSession, data_dir: str) -> DataFrame:
 def all_causes_total_check(deaths: DataFrame) -> DataFrame:
     """Per report: in how many bands the all-causes row differs from the sum of the others. Copies count once."""
     report = ["icd_code", *REPORT_KEY]
-    stated = {f"stated{band}": f"MAX(IF(is_total, deaths{band}, NULL))" for band in BANDS}
-    summed = {f"summed{band}": f"SUM(IF(is_total, 0, COALESCE(deaths{band}, 0)))" for band in BANDS}
+    died = {band: count_sql(f"deaths{band}") for band in BANDS}
+    stated = {f"stated{band}": f"MAX(IF(is_total, {died[band]}, NULL))" for band in BANDS}
+    summed = {f"summed{band}": f"SUM(IF(is_total, 0, COALESCE({died[band]}, 0)))" for band in BANDS}
+    versions = deaths.select(*report, "cause", packed(VALUE_COLUMNS).alias("cells")).distinct()
+    texts = versions.withColumn("cells", unpacked("cells")).select(
+        *report, "cause", *named({cell: f"cells[{VALUE_COLUMNS.index(cell)}]" for cell in DEATH_CELLS})
+    )
     return (
-        deaths.distinct()
-        .select(*report, is_total().alias("is_total"), *counts(DEATH_CELLS))
+        mark_plain(texts, DEATH_CELLS)
+        .withColumn("is_total", is_total())
         .groupBy(*report)
         .agg(F.bool_or("is_total").alias("has_total"), *named(stated), *named(summed))
         .withColumn("bands_off", add_up(f"IF(stated{band} <> summed{band}, 1, 0)" for band in BANDS))

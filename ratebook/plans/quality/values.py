@@ -94,10 +94,12 @@ class Screening(NamedTuple):
     rejected: DataFrame
 
 
-def quarantine_bad_rows(deaths: DataFrame, countries: DataFrame) -> Screening:
+def quarantine_bad_rows(deaths: DataFrame, countries: DataFrame, output_dir: str) -> Screening:
     """Split deaths into typed rows without a fault, and unchanged rows with their ``reasons`` and ``bad_columns``.
 
     Faults are an unlisted country, a missing or malformed year, sex or cause, and any malformed count.
+    One pass writes all rows to ``screened``, whose partition ``outcome=clean`` is the clean table. The few others carry
+    their texts along, from which ``quarantine`` is written.
     """
     listed = countries.where("country IS NOT NULL").selectExpr("country", "TRUE AS is_listed").distinct()
     passes = {
@@ -108,20 +110,26 @@ def quarantine_bad_rows(deaths: DataFrame, countries: DataFrame) -> Screening:
     reasons = F.concat_ws(",", *(F.when(passed, None).otherwise(fault) for fault, passed in passes.items()))
     checked = Lookup(listed, ["country"]).join(deaths, "left").withColumn("reasons", reasons).drop("is_listed")
 
-    typed = {"year": F.expr("INT(year)"), **{cell: F.expr(f"BIGINT({cell})") for cell in layout.COUNT_CELLS}}
+    kinds = {"year": "INT", **dict.fromkeys(layout.COUNT_CELLS, "BIGINT")}
+    typed = {name: F.expr(f"TRY_CAST({name} AS {kind})") for name, kind in kinds.items()}
+    outcome = {
+        "texts": F.expr(f"IF(reasons = '', NULL, ARRAY({', '.join(kinds)}))"),
+        "outcome": F.expr("IF(reasons = '', 'clean', 'rejected')"),
+    }
+    screened = overwrite_parquet(checked.withColumns(typed | outcome), f"{output_dir}/screened", ["outcome"])
+
+    restored = {name: F.expr(f"texts[{place}]") for place, name in enumerate(kinds)}
     by_name = ", ".join(f"'{cell}', {cell}" for cell in layout.COUNT_CELLS)
     bad_cells = F.expr(f"MAP_FILTER(MAP({by_name}), (name, text) -> NOT {match_sql('text', COUNT_PATTERN)})")
-    return Screening(
-        clean=checked.where("reasons = ''").drop("reasons").withColumns(typed),
-        rejected=checked.where("reasons <> ''").withColumn("bad_columns", F.array_join(F.map_keys(bad_cells), ",")),
-    )
+    rejected = screened.where("outcome = 'rejected'").withColumns(restored).drop(*outcome)
+    rejected = rejected.withColumn("bad_columns", F.array_join(F.map_keys(bad_cells), ","))
+    clean = screened.where("outcome = 'clean'").drop("reasons", *outcome)
+    return Screening(clean, overwrite_parquet(rejected, f"{output_dir}/quarantine"))
 
 
 def run_quarantine_bad_rows(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Write the deaths as a typed clean table and a quarantine, and list the quarantined rows' keys and reasons."""
     tables = TableFolder(spark, data_dir)
     output_dir = output_dir or new_folder(spark, "screening")
-    clean, rejected = quarantine_bad_rows(tables.all_deaths(), tables.read("country_codes"))
-    overwrite_parquet(clean, f"{output_dir}/clean")
-    quarantine = overwrite_parquet(rejected, f"{output_dir}/quarantine")
+    quarantine = quarantine_bad_rows(tables.all_deaths(), tables.read("country_codes"), output_dir).rejected
     return quarantine.select("icd_code", *layout.RECORD_KEY, "reasons", "bad_columns")

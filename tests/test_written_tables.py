@@ -1,5 +1,7 @@
 """What jobs write besides their result, and what happens when they are repeated or interrupted."""
 
+import re
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -10,14 +12,14 @@ from ratebook.plans.corrections.incremental import IncrementalPercentages
 from ratebook.plans.corrections.merge import merge_updates
 from ratebook.sinks import overwrite_parquet
 from ratebook.sources.tables import TableFolder
-from tests.compare import assert_same_rows, query, run_sql
+from tests.compare import assert_same_rows, physical_plan, query, run_sql
 from tests.tables import deaths_row, population_row, update_row, write_tables
 
 
 def test_each_row_is_either_clean_and_typed_or_quarantined_unchanged(spark, awkward_dir, tmp_path):
     jobs()["quarantine_bad_rows"](spark, awkward_dir, str(tmp_path))
 
-    clean = spark.read.parquet(str(tmp_path / "clean"))
+    clean = spark.read.parquet(str(tmp_path / "screened" / "outcome=clean")).drop("reasons", "texts")
     rejected = f"SELECT icd_code, * EXCLUDE (icd_code, reasons, bad_columns) FROM '{tmp_path}/quarantine/*.parquet'"
     typed = ", ".join(f"{name}::BIGINT AS {name}" for name in ["year", *COUNT_CELLS])
     remainder = with_shared_views(f"SELECT * REPLACE ({typed}) FROM (FROM deaths EXCEPT ALL {rejected})")
@@ -80,3 +82,40 @@ def test_loads_recompute_only_what_they_touch_and_may_be_stale_repeated_or_cut_s
     assert_same_rows(by_year(), [(2010, 3.0, 6), (2010, 1.0, 6), (2012, 1.0, 6)])
     recomputed = spark.read.parquet(str(tmp_path / "out" / "percentages")).where(F.col("load") > 0)
     assert_same_rows(recomputed.select("load", "year", "cause_code").distinct(), [(1, 2010, "A00.0")])
+
+
+def test_a_load_of_many_countries_still_prunes_every_scan(spark, tmp_path, written, settings):
+    settings({"spark.sql.maxMetadataStringLength": "10000"})
+    keys = [{"country": str(country), "year": year} for country in range(1000, 1400) for year in ("2010", "2011")]
+    folder = write_tables(
+        tmp_path / "tables",
+        deaths_icd10=[deaths_row(**key) for key in keys],
+        population=[population_row(**key) for key in [*keys, {"year": "2010.0"}]],
+        country_codes=keys[::2],
+        death_updates=[update_row(number, 0, fill="2", **key) for number, key in enumerate(keys[:600:2])],
+    )
+    tables = TableFolder(spark, folder)
+    table = IncrementalPercentages(spark, tables.sources(), str(tmp_path / "out"))
+
+    table.apply(tables.read("death_updates"))
+
+    pushed = re.findall(r"(?:deaths_icd\d+|population)\.parquet\].*PushedFilters: (.*)", physical_plan(written[-1]))
+    assert len(pushed) >= 5
+    for filters in pushed:
+        assert set(re.findall(r"\(year,([^)]*)", filters)) == {"2010", "2010.0"}
+        assert max(re.findall(r"LessThanOrEqual\(country,([^)]*)", filters)) == "1299"
+    assert_same_rows(table.read().groupBy("death_percentage").count(), [(1.0, 500 * 6), (2.0, 300 * 6)])
+
+
+def test_loads_before_a_snapshot_are_never_read_again(spark, awkward_dir, tmp_path, written):
+    tables = TableFolder(spark, awkward_dir)
+    table = IncrementalPercentages(spark, tables.sources(), str(tmp_path), snapshot_every=2)
+
+    for remainder in range(3):
+        written.clear()
+        table.apply(tables.read("death_updates").where(f"update_id % 3 = {remainder}"))
+
+    files = " ".join(path for rows in [*written, table.read()] for path in rows.inputFiles() if "spellings" not in path)
+    assert set(re.findall(r"load=(\d+)", files)) == {"2", "3"}
+    expected = run_sql(awkward_dir, sql_statements()["incremental_percentage_refresh"])
+    assert_same_rows(table.read(), expected, tolerance=2e-7)
