@@ -6,6 +6,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ratebook.operators.joins import join_groups
 from ratebook.workspace import checkpoint
 
 
@@ -56,13 +57,14 @@ def _local_stars(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 def _large_star(edges: DataFrame) -> DataFrame:
     """Hand every node's greater neighbours to its least neighbour."""
     least = edges.groupBy(F.col("high").alias("low")).agg(F.min("low").alias("least"))
-    return edges.join(least, "low", "left").selectExpr("high", "COALESCE(least, low) AS low")
+    return join_groups(edges, least, ["low"], "left").selectExpr("high", "COALESCE(least, low) AS low")
 
 
 def _small_star(edges: DataFrame) -> DataFrame:
     """Hand every node and its lesser neighbours to the least of them."""
     least = edges.groupBy("high").agg(F.min("low").alias("least"))
-    return edges.join(least, "high").selectExpr("IF(low = least, high, low) AS high", "least AS low").distinct()
+    joined = join_groups(edges, least, ["high"])
+    return joined.selectExpr("IF(low = least, high, low) AS high", "least AS low").distinct()
 
 
 def _are_stars(edges: DataFrame) -> bool:
@@ -81,4 +83,4 @@ def connected_components(nodes: DataFrame, links: DataFrame) -> DataFrame:
     while not _are_stars(edges):
         edges = checkpoint(_small_star(checkpoint(_large_star(edges))))
     labels = edges.selectExpr("high AS node", "low AS component")
-    return nodes.join(labels, "node", "left").withColumn("component", F.coalesce("component", "node"))
+    return join_groups(nodes, labels, ["node"], "left").withColumn("component", F.coalesce("component", "node"))
