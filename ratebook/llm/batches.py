@@ -57,6 +57,11 @@ def split_words(texts: pa.Array) -> tuple[pa.DictionaryArray, np.ndarray]:
     return words.filter(is_word).dictionary_encode(), offsets_of(is_word)[parts.offsets]
 
 
+def as_strings(texts: pa.Array) -> list[str]:
+    """The same as ``to_pylist``, ten times as fast for short texts."""
+    return texts.to_numpy(zero_copy_only=False).tolist()
+
+
 def join_by_position(lists: pa.ListArray, positions: pa.Array, offsets: np.ndarray) -> pa.ListArray:
     """For each run of ``positions`` between two ``offsets``: the ``lists`` at these positions, end to end."""
     taken = lists.take(positions)
@@ -68,12 +73,12 @@ def recall(memo: dict, keys: list[str], compute: Callable[[list[str]], Iterable]
 
     A broadcast dictionary makes a memo that lasts from task to task, since each Python worker loads it once.
     """
-    missing = [key for key in keys if key not in memo]
-    memo.update(zip(missing, compute(missing)))
-    values = [memo[key] for key in keys]
-    for key in missing:
-        if len(key) > _LONGEST_MEMO_KEY:
-            del memo[key]
+    values = list(map(memo.get, keys))
+    missing = [place for place, value in enumerate(values) if value is None]
+    for place, value in zip(missing, compute([keys[place] for place in missing])):
+        values[place] = value
+        if len(keys[place]) <= _LONGEST_MEMO_KEY:
+            memo[keys[place]] = value
     if len(memo) > _MEMO_ENTRIES:
         # Common words are met early, so the newest entries are the least likely to be needed again.
         while len(memo) > _MEMO_ENTRIES * 3 // 4:

@@ -5,8 +5,6 @@ begun by the longest piece left, as Fleszar and Hindi (2002) propose. A few thou
 almost exactly, so every task packs the documents that it reads, and no token is shuffled.
 """
 
-import os
-from array import array
 from bisect import bisect_right, insort
 from collections.abc import Iterable, Iterator
 from itertools import chain, islice
@@ -18,16 +16,14 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
-from tokenizers import Tokenizer
 
-from ratebook.llm.batches import in_slices, join_by_position, offsets_of, recall, split_words
+from ratebook.llm.batches import in_slices
 from ratebook.llm.corpus import whole_text
+from ratebook.llm.word_encoding import TextEncoder
 
 _POSITIONS = ["doc_id", "start", "length", "doc_tokens", "sequence_id", "offset"]
 _PIECE_SCHEMA = pa.schema({**dict.fromkeys(_POSITIONS, pa.int64()), "ids": pa.binary()})
 _TOKENS_PER_BATCH = 2**20
-_TEXTS_PER_CALL = 1024
-_SPACING_PROBE = " One,  two\tthree\r\nfour's\x0b5\x0c6 "
 
 
 class Piece(NamedTuple):
@@ -112,25 +108,10 @@ def fill_windows(documents: Iterable[Piece], capacity: int, max_slack: int, pool
         yield pool.take_window(capacity, max_slack)
 
 
-def _encode(tokenizer: Tokenizer, texts: list[str]) -> Iterator[bytes]:
-    """The ids of each text as unsigned 32-bit integers. The library's results are large, so few are held at once."""
-    for start in range(0, len(texts), _TEXTS_PER_CALL):
-        for encoding in tokenizer.encode_batch_fast(texts[start : start + _TEXTS_PER_CALL], add_special_tokens=False):
-            yield array("I", encoding.ids).tobytes()
-
-
-def _tokenize(batches: Iterable[pa.RecordBatch], tokenizer: Tokenizer, end_id: int, memo: dict) -> Iterator[Piece]:
-    """Each document as one piece. Where the tokenizer drops white space, a word is encoded once and then recalled."""
-    whole, *by_word = _encode(tokenizer, [_SPACING_PROBE, *_SPACING_PROBE.split()])
+def _tokenize(batches: Iterable[pa.RecordBatch], encoder: TextEncoder, end_id: int) -> Iterator[Piece]:
+    """Each document as one piece."""
     for batch in in_slices(batches):
-        if whole == b"".join(by_word):
-            units, offsets = split_words(batch["text"])
-        else:
-            units, offsets = batch["text"].dictionary_encode(), np.arange(len(batch) + 1)
-        encoded = recall(memo, units.dictionary.to_pylist(), lambda missing: _encode(tokenizer, missing))
-        bounds = offsets_of([len(ids) for ids in encoded]) // 4
-        table = pa.ListArray.from_arrays(bounds, np.frombuffer(b"".join(encoded), np.uint32))
-        for doc_id, ids in zip(batch["doc_id"].to_pylist(), join_by_position(table, units.indices, offsets)):
+        for doc_id, ids in zip(batch["doc_id"].to_pylist(), encoder.encode(batch["text"])):
             yield Piece(doc_id, len(ids) + 1, 0, np.append(ids.values.to_numpy(), np.uint32(end_id)))
 
 
@@ -170,12 +151,7 @@ def pack_documents(
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         if (first := next(batches, None)) is None:
             return
-        # Spark has given the other cores to other tasks.
-        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
-        tokenizer = Tokenizer.from_buffer(vocabulary.value)
-        tokenizer.no_truncation()
-        tokenizer.no_padding()
-        documents = _tokenize(chain([first], batches), tokenizer, end_id, memo.value)
+        documents = _tokenize(chain([first], batches), TextEncoder(vocabulary.value, memo.value), end_id)
         first_id = first["partition"][0].as_py() << 32
         windows = enumerate(fill_windows(documents, capacity, max_slack, pool_tokens), first_id)
         while some := list(islice(windows, max(_TOKENS_PER_BATCH // capacity, 1))):
