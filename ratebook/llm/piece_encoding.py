@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 from sentencepiece import SentencePieceProcessor
 
-from ratebook.llm.batches import in_slices, join_by_position
+from ratebook.llm.batches import as_strings, in_slices, join_by_position
 from ratebook.llm.corpus import whole_text
 from ratebook.llm.piece_model import MARKER, load_model, marked_chunks, read_model
 from ratebook.workspace import stage
@@ -28,10 +28,15 @@ _ROW_BYTES = f"8 + 5 * OCTET_LENGTH(REPLACE(chunk, ' ', '{MARKER}'))"
 def _segment(model: SentencePieceProcessor, chunks: pa.Array) -> pa.ListArray:
     # The model puts back the first space, except before the empty text that is left of a lone one.
     lone_space = [model.piece_to_id(MARKER)]
-    encoded = model.encode([chunk[1:] for chunk in chunks.to_pylist()], num_threads=1)
+    encoded = model.encode([chunk[1:] for chunk in as_strings(chunks)], num_threads=1)
     return pa.array([ids or lone_space for ids in encoded], _IDS)
 
 
+def _decode(model: SentencePieceProcessor, encoded: pa.ListArray) -> pa.Array:
+    lists = (ids.values.drop_null().to_numpy().tolist() if ids.is_valid else None for ids in encoded)
+    return pa.array([None if ids is None else model.decode(ids) or "" for ids in lists], pa.string())
+
+
 def _count_chunks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in in_slices(batches):
         chunks, _ = marked_chunks(batch["text"])
@@ -56,11 +61,14 @@ def chunk_table(docs: DataFrame, model_path: str, table_bytes: int = TABLE_BYTES
     return recurring.where(F.col("tier").isin(fitting)).mapInArrow(segment, "chunk string, ids array<int>")
 
 
-def encode_pieces(docs: DataFrame, model_path: str, table_bytes: int = TABLE_BYTES) -> DataFrame:
+def encode_pieces(
+    docs: DataFrame, model_path: str, table_bytes: int = TABLE_BYTES, round_trip: bool = False
+) -> DataFrame:
     """For each row: ``doc_id`` and the ``ids`` that the library gives its whole ``text``, without begin or end id.
 
     The :func:`chunk_table` is broadcast, so texts are never shuffled. A chunk outside it, because it occurs only once
     or the table is full, is segmented once in each slice of rows that has it. The ids do not depend on the table.
+    ``round_trip`` adds the text ``decoded`` from the ids, without the second worker that :func:`decode_pieces` takes.
 
     A null or empty text has no ids. Rows with a null or repeated ``doc_id`` are encoded like all others, and an
     empty table gives no rows.
@@ -79,9 +87,11 @@ def encode_pieces(docs: DataFrame, model_path: str, table_bytes: int = TABLE_BYT
             missing = np.delete(np.arange(len(chunks.dictionary)), found)
             parts = [known_ids.filter(places.is_valid()), _segment(model, chunks.dictionary.take(missing))]
             ids = pa.concat_arrays(parts).take(np.argsort(np.concatenate([found, missing])))
-            yield pa.record_batch({"doc_id": batch["doc_id"], "ids": join_by_position(ids, chunks.indices, offsets)})
+            rows = batch.select(["doc_id"]).append_column("ids", join_by_position(ids, chunks.indices, offsets))
+            yield rows.append_column("decoded", _decode(model, rows["ids"])) if round_trip else rows
 
-    return docs.select(F.col("doc_id").cast("long"), whole_text()).mapInArrow(encode, "doc_id long, ids array<int>")
+    schema = "doc_id long, ids array<int>" + (", decoded string" if round_trip else "")
+    return docs.select(F.col("doc_id").cast("long"), whole_text()).mapInArrow(encode, schema)
 
 
 def decode_pieces(encoded: DataFrame, model_path: str, carry: Sequence[str] = ("doc_id",)) -> DataFrame:
@@ -94,11 +104,7 @@ def decode_pieces(encoded: DataFrame, model_path: str, carry: Sequence[str] = ("
     def decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         model = load_model(serialised.value)
         for batch in batches:
-            texts = [
-                (model.decode(ids.values.drop_null().to_numpy().tolist()) or "") if ids.is_valid else None
-                for ids in batch["ids"]
-            ]
-            yield pa.record_batch({"carried": batch["carried"], "text": pa.array(texts, pa.string())})
+            yield pa.record_batch({"carried": batch["carried"], "text": _decode(model, batch["ids"])})
 
     rows = encoded.select(F.struct(*carry).alias("carried"), "ids")
     schema = StructType([rows.schema["carried"], StructField("text", StringType())])

@@ -10,7 +10,7 @@ from ratebook.llm.jaccard import jaccard_components
 from ratebook.llm.language_id import identify_languages, learn_prototypes
 from ratebook.llm.licenses import scan_licenses
 from ratebook.llm.packing import pack_documents
-from ratebook.llm.piece_encoding import decode_pieces, encode_pieces
+from ratebook.llm.piece_encoding import encode_pieces
 from ratebook.llm.quality import judge_quality
 from ratebook.llm.token_counts import count_tokens
 from ratebook.llm.warc import read_records, write_archive
@@ -44,14 +44,13 @@ def run_packed_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def run_piece_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     """Encode every document with SentencePiece, decode it again, and give checksums of both."""
-    model = tokenizer_file(PIECE_MODEL)
-    digests = {
-        "n_tokens": F.size("ids").cast("long"),
-        "ids_sha256": F.sha2(F.array_join(F.col("ids").cast("array<string>"), ","), 256),
-    }
-    encoded = encode_pieces(read_table(spark, data_dir, "documents"), model).withColumns(digests)
-    decoded = decode_pieces(encoded, model, carry=["doc_id", *digests])
-    return decoded.select("doc_id", *digests, F.sha2("text", 256).alias("decoded_sha256"))
+    docs = read_table(spark, data_dir, "documents")
+    return encode_pieces(docs, tokenizer_file(PIECE_MODEL), round_trip=True).selectExpr(
+        "doc_id",
+        "BIGINT(SIZE(ids)) AS n_tokens",
+        "SHA2(ARRAY_JOIN(CAST(ids AS ARRAY<STRING>), ','), 256) AS ids_sha256",
+        "SHA2(decoded, 256) AS decoded_sha256",
+    )
 
 
 def run_warc_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
