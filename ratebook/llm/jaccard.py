@@ -30,8 +30,8 @@ from ratebook.operators.joins import Lookup
 from ratebook.workspace import stage
 
 SLICE_SHINGLES = 2**20
-# Small sets weigh this much, which bounds the pairs of a tile as well as its bytes.
-_LEAST_WEIGHT = 512
+# However small the sets, a slice has about this many at most, which bounds the pairs of a tile as well as its bytes.
+_MEMBERS_PER_SLICE = 100
 _COMMONNESS_SLOTS = 2**22
 _SIGNATURE_SCHEMA = "doc_id long, n_shingles long, fingerprint binary, bitmap binary, rarest array<long>"
 _PLACEMENT = ["leader", *TILE_COLUMNS, "slice", "is_guest", "doc_id"]
@@ -111,7 +111,7 @@ def _signatures(texts: DataFrame, rule: _Rule) -> DataFrame:
     return with_original(stage(signed.withColumn("fingerprint", linkable), "signatures"), "doc_id")
 
 
-def _buckets(signatures: DataFrame, rule: _Rule) -> DataFrame:
+def _buckets(signatures: DataFrame, rule: _Rule, slice_shingles: int) -> DataFrame:
     """The members of each ``leader``'s bucket, itself included. Any two similar originals are together in one."""
     originals = signatures.where("fingerprint IS NOT NULL AND doc_id = original")
     banded = originals.select("doc_id", "rarest", F.explode(F.expr(rule.bands())).alias("band"))
@@ -120,57 +120,45 @@ def _buckets(signatures: DataFrame, rule: _Rule) -> DataFrame:
     leaders = stage(holders.where("holders > 1").drop("holders"), "key-leaders")
     members = Lookup(leaders, ["key"]).join(postings).select("leader", "doc_id").distinct()
     described = members.join(originals.select("doc_id", "n_shingles", "bitmap").distinct(), "doc_id")
-    roles = {"weight": F.greatest("n_shingles", F.lit(_LEAST_WEIGHT)), "is_guest": F.lit(False)}
-    return stage(described.withColumns(roles), "buckets")
+    weight = F.greatest("n_shingles", F.lit(slice_shingles // _MEMBERS_PER_SLICE))
+    return stage(described.withColumns({"weight": weight, "is_guest": F.lit(False)}), "buckets")
 
 
-class _Tile:
-    """The members of one tile, and which of their pairs the bitmaps leave possible."""
+def _candidates(tile: pa.Table, rule: _Rule) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The :func:`sides` of a tile, with only those pairs due that the bitmaps leave possible."""
+    left, right, is_due = sides(tile)
+    sizes = tile["n_shingles"].to_numpy()
+    bounds = overlap_bounds(stack_bitmaps(tile["bitmap"].to_pylist()), sizes, left, right)
+    return left, right, is_due & rule.links(bounds, sizes[left, None] + sizes[right])
 
-    def __init__(self, rows: pa.Table, rule: _Rule):
-        self.rule, self.sizes = rule, rows["n_shingles"].to_numpy()
-        self.bitmaps = stack_bitmaps(rows["bitmap"].to_pylist())
-        self.left, self.right, self.is_due = sides(rows)
-
-    def comparisons(self) -> Iterator[tuple[int, np.ndarray]]:
-        return ((one, self.right[is_due]) for one, is_due in zip(self.left, self.is_due) if is_due.any())
 
-    def possible(self, one: int, others: np.ndarray) -> np.ndarray:
-        bounds = overlap_bounds(self.bitmaps, self.sizes, one, others)
-        return others[self.rule.links(bounds, self.sizes[one] + self.sizes[others])]
+def _screen(tile: pa.Table, rule: _Rule) -> pa.Table:
+    """The members of a tile that may have a link in it."""
+    left, right, is_possible = _candidates(tile, rule)
+    return tile.select(_PLACEMENT).take(np.union1d(left[is_possible.any(1)], right[is_possible.any(0)]))
 
 
-class _LoadedTile(_Tile):
-    """A tile with its members' sets, in order of their ids."""
+class _LoadedTile:
+    """A tile with its members' sets, in order of their ids, and for each member the ``candidates`` to compare."""
 
     def __init__(self, rows: pa.Table, rule: _Rule):
         rows = rows.sort_by("doc_id")
-        super().__init__(rows, rule)
-        self.ids = rows["doc_id"].to_numpy()
+        self.rule, self.ids, self.sizes = rule, rows["doc_id"].to_numpy(), rows["n_shingles"].to_numpy()
         self.sets = [np.frombuffer(packed, np.uint64) for packed in rows["shingles"].to_pylist()]
+        left, right, is_possible = _candidates(rows, rule)
+        self.candidates = [(one, right[chosen]) for one, chosen in zip(left, is_possible) if chosen.any()]
 
     def linked(self, one: int, others: np.ndarray) -> np.ndarray:
-        possible = self.possible(one, others) if len(others) else others
-        if not len(possible):
-            return possible
-        shared = overlaps(self.sets[one], [self.sets[other] for other in possible])
-        return possible[self.rule.links(shared, self.sizes[one] + self.sizes[possible])]
-
-
-def _screen(rows: pa.Table, rule: _Rule) -> pa.Table:
-    """The members of a tile that may have a link in it."""
-    tile, is_suspect = _Tile(rows, rule), np.zeros(len(rows), bool)
-    for one, others in tile.comparisons():
-        possible = tile.possible(one, others[~is_suspect[others]] if is_suspect[one] else others)
-        is_suspect[possible] = True
-        is_suspect[one] |= len(possible) > 0
-    return rows.select(_PLACEMENT).filter(is_suspect)
+        if not len(others):
+            return others
+        shared = overlaps(self.sets[one], [self.sets[other] for other in others])
+        return others[self.rule.links(shared, self.sizes[one] + self.sizes[others])]
 
 
 def _spanning_links(tile: _LoadedTile) -> pa.Table:
-    """Each member of a tile with the least one that it is connected with. Connected members are not compared."""
+    """Each member of a tile with the least one that it is connected with. Connected members are not intersected."""
     least = np.arange(len(tile.ids))
-    for one, others in tile.comparisons():
+    for one, others in tile.candidates:
         linked = tile.linked(one, others[least[others] != least[one]])
         if len(linked):
             joined = least[np.append(linked, one)]
@@ -179,7 +167,7 @@ def _spanning_links(tile: _LoadedTile) -> pa.Table:
 
 
 def _all_links(tile: _LoadedTile) -> pa.Table:
-    pairs = [(one, other) for one, others in tile.comparisons() for other in tile.linked(one, others)]
+    pairs = [(one, other) for one, others in tile.candidates for other in tile.linked(one, others)]
     one, other = np.sort(tile.ids[np.array(pairs, np.int64).reshape(-1, 2)]).T
     return pa.table({"one": one, "other": other}).filter(one != other)
 
@@ -238,7 +226,7 @@ def jaccard_components(
     """
     rule, texts = _Rule.of(width, threshold), docs.select(F.col("doc_id").cast("long"), whole_text())
     signatures = _signatures(texts, rule)
-    links = _connecting_links(_buckets(signatures, rule), texts, rule, slice_shingles)
+    links = _connecting_links(_buckets(signatures, rule, slice_shingles), texts, rule, slice_shingles)
     nodes = signatures.selectExpr("doc_id", "n_shingles", "original AS node")
     return connected_components(nodes, links).selectExpr("doc_id", "n_shingles", "component AS component_id")
 
@@ -253,5 +241,5 @@ def jaccard_pairs(
     """
     rule, texts = _Rule.of(width, threshold), docs.select(F.col("doc_id").cast("long"), whole_text())
     signatures = _signatures(texts, rule)
-    tiles = deal_tiles(_buckets(signatures, rule), ["leader"], "doc_id", slice_shingles)
+    tiles = deal_tiles(_buckets(signatures, rule, slice_shingles), ["leader"], "doc_id", slice_shingles)
     return _links_in(tiles, texts, rule, _all_links).distinct(), signatures.select("doc_id", "original")

@@ -63,14 +63,17 @@ def stack_bitmaps(bitmaps: list[bytes]) -> np.ndarray:
     return np.stack([np.bitwise_xor.reduce(np.frombuffer(bits, np.uint64).reshape(-1, words)) for bits in bitmaps])
 
 
-def overlap_bounds(bitmaps: np.ndarray, sizes: np.ndarray, one: int, others: np.ndarray) -> np.ndarray:
-    """The most shingles that the set ``one`` can share with each of the ``others``.
+def overlap_bounds(bitmaps: np.ndarray, sizes: np.ndarray, left: np.ndarray, right: np.ndarray) -> np.ndarray:
+    """The most shingles that each of the sets ``left`` can share with each of the sets ``right``.
 
     Every bit in which two bitmaps differ was flipped by a shingle that only one of the sets has. See Sandes, Teodoro
     and Melo, "Bitmap Filter: Speeding up Exact Set Similarity Joins with Bitwise Operations" (2020).
     """
-    differing = np.bitwise_count(bitmaps[others] ^ bitmaps[one]).sum(1, dtype=np.int64)
-    return np.minimum((sizes[one] + sizes[others] - differing) // 2, np.minimum(sizes[one], sizes[others]))
+    others, differing = bitmaps[right], np.empty((len(left), len(right)), np.int64)
+    for row, one in enumerate(bitmaps[left]):
+        np.bitwise_count(others ^ one).sum(1, out=differing[row])
+    own = sizes[left, None]
+    return np.minimum((own + sizes[right] - differing) // 2, np.minimum(own, sizes[right]))
 
 
 def overlaps(one: np.ndarray, others: list[np.ndarray]) -> np.ndarray:

@@ -50,7 +50,7 @@ def _families() -> list[tuple]:
 
 
 @pytest.mark.parametrize(
-    ("width", "percent", "slice_shingles"), [(3, 90, SLICE_SHINGLES), (3, 90, 4_000), (5, 80, 4_000), (1, 50, 30_000)]
+    ("width", "percent", "slice_shingles"), [(3, 90, SLICE_SHINGLES), (3, 90, 800), (5, 80, 800), (1, 50, 6_000)]
 )
 def test_components_equal_those_of_all_pairs_however_buckets_are_sliced(spark, width, percent, slice_shingles):
     found = jaccard_components(documents(spark, _families()), width, percent / 100, slice_shingles)
@@ -62,7 +62,7 @@ def test_pairs_of_originals_and_their_copies_are_all_links(spark):
     sets = {doc_id: _shingles(text, 3) for doc_id, text in _families()}
     originals = {doc_id: min(n for n in sets if sets[n] == own) if own else doc_id for doc_id, own in sets.items()}
 
-    pairs, members = jaccard_pairs(documents(spark, _families()), 3, 0.9, slice_shingles=8_000)
+    pairs, members = jaccard_pairs(documents(spark, _families()), 3, 0.9, slice_shingles=1_500)
 
     assert_same_rows(members, list(originals.items()))
     assert_same_rows(pairs, _links({doc_id: sets[doc_id] for doc_id in originals.values()}, 90))
@@ -88,16 +88,16 @@ def test_bit_counts_never_understate_an_overlap(sets):
     exact = overlaps(arrays[0], arrays)
 
     assert exact.tolist() == [len(sets[0] & own) for own in sets]
-    assert (overlap_bounds(bitmaps, sizes, 0, np.arange(len(sets))) >= exact).all()
+    assert (overlap_bounds(bitmaps, sizes, np.array([0]), np.arange(len(sets))) >= exact).all()
 
 
 @pytest.mark.parametrize("size", [30, 3_000, 300_000])
 def test_bit_counts_rule_out_half_equal_sets_of_any_size(size):
     sets = [mix(np.arange(start, start + size, dtype=np.uint64)) for start in (0, size // 2)]
 
-    [bound] = overlap_bounds(stack_bitmaps([bitmap(own) for own in sets]), np.array([size, size]), 0, np.array([1]))
+    bounds = overlap_bounds(stack_bitmaps([bitmap(own) for own in sets]), np.array([size, size]), [0], [1])
 
-    assert bound < 0.75 * size
+    assert bounds.item() < 0.75 * size
 
 
 def test_a_group_with_a_third_of_all_rows_is_cut_into_bounded_tiles(spark):
