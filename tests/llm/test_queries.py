@@ -12,12 +12,11 @@ from sentencepiece import SentencePieceProcessor
 from tokenizers import Tokenizer
 
 from ratebook.llm import queries, statements
+from ratebook.llm.__main__ import QUERIES, main
 from ratebook.llm.corpus import tokenizer_file
 from tests.compare import assert_same_rows, assert_scalable_plan
 from tests.tables import read_rows
 
-QUERIES = {name: query for name, query in vars(queries).items() if name.startswith("run_")}
-
 
 def _run_sql(data_dir: str, statement: str):
     with duckdb.connect() as connection:
@@ -34,7 +33,9 @@ def test_empty_tables_give_no_rows(spark, sample_dir, tmp_path, name):
     for table in ("documents", "embeddings", "pages", "labels"):
         pq.write_table(pq.read_schema(f"{sample_dir}/{table}.parquet").empty_table(), tmp_path / f"{table}.parquet")
 
-    assert QUERIES[name](spark, str(tmp_path)).collect() == []
+    main([name, "--tables", str(tmp_path), "--output", str(tmp_path)])
+
+    assert spark.read.parquet(str(tmp_path / "result")).isEmpty()
 
 
 def test_quality_agrees_with_its_sql_and_with_labels_that_it_never_saw(spark, sample_dir):
