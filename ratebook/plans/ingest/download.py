@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from ratebook.errors import DownloadError
 from ratebook.layout import RELEASE_KEY
 from ratebook.operators.reshape import union_by_name
-from ratebook.sinks import LARGE_VALUES, overwrite_parquet, replace_partitions
+from ratebook.sinks import LARGE_VALUES, replace_partitions
 from ratebook.sources.pages import archive_links
 from ratebook.sources.tables import TableFolder
 from ratebook.sources.web import REQUEST_KEY, RecordedSites, Transport
@@ -43,8 +43,7 @@ def _fetch_whole_releases(requests: DataFrame, transport: Transport) -> Download
     releases, fetched = [], []
     for attempt in range(1, TRIES + 1):
         answers = transport.answer(requests.select(REQUEST_KEY).distinct(), attempt)
-        answers = answers.withColumn("stored_at", F.current_timestamp())
-        answers = overwrite_parquet(answers, new_folder(requests.sparkSession, "answers"), options=LARGE_VALUES)
+        answers = stage(answers.withColumn("stored_at", F.current_timestamp()), "answers", LARGE_VALUES)
         errors = answers.where("error IS NOT NULL").selectExpr(*REQUEST_KEY, "url || ': ' || error AS error")
         outcomes = requests.join(errors, REQUEST_KEY, "left").groupBy(RELEASE_KEY).agg(F.min("error").alias("error"))
         outcomes = stage(outcomes.withColumn("tries", F.lit(attempt)), "tries")

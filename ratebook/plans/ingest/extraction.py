@@ -16,7 +16,7 @@ from ratebook.sinks import LARGE_VALUES, overwrite_parquet
 from ratebook.sources.archives import BLOCK_KEY, unpack
 from ratebook.sources.csv_blocks import may_hold_sql
 from ratebook.sources.tables import TableFolder
-from ratebook.workspace import new_folder
+from ratebook.workspace import new_folder, stage
 
 logger = logging.getLogger(__name__)
 
@@ -68,7 +68,7 @@ def stage_files(objects: DataFrame, file_names: Collection[str], wanted_value: s
     if wanted_value is not None:
         is_needed = F.expr(may_hold_sql("STRING(content)", wanted_value))
         blocks = blocks.withColumn("content", F.when(is_needed, F.col("content")))
-    return overwrite_parquet(blocks, new_folder(objects.sparkSession, "unpacked"), options=LARGE_VALUES)
+    return stage(blocks, "unpacked", LARGE_VALUES)
 
 
 def is_document() -> Column:

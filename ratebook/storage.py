@@ -1,5 +1,7 @@
 """Questions about paths, answered by the same file systems that Spark reads and writes through."""
 
+import uuid
+
 from pyspark.sql import SparkSession
 
 from ratebook.errors import MissingFileError
@@ -57,6 +59,15 @@ def touch(spark: SparkSession, path: str) -> None:
     file_system.createNewFile(location)
 
 
+def make_scratch_folder(spark: SparkSession, parent: str, label: str) -> str:
+    """Create a folder of a new name below ``parent``, which is removed again when the application ends."""
+    folder = f"{parent}/{label}-{uuid.uuid4().hex}"
+    file_system, location = _locate(spark, folder)
+    file_system.mkdirs(location)
+    file_system.deleteOnExit(location)
+    return folder
+
+
 def committed_parts(spark: SparkSession, folder: str, label: str) -> list[int]:
     """The numbers N, ascending, of the subfolders ``label=N`` that Spark finished writing."""
     file_system, markers = _locate(spark, f"{folder}/{label}=*/_SUCCESS")

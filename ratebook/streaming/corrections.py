@@ -11,7 +11,7 @@ from ratebook.layout import RECORD_KEY
 from ratebook.plans.corrections.merge import IS_DELETE, IS_UPSERT, latest_updates
 from ratebook.sources.tables import SCHEMAS, TableFolder
 from ratebook.streaming.keyed_table import KeyedTable, start_batches
-from ratebook.workspace import new_folder, stage
+from ratebook.workspace import new_folder
 
 _MICROS_PER_MINUTE = 60_000_000
 _MINUTES_PER_DAY = 24 * 60
@@ -57,7 +57,7 @@ class CurrentTotals:
         return self.totals.read()
 
     def _record(self, changed: DataFrame, batch_id: int) -> None:
-        changed = stage(changed, "changed-keys")
+        changed = self.latest.upsert(changed, batch_id)
         signed = changed.withColumn("sign", F.lit(1))
         if batch_id > 0:
             signed = signed.unionByName(self.latest.read(batch_id, keys_of=changed).withColumn("sign", F.lit(-1)))
@@ -68,7 +68,6 @@ class CurrentTotals:
             sum_or_zero(live_deaths).alias("deaths"),
         )
         self.totals.add(differences, batch_id, self._add_up)
-        self.latest.upsert(changed, batch_id)
 
     def _add_up(self, totals: DataFrame) -> DataFrame:
         return totals.groupBy(*self._GROUP).agg(*sums(["live_keys", "deleted_keys", "deaths"]))

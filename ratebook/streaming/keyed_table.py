@@ -52,13 +52,13 @@ class KeyedTable:
     schema: str
     snapshot_every: int = 32
 
-    def upsert(self, changed: DataFrame, batch_id: int) -> None:
-        """Record the new values of the keys in ``changed``."""
+    def upsert(self, changed: DataFrame, batch_id: int) -> DataFrame:
+        """Record the new values of the keys in ``changed``, and return the rows that this batch saved."""
         rows = conform(changed, StructType.fromDDL(self.schema))
         if batch_id > 0 and batch_id % self.snapshot_every == 0:
             earlier = self.read(before=batch_id).withColumn("batch", F.lit(batch_id - 1))
             rows = self._newest(rows.withColumn("batch", F.lit(batch_id)).unionByName(earlier))
-        overwrite_parquet(rows, f"{self.folder}/batch={batch_id}")
+        return overwrite_parquet(rows, f"{self.folder}/batch={batch_id}")
 
     def add(self, increments: DataFrame, batch_id: int, combine: Callable[[DataFrame], DataFrame]) -> None:
         """Record the keys in ``increments``, each with its earlier row and its increment reduced by ``combine``."""

@@ -1,7 +1,7 @@
 """Folders and intermediate results on the storage that all executors share.
 
 Everything lies below the folder named by ``spark.checkpoint.dir``, so it outlives a lost executor.
-Nothing here is ever deleted by the library: give that folder an expiry rule.
+Staged tables are removed when the application ends. Results and checkpoints stay: give the folder an expiry rule.
 """
 
 import tempfile
@@ -11,6 +11,8 @@ from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
+from ratebook.storage import make_scratch_folder
+
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 _PARTITION_SETTINGS = ("spark.sql.shuffle.partitions", "spark.sql.adaptive.coalescePartitions.initialPartitionNum")
 
@@ -39,11 +41,11 @@ def checkpoint(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
-def stage(rows: DataFrame, label: str) -> DataFrame:
+def stage(rows: DataFrame, label: str, options: Mapping[str, str] | None = None) -> DataFrame:
     """Compute ``rows`` once as a Parquet table, so that later scans can prune columns and know its size."""
     spark = rows.sparkSession
-    folder = new_folder(spark, label)
-    rows.write.parquet(folder)
+    folder = f"{make_scratch_folder(spark, shared_folder(spark), label)}/rows"
+    rows.write.options(**(options or {})).parquet(folder)
     return spark.read.schema(rows.schema).parquet(folder)
 
 
