@@ -1,7 +1,8 @@
 """Near duplicates among embeddings: candidates from an inverted multi-index, verified by their exact cosine.
 
-A vector is a host in its own cell and a guest in the nearest others. It visits only cells with a greater number than
-its own, so that every pair is met at most once and links can be counted without being listed.
+A vector is at home in its own cell and meets those at home in the nearest others. It visits only cells numbered above
+its own, so that every pair is met at most once and links can be counted without being listed. The tight core
+of a crowded cell is linked by the triangle inequality, so a mass of near copies is never compared pair by pair.
 """
 
 import math
@@ -15,17 +16,19 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from ratebook.functions.wide import named
 from ratebook.llm.batches import offsets_of
 from ratebook.llm.multi_index import MultiIndex, fit_multi_index, normalise
 from ratebook.llm.tiles import by_tile, deal_tiles, sides
 from ratebook.operators.graphs import connected_components
-from ratebook.operators.joins import Lookup
-from ratebook.workspace import stage
+from ratebook.operators.joins import Lookup, join_groups
+from ratebook.workspace import checkpoint, stage
 
 _CELL_KEYS = ["label", "width", "cell"]
 _CENTROID_RANGE = (4, 1024)
 _SAMPLE_ROWS_PER_CENTROID = 256
 _ROWS_AT_ONCE = 1024
+_ROUNDING_MARGIN = 1e-9
 _IS_COMPARABLE = """vec_id IS NOT NULL AND label IS NOT NULL AND EXISTS(embedding, x -> x <> 0)
     AND FORALL(embedding, x -> x IS NOT NULL AND ABS(x) < DOUBLE('inf'))"""
 _FINGERPRINT = "ARRAY(XXHASH64(label, embedding), XXHASH64(1, embedding, label))"
@@ -77,6 +80,8 @@ def _verify(tile: pa.Table, threshold: float) -> pa.Table:
     tile = tile.sort_by("node")
     vectors, copies = _unit_rows(tile["embedding"], tile["width"][0].as_py()), tile["copies"].to_numpy()
     left, right, is_due = sides(tile)
+    is_at_home = tile["is_at_home"].to_numpy()
+    is_due &= is_at_home[left, None] | is_at_home[right]
     in_left, in_right = np.nonzero(is_due & (vectors[left] @ vectors[right].T >= threshold))
     one, other = left[in_left], right[in_right]
     links = (np.bincount(one, copies[other], len(tile)) + np.bincount(other, copies[one], len(tile))).astype(np.int64)
@@ -84,6 +89,47 @@ def _verify(tile: pa.Table, threshold: float) -> pa.Table:
     return pa.table({"point": tile["point"], "one": tile["node"], "other": reached, "links": links}).filter(links > 0)
 
 
+def _dot(one: str, other: str) -> str:
+    return f"AGGREGATE(ZIP_WITH({one}, {other}, (x, y) -> DOUBLE(x) * y), 0D, (total, product) -> total + product)"
+
+
+def _mark_cores(visits: DataFrame, threshold: float, crowd: int) -> DataFrame:
+    """Add ``in_core``: whether a vector is within half the linking angle of its cell's centre; null without a crowd.
+
+    Any centre is correct. The member with the least hash is taken, which most likely belongs to the largest mass.
+    """
+    homes = visits.where("is_at_home")
+    cells = homes.groupBy(_CELL_KEYS).agg(F.count("*").alias("size"), F.expr("MIN_BY(point, fingerprint[0]) AS point"))
+    chosen = cells.where(F.col("size") > crowd).select("point")
+    centres = checkpoint(homes.join(chosen, "point", "left_semi").selectExpr(*_CELL_KEYS, "embedding AS centre"))
+    least_cosine = math.sqrt((1 + threshold) / 2) + _ROUNDING_MARGIN
+    lengths = f"SQRT({_dot('embedding', 'embedding')}) * SQRT({_dot('centre', 'centre')})"
+    is_measurable = " AND ".join(f"{_dot(name, name)} BETWEEN 1e-100 AND 1e100" for name in ("embedding", "centre"))
+    in_core = f"{is_measurable} AND {_dot('embedding', 'centre')} >= {least_cosine}D * {lengths}"
+    marked = Lookup(centres, _CELL_KEYS).join(visits, "left")
+    return marked.withColumn("in_core", F.expr(f"IF(centre IS NULL, NULL, {in_core})")).drop("centre", "fingerprint")
+
+
+def _core_links(core: DataFrame) -> DataFrame:
+    """What :func:`_verify` would find within each core, from sums: its pairs all link."""
+    sums = {"in_all": "SUM(copies)", "at_home": "SUM(IF(is_at_home, copies, 0))", "other": "MIN(node)"}
+    totals = core.groupBy(_CELL_KEYS).agg(*named(sums))
+    links = "IF(is_at_home, in_all - copies, at_home) AS links"
+    return join_groups(core, totals, _CELL_KEYS).selectExpr("point", "node AS one", "other", links)
+
+
+def _find_links(indexed: DataFrame, threshold: float, slice_rows: int) -> DataFrame:
+    """Rows of a ``point``, some of its ``links``, and two ids ``one`` and ``other`` that these connect."""
+    visits = indexed.select("*", F.posexplode("cells").alias("probe", "cell")).selectExpr(
+        *_CELL_KEYS, "point", "node", "copies", "fingerprint", "embedding", "probe = 0 AS is_at_home", "1 AS weight"
+    )
+    visits = _mark_cores(visits, threshold, slice_rows)
+    members = visits.withColumn("is_guest", F.expr("COALESCE(in_core, NOT is_at_home)"))
+    tiles = by_tile(deal_tiles(members, _CELL_KEYS, "point", slice_rows), _CELL_KEYS)
+    verified = tiles.applyInArrow(lambda tile: _verify(tile, threshold), "point long, one long, other long, links long")
+    return stage(verified.union(_core_links(visits.where("in_core"))), "vector-links")
+
+
 def near_duplicates(
     embeddings: DataFrame,
     threshold: float = 0.93,
@@ -115,12 +161,7 @@ def near_duplicates(
     index = _fit_index(points, threshold, target_recall, cell_rows, sample_rows)
     schema = StructType([*points.schema, *StructType.fromDDL("cells array<long>")])
     indexed = stage(points.mapInArrow(partial(_add_cells, index), schema), "indexed-vectors")
-    visits = indexed.select("*", F.posexplode("cells").alias("probe", "cell")).selectExpr(
-        *_CELL_KEYS, "point", "node", "copies", "embedding", "probe > 0 AS is_guest", "1 AS weight"
-    )
-    tiles = by_tile(deal_tiles(visits, _CELL_KEYS, "point", slice_rows), _CELL_KEYS)
-    found = tiles.applyInArrow(lambda tile: _verify(tile, threshold), "point long, one long, other long, links long")
-    found = stage(found, "vector-links")
+    found = _find_links(indexed, threshold, slice_rows)
 
     counted = points.join(found.groupBy("point").agg(F.sum("links").alias("links")), "point", "left")
     linked = counted.selectExpr("fingerprint", "node", "COALESCE(links, 0) + copies - 1 AS n_links")

@@ -74,6 +74,18 @@ def _codebook(points: np.ndarray, size: int, random: np.random.Generator) -> np.
     return centroids
 
 
+def _without_near_copies(sample: np.ndarray, cosine: float) -> np.ndarray:
+    """The vectors that reach ``cosine`` with no earlier one.
+
+    Trained on a mass of near copies, the codebooks would scatter it over many cells, which must then all be probed.
+    """
+    rough, is_first = sample.astype(np.float32), []
+    for start in range(0, len(sample), 256):
+        is_near = rough[start : start + 256] @ rough[: start + 256].T >= cosine
+        is_first.append(~np.tril(is_near, start - 1).any(1))
+    return sample[np.concatenate(is_first)]
+
+
 def _hardest_pairs(sample: np.ndarray, cosine: float, random: np.random.Generator) -> tuple[np.ndarray, np.ndarray]:
     """Sample vectors, each with a partner at exactly ``cosine``, turned in a direction in which the sample varies."""
     vectors, towards = (sample[random.integers(len(sample), size=_TRIAL_PAIRS)] for _ in range(2))
@@ -86,7 +98,7 @@ def fit_multi_index(sample: np.ndarray, centroids: int, cosine: float, target_re
     """Train both codebooks, then traverse until ``target_recall`` of the pairs that barely reach ``cosine`` is met."""
     if centroids == 1 or sample.shape[1] < 2 or not len(sample):
         return MultiIndex(np.zeros((1, 0)), np.zeros((1, sample.shape[1])))
-    random = np.random.default_rng(0)
+    random, sample = np.random.default_rng(0), _without_near_copies(sample, cosine)
     index = MultiIndex(*(_codebook(half, centroids, random) for half in np.hsplit(sample, [sample.shape[1] // 2])))
     vectors, partners = _hardest_pairs(sample, cosine, random)
     wanted, found, probes = index.nearest_cells(partners)[:, 0], 0, 0

@@ -3,8 +3,10 @@
 import numpy as np
 import pytest
 
+from ratebook.llm import embedding_dedup
 from ratebook.llm.embedding_dedup import measure_recall, near_duplicates
 from ratebook.llm.multi_index import fit_multi_index, normalise
+from ratebook.llm.tiles import by_tile
 from tests.compare import assert_same_rows
 from tests.llm.corpora import least_reachable, with_clashing_columns
 
@@ -48,6 +50,27 @@ def test_crowds_and_copies_get_the_links_of_all_pairs_however_they_are_tiled(spa
     assert_same_rows(near_duplicates(_embeddings(spark, rows), **settings), _all_pairs(vectors, labels))
 
 
+def test_the_core_of_a_crowd_and_its_fringe_get_the_links_of_all_pairs(spark):
+    chance = np.random.default_rng(20)
+    centre = normalise(chance.normal(size=(1, 8)))
+    cosines = np.concatenate([chance.uniform(0.999, 1, 150), chance.uniform(0.85, 1, 100)])
+    vectors = _turned(centre[[0] * 250], cosines, chance) * 10.0 ** chance.choice([-170, 0, 0, 0, 0, 3, 170], (250, 1))
+    embeddings = _embeddings(spark, [(n, 0, vector) for n, vector in enumerate(vectors.tolist())])
+
+    assert_same_rows(near_duplicates(embeddings, target_recall=1, slice_rows=40), _all_pairs(vectors, np.zeros(250)))
+
+
+def test_a_third_of_all_rows_as_near_copies_is_counted_without_comparing_its_pairs(spark, monkeypatch):
+    vector = "TRANSFORM(SEQUENCE(1, 32), axis -> IF(id % 3 = 0, 1, 0) + HASH(id, axis) / 1e11) AS embedding"
+    dealt = []
+    monkeypatch.setattr(embedding_dedup, "by_tile", lambda rows, keys: dealt.append(rows) or by_tile(rows, keys))
+
+    found = near_duplicates(spark.range(15_000).selectExpr("id AS vec_id", "0 AS label", vector))
+
+    assert_same_rows(found.where("n_links > 0").groupBy("n_links", "component_id").count(), [(4_999, 0, 5_000)])
+    assert dealt[0].where("node % 3 = 0 AND NOT is_guest").isEmpty()
+
+
 def test_pairs_at_the_threshold_are_recalled_and_none_below_it_is_linked(spark):
     chance = np.random.default_rng(9)
     firsts, cosines = normalise(chance.normal(size=(2_000, 64))), chance.uniform(0.92, 0.94, 2_000)
