@@ -126,20 +126,29 @@ def _row_bytes(rows: DataFrame) -> Column:
 
 
 def matched_pairs(
-    left: DataFrame, right: DataFrame, keys: Sequence[str], broadcast_bytes: int = BROADCAST_BYTES
+    left: DataFrame,
+    right: DataFrame,
+    keys: Sequence[str],
+    broadcast_bytes: int = BROADCAST_BYTES,
+    gather_by: Sequence[str] = (),
 ) -> DataFrame | None:
     """The inner join of a large ``left`` side with ``right``, or None if it has no row.
 
     If ``right`` measures small and repeats no key often, it is broadcast and ``left`` is not shuffled at all.
-    Otherwise the sides meet in a :func:`balanced_join`.
+    Otherwise the sides meet in a :func:`balanced_join`. ``gather_by`` names columns of ``left`` whose equal values
+    should end up in few tasks, as a partitioned write wants them; that takes one shuffle more.
     """
+
+    def gathered(rows: DataFrame) -> DataFrame:
+        return rows.hint("rebalance", *gather_by) if gather_by else rows
+
     per_key = right.groupBy(*keys).agg(F.count("*").alias("repeats"), F.sum(_row_bytes(right)).alias("size"))
     fan_out, size = per_key.selectExpr("COALESCE(MAX(repeats), 0)", "COALESCE(SUM(size), 0)").first()
     if size <= broadcast_bytes and fan_out <= BROADCAST_FAN_OUT:
-        pairs = join_groups(left, F.broadcast(right), keys)
-        return None if pairs.isEmpty() else pairs
+        is_empty = join_groups(left, F.broadcast(right), keys).isEmpty()
+        return None if is_empty else join_groups(gathered(left), F.broadcast(right), keys)
     sizes = checkpoint(key_sizes(left, right, keys))
-    return balanced_join(left, right, keys, sizes=sizes) if count_pairs(sizes) else None
+    return gathered(balanced_join(left, right, keys, sizes=sizes)) if count_pairs(sizes) else None
 
 
 class Lookup:

@@ -13,7 +13,7 @@ from ratebook.functions.causes import dotted_code
 from ratebook.functions.cells import lenient_year
 from ratebook.operators.joins import Lookup
 from ratebook.operators.pruning import covering_ranges
-from ratebook.plans.corrections.merge import latest_updates, merge_updates
+from ratebook.plans.corrections.merge import apply_latest, latest_updates
 from ratebook.plans.pipeline.paired_sums import ALL_COUNTRIES_SCHEMA, death_percentage_all_countries
 from ratebook.sinks import overwrite_parquet
 from ratebook.sources.tables import SourceTables, TableFolder
@@ -93,7 +93,8 @@ class IncrementalPercentages:
         units = arrived.withColumns({"table_year": lenient_year(), "cause_code": dotted_code()}).select(*_UNIT)
         units = self._save("replaced", load, units.distinct())
         touched = Touched(units, self._open("spellings", [0], _SPELLINGS_SCHEMA))
-        rows = self._recompute(touched, corrections)
+        latest = checkpoint(latest_updates(touched.deaths(corrections))) if earlier else arrived
+        rows = self._recompute(touched, latest)
         if is_snapshot:
             untouched = touched.units.join(self.read().withColumn("table_year", F.col("year")), "left_anti")
             rows = rows.unionByName(untouched.drop("table_year"))
@@ -110,9 +111,9 @@ class IncrementalPercentages:
             rows = newest.join(rows, "left").where(f"load = COALESCE(newest, {snapshot})")
         return rows.select(*ALL_COUNTRIES_SCHEMA.names)
 
-    def _recompute(self, touched: Touched, corrections: DataFrame) -> DataFrame:
+    def _recompute(self, touched: Touched, latest: DataFrame) -> DataFrame:
         deaths = touched.deaths(self.sources.deaths)
-        merged = merge_updates(deaths.where("icd_code = 10"), touched.deaths(corrections))
+        merged = apply_latest(deaths.where("icd_code = 10"), latest)
         corrected = self.sources._replace(
             deaths=merged.unionByName(deaths.where("icd_code <> 10"), allowMissingColumns=True),
             population=touched.population(self.sources.population),

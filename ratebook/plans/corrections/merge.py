@@ -37,7 +37,11 @@ def merge_updates(deaths: DataFrame, updates: DataFrame) -> DataFrame:
 
     ``update_id`` names the upsert that a row comes from and is null in untouched rows.
     """
-    latest = stage(latest_updates(updates), "latest-updates")
+    return apply_latest(deaths, stage(latest_updates(updates), "latest-updates"))
+
+
+def apply_latest(deaths: DataFrame, latest: DataFrame) -> DataFrame:
+    """:func:`merge_updates` for a caller that has saved the :func:`latest_updates` already."""
     untouched = Lookup(latest.select(*RECORD_KEY), RECORD_KEY).join(deaths, "left_anti")
     replacements = latest.where(IS_UPSERT).selectExpr(*DEATHS_COLUMNS, "update_id")
     return untouched.unionByName(replacements, allowMissingColumns=True)

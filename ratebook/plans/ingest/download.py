@@ -14,12 +14,13 @@ from ratebook.sinks import LARGE_VALUES, replace_partitions
 from ratebook.sources.pages import archive_links
 from ratebook.sources.tables import TableFolder
 from ratebook.sources.web import REQUEST_KEY, RecordedSites, Transport
-from ratebook.workspace import new_folder, stage
+from ratebook.workspace import new_folder, stage, task_count
 
 logger = logging.getLogger(__name__)
 
 TRIES = 2
 _FOLDER_PER_RELEASE = ["run_date", "site_id"]
+_LARGE_OBJECT_BYTES = 2**20
 
 
 class Downloads(NamedTuple):
@@ -97,7 +98,9 @@ def download_archives(pages: DataFrame, raw_dir: str, transport: Transport) -> D
         "COALESCE(content, X'') AS content",
         "link.file_url",
     )
-    store_releases(objects, raw_dir)
+    # A release's small objects share one file, and its large ones are written side by side.
+    own_task = F.expr(f"IF(LENGTH(content) > {_LARGE_OBJECT_BYTES}, path, NULL)")
+    store_releases(objects.repartition(task_count(pages.sparkSession), *RELEASE_KEY, own_task), raw_dir)
     releases = pages.select(RELEASE_KEY).distinct().join(tried.releases, RELEASE_KEY, "left")
     releases = stage(releases.withColumn("tries", F.coalesce("tries", F.lit(1))), "download-report")
     if failed := releases.where("error IS NOT NULL").count():

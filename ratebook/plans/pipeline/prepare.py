@@ -79,15 +79,14 @@ def prepare(
     ``calendar_year=N``, and years of any form but four digits share one folder.
     ``preview`` logs five rows from before the selection and five from after it.
     """
-    pairs = matched_pairs(*pairing_sides(selection.narrow(sources)), PAIR_KEY)
+    deaths, population = pairing_sides(selection.narrow(sources))
+    folders = ["calendar_year"] if by_year else []
+    deaths = deaths.withColumn("calendar_year", F.expr(f"IF({match_sql('year', YEAR_PATTERN)}, INT(year), NULL)"))
+    pairs = matched_pairs(deaths, population, PAIR_KEY, gather_by=folders)
     if pairs is None:
         raise EmptySelectionError(f"No deaths with population and a country name for {selection}")
-    folders = ["calendar_year"] if by_year else []
-    pairs = pairs.withColumn("calendar_year", F.expr(f"IF({match_sql('year', YEAR_PATTERN)}, INT(year), NULL)"))
     if file_count is not None:
         pairs = pairs.repartition(file_count)
-    elif by_year:
-        pairs = pairs.hint("rebalance", *folders)
     cleaned = overwrite_parquet(cleaned_rows(pairs, folders), cleaned_dir, folders).drop(*folders)
     if preview:
         log_preview(_some_joined_rows(sources, cleaned), "Joined rows")

@@ -8,27 +8,47 @@ from pyspark.sql import functions as F
 from ratebook.functions.ages import KNOWN_AGE_BANDS, band_columns
 from ratebook.functions.causes import is_single_cause
 from ratebook.functions.cells import count_of, with_calendar_year
-from ratebook.functions.wide import named
+from ratebook.functions.wide import array_of, named
 from ratebook.layout import PAIR_KEY
 from ratebook.operators.joins import Lookup, join_groups
 from ratebook.operators.ordering import scan_in_order
 from ratebook.operators.quantiles import weighted_quantiles
 from ratebook.operators.reshape import to_long
 from ratebook.sources.tables import TableFolder
-from ratebook.workspace import spread, stage
+from ratebook.workspace import checkpoint, spread, stage
 
 PERCENTILES = (50, 90, 99)
+# Beyond this many population rows in a key, it pays to pair distinct counts instead of rows.
+_MAX_PAIRED_ROWS = 16
 _STRATUM = ["year", "sex", "band"]
 _CELL_KEY = [*PAIR_KEY, "band"]
 
 
+def _positive(rows: DataFrame, *names: str) -> DataFrame:
+    """The rows whose text cells ``names`` are positive counts, with these as numbers."""
+    for name in names:
+        rows = rows.where(f"{name} <> '0'").withColumn(name, count_of(name)).where(f"{name} > 0")
+    return rows
+
+
+def _pair_rows(deaths: DataFrame, population: DataFrame) -> DataFrame:
+    """The ``deaths`` and ``pop`` in each band of every pair of rows. Rows stay wide until they have met."""
+
+    def cells(rows: DataFrame, prefix: str) -> DataFrame:
+        return rows.select(*PAIR_KEY, array_of(band_columns(prefix, KNOWN_AGE_BANDS)).alias(f"all_{prefix}"))
+
+    pairs = Lookup(cells(population, "pop"), PAIR_KEY).join(cells(deaths, "deaths"))
+    bands = pairs.select("*", F.posexplode("all_deaths").alias("place", "deaths")).selectExpr(
+        "year", "sex", f"place + {KNOWN_AGE_BANDS[0]} AS band", "deaths", "all_pop[place] AS pop", "1L AS weight"
+    )
+    return _positive(bands, "deaths", "pop")
+
+
 def _tally(rows: DataFrame, prefix: str) -> DataFrame:
     """The distinct positive counts of each key and band, with the number of rows that hold each."""
-    usable = with_calendar_year(rows.where("country IS NOT NULL AND sex IS NOT NULL"))
-    cells = to_long(usable, PAIR_KEY, "band", KNOWN_AGE_BANDS, {"text": band_columns(prefix, KNOWN_AGE_BANDS)})
-    # Texts repeat so much that they are counted first and read as numbers afterwards.
-    texts = cells.where("text <> '0'").groupBy(*_CELL_KEY, "text").agg(F.count("*").alias(f"{prefix}_rows"))
-    return stage(texts.withColumn(prefix, count_of("text")).where(f"{prefix} > 0").drop("text"), "tallies")
+    cells = to_long(rows, PAIR_KEY, "band", KNOWN_AGE_BANDS, {prefix: band_columns(prefix, KNOWN_AGE_BANDS)})
+    tallies = _positive(cells, prefix).groupBy(*_CELL_KEY, prefix).agg(F.count("*").alias(f"{prefix}_rows"))
+    return stage(tallies, "tallies")
 
 
 def _condense(tallies: DataFrame, steps: int) -> DataFrame:
@@ -42,16 +62,31 @@ def _condense(tallies: DataFrame, steps: int) -> DataFrame:
     )
 
 
+def _pair_counts(deaths: DataFrame, population: DataFrame, steps: int) -> DataFrame:
+    """What :func:`_pair_rows` gives, with equal pairs as one of greater ``weight``."""
+    residents = stage(_condense(_tally(population, "pop"), steps), "populations")
+    pairs = Lookup(residents, _CELL_KEY).join(_tally(deaths, "deaths"))
+    return pairs.selectExpr(*_STRATUM, "deaths", "pop", "deaths_rows * pop_rows AS weight")
+
+
 def approx_percentage_quantiles(deaths: DataFrame, population: DataFrame, rank_error: float = 0.0025) -> DataFrame:
     """Percentiles of the positive death percentages per year, sex and band, over all pairs of the cleaned set.
 
-    Distinct counts are paired instead of rows, weighted by how many rows hold them, and a count meets no more than
-    the inverse of ``rank_error`` populations. That can lower a rank by less than ``rank_error``, and the search for
-    the quantile can raise it by no more. Every row keeps its full weight, and every run gives the same result.
+    A count meets no more populations than the inverse of ``rank_error``. That can lower a rank by less than
+    ``rank_error``, and the search for the quantile can raise it by no more. Every row keeps its full weight, and every
+    run gives the same result. Whether a key's rows or its distinct counts are paired changes only the cost.
     """
-    residents = stage(_condense(_tally(population, "pop"), math.ceil(1 / rank_error)), "populations")
-    pairs = Lookup(residents, _CELL_KEY).join(_tally(deaths.where(is_single_cause()), "deaths"))
-    values = pairs.selectExpr(*_STRATUM, "100 * deaths / pop AS value", "deaths_rows * pop_rows AS weight")
+    steps = math.ceil(1 / rank_error)
+    has_key = "country IS NOT NULL AND sex IS NOT NULL"
+    sides = [with_calendar_year(rows.where(has_key)) for rows in (deaths.where(is_single_cause()), population)]
+    crowded_keys = checkpoint(sides[1].groupBy(PAIR_KEY).count().where(F.col("count") > min(_MAX_PAIRED_ROWS, steps)))
+    if crowded_keys.isEmpty():
+        pairs = _pair_rows(*sides)
+    else:
+        crowded = Lookup(crowded_keys, PAIR_KEY)
+        light, heavy = ([crowded.join(side, how) for side in sides] for how in ("left_anti", "left_semi"))
+        pairs = _pair_rows(*light).unionByName(_pair_counts(*heavy, steps))
+    values = stage(pairs, "paired-counts").selectExpr(*_STRATUM, "100 * deaths / pop AS value", "weight")
     return (
         weighted_quantiles(values, _STRATUM, PERCENTILES, rank_error)
         .groupBy(*_STRATUM, F.col("total").alias("value_count"))

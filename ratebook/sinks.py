@@ -49,7 +49,7 @@ def overwrite_parquet(
 
 def replace_partitions(rows: DataFrame, folder: str, partition_by: Sequence[str], options: Mapping[str, str]) -> None:
     """Replace those partitions of the Parquet table in ``folder`` that ``rows`` belong to, and keep all others."""
-    writer = rows.hint("rebalance", *partition_by).write.mode("overwrite").partitionBy(*partition_by)
+    writer = rows.write.mode("overwrite").partitionBy(*partition_by)
     writer.options(partitionOverwriteMode="dynamic", **options).parquet(folder)
 
 
