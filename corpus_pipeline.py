@@ -67,7 +67,10 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Take ``documents`` through all stages. Each is written as Parquet below the shared folder and read again."""
+    """Take ``documents`` through all stages, and return the last one's result for the caller to save.
+
+    Each stage is written as Parquet below the shared folder and read again, and lasts as long as the application.
+    """
     docs = read_table(spark, sf_dir, "documents")
     for name, step in STAGES:
         docs = stage(step(spark, docs, sf_dir), name)

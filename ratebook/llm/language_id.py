@@ -23,7 +23,7 @@ MAX_LANGUAGES = 4096
 _SLICE_BYTES = 2 * 2**20
 _TRIGRAMS_AT_ONCE = 512
 # Code points beyond 16 bits share the vectors of others, so that a trigram and a row number fit one integer.
-_LETTER_VECTORS = 2**16
+_LETTER_VECTORS = 2**16 - 1
 
 
 class Prototypes(NamedTuple):
@@ -50,7 +50,8 @@ def _spell(texts: list[str]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     present = np.flatnonzero(np.bincount(points))
     is_letter = np.array([unicodedata.category(chr(point))[0] in "LM" for point in present])
     places = np.zeros(present[-1] + 1, np.uint16)
-    alphabet, places[present] = np.unique(present % _LETTER_VECTORS * is_letter, return_inverse=True)
+    folded = np.where(is_letter, (present - 1) % _LETTER_VECTORS + 1, 0)
+    alphabet, places[present] = np.unique(folded, return_inverse=True)
     symbols = places[points]
     is_kept = (symbols | np.roll(symbols, 1)) > 0
     is_kept[offsets_of(lengths)[:-1]] = True

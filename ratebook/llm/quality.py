@@ -84,7 +84,7 @@ def judge_quality(
     whole corpus; ``fitted_on`` tells which.
 
     Null and empty texts fail the base rules, and a text that does has no distance. A null language or source is a
-    group like any other. Repeated rows each count and get the same verdict. An empty table gives no rows.
+    group like any other. Repeated rows each count and are judged alike. An empty table gives no rows.
     """
     keyed = docs.select(
         F.struct(*carry).alias("carried"), "text", F.expr("ARRAY(STRING(lang), STRING(source)) AS peers")

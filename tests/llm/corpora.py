@@ -24,9 +24,9 @@ ODD_TEXTS = [
     "line\r\nline\r\n\n \nline\nline",
     "a▁ ▁▁b ▁",
     "<s> </s> <unk> <0x41> <|endoftext|>x <|startoftext|>",
-    "nul\x00 separators\x1c\x1f\x85\xa0 　 between",
-    "é ́ İSTANBUL ΟΔΟΣ straße it's ﬁn",
-    "漢字かな 🙂👩‍👩‍👧 \U00010348 �",
+    "nul\x00 separators\x1c\x1f\x85\xa0\u2028\u3000 between",
+    "e\u0301 \u0301 İSTANBUL ΟΔΟΣ straße it's ﬁn",
+    "漢字かな 🙂👩\u200d👩\u200d👧 \U00010348 �",
     "12 345 ... #*$%&|<>",
     " " * 70 + "x" * 5_000,
     "again and " * 400,

@@ -15,7 +15,7 @@ from tests.llm.corpora import ODD_TEXTS, SYLLABLES, documents, odd_rows, prose
 
 def _profile(text: str, dimensions: int) -> np.ndarray:
     def vector(letter: str) -> np.ndarray:
-        code = 0 if letter == " " else ord(letter) % 2**16
+        code = 0 if letter == " " else (ord(letter) - 1) % 65_535 + 1
         return 1 - 2 * np.unpackbits(letter_bits(np.array([code]), dimensions)).astype(int)
 
     letters = "".join(char if unicodedata.category(char)[0] in "LM" else " " for char in text.lower())
@@ -52,7 +52,7 @@ def test_unseen_texts_get_their_language_despite_wrong_labels_and_one_dominant_l
 
 def test_texts_without_letters_are_undetermined_and_ties_go_to_the_first_language(spark):
     tied = [(1, "the same words", "yy"), (2, "the same words", "xx"), (3, "123", "no letters"), (4, None, "no text")]
-    rows = [*odd_rows(), (99, "́")]
+    rows = [*odd_rows(), (98, "\U00020000"), (99, "\u0301")]
 
     prototypes = learn_prototypes(documents(spark, tied))
     found = identify_languages(documents(spark, rows), prototypes)

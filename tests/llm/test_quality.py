@@ -92,7 +92,7 @@ def test_the_base_rules_hold_at_their_limits_and_identical_rows_fit(spark, disti
     assert_same_rows(judged.selectExpr("base_failed", "kept", "distance IS NULL"), [(fails, not fails, fails)] * 3)
 
 
-def test_every_odd_row_gets_a_verdict(spark):
+def test_every_odd_row_gets_a_decision(spark):
     judged = judge_quality(documents(spark, odd_rows())).collect()
 
     assert len(judged) == len(odd_rows())

@@ -6,6 +6,8 @@ import zlib
 import duckdb
 import numpy as np
 import pandas as pd
+import pyarrow as pa
+import pyarrow.compute as pc
 import pyarrow.parquet as pq
 import pytest
 from sentencepiece import SentencePieceProcessor
@@ -14,9 +16,12 @@ from tokenizers import Tokenizer
 from ratebook.llm import queries, statements
 from ratebook.llm.__main__ import QUERIES, main
 from ratebook.llm.corpus import tokenizer_file
+from ratebook.operators.joins import Lookup
 from tests.compare import assert_same_rows, assert_scalable_plan
 from tests.tables import read_rows
 
+TABLES = ("documents", "embeddings", "pages", "labels")
+
 
 def _run_sql(data_dir: str, statement: str):
     with duckdb.connect() as connection:
@@ -28,9 +33,20 @@ def _beside(result, data_dir: str, table: str) -> pd.DataFrame:
     return result.toArrow().to_pandas().merge(pd.read_parquet(f"{data_dir}/{table}.parquet"), validate="one_to_one")
 
 
+@pytest.fixture(scope="module")
+def copies_dir(sample_dir, tmp_path_factory) -> str:
+    """Some rows of the sample tables, each with a copy under another id."""
+    folder = tmp_path_factory.mktemp("copies")
+    for table in TABLES:
+        rows = pq.read_table(f"{sample_dir}/{table}.parquet").slice(0, 150)
+        copies = rows.set_column(0, rows.field(0), pc.add(rows[0], 10**6))
+        pq.write_table(pa.concat_tables([rows, copies]), folder / f"{table}.parquet")
+    return str(folder)
+
+
 @pytest.mark.parametrize("name", QUERIES)
 def test_empty_tables_give_no_rows(spark, sample_dir, tmp_path, name):
-    for table in ("documents", "embeddings", "pages", "labels"):
+    for table in TABLES:
         pq.write_table(pq.read_schema(f"{sample_dir}/{table}.parquet").empty_table(), tmp_path / f"{table}.parquet")
 
     main([name, "--tables", str(tmp_path), "--output", str(tmp_path)])
@@ -38,6 +54,16 @@ def test_empty_tables_give_no_rows(spark, sample_dir, tmp_path, name):
     assert spark.read.parquet(str(tmp_path / "result")).isEmpty()
 
 
+@pytest.mark.parametrize(
+    "name", ["quality_outliers", "warc_round_trip", "embedding_duplicates", "cross_entropy_scores", "jaccard_groups"]
+)
+def test_results_are_the_same_where_no_table_is_small_enough_to_broadcast(spark, copies_dir, monkeypatch, name):
+    expected = QUERIES[name](spark, copies_dir).toArrow()
+    monkeypatch.setattr(Lookup.__init__, "__defaults__", (-1,))
+
+    assert_same_rows(QUERIES[name](spark, copies_dir), expected)
+
+
 def test_quality_agrees_with_its_sql_and_with_labels_that_it_never_saw(spark, sample_dir):
     judged = queries.run_quality_outliers(spark, sample_dir)
 
