@@ -19,7 +19,7 @@ from ratebook.operators.joins import Lookup
 from ratebook.workspace import checkpoint
 
 _SHELLS_PER_DOUBLING = 16
-# A smaller fall of a log-determinant changes the standard deviations by 2.5% between them, which moves no verdict far.
+# A smaller fall of a log-determinant changes the standard deviations by 2.5% between them, too little to matter.
 _LEAST_GAIN = 0.05
 _ALL_PREFIXES = "EXPLODE(TRANSFORM(SEQUENCE(0, SIZE(peers)), depth -> SLICE(peers, 1, depth)))"
 
@@ -65,9 +65,12 @@ def _inverse(matrix: str, size: int) -> str:
 
 
 def _first_guess(members: DataFrame, floors: Sequence[float], min_group: int) -> DataFrame:
-    """Medians as the centre, and the ridge alone as the covariance."""
+    """Medians as the centre, and the ridge alone as the covariance.
+
+    Coordinates are rounded to half their floor first, so that a median is found from a few dozen distinct values.
+    """
     axes = range(len(floors))
-    medians = F.array(*(F.percentile_approx(F.col("point")[i], 0.5) for i in axes))
+    medians = F.array(*(F.median(F.round(F.col("point")[i] * 2 / floors[i])) * floors[i] / 2 for i in axes))
     groups = members.groupBy("peers").agg(F.count("*").alias("members"), medians.alias("centre"))
     return groups.where(f"members >= {min_group} OR SIZE(peers) = 0").select(
         "peers",
