@@ -8,7 +8,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ratebook.llm.batches import in_slices, offsets_of, recall
+from ratebook.llm.batches import as_strings, in_slices, offsets_of, recall
 from ratebook.llm.corpus import whole_text
 from ratebook.llm.piece_model import MARKER, load_model, marked_chunks, read_model
 
@@ -70,7 +70,7 @@ def count_tokens(docs: DataFrame, model_path: str) -> DataFrame:
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in in_slices(batches):
             chunks, offsets = marked_chunks(batch["text"])
-            counts = np.array(recall(memo.value, chunks.dictionary.to_pylist(), merge_all), np.int64)
+            counts = np.array(recall(memo.value, as_strings(chunks.dictionary), merge_all), np.int64)
             n_tokens = np.diff(offsets_of(counts[chunks.indices])[offsets])
             yield pa.record_batch({"doc_id": batch["doc_id"], "n_bytes": batch["n_bytes"], "n_tokens": n_tokens})
 
