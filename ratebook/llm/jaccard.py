@@ -33,6 +33,9 @@ SLICE_SHINGLES = 2**20
 # However small the sets, a slice has about this many at most, which bounds the pairs of a tile as well as its bytes.
 _MEMBERS_PER_SLICE = 100
 _COMMONNESS_SLOTS = 2**22
+_SAMPLE_ONE_IN = 32
+# Any key beyond so many has too small a share of the postings to hold up a task.
+_MAX_HOT_KEYS = 200_000
 _SIGNATURE_SCHEMA = "doc_id long, n_shingles long, fingerprint binary, bitmap binary, rarest array<long>"
 _PLACEMENT = ["leader", *TILE_COLUMNS, "slice", "is_guest", "doc_id"]
 
@@ -111,14 +114,32 @@ def _signatures(texts: DataFrame, rule: _Rule) -> DataFrame:
     return with_original(stage(signed.withColumn("fingerprint", linkable), "signatures"), "doc_id")
 
 
+def _postings(originals: DataFrame, rule: _Rule) -> DataFrame:
+    banded = originals.select("doc_id", "rarest", F.explode(F.expr(rule.bands())).alias("band"))
+    return banded.withColumn("code", F.explode("rarest")).selectExpr("doc_id", "XXHASH64(code, band) AS key")
+
+
+def _hot_leaders(originals: DataFrame, rule: _Rule) -> DataFrame:
+    """The exact ``hot_leader`` of each key that a sample shows to have many holders: a bounded number of keys."""
+    sample = _postings(originals.where(f"XXHASH64(doc_id) % {_SAMPLE_ONE_IN} = 0"), rule)
+    least = max(3, sample.count() / _MAX_HOT_KEYS)
+    hot_keys = sample.groupBy("key").count().where(F.col("count") >= least).select("key")
+    holders = _postings(originals, rule).join(F.broadcast(hot_keys), "key")
+    return holders.groupBy("key").agg(F.min("doc_id").alias("hot_leader"))
+
+
 def _buckets(signatures: DataFrame, rule: _Rule, slice_shingles: int) -> DataFrame:
-    """The members of each ``leader``'s bucket, itself included. Any two similar originals are together in one."""
+    """The members of each ``leader``'s bucket, itself included. Any two similar originals are together in one.
+
+    Keys are shuffled once. The holders of a hot one are told their leader beforehand, and so need not meet.
+    """
     originals = signatures.where("fingerprint IS NOT NULL AND doc_id = original")
-    banded = originals.select("doc_id", "rarest", F.explode(F.expr(rule.bands())).alias("band"))
-    postings = banded.withColumn("code", F.explode("rarest")).selectExpr("doc_id", "XXHASH64(code, band) AS key")
-    holders = postings.groupBy("key").agg(F.min("doc_id").alias("leader"), F.count("*").alias("holders"))
-    leaders = stage(holders.where("holders > 1").drop("holders"), "key-leaders")
-    members = Lookup(leaders, ["key"]).join(postings).select("leader", "doc_id").distinct()
+    postings = _postings(originals, rule).join(F.broadcast(_hot_leaders(originals, rule)), "key", "left")
+    holders = "OVER (PARTITION BY meeting)"
+    led = postings.withColumn("meeting", F.expr("IF(hot_leader IS NULL, key, XXHASH64(key, doc_id))")).selectExpr(
+        "doc_id", f"COALESCE(hot_leader, IF(COUNT(*) {holders} > 1, MIN(doc_id) {holders}, NULL)) AS leader"
+    )
+    members = led.where("leader IS NOT NULL").distinct()
     described = members.join(originals.select("doc_id", "n_shingles", "bitmap").distinct(), "doc_id")
     weight = F.greatest("n_shingles", F.lit(slice_shingles // _MEMBERS_PER_SLICE))
     return stage(described.withColumns({"weight": weight, "is_guest": F.lit(False)}), "buckets")

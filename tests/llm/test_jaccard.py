@@ -58,6 +58,15 @@ def test_components_equal_those_of_all_pairs_however_buckets_are_sliced(spark, w
     assert_same_rows(found, _components(_families(), width, percent))
 
 
+def test_thousands_of_near_copies_are_one_group_among_texts_that_only_resemble_them(spark):
+    centre = [f"word{n}" for n in range(35)]
+    rows = [(n, " ".join(centre + [f"tail{n}"] * (1 if n % 3 else 4))) for n in range(3_000)]
+
+    found = jaccard_components(documents(spark, rows), 3, 0.9)
+
+    assert_same_rows(found.drop("n_shingles"), [(n, 1 if n % 3 else n) for n in range(3_000)])
+
+
 def test_pairs_of_originals_and_their_copies_are_all_links(spark):
     sets = {doc_id: _shingles(text, 3) for doc_id, text in _families()}
     originals = {doc_id: min(n for n in sets if sets[n] == own) if own else doc_id for doc_id, own in sets.items()}
