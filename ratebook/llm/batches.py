@@ -10,7 +10,7 @@ import pyarrow.compute as pc
 SLICE_BYTES = 4 * 2**20
 # Charged for every row on top of its text, which also bounds the number of rows in a slice.
 ROW_BYTES = 512
-_MEMO_ENTRIES = 1_000_000
+_MEMO_ENTRIES = 500_000
 _LONGEST_MEMO_KEY = 48
 
 
@@ -47,6 +47,8 @@ def in_slices(batches: Iterable[pa.RecordBatch], limit: int = SLICE_BYTES) -> It
         sizes = pc.binary_length(batch["text"]).to_numpy().astype(np.int64) + ROW_BYTES
         for start, end in pairwise(run_bounds(np.cumsum(sizes) // limit)):
             yield batch.slice(start, end - start)
+            # Workers are reused, and Arrow's allocator would otherwise hold on to the most it ever needed.
+            pa.default_memory_pool().release_unused()
 
 
 def split_words(texts: pa.Array) -> tuple[pa.DictionaryArray, np.ndarray]:
