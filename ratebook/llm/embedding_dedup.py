@@ -136,7 +136,7 @@ def near_duplicates(
     target_recall: float = 0.99,
     cell_rows: int = 128,
     sample_rows: int = 32_768,
-    slice_rows: int = 1024,
+    slice_rows: int = 512,
 ) -> DataFrame:
     """Link the vectors of equal ``label`` whose ``embedding`` has a cosine of at least ``threshold``.
 
