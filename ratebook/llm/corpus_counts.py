@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
-from ratebook.llm.batches import mix, run_bounds
+from ratebook.llm.batches import mix, run_bounds, sort_with_places
 
 FAN_IN = 512
 # An owner is a block or a node of the tree, and a shard is the share of the keys that it answers for.
@@ -30,7 +30,7 @@ TALLY_SCHEMA = from_arrow_schema(_ARROW_SCHEMA)
 
 def pack(numbers: np.ndarray) -> bytes:
     """Integers compressed byte plane by byte plane, so that small ones take little room."""
-    return zstandard.compress(numbers.astype("<i8").reshape(-1, 1).view(np.uint8).T.tobytes(), 1)
+    return zstandard.compress(numbers.astype("<i8").reshape(-1, 1).view(np.uint8).T.ravel(), 1)
 
 
 def unpack(packed: bytes) -> np.ndarray:
@@ -65,9 +65,9 @@ def _read(rows: pa.Table | pa.RecordBatch) -> Iterator[tuple[int, int, Tally]]:
 def add_up(rows: pa.Table) -> Tally:
     """The sum of the tallies in these ``rows``."""
     keys, counts = map(np.concatenate, zip(*(tally for _, _, tally in _read(rows))))
-    order = np.argsort(keys, kind="stable")
-    starts = run_bounds(keys[order])[:-1]
-    return Tally(keys[order[starts]], np.add.reduceat(counts[order], starts))
+    keys, order = sort_with_places(keys)
+    starts = run_bounds(keys)[:-1]
+    return Tally(keys[starts], np.add.reduceat(counts[order], starts))
 
 
 def _split(ways: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -15,7 +15,7 @@ from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ratebook.llm.batches import in_slices, offsets_of, run_bounds, split_words
+from ratebook.llm.batches import in_slices, offsets_of, run_bounds, sort_with_places, split_words
 from ratebook.llm.corpus import whole_text
 from ratebook.llm.corpus_counts import FAN_IN, TALLY_SCHEMA, Tally, add_up, as_batch, corpus_totals, pack, unpack
 from ratebook.workspace import stage
@@ -88,8 +88,7 @@ class _Block:
                 history = np.roll(history, 1)
                 history[self.starts] = _BOUNDARY
                 ngrams = (history << earlier * _TOKEN_BITS) | ngrams
-            positions = np.argsort(ngrams, kind="stable")
-            yield ngrams[positions], positions
+            yield sort_with_places(ngrams)
 
     def tally(self, order: int) -> Tally:
         keys, counts = [], []
