@@ -145,13 +145,12 @@ def pack_documents(
     """
     if capacity < 1 or max_slack < 0:
         raise ValueError("capacity must be positive, and max_slack must not be negative")
-    context = docs.sparkSession.sparkContext
-    vocabulary, memo = context.broadcast(Path(tokenizer_path).read_bytes()), context.broadcast({})
+    encoder = docs.sparkSession.sparkContext.broadcast(TextEncoder(Path(tokenizer_path).read_bytes()))
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         if (first := next(batches, None)) is None:
             return
-        documents = _tokenize(chain([first], batches), TextEncoder(vocabulary.value, memo.value), end_id)
+        documents = _tokenize(chain([first], batches), encoder.value, end_id)
         first_id = first["partition"][0].as_py() << 32
         windows = enumerate(fill_windows(documents, capacity, max_slack, pool_tokens), first_id)
         while some := list(islice(windows, max(_TOKENS_PER_BATCH // capacity, 1))):

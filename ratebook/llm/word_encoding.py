@@ -1,78 +1,126 @@
 """The ids that the tokenizers library gives whole texts, at a fraction of the cost where words can be taken singly."""
 
+import json
 import os
-import re
 from array import array
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
+from string import punctuation
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from tokenizers import Tokenizer
 
 from ratebook.llm.batches import as_strings, join_by_position, offsets_of, recall, split_words
+from ratebook.llm.pair_merges import PairMerges
 
 _TEXTS_PER_CALL = 1024
+_LATIN_END = 0x250
 # The letters of the Latin blocks that stay letters in lower case. No normal form composes two of them.
-_LETTERS = "".join(letter for letter in map(chr, range(0x250)) if letter.lower().isalpha())
-_PLAIN_WORD = re.compile(f"([{_LETTERS}]+)([.,]?)")
-_PLAIN_PROBES = [_LETTERS, "a", "Word", "camelCase.", "ÉLAN,"]
+_LETTERS = "".join(letter for letter in map(chr, range(_LATIN_END)) if letter.lower().isalpha())
+# Merging in a matrix takes time with the square of a word's length, so longer words go to the library.
+_LONGEST_PLAIN_BYTES = 64
+_PLAIN_PROBES = [_LETTERS, *_LETTERS, "Word", f"camelCase{punctuation}", *(f"ÉLAN{mark}" for mark in punctuation)]
 _SPACING_PROBE = " One,  two\tthree\r\nfour's\x0b5\x0c6 "
 
 
+def _by_library(tokenizer: Tokenizer, texts: list[str]) -> Iterator[bytes]:
+    # Spark has given the other cores to other tasks.
+    os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
+    # The library's results are large, so few are held at once.
+    for start in range(0, len(texts), _TEXTS_PER_CALL):
+        some = tokenizer.encode_batch_fast(texts[start : start + _TEXTS_PER_CALL], add_special_tokens=False)
+        yield from (array("I", encoding.ids).tobytes() for encoding in some)
+
+
+def _as_lists(encoded: Iterable[bytes]) -> pa.ListArray:
+    encoded = list(encoded)
+    bounds = offsets_of(np.fromiter(map(len, encoded), np.int64)) // 4
+    return pa.ListArray.from_arrays(bounds, np.frombuffer(b"".join(encoded), np.uint32))
+
+
+def _prepare(tokenizer: Tokenizer, letter: str) -> str:
+    normalizer, splitter = tokenizer.normalizer, tokenizer.pre_tokenizer
+    normal = normalizer.normalize_str(letter) if normalizer else letter
+    return "".join(part for part, _ in splitter.pre_tokenize_str(normal)) if splitter else normal
+
+
+class _PlainWords:
+    """Encodes runs of Latin letters, and any ASCII punctuation after them, as arrays instead of one by one."""
+
+    def __init__(self, tokenizer: Tokenizer, spellings: list[list[int]], merges: PairMerges):
+        self._tokenizer, self._spellings, self._merges = tokenizer, pa.array(spellings), merges
+
+    @classmethod
+    def if_exact(cls, tokenizer: Tokenizer) -> "_PlainWords | None":
+        """None unless the model is plain byte-pair merging, and probes get the same ids as from the library."""
+        model = json.loads(tokenizer.to_str())["model"]
+        if model["type"] != "BPE" or any(map(model.get, ["dropout", "continuing_subword_prefix", "ignore_merges"])):
+            return None
+        within_word = [_prepare(tokenizer, sign) if sign in _LETTERS else "" for sign in map(chr, range(_LATIN_END))]
+        suffix = model["end_of_word_suffix"] or ""
+        at_word_end = [signs and [*signs[:-1], signs[-1] + suffix] for signs in within_word]
+        spellings = [list(map(model["vocab"].get, signs)) for signs in within_word + at_word_end]
+        spells_all = all(None not in ids for ids in spellings) and all(spellings[ord(letter)] for letter in _LETTERS)
+        ranks_once = len(set(map(tuple, model["merges"]))) == len(model["merges"])
+        added = (token.content for token in tokenizer.get_added_tokens_decoder().values())
+        if not (spells_all and ranks_once and all(token.lstrip(_LETTERS).lstrip(punctuation) for token in added)):
+            return None
+        plain = cls(tokenizer, spellings, PairMerges(model["vocab"], model["merges"]))
+        agrees = plain.encode(pa.array(_PLAIN_PROBES)) == _as_lists(_by_library(tokenizer, _PLAIN_PROBES))
+        return plain if agrees else None
+
+    @staticmethod
+    def takes(words: pa.Array) -> np.ndarray:
+        stems = pc.ascii_rtrim(words, punctuation)
+        size, foreign = (pc.binary_length(part).to_numpy() for part in (stems, pc.utf8_ltrim(stems, _LETTERS)))
+        return (foreign == 0) & (size > 0) & (size <= _LONGEST_PLAIN_BYTES)
+
+    def encode(self, words: pa.Array) -> pa.ListArray:
+        stems = pc.ascii_rtrim(words, punctuation).dictionary_encode()
+        endings = pc.utf8_ltrim(words, _LETTERS).dictionary_encode()
+        ending_ids = _as_lists(_by_library(self._tokenizer, as_strings(endings.dictionary)))
+        table = pa.concat_arrays([self._merge(stems.dictionary), ending_ids])
+        places = np.column_stack([stems.indices, endings.indices.to_numpy() + len(stems.dictionary)])
+        return join_by_position(table, places.ravel(), 2 * np.arange(len(words) + 1))
+
+    def _merge(self, stems: pa.Array) -> pa.ListArray:
+        [joined] = pc.binary_join(pa.ListArray.from_arrays([0, len(stems)], stems), pa.scalar("", stems.type))
+        letters = np.frombuffer(joined.as_py().encode("utf-32-le"), "<u4").copy()
+        offsets = offsets_of(pc.utf8_length(stems).to_numpy())
+        letters[offsets[1:] - 1] += _LATIN_END
+        symbols = join_by_position(self._spellings, letters, offsets)
+        return self._merges.apply(symbols.values.to_numpy(), symbols.offsets.to_numpy())
+
+
 class TextEncoder:
     """Encodes without special tokens, truncation or padding. It takes two shortcuts where probes show them exact.
 
-    If the tokenizer drops white space, each distinct word is encoded once and then recalled from ``memo``. If it also
-    prepares a run of Latin letters one by one, such a word goes straight to its model, which is three times as fast.
+    If the tokenizer drops white space, each distinct word is encoded once. Plain words are then merged all at once,
+    and the others go to the library and are recalled afterwards. Broadcast, it is loaded once by each worker.
     """
 
-    def __init__(self, serialised: bytes, memo: dict):
-        # Spark has given the other cores to other tasks.
-        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
-        self._tokenizer, self._memo = Tokenizer.from_buffer(serialised), memo
+    def __init__(self, serialised: bytes):
+        self._tokenizer, self._memo = Tokenizer.from_buffer(serialised), {}
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
-        self._model = self._tokenizer.model
-        self._prepared_letters = {ord(letter): self._prepare(letter) for letter in _LETTERS}
-        self._endings = dict(zip(["", ".", ","], self._by_library(["", ".", ","])))
-
-        whole, *by_word = self._by_library([_SPACING_PROBE, *_SPACING_PROBE.split()])
+        whole, *by_word = _by_library(self._tokenizer, [_SPACING_PROBE, *_SPACING_PROBE.split()])
         self._drops_white_space = whole == b"".join(by_word)
-        added = (token.content for token in self._tokenizer.get_added_tokens_decoder().values())
-        by_model = [self._by_model(_PLAIN_WORD.fullmatch(word)) for word in _PLAIN_PROBES]
-        agrees = by_model == list(self._by_library(_PLAIN_PROBES))
-        self._takes_plain_words = agrees and all(token.strip(f"{_LETTERS}.,") for token in added)
+        self._plain_words = _PlainWords.if_exact(self._tokenizer) if self._drops_white_space else None
 
     def encode(self, texts: pa.Array) -> pa.ListArray:
         """The ids of each text, as unsigned 32-bit integers."""
         if self._drops_white_space:
-            units, offsets = split_words(texts)
-            encoded = recall(self._memo, as_strings(units.dictionary), self._encode_words)
-        else:
-            units, offsets = texts.dictionary_encode(), np.arange(len(texts) + 1)
-            encoded = list(self._by_library(as_strings(units.dictionary)))
-        bounds = offsets_of(np.fromiter(map(len, encoded), np.int64)) // 4
-        table = pa.ListArray.from_arrays(bounds, np.frombuffer(b"".join(encoded), np.uint32))
-        return join_by_position(table, units.indices, offsets)
-
-    def _encode_words(self, words: list[str]) -> list[bytes]:
-        plain = [self._takes_plain_words and self._by_model(_PLAIN_WORD.fullmatch(word)) for word in words]
-        others = self._by_library([word for word, ids in zip(words, plain) if not ids])
-        return [ids or next(others) for ids in plain]
-
-    def _prepare(self, letter: str) -> str:
-        normalizer, splitter = self._tokenizer.normalizer, self._tokenizer.pre_tokenizer
-        normal = normalizer.normalize_str(letter) if normalizer else letter
-        return "".join(part for part, _ in splitter.pre_tokenize_str(normal)) if splitter else normal
-
-    def _by_model(self, word: re.Match | None) -> bytes | None:
-        if word is None:
-            return None
-        tokens = self._model.tokenize(word[1].translate(self._prepared_letters))
-        return array("I", [token.id for token in tokens]).tobytes() + self._endings[word[2]]
-
-    def _by_library(self, texts: list[str]) -> Iterator[bytes]:
-        # The library's results are large, so few are held at once.
-        for start in range(0, len(texts), _TEXTS_PER_CALL):
-            some = self._tokenizer.encode_batch_fast(texts[start : start + _TEXTS_PER_CALL], add_special_tokens=False)
-            yield from (array("I", encoding.ids).tobytes() for encoding in some)
+            words, offsets = split_words(texts)
+            return join_by_position(self._encode_words(words.dictionary), words.indices, offsets)
+        distinct = texts.dictionary_encode()
+        return _as_lists(_by_library(self._tokenizer, as_strings(distinct.dictionary))).take(distinct.indices)
+
+    def _encode_words(self, words: pa.Array) -> pa.ListArray:
+        is_plain = self._plain_words.takes(words) if self._plain_words else np.zeros(len(words), bool)
+        others = as_strings(words.filter(~is_plain))
+        parts = [_as_lists(recall(self._memo, others, lambda missing: _by_library(self._tokenizer, missing)))]
+        if is_plain.any():
+            parts.append(self._plain_words.encode(words.filter(is_plain)))
+        places = np.where(is_plain, len(others) + np.cumsum(is_plain), np.cumsum(~is_plain)) - 1
+        return pa.concat_arrays(parts).take(places)

@@ -2,6 +2,7 @@
 
 import itertools
 import random
+import string
 from collections import defaultdict
 from pathlib import Path
 
@@ -11,9 +12,12 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 from tokenizers import Tokenizer
+from tokenizers.models import BPE
 
+from ratebook.llm.batches import offsets_of
 from ratebook.llm.corpus import tokenizer_file
 from ratebook.llm.packing import Piece, closest_fill, fill_windows, pack_documents
+from ratebook.llm.pair_merges import PairMerges
 from ratebook.llm.word_encoding import TextEncoder
 from tests.compare import assert_same_rows
 from tests.llm.corpora import documents, odd_rows, prose
@@ -48,15 +52,30 @@ def test_only_the_last_window_may_exceed_the_slack(lengths, max_slack, pool_toke
     assert all(tokens >= 32 - max_slack for tokens in filled[:-1])
 
 
-def test_words_taken_singly_or_straight_to_the_model_get_the_ids_of_the_library():
-    chance, path = random.Random(19), Path(tokenizer_file("word_bpe_49k.json"))
-    parts = [*map(chr, range(0x320)), *[" ", ".", ",", "'s", "J\u030c", "<|endoftext|>"] * 40]
-    texts = ["".join(chance.choices(parts, k=chance.randint(0, 12))) for _ in range(20_000)]
+@settings(database=None, deadline=None)
+@given(st.lists(st.text("ab", min_size=1, max_size=20), min_size=1), st.randoms(use_true_random=False))
+def test_words_merged_at_once_get_the_ids_of_the_librarys_model(words, chance):
+    vocabulary, merges = {"a": 0, "b": 1}, {}
+    for _ in range(chance.randint(0, 12)):
+        pair = tuple(chance.choices(list(vocabulary), k=2))
+        merges[pair] = vocabulary.setdefault("".join(pair), len(vocabulary))
+    symbols = np.array([vocabulary[letter] for letter in "".join(words)])
+
+    found = PairMerges(vocabulary, list(merges)).apply(symbols, offsets_of([len(word) for word in words]))
 
-    found = TextEncoder(path.read_bytes(), {}).encode(pa.array(texts))
+    model = BPE(vocabulary, list(merges))
+    assert found.to_pylist() == [[token.id for token in model.tokenize(word)] for word in words]
+
+
+def test_words_taken_singly_or_merged_at_once_get_the_ids_of_the_library():
+    chance, path = random.Random(19), Path(tokenizer_file("word_bpe_49k.json"))
+    parts = [*map(chr, range(0x320)), *string.punctuation * 4, *[" ", ".", "'s", "J\u030c", "<|endoftext|>"] * 40]
+    mixed = ["".join(chance.choices(parts, k=chance.randint(0, 12))) for _ in range(20_000)]
+    encoder, tokenizer = TextEncoder(path.read_bytes()), Tokenizer.from_file(str(path))
 
-    expected = Tokenizer.from_file(str(path)).encode_batch_fast(texts, add_special_tokens=False)
-    assert found.to_pylist() == [encoding.ids for encoding in expected]
+    for texts in (mixed, ["", " "], ["12 3.4"], ["only plain words"], ["a" * size + "?!" for size in range(70)]):
+        expected = tokenizer.encode_batch_fast(texts, add_special_tokens=False)
+        assert encoder.encode(pa.array(texts)).to_pylist() == [encoding.ids for encoding in expected]
 
 
 @pytest.mark.parametrize("vocabulary", ["word_bpe_49k.json", "byte_bpe_50k.json"])
