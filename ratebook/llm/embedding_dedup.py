@@ -38,22 +38,28 @@ def _unit_rows(embeddings: pa.Array | pa.ChunkedArray, width: int) -> np.ndarray
     return normalise(pc.list_flatten(embeddings).to_numpy().reshape(-1, width))
 
 
-def _fit_index(
+def _fit_indexes(
     points: DataFrame, threshold: float, target_recall: float, cell_rows: int, sample_rows: int
-) -> MultiIndex:
-    """An index for the largest group of comparable vectors, and all others of its width."""
-    largest = points.groupBy("label", "width").count().orderBy(F.desc("count"), "width").first()
-    width, rows = (largest["width"], largest["count"]) if largest else (1, 0)
-    centroids = 1 if target_recall >= 1 else int(np.clip(math.ceil(math.sqrt(rows / cell_rows)), *_CENTROID_RANGE))
-    wanted = min(sample_rows, centroids * _SAMPLE_ROWS_PER_CENTROID)
-    drawn = points.where(F.col("width") == width).selectExpr("embedding", "ABS(fingerprint[0] / POW(2, 63)) AS draw")
-    sample = drawn.where(F.col("draw") * drawn.count() < 2 * wanted).orderBy("draw").limit(wanted).toArrow()
-    return fit_multi_index(_unit_rows(sample["embedding"], width), centroids, threshold, target_recall)
-
-
-def _add_cells(index: MultiIndex, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+) -> dict[int, MultiIndex]:
+    """An index for each width of vector. A rare width needs none if each of its labels fits one cell."""
+    labels = points.groupBy("label", "width").count()
+    widths = labels.groupBy("width").agg(F.max("count").alias("largest"), F.sum("count").alias("rows"))
+    indexes = {}
+    for width, largest, rows in sorted(widths.collect(), key=lambda row: (-row.largest, row.width)):
+        if indexes and largest <= cell_rows:
+            break
+        centroids = int(np.clip(math.ceil(math.sqrt(largest / cell_rows)), *_CENTROID_RANGE))
+        wanted = min(sample_rows, centroids * _SAMPLE_ROWS_PER_CENTROID)
+        drawn = points.where(f"width = {width}").selectExpr("embedding", "ABS(fingerprint[0] / POW(2, 63)) AS draw")
+        sample = drawn.where(F.col("draw") * rows < 2 * wanted).orderBy("draw").limit(wanted).toArrow()
+        indexes[width] = fit_multi_index(_unit_rows(sample["embedding"], width), centroids, threshold, target_recall)
+    return indexes
+
+
+def _add_cells(indexes: dict[int, MultiIndex], batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for width in batch["width"].unique().to_pylist():
+            index = indexes.get(width) or MultiIndex.single_cell(width)
             alike = batch.filter(batch["width"].to_numpy() == width)
             for start in range(0, len(alike), _ROWS_AT_ONCE):
                 rows = alike.slice(start, _ROWS_AT_ONCE)
@@ -147,8 +153,8 @@ def near_duplicates(
     Exact copies are compared once, and crowded cells in tiles of two slices of about ``slice_rows``.
 
     A row links with nothing if its id, label or vector is null, or the vector is empty, zero, or has a null or
-    non-finite component. Vectors of different lengths never link. A repeated row is a copy like any other. An empty
-    table gives no rows.
+    non-finite component. Vectors of different lengths never link, and have codebooks of their own. A repeated row is
+    a copy like any other. An empty table gives no rows.
     """
     rows = embeddings.selectExpr(
         "BIGINT(vec_id) AS vec_id", "label", "embedding", f"IF({_IS_COMPARABLE}, {_FINGERPRINT}, NULL) AS fingerprint"
@@ -158,9 +164,9 @@ def near_duplicates(
     numbered = points.withColumns({"point": F.monotonically_increasing_id(), "width": F.size("embedding")})
     points = stage(numbered, "distinct-vectors")
 
-    index = _fit_index(points, threshold, target_recall, cell_rows, sample_rows)
+    indexes = _fit_indexes(points, threshold, target_recall, cell_rows, sample_rows) if target_recall < 1 else {}
     schema = StructType([*points.schema, *StructType.fromDDL("cells array<long>")])
-    indexed = stage(points.mapInArrow(partial(_add_cells, index), schema), "indexed-vectors")
+    indexed = stage(points.mapInArrow(partial(_add_cells, indexes), schema), "indexed-vectors")
     found = _find_links(indexed, threshold, slice_rows)
 
     counted = points.join(found.groupBy("point").agg(F.sum("links").alias("links")), "point", "left")

@@ -20,9 +20,10 @@ class MultiIndex(NamedTuple):
     second: np.ndarray
     probes: int = 1
 
-    @property
-    def width(self) -> int:
-        return self.first.shape[1] + self.second.shape[1]
+    @classmethod
+    def single_cell(cls, width: int) -> "MultiIndex":
+        """The index in which all vectors of that ``width`` meet."""
+        return cls(np.zeros((1, 0)), np.zeros((1, width)))
 
     def traverse(self, vectors: np.ndarray, steps: int) -> Iterator[np.ndarray]:
         """The multi-sequence algorithm: every vector's nearest cell, then every vector's second nearest, and so on.
@@ -46,9 +47,7 @@ class MultiIndex(NamedTuple):
             frontier[each, row] = row_distances[each, row] + column_distances[each, visited[each, row]]
 
     def nearest_cells(self, vectors: np.ndarray) -> np.ndarray:
-        """For each vector, the cells to visit, starting with its own. Vectors of another width all share one cell."""
-        if vectors.shape[1] != self.width:
-            return np.zeros((len(vectors), 1), np.int64)
+        """For each vector, the cells to visit, starting with its own."""
         return np.column_stack(list(self.traverse(vectors, self.probes)))
 
 
@@ -96,8 +95,8 @@ def _hardest_pairs(sample: np.ndarray, cosine: float, random: np.random.Generato
 
 def fit_multi_index(sample: np.ndarray, centroids: int, cosine: float, target_recall: float) -> MultiIndex:
     """Train both codebooks, then traverse until ``target_recall`` of the pairs that barely reach ``cosine`` is met."""
-    if centroids == 1 or sample.shape[1] < 2 or not len(sample):
-        return MultiIndex(np.zeros((1, 0)), np.zeros((1, sample.shape[1])))
+    if sample.shape[1] < 2 or not len(sample):
+        return MultiIndex.single_cell(sample.shape[1])
     random, sample = np.random.default_rng(0), _without_near_copies(sample, cosine)
     index = MultiIndex(*(_codebook(half, centroids, random) for half in np.hsplit(sample, [sample.shape[1] // 2])))
     vectors, partners = _hardest_pairs(sample, cosine, random)

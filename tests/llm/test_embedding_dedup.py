@@ -71,6 +71,19 @@ def test_a_third_of_all_rows_as_near_copies_is_counted_without_comparing_its_pai
     assert dealt[0].where("node % 3 = 0 AND NOT is_guest").isEmpty()
 
 
+def test_vectors_of_a_second_width_are_spread_over_cells_of_their_own(spark, monkeypatch):
+    chance, dealt = np.random.default_rng(21), []
+    monkeypatch.setattr(embedding_dedup, "by_tile", lambda rows, keys: dealt.append(rows) or by_tile(rows, keys))
+    firsts = [vector for rows, width in ((400, 48), (300, 32)) for vector in chance.normal(size=(rows, width))]
+    rows = [(n, 0, (firsts[n // 2] * (1 + n % 2)).tolist()) for n in range(1_400)]
+
+    found = near_duplicates(_embeddings(spark, rows))
+
+    assert_same_rows(found, [(n, 1, n - n % 2, n % 2 == 0) for n in range(1_400)])
+    cells = dict(dealt[0].select("width", "cell").distinct().groupBy("width").count().collect())
+    assert cells[48] > 10 and cells[32] > 10
+
+
 def test_pairs_at_the_threshold_are_recalled_and_none_below_it_is_linked(spark):
     chance = np.random.default_rng(9)
     firsts, cosines = normalise(chance.normal(size=(2_000, 64))), chance.uniform(0.92, 0.94, 2_000)
