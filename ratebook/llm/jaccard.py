@@ -26,7 +26,7 @@ from ratebook.llm.corpus import whole_text
 from ratebook.llm.shingles import bitmap, overlap_bounds, overlaps, shingle_codes, shingle_sets, stack_bitmaps
 from ratebook.llm.tiles import TILE_COLUMNS, by_tile, deal_tiles, sides, with_slice_counts
 from ratebook.operators.graphs import connected_components
-from ratebook.operators.joins import Lookup
+from ratebook.operators.joins import Lookup, join_groups
 from ratebook.workspace import stage
 
 SLICE_SHINGLES = 2**20
@@ -264,3 +264,17 @@ def jaccard_pairs(
     signatures = _signatures(texts, rule)
     tiles = deal_tiles(_buckets(signatures, rule, slice_shingles), ["leader"], "doc_id", slice_shingles)
     return _links_in(tiles, texts, rule, _all_links).distinct(), signatures.select("doc_id", "original")
+
+
+def count_links(pairs: DataFrame, members: DataFrame) -> DataFrame:
+    """For each of the ``members`` from :func:`jaccard_pairs`: ``doc_id`` and ``n_links``, its direct partners.
+
+    Copies are partners too. They are counted once per original, so their pairs are never formed. A repeated row
+    counts once, and a row that links with nothing has 0.
+    """
+    copies = stage(members.groupBy("original").agg(F.count_distinct("doc_id").alias("n_links")), "copy-counts")
+    ends = pairs.selectExpr("STACK(2, one, other, other, one) AS (partner, original)")
+    of_others = join_groups(ends, copies, ["original"]).selectExpr("partner AS original", "n_links")
+    of_itself = copies.where("n_links > 1").selectExpr("original", "n_links - 1")
+    totals = stage(of_others.union(of_itself).groupBy("original").agg(F.sum("n_links").alias("n_links")), "link-counts")
+    return Lookup(totals, ["original"]).join(members, "left").selectExpr("doc_id", "COALESCE(n_links, 0) AS n_links")

@@ -9,7 +9,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from ratebook.llm.batches import mix
-from ratebook.llm.jaccard import SLICE_SHINGLES, jaccard_components, jaccard_pairs
+from ratebook.llm.jaccard import SLICE_SHINGLES, count_links, jaccard_components, jaccard_pairs
 from ratebook.llm.shingles import bitmap, overlap_bounds, overlaps, stack_bitmaps
 from ratebook.llm.tiles import TILE_COLUMNS, deal_tiles
 from tests.compare import assert_same_rows
@@ -75,6 +75,17 @@ def test_pairs_of_originals_and_their_copies_are_all_links(spark):
 
     assert_same_rows(members, list(originals.items()))
     assert_same_rows(pairs, _links({doc_id: sets[doc_id] for doc_id in originals.values()}, 90))
+    ends = [doc_id for link in _links(sets, 90) for doc_id in link]
+    assert_same_rows(count_links(pairs, members), [(doc_id, ends.count(doc_id)) for doc_id in sets])
+
+
+def test_link_counts_take_repeated_rows_once_and_give_none_to_rows_without_id(spark):
+    pairs = spark.createDataFrame([(1, 3)], "one long, other long")
+    rows = [(1, 1), (2, 1), (2, 1), (3, 3), (4, 4), (4, 4), (None, None), (None, None)]
+    members = spark.createDataFrame(rows, "doc_id long, original long")
+
+    assert_same_rows(count_links(pairs, members), [(doc_id, 2 if doc_id in (1, 2, 3) else 0) for doc_id, _ in rows])
+    assert count_links(pairs.limit(0), members.limit(0)).isEmpty()
 
 
 def test_odd_rows_and_pairs_exactly_at_the_threshold(spark):
