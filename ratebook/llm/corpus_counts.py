@@ -7,7 +7,7 @@ children, so it holds about as much as one block, at any size of the corpus.
 
 import math
 from collections.abc import Iterable, Iterator
-from functools import partial
+from functools import partial, reduce
 from itertools import pairwise
 from typing import NamedTuple
 
@@ -37,6 +37,25 @@ def unpack(packed: bytes) -> np.ndarray:
     return np.frombuffer(zstandard.decompress(packed), np.uint8).reshape(8, -1).T.copy().view("<i8").ravel()
 
 
+def as_keys(limbs: np.ndarray) -> np.ndarray:
+    """A key for each row of non-negative 64-bit ``limbs``, ordered like the rows: a lone limb, or else their bytes."""
+    if limbs.shape[1] == 1:
+        return limbs.flatten()
+    return limbs.astype(">i8", order="C").view(f"S{8 * limbs.shape[1]}").ravel()
+
+
+def _limbs(keys: np.ndarray) -> np.ndarray:
+    return (keys.view(">i8").astype(np.int64) if keys.dtype.kind == "S" else keys).reshape(len(keys), -1)
+
+
+def sort_keys(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """``keys`` of any width in ascending order, and where each stood, with equal ones in their old order."""
+    if keys.dtype.kind != "S":
+        return sort_with_places(keys)
+    places = np.argsort(keys, kind="stable")
+    return keys[places], places
+
+
 class Tally(NamedTuple):
     """One or more distinct ``keys`` in ascending order, and a row of ``counts`` for each."""
 
@@ -44,7 +63,8 @@ class Tally(NamedTuple):
     counts: np.ndarray
 
     def as_row(self, owner: int, shard: int = 0, part: int = 0) -> tuple:
-        return owner, shard, part, pack(np.diff(self.keys, prepend=0)), pack(self.counts)
+        steps = np.diff(_limbs(self.keys), axis=0, prepend=0)
+        return owner, shard, part, bytes([steps.shape[1]]) + pack(steps), pack(self.counts)
 
     def of(self, keys: np.ndarray) -> "Tally":
         """The entries of some of its ``keys``."""
@@ -58,14 +78,15 @@ def as_batch(rows: Iterable[tuple]) -> pa.RecordBatch:
 
 def _read(rows: pa.Table | pa.RecordBatch) -> Iterator[tuple[int, int, Tally]]:
     for row in rows.to_pylist():
-        keys = np.cumsum(unpack(row["keys"]))
+        width, steps = row["keys"][0], unpack(row["keys"][1:])
+        keys = as_keys(np.cumsum(steps.reshape(-1, width), axis=0))
         yield row["owner"], row["shard"], Tally(keys, unpack(row["counts"]).reshape(len(keys), -1))
 
 
 def add_up(rows: pa.Table) -> Tally:
     """The sum of the tallies in these ``rows``."""
     keys, counts = map(np.concatenate, zip(*(tally for _, _, tally in _read(rows))))
-    keys, order = sort_with_places(keys)
+    keys, order = sort_keys(keys)
     starts = run_bounds(keys)[:-1]
     return Tally(keys[starts], np.add.reduceat(counts[order], starts))
 
@@ -73,7 +94,8 @@ def add_up(rows: pa.Table) -> Tally:
 def _split(ways: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for owner, shard, (keys, counts) in _read(batch):
-            parts = (mix(mix(keys.view(np.uint64)) + np.uint64(shard)) % ways).astype(np.uint16)
+            hashes = reduce(lambda mixed, limb: mix(mixed + limb), _limbs(keys).view(np.uint64).T, 0)
+            parts = (mix(hashes + np.uint64(shard)) % ways).astype(np.uint16)
             order = np.argsort(parts, kind="stable")
             shares = (order[start:end] for start, end in pairwise(run_bounds(parts[order])))
             yield as_batch(Tally(keys[own], counts[own]).as_row(owner, shard, int(parts[own[0]])) for own in shares)

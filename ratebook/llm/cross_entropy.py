@@ -5,8 +5,10 @@ the target documents and one on all. They match in vocabulary, order and smoothi
 are scaled to the size of the target, so that only the difference in content is left.
 """
 
+import math
 from collections.abc import Iterator
 from functools import partial
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -15,18 +17,30 @@ from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ratebook.llm.batches import in_slices, offsets_of, run_bounds, sort_with_places, split_words
+from ratebook.llm.batches import in_slices, offsets_of, run_bounds, split_words
 from ratebook.llm.corpus import whole_text
-from ratebook.llm.corpus_counts import FAN_IN, TALLY_SCHEMA, Tally, add_up, as_batch, corpus_totals, pack, unpack
+from ratebook.llm.corpus_counts import (
+    FAN_IN,
+    TALLY_SCHEMA,
+    Tally,
+    add_up,
+    as_batch,
+    as_keys,
+    corpus_totals,
+    pack,
+    sort_keys,
+    unpack,
+)
 from ratebook.workspace import stage
 
-# An n-gram is one integer with this many bits per token. No token is 0, so n-grams of different orders differ.
-_TOKEN_BITS = 21
 _MAX_ORDER = 3
+# The key of an n-gram is its tokens side by side. No token is 0, so n-grams of different orders differ.
 _BOUNDARY, _UNKNOWN, _FIRST_WORD = 1, 2, 3
-LEAST_WORD_SHARE = 5e-7
+_LIMB_BITS = 63
+_LEAST_USES = 2
+BROADCAST_SHARE = 5e-7
 _BLOCK_SCHEMA = """doc_ids array<long>, is_target array<boolean>, lengths array<long>, tokens binary,
-    target_tokens long, all_tokens long"""
+    rare_words array<string>, target_tokens long, all_tokens long"""
 _SCORE_SCHEMA = "doc_id long, is_target boolean, n_words long, target_loss double, background_loss double, score double"
 
 
@@ -39,23 +53,49 @@ def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pa.record_batch({"word": words.dictionary, "uses": np.bincount(words.indices)})
 
 
-def shared_vocabulary(target: DataFrame, min_word_share: float = LEAST_WORD_SHARE) -> pa.Array:
-    """The lower-cased words that recur in the ``target`` texts and make up ``min_word_share`` of them, commonest first.
+class Vocabulary(NamedTuple):
+    """``size`` words: the ``head`` in the order of its tokens, and the ``tail`` as rows of ``word`` and ``token``."""
+
+    head: pa.Array
+    tail: DataFrame
+    size: int
+    token_bits: int
 
-    There cannot be more than the inverse of that share.
-    """
-    counted = target.select(whole_text()).mapInArrow(_count_words, "word string, uses long")
-    counts = stage(counted.groupBy("word").agg(F.sum("uses").alias("uses")), "target-words")
-    least = max(2, min_word_share * (counts.agg(F.sum("uses")).first()[0] or 0))
-    words = counts.where(F.col("uses") >= least).toArrow()
-    return words.sort_by([("uses", "descending"), ("word", "ascending")])["word"].combine_chunks()
 
+def shared_vocabulary(
+    target: DataFrame, min_word_share: float = 0.0, broadcast_share: float = BROADCAST_SHARE
+) -> Vocabulary:
+    """The lower-cased words that recur in the ``target`` texts and make up ``min_word_share`` of them.
 
-def _encode_blocks(vocabulary: Broadcast, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """One row for each slice of documents, with their tokens end to end and a boundary after each document."""
+    Those that make up ``broadcast_share`` are the head, commonest first, which cannot be longer than the inverse of
+    that share. The others, however many, are never collected.
+    """
+    counted = target.select(whole_text()).mapInArrow(_count_words, "word string, uses long")
+    summed = counted.groupBy("word").agg(F.sum("uses").alias("uses"))
+    # The low 33 bits of such an id number the rows of a partition.
+    places = {"part": F.spark_partition_id(), "place": F.monotonically_increasing_id() % 2**33}
+    counts = stage(summed.withColumns(places), "target-words")
+    total, parts = (value or 0 for value in counts.agg(F.sum("uses"), F.max("part") + 1).first())
+    words = counts.where(F.col("uses") >= max(_LEAST_USES, min_word_share * total))
+    is_frequent = F.col("uses") >= broadcast_share * total
+    frequent = words.where(is_frequent).select("word", "uses").toArrow()
+    head = frequent.sort_by([("uses", "descending"), ("word", "ascending")])["word"].combine_chunks()
+    first_rare = _FIRST_WORD + len(head)
+    tail = words.where(~is_frequent).select("word", F.expr(f"{first_rare} + place * {parts} + part AS token"))
+    tail_size, last_token = tail.agg(F.count("*"), F.max("token")).first()
+    return Vocabulary(head, tail, len(head) + tail_size, (last_token or first_rare).bit_length())
+
+
+def _encode_blocks(head: Broadcast, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """One row for each slice of documents, with their tokens end to end and a boundary after each document.
+
+    Words outside the ``head`` are listed once in ``rare_words``, and for now numbered after it in that order.
+    """
     for batch in in_slices(batches):
         words, offsets = _words(batch)
-        numbers = pc.add(pc.index_in(words.dictionary, vocabulary.value), _FIRST_WORD).fill_null(_UNKNOWN).to_numpy()
+        places = pc.index_in(words.dictionary, head.value).fill_null(-1).to_numpy()
+        is_rare = places < 0
+        numbers = _FIRST_WORD + np.where(is_rare, len(head.value) + offsets_of(is_rare)[:-1], places)
         tokens = np.insert(numbers[words.indices], offsets[1:], _BOUNDARY)
         lengths, is_target = np.diff(offsets) + 1, batch["is_target"].to_numpy(zero_copy_only=False)
         yield pa.record_batch(
@@ -64,17 +104,37 @@ def _encode_blocks(vocabulary: Broadcast, batches: Iterator[pa.RecordBatch]) ->
                 "is_target": [is_target],
                 "lengths": [lengths],
                 "tokens": [pack(tokens)],
+                "rare_words": pa.ListArray.from_arrays([0, is_rare.sum()], words.dictionary.filter(is_rare)),
                 "target_tokens": [lengths[is_target].sum()],
                 "all_tokens": [len(tokens)],
             }
         )
 
 
-class _Block:
-    """The n-grams of one row of :func:`_encode_blocks`."""
+def _look_up_rare_words(blocks: DataFrame, tail: DataFrame) -> DataFrame:
+    """The ``blocks``, with the place and token of those ``rare_words`` that are in the ``tail`` as ``rare_tokens``."""
+
+    def gather(found: pa.Table) -> pa.Table:
+        pairs = np.stack([column.to_numpy() for column in found.sort_by("pos").select(["pos", "token"]).columns])
+        return pa.table({"owner": found["owner"][:1], "rare_tokens": [pack(pairs)]})
+
+    asked = blocks.select("owner", F.posexplode("rare_words").alias("pos", "word"))
+    found = asked.join(tail, "word").drop("word").groupBy("owner")
+    answers = stage(found.applyInArrow(gather, "owner long, rare_tokens binary"), "rare-tokens")
+    return blocks.drop("rare_words").join(answers, "owner", "left")
 
-    def __init__(self, row: dict):
-        self.tokens, self.lengths = unpack(row["tokens"]), np.array(row["lengths"])
+
+class _Block:
+    """The n-grams of one row of :func:`_look_up_rare_words`, whose rare words are numbered from ``first_rare``."""
+
+    def __init__(self, row: dict, first_rare: int, token_bits: int):
+        numbers = unpack(row["tokens"])
+        tokens = np.arange(numbers.max() + 1)
+        tokens[first_rare:] = _UNKNOWN
+        if row["rare_tokens"] is not None:
+            places, known = unpack(row["rare_tokens"]).reshape(2, -1)
+            tokens[first_rare + places] = known
+        self.tokens, self.token_bits, self.lengths = tokens[numbers], token_bits, np.array(row["lengths"])
         self.starts = offsets_of(self.lengths)[:-1]
         self.document_at = np.repeat(np.arange(len(self.lengths)), self.lengths)
         # For each document, whether it counts towards the target model and towards the background model.
@@ -82,13 +142,15 @@ class _Block:
 
     def sorted_ngrams(self, order: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
         """For n from 1 to ``order``: all n-grams in ascending order, and the position at which each ends."""
-        ngrams = history = self.tokens
+        history, per_limb = self.tokens, _LIMB_BITS // self.token_bits
+        limbs = np.zeros((len(history), math.ceil(order / per_limb)), np.int64)
         for earlier in range(order):
             if earlier:
                 history = np.roll(history, 1)
                 history[self.starts] = _BOUNDARY
-                ngrams = (history << earlier * _TOKEN_BITS) | ngrams
-            yield sort_with_places(ngrams)
+            limb, slot = divmod(earlier, per_limb)
+            limbs[:, -1 - limb] |= history << slot * self.token_bits
+            yield sort_keys(as_keys(limbs))
 
     def tally(self, order: int) -> Tally:
         keys, counts = [], []
@@ -127,8 +189,9 @@ def cross_entropy_difference(
     docs: DataFrame,
     order: int = 2,
     prior: float = 1000.0,
-    min_word_share: float = LEAST_WORD_SHARE,
+    min_word_share: float = 0.0,
     fan_in: int = FAN_IN,
+    broadcast_share: float = BROADCAST_SHARE,
 ) -> DataFrame:
     """Score each ``text`` by how much better the rows marked ``is_target`` predict it than all rows do.
 
@@ -139,27 +202,32 @@ def cross_entropy_difference(
     below as a Dirichlet prior of weight ``prior``. A text's own counts are left out when it is scored, so target
     texts have no advantage.
 
+    The vocabulary is every word that the target uses twice, at any size, unless a ``min_word_share`` is asked for.
+    ``broadcast_share`` changes no score: it only says which words get their tokens by broadcast instead of by a join.
+
     A text that is null or has no word has no losses and no score. A null ``is_target`` is false, and without any
     target every score is 0. Repeated rows, and those with a null ``doc_id``, count and are scored like all others.
     An empty table gives no rows.
     """
-    if not 1 <= order <= _MAX_ORDER or min_word_share < LEAST_WORD_SHARE:
-        raise ValueError(f"order must be from 1 to {_MAX_ORDER}, and min_word_share at least {LEAST_WORD_SHARE}")
+    if not 1 <= order <= _MAX_ORDER:
+        raise ValueError(f"order must be from 1 to {_MAX_ORDER}")
     texts = docs.select(F.col("doc_id").cast("long"), whole_text(), F.expr("is_target IS TRUE AS is_target"))
-    words = shared_vocabulary(texts.where("is_target"), min_word_share)
-    vocabulary, outcomes = docs.sparkSession.sparkContext.broadcast(words), len(words) + _FIRST_WORD - 1
-    encoded = texts.mapInArrow(partial(_encode_blocks, vocabulary), _BLOCK_SCHEMA)
+    vocabulary = shared_vocabulary(texts.where("is_target"), min_word_share, broadcast_share)
+    head, outcomes = docs.sparkSession.sparkContext.broadcast(vocabulary.head), vocabulary.size + _FIRST_WORD - 1
+    encoded = texts.mapInArrow(partial(_encode_blocks, head), _BLOCK_SCHEMA)
     blocks = stage(encoded.withColumn("owner", F.monotonically_increasing_id()), "token-blocks")
     block_count, *sizes = blocks.agg(F.count("*"), F.sum("target_tokens"), F.sum("all_tokens")).first()
+    blocks = _look_up_rare_words(blocks, vocabulary.tail)
+    read_block = partial(_Block, first_rare=_FIRST_WORD + len(vocabulary.head), token_bits=vocabulary.token_bits)
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for row in batch.to_pylist():
-                yield as_batch([_Block(row).tally(order).as_row(row["owner"])])
+                yield as_batch([read_block(row).tally(order).as_row(row["owner"])])
 
     def score(own: pa.Table, totals: pa.Table) -> pa.Table:
         [row] = own.to_pylist()
-        block = _Block(row)
+        block = read_block(row)
         target, background = block.token_losses(add_up(totals), np.array(sizes), outcomes, order, prior).T
         per_token = {"target_loss": target, "background_loss": background, "score": target - background}
         means = {

@@ -7,7 +7,8 @@ from collections import Counter
 import pytest
 from pyspark.sql import functions as F
 
-from ratebook.llm.cross_entropy import cross_entropy_difference
+from ratebook.llm import cross_entropy
+from ratebook.llm.cross_entropy import cross_entropy_difference, shared_vocabulary
 from tests.compare import assert_same_rows
 from tests.llm.corpora import documents, odd_rows, prose
 
@@ -56,6 +57,36 @@ def test_scores_equal_those_counted_one_by_one_at_any_depth_of_the_tree(spark, o
     assert_same_rows(scores, _scores(rows, order, 5, 0.006), tolerance=1e-8)
 
 
+@pytest.mark.parametrize(("order", "broadcast_share", "token_bits"), [(2, 0.006, 31), (3, 0.006, 22), (3, 1, 40)])
+def test_scores_are_the_same_with_joined_words_and_wide_tokens(spark, monkeypatch, order, broadcast_share, token_bits):
+    chance = random.Random(12)
+    rows = [(n, prose(chance, chance.randint(0, 60)), n % 3 > 0) for n in range(40)] + [(None, None, True)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, is_target boolean").repartition(4)
+
+    def widened(*settings):
+        vocabulary = shared_vocabulary(*settings)
+        assert vocabulary.size > len(vocabulary.head)
+        return vocabulary._replace(token_bits=token_bits)
+
+    monkeypatch.setattr(cross_entropy, "shared_vocabulary", widened)
+    scores = cross_entropy_difference(docs, order, prior=5, fan_in=2, broadcast_share=broadcast_share)
+
+    assert_same_rows(scores, _scores(rows, order, 5, 0), tolerance=1e-8)
+
+
+def test_a_word_used_twice_is_known_in_a_target_of_millions_of_words(spark):
+    rows = [(0, "twice", False), (1, "once", False), (2, "never", False), (3, "twice once twice", True)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, is_target boolean")
+    filler = spark.range(4, 46).select("id", F.repeat(F.lit("a "), 100_000), F.lit(True))
+
+    losses = {row.doc_id: row.target_loss for row in cross_entropy_difference(docs.union(filler), order=1).collect()}
+
+    # The target's words, its 43 ends, and one more for each of "a", "twice", the unknown token and the end.
+    total = 4_200_003 + 43 + 4
+    expected = [-math.log2((uses + 1) / total * 44 / total) / 2 for uses in (2, 1, 1)]
+    assert [losses[n] for n in range(3)] == pytest.approx(expected, rel=1e-12)
+
+
 def test_unmarked_texts_like_the_target_score_below_all_others(spark):
     chance = random.Random(11)
     docs = documents(spark, [(n, prose(chance, 200, "aa" if n < 100 else "bb")) for n in range(300)])
