@@ -15,8 +15,9 @@ from ratebook.llm.queries import packing_manifest
 from ratebook.operators.joins import Lookup
 from ratebook.workspace import stage
 
-# Unrelated profiles have a cosine of about 0.02, and fifty words of a known language have one above 0.25.
-MIN_LANGUAGE_SCORE = 0.2
+# Languages of one script share trigrams, so a text has a cosine of about 0.3 with the nearest one that is not its own.
+# Fifty words have 0.5 or more with their own language, and just over 0.4 at worst if they mix two known ones evenly.
+MIN_LANGUAGE_SCORE = 0.4
 
 
 def keep_good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -7,7 +7,7 @@ import pytest
 import corpus_pipeline
 from ratebook.llm.corpus import DOCUMENT_COLUMNS
 from tests.compare import assert_same_rows
-from tests.llm.corpora import documents, odd_rows, prose, words, write_documents
+from tests.llm.corpora import SYLLABLES, documents, odd_rows, prose, words, write_documents
 
 STAGES = dict(corpus_pipeline.STAGES)
 
@@ -33,6 +33,20 @@ def test_each_stage_removes_its_own_kind_and_the_rest_is_packed(spark, tmp_path)
     assert_same_rows(pieces.select("doc_id").distinct(), [row[:1] for row in clean])
 
 
+def test_an_unlearned_language_of_the_same_script_goes_while_short_and_mixed_texts_stay(spark, monkeypatch):
+    # A language made up for the test, which shares three of its syllables with "aa".
+    monkeypatch.setitem(SYLLABLES, "dd", ["ka", "ri", "to", "lu", "vi", "qe", "zo", "dy"])
+    chance = random.Random(19)
+    labelled = [(n, prose(chance, 200, lang), lang) for n, lang in enumerate(["aa", "bb"] * 20)]
+    short = [(100 + n, prose(chance, 50, lang)) for n, lang in enumerate(["aa", "bb"] * 5)]
+    mixed = [(200 + n, f"{prose(chance, n, 'aa')} {prose(chance, n, 'bb')}") for n in (25, 50, 200)]
+    unlearned = [(500 + n, prose(chance, 200, "dd")) for n in range(10)]
+
+    kept = STAGES["language_id"](spark, documents(spark, labelled + short + mixed + unlearned), "")
+
+    assert_same_rows(kept.select("doc_id"), [row[:1] for row in labelled + short + mixed])
+
+
 @pytest.mark.parametrize(
     ("name", "kept"),
     [
