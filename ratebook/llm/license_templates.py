@@ -4,14 +4,18 @@ from typing import NamedTuple
 
 
 class Template(NamedTuple):
-    """A ``wording`` that puts a text under ``license_id``, if each of the ``required`` words is found in its place."""
+    """A ``wording`` that puts a text under ``license_id``, if each of the ``required`` words is found in its place.
+
+    If the wording has an ``opening``, those first words are enough to recognise it, and hold all the required ones.
+    """
 
     license_id: str
     wording: str
     required: str
+    opening: str = ""
 
 
-# The public texts of the licenses and of the notices that their stewards recommend.
+# The opening clauses of the licenses, and the notices that their stewards recommend.
 _MIT = """Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated
 documentation files (the "Software"), to deal in the Software without restriction, including without limitation the
 rights to use, copy, modify, merge, publish, distribute, sublicense, and/or sell copies of the Software, and to permit
@@ -38,6 +42,35 @@ _GNU_NOTICE = """This program is free software: you can redistribute it and/or m
 {kind} Public License as published by the Free Software Foundation, either version {version} of the License, or
 (at your option) any later version."""
 
+# What follows those clauses in the complete public texts.
+_MIT_REST = """THE SOFTWARE IS PROVIDED "AS IS", WITHOUT WARRANTY OF ANY KIND, EXPRESS OR IMPLIED, INCLUDING BUT NOT
+LIMITED TO THE WARRANTIES OF MERCHANTABILITY, FITNESS FOR A PARTICULAR PURPOSE AND NONINFRINGEMENT. IN NO EVENT SHALL
+THE AUTHORS OR COPYRIGHT HOLDERS BE LIABLE FOR ANY CLAIM, DAMAGES OR OTHER LIABILITY, WHETHER IN AN ACTION OF CONTRACT,
+TORT OR OTHERWISE, ARISING FROM, OUT OF OR IN CONNECTION WITH THE SOFTWARE OR THE USE OR OTHER DEALINGS IN THE
+SOFTWARE."""
+_ISC_REST = """THE SOFTWARE IS PROVIDED "AS IS" AND THE AUTHOR DISCLAIMS ALL WARRANTIES WITH REGARD TO THIS SOFTWARE
+INCLUDING ALL IMPLIED WARRANTIES OF MERCHANTABILITY AND FITNESS. IN NO EVENT SHALL THE AUTHOR BE LIABLE FOR ANY
+SPECIAL, DIRECT, INDIRECT, OR CONSEQUENTIAL DAMAGES OR ANY DAMAGES WHATSOEVER RESULTING FROM LOSS OF USE, DATA OR
+PROFITS, WHETHER IN AN ACTION OF CONTRACT, NEGLIGENCE OR OTHER TORTIOUS ACTION, ARISING OUT OF OR IN CONNECTION WITH
+THE USE OR PERFORMANCE OF THIS SOFTWARE."""
+_BSD_REST = """THIS SOFTWARE IS PROVIDED BY THE COPYRIGHT HOLDERS AND CONTRIBUTORS "AS IS" AND ANY EXPRESS OR IMPLIED
+WARRANTIES, INCLUDING, BUT NOT LIMITED TO, THE IMPLIED WARRANTIES OF MERCHANTABILITY AND FITNESS FOR A PARTICULAR
+PURPOSE ARE DISCLAIMED. IN NO EVENT SHALL THE COPYRIGHT HOLDER OR CONTRIBUTORS BE LIABLE FOR ANY DIRECT, INDIRECT,
+INCIDENTAL, SPECIAL, EXEMPLARY, OR CONSEQUENTIAL DAMAGES (INCLUDING, BUT NOT LIMITED TO, PROCUREMENT OF SUBSTITUTE
+GOODS OR SERVICES; LOSS OF USE, DATA, OR PROFITS; OR BUSINESS INTERRUPTION) HOWEVER CAUSED AND ON ANY THEORY OF
+LIABILITY, WHETHER IN CONTRACT, STRICT LIABILITY, OR TORT (INCLUDING NEGLIGENCE OR OTHERWISE) ARISING IN ANY WAY OUT OF
+THE USE OF THIS SOFTWARE, EVEN IF ADVISED OF THE POSSIBILITY OF SUCH DAMAGE."""
+_UNLICENSE_REST = """Anyone is free to copy, modify, publish, use, compile, sell, or distribute this software, either in
+source code form or as a compiled binary, for any purpose, commercial or non-commercial, and by any means. In
+jurisdictions that recognize copyright laws, the author or authors of this software dedicate any and all copyright
+interest in the software to the public domain. We make this dedication for the benefit of the public at large and to
+the detriment of our heirs and successors. We intend this dedication to be an overt act of relinquishment in perpetuity
+of all present and future rights to this software under copyright law. THE SOFTWARE IS PROVIDED "AS IS", WITHOUT
+WARRANTY OF ANY KIND, EXPRESS OR IMPLIED, INCLUDING BUT NOT LIMITED TO THE WARRANTIES OF MERCHANTABILITY, FITNESS FOR A
+PARTICULAR PURPOSE AND NONINFRINGEMENT. IN NO EVENT SHALL THE AUTHORS BE LIABLE FOR ANY CLAIM, DAMAGES OR OTHER
+LIABILITY, WHETHER IN AN ACTION OF CONTRACT, TORT OR OTHERWISE, ARISING FROM, OUT OF OR IN CONNECTION WITH THE SOFTWARE
+OR THE USE OR OTHER DEALINGS IN THE SOFTWARE. For more information, please refer to https://unlicense.org/"""
+
 # Each GNU license's kind and version, and the terms of each Creative Commons license, by SPDX identifier.
 _GNU = {
     "GPL-2.0": ("General", "2"),
@@ -56,15 +89,15 @@ _CREATIVE_COMMONS = {
 }
 
 COMMON_LICENSES = [
-    Template("MIT", _MIT, "hereby granted sublicense"),
+    Template("MIT", f"{_MIT} {_MIT_REST}", "hereby granted sublicense", _MIT),
     Template("MIT", "Released under the MIT License.", "MIT license"),
-    Template("ISC", _ISC, "fee hereby provided"),
-    Template("BSD-2-Clause", _BSD_2, "redistributions retain reproduce"),
-    Template("BSD-3-Clause", _BSD_3, "redistributions retain reproduce endorse"),
+    Template("ISC", f"{_ISC} {_ISC_REST}", "fee hereby provided", _ISC),
+    Template("BSD-2-Clause", f"{_BSD_2} {_BSD_REST}", "redistributions retain reproduce", _BSD_2),
+    Template("BSD-3-Clause", f"{_BSD_3} {_BSD_REST}", "redistributions retain reproduce endorse", _BSD_3),
     Template("Apache-2.0", _APACHE, "Apache license 2"),
     Template("Apache-2.0", "Licensed under the Apache License, Version 2.0.", "Apache license 2"),
     Template("MPL-2.0", _MOZILLA, "Mozilla 2"),
-    Template("Unlicense", _UNLICENSE, "unencumbered"),
+    Template("Unlicense", f"{_UNLICENSE} {_UNLICENSE_REST}", "unencumbered", _UNLICENSE),
     Template("LicenseRef-All-Rights-Reserved", "All rights reserved.", "all rights reserved"),
     *(
         Template(license_id, wording.format(kind=kind, version=version), f"GNU {kind} {version}")

@@ -18,6 +18,8 @@ from ratebook.llm.license_templates import COMMON_LICENSES, Template
 from ratebook.llm.patience import align, places_of
 
 _WORD = re.compile(r"[^\W_]+")
+# So many words after an opening may agree with its license by chance, as in "The software is".
+_CHANCE_WORDS = 3
 _MATCH = pa.struct({"license_id": pa.string(), "coverage": pa.float64(), "start": pa.int64(), "end": pa.int64()})
 _SCAN_SCHEMA = pa.schema({"doc_id": pa.int64(), "matches": pa.list_(_MATCH)})
 
@@ -28,17 +30,23 @@ def _lower(text: str) -> str:
 
 
 class _Pattern(NamedTuple):
+    """The ``words`` by which a template is recognised, and the ``rest`` of its wording."""
+
     license_id: str
     words: list[str]
     stock: Counter
     required: set[str]
+    rest: list[str]
 
     @classmethod
     def of(cls, template: Template) -> "_Pattern":
-        words, required = _WORD.findall(_lower(template.wording)), set(_WORD.findall(_lower(template.required)))
+        whole, required = _WORD.findall(_lower(template.wording)), set(_WORD.findall(_lower(template.required)))
+        words = _WORD.findall(_lower(template.opening)) or whole
+        if words != whole[: len(words)]:
+            raise ValueError(f"A template of {template.license_id} must start with its opening")
         if not required or not required <= set(words):
             raise ValueError(f"A template of {template.license_id} must require some of its own words")
-        return cls(template.license_id, words, Counter(words), required)
+        return cls(template.license_id, words, Counter(words), required, whole[len(words) :])
 
     @property
     def max_gap(self) -> int:
@@ -74,6 +82,14 @@ def _alignments(words: list[str], places: dict[str, list[int]], pattern: _Patter
                         yield run
 
 
+def _continuation(words: list[str], start: int, stop: int, rest: list[str]) -> list[int]:
+    """The places from ``start`` that align with ``rest``, as far as gives the most words found less words skipped."""
+    pairs = align(words[start : min(stop, start + 2 * len(rest))], rest)
+    gains = [0, *(found - (here + 1 - found) - (there + 1 - found) for found, (here, there) in enumerate(pairs, 1))]
+    gain, found = max(zip(gains, range(len(gains))))
+    return [start + here for here, _ in pairs[:found]] if gain > _CHANCE_WORDS else []
+
+
 def _find_matches(text: str, patterns: list[_Pattern], min_coverage: float) -> list[dict]:
     """The matches in order of the text. Where they overlap, the most words found less words missed wins."""
     lowered = _lower(text)
@@ -86,13 +102,18 @@ def _find_matches(text: str, patterns: list[_Pattern], min_coverage: float) -> l
         for run in _alignments(words, places, pattern, round(min_coverage * len(pattern.words), 9))
     ]
     spans = [word.span() for word in _WORD.finditer(lowered)] if found else []
-    taken, matches = set(), []
+    taken, chosen, matches = set(), [], []
     for _, reach, first, number, aligned in sorted(found):
         if taken.isdisjoint(covered := range(first, first + reach + 1)):
             taken.update(covered)
-            match = {"license_id": patterns[number].license_id, "coverage": aligned / len(patterns[number].words)}
-            matches.append(match | {"start": spans[first][0], "end": spans[first + reach][1]})
-    return sorted(matches, key=lambda match: match["start"])
+            chosen.append((first, first + reach, number, aligned))
+    for (first, last, number, aligned), (stop, *_) in pairwise([*sorted(chosen), (len(words),)]):
+        pattern = patterns[number]
+        more = _continuation(words, last + 1, stop, pattern.rest)
+        coverage = (aligned + len(more)) / (len(pattern.words) + len(pattern.rest))
+        span = {"start": spans[first][0], "end": spans[max(more, default=last)][1]}
+        matches.append({"license_id": pattern.license_id, "coverage": coverage} | span)
+    return matches
 
 
 def scan_licenses(
@@ -105,6 +126,9 @@ def scan_licenses(
     equally good matches of one passage, the earlier template wins. Texts that lack the longest required word of
     every template are ruled out before they reach Python, and nothing is shuffled.
 
+    For a template with an opening, ``min_coverage`` applies to the opening, while coverage and span refer to the whole
+    wording. So a license whose disclaimer was removed is still found, with a lower coverage.
+
     A null or empty text has no matches. Rows with a null or repeated ``doc_id`` are scanned like all others, and an
     empty table gives no rows.
     """

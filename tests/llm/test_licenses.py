@@ -85,6 +85,31 @@ def test_edited_notices_match_and_lookalikes_do_not(spark):
     assert found[2][0].coverage == 4 / 5
 
 
+@pytest.mark.parametrize(
+    ("license_id", "opening_end", "end"),
+    [
+        ("MIT", "portions of the Software", "OTHER DEALINGS IN THE SOFTWARE"),
+        ("ISC", "in all copies", "PERFORMANCE OF THIS SOFTWARE"),
+        ("BSD-2-Clause", "with the distribution", "POSSIBILITY OF SUCH DAMAGE"),
+        ("BSD-3-Clause", "prior written permission", "POSSIBILITY OF SUCH DAMAGE"),
+        ("Unlicense", "into the public domain", "unlicense.org"),
+    ],
+)
+def test_span_and_coverage_refer_to_the_complete_license(spark, license_id, opening_end, end):
+    whole = " ".join(WORDINGS[license_id].split())
+    opening = whole[: whole.index(opening_end)] + opening_end
+    promise = "The software is sold with a full warranty, and the authors are liable for any damages in any event."
+    texts = [f"{whole} {promise}", whole.replace("IN NO EVENT", "ALWAYS"), opening, f"{opening}. {promise}"]
+
+    [complete], [edited], [removed], [rewritten], repeated = _scan(spark, [*texts, f"{whole} {whole}"])
+
+    assert whole[: complete.end].endswith(end)
+    assert {match.license_id for match in (complete, edited, removed, rewritten)} == {license_id}
+    assert 1 == complete.coverage > edited.coverage > 0.6 > removed.coverage == rewritten.coverage
+    assert (edited.end, removed.end, rewritten.end) == (texts[1].rindex(end) + len(end), len(opening), len(opening))
+    assert [match.end for match in repeated] == [complete.end, len(whole) + 1 + complete.end]
+
+
 def test_notices_are_found_at_the_end_of_a_very_long_text_and_however_often_they_repeat(spark):
     notice = "Released under the MIT License.\n"
 
