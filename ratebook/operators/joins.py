@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ratebook.functions.wide import all_of, fingerprint
-from ratebook.workspace import checkpoint, task_count
+from ratebook.workspace import checkpoint, sorting_tasks, stage, task_count
 
 PAIRS_PER_SLICE = 20_000
 PAIRS_PER_TASK = 2_000_000
@@ -23,6 +23,11 @@ BROADCAST_FAN_OUT = 64
 _BYTES_PER_FIELD = 24
 # Slices are hashed to tasks, so it takes several per task to fill the tasks evenly.
 _SLICES_PER_TASK = 8
+# A sieve of this many 64-bit words can still be broadcast. It lets through 2 in 100 absent keys if it holds 7 million.
+MAX_SIEVE_WORDS = 2**20
+_KEYS_PER_WORD = 4
+# Where a key's hash holds the four numbers, of six bits each, that name its bits in a word.
+_SIEVE_SHIFTS = (40, 46, 52, 58)
 _PLAN_SCHEMA = pa.schema({"key_hash": pa.int64(), "left_slices": pa.int32(), "right_slices": pa.int32()})
 
 
@@ -101,8 +106,9 @@ def balanced_join(
     """A shuffle join whose tasks produce similar numbers of rows, also where both sides repeat a key.
 
     Adaptive execution balances the bytes that go into a join, not the rows that come out. So one pass
-    over the key columns counts the pairs, which sets the number of tasks. Each key with many pairs is cut
-    into a grid of slices that are joined separately. ``how`` is inner, left, left_semi or left_anti.
+    over the key columns counts the pairs, which sets the number of tasks; wide rows get more, so that each
+    task can sort its share in memory. Each key with many pairs is cut into a grid of slices that are joined
+    separately. ``how`` is inner, left, left_semi or left_anti.
     A caller that has checkpointed the :func:`key_sizes` already saves that pass by giving them as ``sizes``.
     """
     sizes = checkpoint(key_sizes(left, right, keys)) if sizes is None else sizes
@@ -113,8 +119,9 @@ def balanced_join(
         left, right = _deal(left, plan, "left", "right"), _deal(right, plan, "right", "left")
         join_keys += ["left_slice", "right_slice"]
     made = "left_rows * right_rows" if how in ("inner", "left") else "0"
-    work = sizes.selectExpr(f"SUM(GREATEST({made}, left_rows + right_rows))").first()[0] or 0
-    tasks = max(task_count(left.sparkSession), math.ceil(work / pairs_per_task))
+    held = f"left_rows * {len(left.columns) + len(keys)} + right_rows * {len(right.columns) + len(keys)}"
+    work, fields = sizes.selectExpr(f"SUM(GREATEST({made}, left_rows + right_rows))", f"SUM({held})").first()
+    tasks = max(sorting_tasks(left.sparkSession, fields or 0), math.ceil((work or 0) / pairs_per_task))
     joined = left.repartition(tasks, *join_keys).join(right.repartition(tasks, *join_keys), join_keys, how)
     return joined.drop(*join_keys)
 
@@ -151,20 +158,52 @@ def matched_pairs(
     return gathered(balanced_join(left, right, keys, sizes=sizes)) if count_pairs(sizes) else None
 
 
+class KeySieve:
+    """A Bloom filter of the keys of ``rows``, as a table of 64-bit words that is broadcast however many keys there are.
+
+    It never misses a key. The fuller its words are, the more absent keys it takes for present.
+    """
+
+    def __init__(self, rows: DataFrame, keys: Sequence[str], row_count: int):
+        self.keys = keys
+        self.size = min(row_count // _KEYS_PER_WORD + 1, MAX_SIEVE_WORDS)
+        words = self._placed(rows).groupBy("sieve_word").agg(F.bit_or("sieve_mask").alias("sieve_bits"))
+        self.words = stage(words, "sieve")
+
+    def split(self, rows: DataFrame) -> tuple[DataFrame, DataFrame]:
+        """The rows whose key may be present, and those whose key is certainly not. Neither is shuffled."""
+        marked = self._placed(rows).join(F.broadcast(self.words), "sieve_word", "left")
+        may_match = F.expr("(sieve_mask & COALESCE(sieve_bits, 0)) = sieve_mask")
+        marks = ["sieve_hash", "sieve_word", "sieve_mask", "sieve_bits"]
+        return marked.where(may_match).drop(*marks), marked.where(~may_match).drop(*marks)
+
+    def _placed(self, rows: DataFrame) -> DataFrame:
+        mask = " | ".join(f"SHIFTLEFT(1L, INT(SHIFTRIGHT(sieve_hash, {shift}) & 63))" for shift in _SIEVE_SHIFTS)
+        place = {"sieve_word": F.expr(f"PMOD(sieve_hash, {self.size})"), "sieve_mask": F.expr(mask)}
+        return rows.withColumn("sieve_hash", key_hash(self.keys)).withColumns(place)
+
+
 class Lookup:
     """A table that large tables are matched against, measured once.
 
     It is broadcast if its measured size allows, so that the large side need not be shuffled at all.
-    Beyond that size it is matched by :func:`balanced_join`.
+    Beyond that size it is matched by :func:`balanced_join`. Semi and anti joins then shuffle only the rows that
+    a :class:`KeySieve` cannot rule out.
     """
 
     def __init__(self, rows: DataFrame, keys: Sequence[str], broadcast_bytes: int = BROADCAST_BYTES):
         self.rows = rows
         self.keys = keys
-        self.is_small = (rows.select(F.sum(_row_bytes(rows))).first()[0] or 0) <= broadcast_bytes
+        self.row_count, size = rows.select(F.count("*"), F.sum(_row_bytes(rows))).first()
+        self.is_small = (size or 0) <= broadcast_bytes
 
     def join(self, large: DataFrame, how: str = "inner", on: Sequence[str] | None = None) -> DataFrame:
         """Join ``large``, as the left side, with this table: ``on`` the given columns, or else on all its keys."""
+        keys = on or self.keys
         if self.is_small:
-            return join_groups(large, F.broadcast(self.rows), on or self.keys, how)
-        return balanced_join(large, self.rows, on or self.keys, how)
+            return join_groups(large, F.broadcast(self.rows), keys, how)
+        if how not in ("left_semi", "left_anti"):
+            return balanced_join(large, self.rows, keys, how)
+        candidates, unmatched = KeySieve(self.rows, keys, self.row_count).split(large)
+        settled = balanced_join(candidates, self.rows, keys, how)
+        return unmatched.unionByName(settled) if how == "left_anti" else settled

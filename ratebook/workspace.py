@@ -4,6 +4,7 @@ Everything lies below the folder named by ``spark.checkpoint.dir``, so it outliv
 Staged tables are removed when the application ends. Results and checkpoints stay: give the folder an expiry rule.
 """
 
+import math
 import tempfile
 import uuid
 from collections.abc import Iterator, Mapping
@@ -15,6 +16,8 @@ from ratebook.storage import make_scratch_folder
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 _PARTITION_SETTINGS = ("spark.sql.shuffle.partitions", "spark.sql.adaptive.coalescePartitions.initialPartitionNum")
+# So many short fields take about 200 MB in a sort.
+FIELDS_PER_TASK = 12_000_000
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -55,6 +58,11 @@ def task_count(spark: SparkSession) -> int:
     return max([spark.sparkContext.defaultParallelism, *(int(count) for count in configured if count.isdigit())])
 
 
+def sorting_tasks(spark: SparkSession, fields: int) -> int:
+    """At least :func:`task_count` partitions, and enough to sort rows of so many ``fields`` in all without spilling."""
+    return max(task_count(spark), math.ceil(fields / FIELDS_PER_TASK))
+
+
 def spread(scan: DataFrame) -> DataFrame:
     """The rows of a file scan on all cores, ahead of work that costs far more than reading them.
 

@@ -4,6 +4,7 @@ from pathlib import Path
 import pytest
 from pyspark.sql.classic.dataframe import DataFrame
 
+from ratebook.operators import joins
 from ratebook.session import build_session
 from tests.awkward_tables import write_awkward_tables
 from tests.tables import write_tables
@@ -79,3 +80,11 @@ def written(monkeypatch) -> list[DataFrame]:
     seen, writer = [], DataFrame.write.fget
     monkeypatch.setattr(DataFrame, "write", property(lambda rows: seen.append(rows) or writer(rows)))
     return seen
+
+
+@pytest.fixture
+def shuffled(monkeypatch) -> list[DataFrame]:
+    """The left side of every shuffle join that a lookup makes during the test."""
+    seen, join = [], joins.balanced_join
+    monkeypatch.setattr(joins, "balanced_join", lambda left, *rest: seen.append(left) or join(left, *rest))
+    return seen

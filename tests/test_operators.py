@@ -9,6 +9,7 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from ratebook.errors import ConvergenceError
+from ratebook.operators import joins
 from ratebook.operators.clustering import k_means
 from ratebook.operators.graphs import connected_components, paths_to_root
 from ratebook.operators.joins import Lookup, balanced_join, count_pairs, join_groups, key_sizes, matched_pairs
@@ -63,6 +64,31 @@ def test_the_number_of_tasks_follows_the_number_of_pairs(sides):
     assert balanced_join(*sides, KEYS, pairs_per_task=100).rdd.getNumPartitions() == 31
 
 
+def test_wide_rows_are_joined_in_more_tasks_than_narrow_ones(spark):
+    narrow = spark.range(1_000_000)
+    wide = narrow.selectExpr("id", *(f"0 AS cell{number}" for number in range(100)))
+
+    tasks = [balanced_join(left, spark.range(1), ["id"]).select("id").rdd.getNumPartitions() for left in (narrow, wide)]
+
+    assert tasks == [4, 9]
+
+
+@pytest.mark.parametrize("how", ["left_semi", "left_anti"])
+def test_a_large_lookup_shuffles_hardly_any_row_without_a_partner(spark, shuffled, how):
+    rows, wanted = spark.range(20_000), spark.range(0, 20_000, 20).selectExpr("INT(id) AS id")
+
+    assert_same_rows(Lookup(wanted, ["id"], broadcast_bytes=0).join(rows, how), rows.join(wanted, "id", how))
+    assert 1_000 <= sum(side.count() for side in shuffled) < 1_400
+
+
+def test_an_overfull_sieve_changes_no_result(spark, monkeypatch):
+    monkeypatch.setattr(joins, "MAX_SIEVE_WORDS", 16)
+
+    odd = Lookup(spark.range(0, 1_000, 2), ["id"], broadcast_bytes=0).join(spark.range(1_000), "left_anti")
+
+    assert_same_rows(odd, spark.range(1, 1_000, 2))
+
+
 def test_weighted_quantiles_keep_their_rank_error_and_repeat_under_any_partitioning(spark):
     chance = np.random.default_rng(12)
     values, weights = np.concatenate([1 + chance.random(3_000) * 1e-9, [1e-7, 1e9]]), chance.integers(1, 9, 3_002)
