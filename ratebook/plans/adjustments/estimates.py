@@ -9,7 +9,7 @@ from ratebook.functions.ages import ABRIDGED_GROUPS, AGE_CATEGORIES, KNOWN_AGE_B
 from ratebook.functions.causes import is_ill_defined, is_single_cause
 from ratebook.functions.wide import add_up, named
 from ratebook.layout import DEATH_CELLS, PAIR_KEY
-from ratebook.operators.joins import Lookup
+from ratebook.operators.joins import balanced_join
 from ratebook.operators.reshape import to_long
 from ratebook.plans.adjustments.overlaps import keep_best_reports
 from ratebook.plans.adjustments.population_gaps import estimate_cells
@@ -25,7 +25,7 @@ from ratebook.plans.counts import (
 )
 from ratebook.sinks import overwrite_parquet
 from ratebook.sources.tables import TableFolder, tag_revision
-from ratebook.workspace import new_folder, spread, stage
+from ratebook.workspace import default_settings, new_folder, spread, stage
 
 logger = logging.getLogger(__name__)
 
@@ -34,40 +34,49 @@ _GROUPS_OF = {
     category: [group for group, own in enumerate(ABRIDGED_GROUPS.values()) if own[0] in bands]
     for category, bands in AGE_CATEGORIES.items()
 }
+_RESIDENTS = [f"residents_{place}" for place in range(len(_GROUPS_OF))]
+# The JVM only interprets larger methods. With this setting, Spark does not fuse a stage of wide rows into one.
+_COMPILED_ONLY = {"spark.sql.codegen.hugeMethodLimit": "8000"}
 
 
 def _causes_by_group(reports: DataFrame) -> DataFrame:
-    """Per national cause: the deaths of each age group, their sum as ``known``, and those of ``unknown`` age."""
+    """Per national cause: the deaths of each age group, and the ``age_factor`` that adds those of unknown age.
+
+    In a cause without a death of known age, they stay ``unplaced``.
+    """
     bands = national_deaths(reports.where(is_single_cause()), DEATH_CELLS[1:])
     groups = bands.select(*CAUSE_KEY, *group_sums("deaths", ABRIDGED_GROUPS), F.col("deaths26").alias("unknown"))
-    return groups.fillna(0).withColumns({"known": add_up(GROUP_DEATHS), "is_vague": is_ill_defined()})
+    ageless = named({"age_factor": "1 + unknown / GREATEST(known, 1)", "unplaced": "IF(known = 0, unknown, 0)"})
+    causes = groups.fillna(0).withColumn("known", add_up(GROUP_DEATHS))
+    return causes.select(*CAUSE_KEY, *GROUP_DEATHS, *ageless, is_ill_defined().alias("is_vague"))
 
 
 def _aged(group: int) -> str:
     """SQL for a cause's deaths in one group, with its part of those of unknown age."""
-    return f"deaths_{group} * (1 + unknown / GREATEST(known, 1))"
+    return f"deaths_{group} * age_factor"
 
 
 def _report_totals(causes: DataFrame) -> DataFrame:
     """Per country, year and sex: by what factor each group's defined causes grow, and the deaths that go nowhere."""
     vague = {f"vague_{group}": f"SUM(IF(is_vague, {_aged(group)}, 0))" for group in GROUPS}
     defined = {f"defined_{group}": f"SUM(IF(is_vague, 0, {_aged(group)}))" for group in GROUPS}
-    totals = causes.groupBy(PAIR_KEY).agg(*named(vague | defined | {"unknown_age": "SUM(IF(known = 0, unknown, 0))"}))
+    totals = causes.groupBy(PAIR_KEY).agg(*named(vague | defined | {"unknown_age": "SUM(unplaced)"}))
     growth = {f"growth_{group}": f"1 + COALESCE(TRY_DIVIDE(vague_{group}, defined_{group}), 0)" for group in GROUPS}
     stranded = add_up(f"IF(defined_{group} = 0, vague_{group}, 0)" for group in GROUPS)
     return totals.select(*PAIR_KEY, *named(growth), "unknown_age", stranded.alias("ill_defined"))
 
 
 def _category_populations(needed: DataFrame, population: DataFrame) -> DataFrame:
-    """The ``population`` of each needed year and age category, with gaps filled; null if a group has no estimate."""
+    """Each needed year's population, in a column per age category, gaps filled; null if a group has no estimate."""
     bands = national_population(population, band_columns("pop", KNOWN_AGE_BANDS))
     groups = bands.select(*PAIR_KEY, *group_sums("pop", ABRIDGED_GROUPS))
-    category = F.coalesce(*(F.when(F.col("band").isin(own), name) for name, own in _GROUPS_OF.items()))
-    return (
-        estimate_cells(needed, groups, dict(zip(GROUPS, GROUP_POPULATION)))
-        .groupBy(*PAIR_KEY, category.alias("age_group_category"))
-        .agg(F.expr("IF(COUNT(estimate) = COUNT(*), SUM(estimate), NULL) AS population"))
-    )
+
+    def complete_sum(own: list[int]) -> str:
+        estimate = f"IF(band IN ({', '.join(map(str, own))}), estimate, NULL)"
+        return f"IF(COUNT({estimate}) = {len(own)}, SUM({estimate}), NULL)"
+
+    cells = estimate_cells(needed, groups, dict(zip(GROUPS, GROUP_POPULATION)))
+    return cells.groupBy(*PAIR_KEY).agg(*named(dict(zip(_RESIDENTS, map(complete_sum, _GROUPS_OF.values())))))
 
 
 def final_cause_estimates(deaths: DataFrame, updates: DataFrame, population: DataFrame, output_dir: str) -> DataFrame:
@@ -92,14 +101,17 @@ def final_cause_estimates(deaths: DataFrame, updates: DataFrame, population: Dat
     measures = {
         "reported_deaths": by_category(lambda group: f"deaths_{group}"),
         "adjusted_deaths": by_category(lambda group: f"{_aged(group)} * growth_{group}"),
+        "population": _RESIDENTS,
     }
-    receivers = Lookup(totals, PAIR_KEY).join(causes.where("NOT is_vague"))
+    # Growth and population come in one row per report, so the causes are joined once, before they turn long.
+    residents = _category_populations(totals.select(PAIR_KEY), population)
+    factors = stage(totals.drop("unknown_age", "ill_defined").join(residents, PAIR_KEY, "left"), "report-factors")
+    receivers = balanced_join(causes.where("NOT is_vague").drop("is_vague", "unplaced"), factors, PAIR_KEY)
     cells = to_long(receivers, CAUSE_KEY, "age_group_category", _GROUPS_OF, measures).where("reported_deaths > 0")
-    keys = [*PAIR_KEY, "age_group_category"]
-    residents = Lookup(stage(_category_populations(totals.select(PAIR_KEY), population), "populations"), keys)
     rate = f"TRY_DIVIDE({RATE_BASE} * adjusted_deaths, population) AS rate"
-    estimates = residents.join(cells, "left").selectExpr(*keys, "cause", *measures, "population", rate)
-    return overwrite_parquet(estimates, f"{output_dir}/estimates")
+    estimates = cells.selectExpr(*PAIR_KEY, "age_group_category", "cause", *measures, rate)
+    with default_settings(estimates.sparkSession, _COMPILED_ONLY):
+        return overwrite_parquet(estimates, f"{output_dir}/estimates")
 
 
 def run_final_cause_estimates(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:

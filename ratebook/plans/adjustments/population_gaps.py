@@ -9,6 +9,10 @@ from ratebook.layout import BANDS, PAIR_KEY, POPULATION_CELLS
 from ratebook.operators.reshape import to_long
 from ratebook.plans.counts import national_population, national_rows
 from ratebook.sources.tables import TableFolder
+from ratebook.workspace import sorting_tasks, stage
+
+# A cell is sorted with its key, its band and the reported cell before it.
+_FIELDS_PER_CELL = 10
 
 
 def estimate_cells(needed: DataFrame, reported: DataFrame, columns: Mapping[int, str]) -> DataFrame:
@@ -17,7 +21,10 @@ def estimate_cells(needed: DataFrame, reported: DataFrame, columns: Mapping[int,
     It is 'reported', 'interpolated' between the nearest reported years, 'carried' from the only one, or 'none'.
     A country's and sex's timeline has one row per four-digit year, and is shuffled while it is still wide.
     """
-    years = needed.withColumn("is_needed", F.lit(True)).join(reported, PAIR_KEY, "full").repartition("country", "sex")
+    years = stage(needed.withColumn("is_needed", F.lit(True)).join(reported, PAIR_KEY, "full"), "timelines")
+    # The rows turn long after the shuffle, so its bytes do not show how much each task will sort.
+    tasks = sorting_tasks(years.sparkSession, years.count() * len(columns) * _FIELDS_PER_CELL)
+    years = years.repartition(tasks, "country", "sex")
     cells = to_long(years, [*PAIR_KEY, "is_needed"], "band", columns, {"residents": list(columns.values())})
     timeline = Window.partitionBy("country", "sex", "band").rowsBetween(Window.unboundedPreceding, 0)
     nearest = F.last(F.expr("IF(residents IS NULL, NULL, STRUCT(year, residents))"), ignorenulls=True)

@@ -55,6 +55,14 @@ def test_the_selection_reaches_every_scan(spark, sample_dir, settings):
     assert sum("In(year, [2010,2011,2012,2013,2014,2015])" in filters for filters in pushed) == 5
 
 
+def test_estimates_are_joined_before_they_turn_long(spark, awkward_dir, written):
+    JOBS["final_cause_estimates"](spark, awkward_dir)
+
+    long, wide = physical_plan(written[-1]).split("Generate stack")
+
+    assert "Join" not in long and "Exchange" not in long and wide.count("Join") == 1
+
+
 def test_a_cluster_must_name_its_shared_folder():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
 
