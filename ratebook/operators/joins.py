@@ -7,7 +7,7 @@ import math
 from collections.abc import Sequence
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ratebook.functions.wide import all_of, fingerprint
@@ -47,11 +47,14 @@ def key_hash(keys: Sequence[str]) -> Column:
     return fingerprint(f"STRING({key})" for key in keys)
 
 
-def key_sizes(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """The ``left_rows`` and ``right_rows`` of each ``key_hash``, from one pass over the key columns alone."""
-    hashed = key_hash(keys).alias("key_hash")
-    sides = left.select(hashed, F.lit(True).alias("is_left")).union(right.select(hashed, F.lit(False)))
-    return sides.groupBy("key_hash").agg(
+def key_sizes(left: DataFrame, right: DataFrame, keys: Sequence[str], keep: Sequence[str] = ()) -> DataFrame:
+    """The ``left_rows`` and ``right_rows`` of each ``key_hash``, from one pass over the key columns alone.
+
+    The keys named in ``keep`` stand beside the hash.
+    """
+    hashed = [key_hash(keys).alias("key_hash"), *keep]
+    sides = left.select(*hashed, F.lit(True).alias("is_left")).union(right.select(*hashed, F.lit(False)))
+    return sides.groupBy("key_hash", *keep).agg(
         F.expr("COUNT_IF(is_left) AS left_rows"), F.expr("COUNT_IF(NOT is_left) AS right_rows")
     )
 
@@ -67,6 +70,7 @@ def _plan_slices(sizes: DataFrame, slice_right: bool, pairs_per_slice: int) -> l
         sizes.withColumns({side: F.expr(f"DOUBLE(GREATEST({side}, 1))") for side in ("left_rows", "right_rows")})
         .where(f"left_rows * right_rows > {pairs_per_slice}")
         .orderBy(F.expr("left_rows * right_rows").desc())
+        .select("key_hash", "left_rows", "right_rows")
         .take(MAX_SLICED_KEYS)
     )
     most_slices = _SLICES_PER_TASK * task_count(sizes.sparkSession)
@@ -94,6 +98,23 @@ def _deal(rows: DataFrame, plan: list[dict], own: str, other: str) -> DataFrame:
     return dealt.select(*rows.columns, f"{own}_slice", copies)
 
 
+def _task_runs(sizes: DataFrame, gather_by: Sequence[str], work: str) -> DataFrame:
+    """For each of the few values of ``gather_by``: its run of the tasks, in shares of 1, as long as its ``work``."""
+    up_to = F.sum("work").over(Window.orderBy(*gather_by))
+    total = F.sum("work").over(Window.partitionBy())
+    shares = {"run_start": (up_to - F.col("work")) / total, "run_length": F.col("work") / total}
+    runs = sizes.groupBy(*gather_by).agg(F.expr(f"{work} AS work")).withColumns(shares)
+    return checkpoint(runs.drop("work"))
+
+
+def _into_runs(rows: DataFrame, runs: DataFrame, gather_by: Sequence[str], by: Sequence[str], tasks: int) -> DataFrame:
+    """Shuffle each row to a ``run_task`` within the run of its value, the same one for rows that agree on ``by``."""
+    place = F.col("run_start") + F.col("run_length") * F.pmod(F.xxhash64(*by), F.lit(2**30)) / 2**30
+    task = F.least((place * tasks).cast("int"), F.lit(tasks - 1))
+    placed = join_groups(rows, F.broadcast(runs), gather_by).select(*rows.columns, task.alias("run_task"))
+    return placed.repartitionById(tasks, "run_task")
+
+
 def balanced_join(
     left: DataFrame,
     right: DataFrame,
@@ -102,6 +123,7 @@ def balanced_join(
     sizes: DataFrame | None = None,
     pairs_per_slice: int = PAIRS_PER_SLICE,
     pairs_per_task: int = PAIRS_PER_TASK,
+    gather_by: Sequence[str] = (),
 ) -> DataFrame:
     """A shuffle join whose tasks produce similar numbers of rows, also where both sides repeat a key.
 
@@ -110,20 +132,27 @@ def balanced_join(
     task can sort its share in memory. Each key with many pairs is cut into a grid of slices that are joined
     separately. ``how`` is inner, left, left_semi or left_anti.
     A caller that has checkpointed the :func:`key_sizes` already saves that pass by giving them as ``sizes``.
+    ``gather_by`` names keys of few values, each of which then goes to no more tasks than its pairs fill.
     """
-    sizes = checkpoint(key_sizes(left, right, keys)) if sizes is None else sizes
+    sizes = checkpoint(key_sizes(left, right, keys, gather_by)) if sizes is None else sizes
     identity = {"key_hash": key_hash(keys), "key_fields": F.struct(*keys)}
-    left, right = left.withColumns(identity), right.withColumns(identity).drop(*keys)
+    left, right = left.withColumns(identity), right.withColumns(identity).drop(*set(keys).difference(gather_by))
     join_keys = list(identity)
     if plan := _plan_slices(sizes, how == "inner", pairs_per_slice):
         left, right = _deal(left, plan, "left", "right"), _deal(right, plan, "right", "left")
         join_keys += ["left_slice", "right_slice"]
     made = "left_rows * right_rows" if how in ("inner", "left") else "0"
     held = f"left_rows * {len(left.columns) + len(keys)} + right_rows * {len(right.columns) + len(keys)}"
-    work, fields = sizes.selectExpr(f"SUM(GREATEST({made}, left_rows + right_rows))", f"SUM({held})").first()
+    handled = f"SUM(GREATEST({made}, left_rows + right_rows))"
+    work, fields = sizes.selectExpr(handled, f"SUM({held})").first()
     tasks = max(sorting_tasks(left.sparkSession, fields or 0), math.ceil((work or 0) / pairs_per_task))
-    joined = left.repartition(tasks, *join_keys).join(right.repartition(tasks, *join_keys), join_keys, how)
-    return joined.drop(*join_keys)
+    if gather_by:
+        runs = _task_runs(sizes, gather_by, handled)
+        left, right = (_into_runs(side, runs, gather_by, join_keys, tasks) for side in (left, right))
+        join_keys.append("run_task")
+    else:
+        left, right = left.repartition(tasks, *join_keys), right.repartition(tasks, *join_keys)
+    return left.join(right.drop(*gather_by), join_keys, how).drop(*join_keys)
 
 
 def _row_bytes(rows: DataFrame) -> Column:
@@ -142,20 +171,17 @@ def matched_pairs(
     """The inner join of a large ``left`` side with ``right``, or None if it has no row.
 
     If ``right`` measures small and repeats no key often, it is broadcast and ``left`` is not shuffled at all.
-    Otherwise the sides meet in a :func:`balanced_join`. ``gather_by`` names columns of ``left`` whose equal values
-    should end up in few tasks, as a partitioned write wants them; that takes one shuffle more.
+    Otherwise the sides meet in a :func:`balanced_join`. ``gather_by`` names keys whose equal values should end up in
+    few tasks, as a partitioned write wants them; then ``left`` is shuffled once either way, and the pairs never are.
     """
-
-    def gathered(rows: DataFrame) -> DataFrame:
-        return rows.hint("rebalance", *gather_by) if gather_by else rows
-
     per_key = right.groupBy(*keys).agg(F.count("*").alias("repeats"), F.sum(_row_bytes(right)).alias("size"))
     fan_out, size = per_key.selectExpr("COALESCE(MAX(repeats), 0)", "COALESCE(SUM(size), 0)").first()
     if size <= broadcast_bytes and fan_out <= BROADCAST_FAN_OUT:
         is_empty = join_groups(left, F.broadcast(right), keys).isEmpty()
-        return None if is_empty else join_groups(gathered(left), F.broadcast(right), keys)
-    sizes = checkpoint(key_sizes(left, right, keys))
-    return gathered(balanced_join(left, right, keys, sizes=sizes)) if count_pairs(sizes) else None
+        gathered = left.hint("rebalance", *gather_by) if gather_by else left
+        return None if is_empty else join_groups(gathered, F.broadcast(right), keys)
+    sizes = checkpoint(key_sizes(left, right, keys, gather_by))
+    return balanced_join(left, right, keys, sizes=sizes, gather_by=gather_by) if count_pairs(sizes) else None
 
 
 class KeySieve:

@@ -24,6 +24,13 @@ from ratebook.workspace import new_folder
 
 DEFAULT_FILE_COUNT = 4
 _PREVIEW_CANDIDATES = 100
+# A year's files are not sorted by these columns, so their least and greatest values would let readers skip next to
+# nothing. Finding them takes two comparisons of texts for every cell written.
+_UNSORTED = ("country", "sex", "age_group", "list", "cause", "death_count", "population", "country_name")
+_YEAR_FILE_OPTIONS = {
+    "parquet.size.statistics.enabled": "false",
+    **{f"parquet.column.statistics.enabled#{column}": "false" for column in _UNSORTED},
+}
 
 
 def pairing_sides(sources: SourceTables, scope: Sequence[str] = ()) -> tuple[DataFrame, DataFrame]:
@@ -80,14 +87,16 @@ def prepare(
     ``preview`` logs five rows from before the selection and five from after it.
     """
     deaths, population = pairing_sides(selection.narrow(sources))
-    folders = ["calendar_year"] if by_year else []
-    deaths = deaths.withColumn("calendar_year", F.expr(f"IF({match_sql('year', YEAR_PATTERN)}, INT(year), NULL)"))
-    pairs = matched_pairs(deaths, population, PAIR_KEY, gather_by=folders)
+    folders, options = (["calendar_year"], _YEAR_FILE_OPTIONS) if by_year else ([], None)
+    if by_year:
+        calendar_year = F.expr(f"IF({match_sql('year', YEAR_PATTERN)}, INT(year), NULL)")
+        deaths, population = (side.withColumn("calendar_year", calendar_year) for side in (deaths, population))
+    pairs = matched_pairs(deaths, population, [*PAIR_KEY, *folders], gather_by=folders)
     if pairs is None:
         raise EmptySelectionError(f"No deaths with population and a country name for {selection}")
     if file_count is not None:
         pairs = pairs.repartition(file_count)
-    cleaned = overwrite_parquet(cleaned_rows(pairs, folders), cleaned_dir, folders).drop(*folders)
+    cleaned = overwrite_parquet(cleaned_rows(pairs, folders), cleaned_dir, folders, options).drop(*folders)
     if preview:
         log_preview(_some_joined_rows(sources, cleaned), "Joined rows")
         log_preview(cleaned, "Selected rows")

@@ -59,6 +59,19 @@ def test_pairs_come_by_broadcast_only_from_a_small_side_without_a_crowded_key(si
         assert matched_pairs(left.where("a = ''"), right, KEYS, limit) is None
 
 
+def test_gathered_pairs_fill_few_tasks_per_value_without_being_shuffled(spark, sides):
+    left = spark.range(4_000).selectExpr("id AS a", "NULLIF(GREATEST(id % 20, 9), 9) AS b")
+
+    pairs = matched_pairs(left, left.withColumn("r", F.col("a")), KEYS, 0, gather_by=["b"])
+
+    above_join, below_join = physical_plan(pairs).split("Join", 1)
+    assert "Exchange" not in above_join and below_join.count("- Exchange") == 2
+    placed = pairs.withColumn("task", F.spark_partition_id()).toPandas()
+    assert len(placed) == 4_000 and placed["task"].value_counts().max() < 1_200
+    assert len(placed[["b", "task"]].drop_duplicates()) < 11 + 4
+    assert_same_rows(balanced_join(*sides, KEYS, pairs_per_slice=20, gather_by=["b"]), join_groups(*sides, KEYS))
+
+
 def test_the_number_of_tasks_follows_the_number_of_pairs(sides):
     # 2,984 pairs, and 110 rows without a partner that tasks must read all the same.
     assert balanced_join(*sides, KEYS, pairs_per_task=100).rdd.getNumPartitions() == 31

@@ -133,6 +133,13 @@ def test_the_set_of_all_countries_has_a_folder_per_year_and_keeps_odd_years_as_t
     assert len(list(tmp_path.glob("cleaned/calendar_year=*/*.parquet"))) == len(set(years.values()))
 
 
+def test_the_files_of_a_year_have_statistics_only_where_readers_can_skip_by_them(spark, worked_dir, tmp_path):
+    run_prepare_all_countries(spark, worked_dir, str(tmp_path / "out"))
+
+    group = pq.read_metadata(next(tmp_path.glob("out/cleaned/*/*.parquet"))).row_group(0).to_dict()
+    assert [column["path_in_schema"] for column in group["columns"] if column["is_stats_set"]] == ["year", "icd_code"]
+
+
 def test_a_table_without_a_required_column_is_refused(spark, worked_dir, tmp_path):
     pq.write_table(arrow_table("deaths_icd8", []).drop_columns("im_deaths4"), f"{worked_dir}/deaths_icd8.parquet")
 
