@@ -11,13 +11,13 @@ from pyspark.sql.types import StructType
 from ratebook import storage
 from ratebook.functions.causes import dotted_code
 from ratebook.functions.cells import lenient_year
-from ratebook.operators.joins import Lookup
+from ratebook.operators.joins import Lookup, join_groups
 from ratebook.operators.pruning import covering_ranges
 from ratebook.plans.corrections.merge import apply_latest, latest_updates
 from ratebook.plans.pipeline.paired_sums import ALL_COUNTRIES_SCHEMA, death_percentage_all_countries
 from ratebook.sinks import overwrite_parquet
 from ratebook.sources.tables import SourceTables, TableFolder
-from ratebook.workspace import checkpoint, new_folder
+from ratebook.workspace import new_folder, stage
 
 SECOND_LOAD_FROM = datetime.datetime(2024, 1, 1, tzinfo=datetime.UTC)
 
@@ -38,18 +38,19 @@ class Touched:
 
     def __init__(self, units: DataFrame, spellings: DataFrame):
         self.units = Lookup(units, _UNIT)
-        years = self.units.join(spellings, "left_semi", ["table_year"])
+        self.denominators = Lookup(stage(units.select(*_DENOMINATOR).distinct(), "denominators"), _DENOMINATOR)
+        years = join_groups(spellings, units.select("table_year").distinct(), ["table_year"], "left_semi")
         self.may_be_touched = covering_ranges(years, "year") & covering_ranges(units, "country")
 
     def population(self, rows: DataFrame) -> DataFrame:
-        return self._matching(rows, _DENOMINATOR)
+        return self._matching(rows, self.denominators)
 
     def deaths(self, rows: DataFrame) -> DataFrame:
-        return self._matching(rows.withColumn("cause_code", dotted_code()), _UNIT).drop("cause_code")
+        return self._matching(rows.withColumn("cause_code", dotted_code()), self.units).drop("cause_code")
 
-    def _matching(self, rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+    def _matching(self, rows: DataFrame, wanted: Lookup) -> DataFrame:
         candidates = rows.where(self.may_be_touched).withColumn("table_year", lenient_year())
-        return self.units.join(candidates, "left_semi", keys).drop("table_year")
+        return wanted.join(candidates, "left_semi").drop("table_year")
 
 
 @dataclass(frozen=True)
@@ -93,7 +94,7 @@ class IncrementalPercentages:
         units = arrived.withColumns({"table_year": lenient_year(), "cause_code": dotted_code()}).select(*_UNIT)
         units = self._save("replaced", load, units.distinct())
         touched = Touched(units, self._open("spellings", [0], _SPELLINGS_SCHEMA))
-        latest = checkpoint(latest_updates(touched.deaths(corrections))) if earlier else arrived
+        latest = stage(latest_updates(touched.deaths(corrections)), "latest-updates") if earlier else arrived
         rows = self._recompute(touched, latest)
         if is_snapshot:
             untouched = touched.units.join(self.read().withColumn("table_year", F.col("year")), "left_anti")
@@ -103,16 +104,20 @@ class IncrementalPercentages:
     def read(self) -> DataFrame:
         """The current table: for each unit, the rows of the last load that replaced it."""
         snapshot, *later_loads = self._current_loads()
-        rows = self._open("percentages", [snapshot, *later_loads], ALL_COUNTRIES_SCHEMA)
+        rows = self._open("percentages", [snapshot], ALL_COUNTRIES_SCHEMA)
         if later_loads:
             replaced = self._open("replaced", later_loads, _UNIT_SCHEMA).withColumnRenamed("table_year", "year")
             unit = replaced.drop("load").columns
-            newest = Lookup(checkpoint(replaced.groupBy(*unit).agg(F.max("load").alias("newest"))), unit)
-            rows = newest.join(rows, "left").where(f"load = COALESCE(newest, {snapshot})")
+            newest = Lookup(stage(replaced.groupBy(*unit).agg(F.max("load").alias("load")), "newest-loads"), unit)
+            later = self._open("percentages", later_loads, ALL_COUNTRIES_SCHEMA)
+            rows = newest.join(rows, "left_anti").unionByName(newest.join(later, "left_semi", [*unit, "load"]))
         return rows.select(*ALL_COUNTRIES_SCHEMA.names)
 
     def _recompute(self, touched: Touched, latest: DataFrame) -> DataFrame:
         deaths = touched.deaths(self.sources.deaths)
+        if not touched.units.is_small:
+            # A large merge passes over its rows several times, which should not mean over all sources.
+            deaths = stage(deaths, "touched-deaths")
         merged = apply_latest(deaths.where("icd_code = 10"), latest)
         corrected = self.sources._replace(
             deaths=merged.unionByName(deaths.where("icd_code <> 10"), allowMissingColumns=True),

@@ -1,12 +1,14 @@
 """What jobs write besides their result, and what happens when they are repeated or interrupted."""
 
 import re
+from functools import partial
 
 import pytest
 from pyspark.sql import functions as F
 
 from ratebook.catalog import jobs, sql_statements, with_shared_views
 from ratebook.layout import COUNT_CELLS
+from ratebook.operators.joins import Lookup
 from ratebook.plans.corrections import incremental
 from ratebook.plans.corrections.incremental import IncrementalPercentages
 from ratebook.plans.corrections.merge import merge_updates
@@ -107,6 +109,24 @@ def test_a_load_of_many_countries_still_prunes_every_scan(spark, tmp_path, writt
     assert_same_rows(table.read().groupBy("death_percentage").count(), [(1.0, 500 * 6), (2.0, 300 * 6)])
 
 
+def test_a_load_too_large_to_broadcast_shuffles_only_about_the_rows_it_touches(spark, tmp_path, monkeypatch, shuffled):
+    monkeypatch.setattr(incremental, "Lookup", partial(Lookup, broadcast_bytes=0))
+    folder = write_tables(
+        tmp_path / "tables",
+        deaths_icd10=[deaths_row(cause=f"A{number:03}") for number in range(500)],
+        population=[population_row()],
+        country_codes=[{"country": "5020"}],
+        death_updates=[update_row(1, 0, fill="2"), update_row(2, 0, "delete", cause="A001")],
+    )
+    tables = TableFolder(spark, folder)
+    table = IncrementalPercentages(spark, tables.sources(), str(tmp_path / "out"))
+
+    table.apply(tables.read("death_updates"))
+
+    assert_same_rows(table.read().groupBy("death_percentage").count(), [(1.0, 498 * 6), (2.0, 6)])
+    assert 2 * 6 <= max(side.count() for side in shuffled) < 50
+
+
 def test_loads_before_a_snapshot_are_never_read_again(spark, awkward_dir, tmp_path, written):
     tables = TableFolder(spark, awkward_dir)
     table = IncrementalPercentages(spark, tables.sources(), str(tmp_path), snapshot_every=2)
