incremental_percentage_refresh: let all loads share one source pass

Symptom: Every load scanned the four deaths tables and population again, and a load too large to broadcast passed over the deaths and the snapshot three times.
Evidence: On 0.07 GB it read 21,643,006 rows in 87 stages with 45 exchanges; the 2.5 million deaths rows were read three times.
Fix: apply() takes several loads, saves the source rows that any of them may touch in one pass, kept small enough for the JVM to compile, and refreshes the table from them after each load; a large read saves the rows it must match instead of scanning for them twice.
Effect: at 1 GB of input CPU 3272 -> 3123 s, shuffle 3.57 -> 3.46 GB, spill 0.00 -> 0.00 GB, read 4.38 -> 3.06 GB, longest task 35 -> 52 s, peak JVM execution memory of a task 780 -> 780 MB; at 6 GB of input CPU 16999 -> 11650 s, shuffle 30.68 -> 29.84 GB, spill 0.00 -> 0.00 GB, read 25.34 -> 19.76 GB, longest task 98 -> 63 s, peak JVM execution memory of a task 705 -> 705 MB; with hot keys, at 1 GB of input CPU 3273 -> 2678 s, shuffle 3.58 -> 3.47 GB, spill 0.00 -> 0.00 GB, read 4.36 -> 3.05 GB, longest task 43 -> 46 s, peak JVM execution memory of a task 780 -> 780 MB.

@@ -223,13 +223,21 @@ class Lookup:
         self.row_count, size = rows.select(F.count("*"), F.sum(_row_bytes(rows))).first()
         self.is_small = (size or 0) <= broadcast_bytes
 
-    def join(self, large: DataFrame, how: str = "inner", on: Sequence[str] | None = None) -> DataFrame:
-        """Join ``large``, as the left side, with this table: ``on`` the given columns, or else on all its keys."""
+    def join(
+        self, large: DataFrame, how: str = "inner", on: Sequence[str] | None = None, stage_candidates: bool = False
+    ) -> DataFrame:
+        """Join ``large``, as the left side, with this table: ``on`` the given columns, or else on all its keys.
+
+        ``stage_candidates`` saves the rows that pass the sieve, so that measuring and joining them takes one pass
+        over ``large`` instead of two. It pays where they are a small part of it.
+        """
         keys = on or self.keys
         if self.is_small:
             return join_groups(large, F.broadcast(self.rows), keys, how)
         if how not in ("left_semi", "left_anti"):
             return balanced_join(large, self.rows, keys, how)
         candidates, unmatched = KeySieve(self.rows, keys, self.row_count).split(large)
+        if stage_candidates:
+            candidates = stage(candidates, "sieved")
         settled = balanced_join(candidates, self.rows, keys, how)
         return unmatched.unionByName(settled) if how == "left_anti" else settled

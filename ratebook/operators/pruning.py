@@ -17,4 +17,5 @@ def covering_ranges(rows: DataFrame, column: str, ranges: int = RANGES) -> Colum
     values = rows.select(column).dropna().distinct().repartitionByRange(ranges, column)
     bounds = values.groupBy(F.spark_partition_id()).agg(F.min(column), F.max(column)).collect()
     terms = [f"{column} >= {literal_sql(low)} AND {column} <= {literal_sql(high)}" for _, low, high in sorted(bounds)]
-    return F.expr(" OR ".join(terms) or "FALSE")
+    # One test for null spares one per comparison, and keeps a wide scan's code small enough for the JVM to optimise.
+    return F.col(column).isNotNull() & F.expr(" OR ".join(terms) or "FALSE")

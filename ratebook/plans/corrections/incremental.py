@@ -3,6 +3,7 @@
 import datetime
 from collections.abc import Sequence
 from dataclasses import dataclass
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -11,8 +12,10 @@ from pyspark.sql.types import StructType
 from ratebook import storage
 from ratebook.functions.causes import dotted_code
 from ratebook.functions.cells import lenient_year
-from ratebook.operators.joins import Lookup, join_groups
+from ratebook.layout import DEATH_CELLS, RECORD_KEY
+from ratebook.operators.joins import KeySieve, Lookup, join_groups
 from ratebook.operators.pruning import covering_ranges
+from ratebook.operators.reshape import union_by_name
 from ratebook.plans.corrections.merge import apply_latest, latest_updates
 from ratebook.plans.pipeline.paired_sums import ALL_COUNTRIES_SCHEMA, death_percentage_all_countries
 from ratebook.sinks import overwrite_parquet
@@ -29,30 +32,51 @@ _UNIT_SCHEMA = "country string, table_year int, sex string, cause_code string"
 _SPELLINGS_SCHEMA = "year string, table_year int"
 
 
+def _with_unit(rows: DataFrame) -> DataFrame:
+    return rows.withColumns({"table_year": lenient_year(), "cause_code": dotted_code()})
+
+
 class Touched:
-    """Narrows the source tables to the rows behind some ``units``.
+    """Narrows the source tables to the rows behind the units that some loads have ``replaced``.
 
     Ranges of their countries, and of all ``spellings`` of their years, reach every scan, so that it can skip
     partitions, files and row groups. A join then picks the exact rows from the rest.
     """
 
-    def __init__(self, units: DataFrame, spellings: DataFrame):
-        self.units = Lookup(units, _UNIT)
-        self.denominators = Lookup(stage(units.select(*_DENOMINATOR).distinct(), "denominators"), _DENOMINATOR)
-        years = join_groups(spellings, units.select("table_year").distinct(), ["table_year"], "left_semi")
-        self.may_be_touched = covering_ranges(years, "year") & covering_ranges(units, "country")
+    def __init__(self, replaced: Sequence[Lookup], spellings: DataFrame):
+        self.units = union_by_name(units.rows for units in replaced)
+        self.unit_count = sum(units.row_count for units in replaced)
+        denominators = stage(self.units.select(*_DENOMINATOR).distinct(), "denominators")
+        self.denominators = Lookup(denominators, _DENOMINATOR)
+        years = join_groups(spellings, denominators.select("table_year").distinct(), ["table_year"], "left_semi")
+        self.may_be_touched = covering_ranges(years, "year") & covering_ranges(denominators, "country")
 
     def population(self, rows: DataFrame) -> DataFrame:
         return self._matching(rows, self.denominators)
 
-    def deaths(self, rows: DataFrame) -> DataFrame:
-        return self._matching(rows.withColumn("cause_code", dotted_code()), self.units).drop("cause_code")
+    def deaths(self, rows: DataFrame, units: Lookup) -> DataFrame:
+        """The rows behind the ``units`` of one of the loads."""
+        return self._matching(rows.withColumn("cause_code", dotted_code()), units).drop("cause_code")
+
+    def candidate_deaths(self, rows: DataFrame) -> DataFrame:
+        """The rows behind any of the loads, and a few others. At any size this takes one pass and shuffles none."""
+        sieve = KeySieve(self.units, _UNIT, self.unit_count)
+        candidates, _ = sieve.split(_with_unit(rows.where(self.may_be_touched)))
+        return candidates.select(*RECORD_KEY, *DEATH_CELLS, "icd_code")
 
     def _matching(self, rows: DataFrame, wanted: Lookup) -> DataFrame:
         candidates = rows.where(self.may_be_touched).withColumn("table_year", lenient_year())
         return wanted.join(candidates, "left_semi").drop("table_year")
 
 
+class _Load(NamedTuple):
+    """A load whose updates and replaced units are saved, and whose percentages are not yet."""
+
+    number: int
+    arrived: DataFrame
+    units: Lookup
+
+
 @dataclass(frozen=True)
 class IncrementalPercentages:
     """The warehouse table of all countries, as a snapshot plus the rows replaced since.
@@ -76,30 +100,25 @@ class IncrementalPercentages:
             self._save("spellings", 0, spellings)
             self._save("percentages", 0, death_percentage_all_countries(self.sources))
 
-    def apply(self, updates: DataFrame) -> None:
+    def apply(self, updates: DataFrame, *later_updates: DataFrame) -> None:
         """Recompute the countries and years that ``updates`` touch, and within them only the sexes and causes.
 
         Earlier corrections, deletes included, compete with the new ones, so a stale or repeated load does no harm.
+        Each of ``later_updates`` is a further load. The table is refreshed after each, but all share one pass over
+        the sources.
         """
         self.initialise()
-        earlier = [load for load in self._current_loads() if load > 0]
-        load = max(earlier, default=0) + 1
-        is_snapshot = load % self.snapshot_every == 0
-        corrections = arrived = self._save("arrived" if is_snapshot else "corrections", load, latest_updates(updates))
-        if earlier:
-            corrections = arrived.unionByName(self._open("corrections", earlier, arrived.schema).drop("load"))
-        if is_snapshot:
-            corrections = self._save("corrections", load, latest_updates(corrections))
-
-        units = arrived.withColumns({"table_year": lenient_year(), "cause_code": dotted_code()}).select(*_UNIT)
-        units = self._save("replaced", load, units.distinct())
-        touched = Touched(units, self._open("spellings", [0], _SPELLINGS_SCHEMA))
-        latest = stage(latest_updates(touched.deaths(corrections)), "latest-updates") if earlier else arrived
-        rows = self._recompute(touched, latest)
-        if is_snapshot:
-            untouched = touched.units.join(self.read().withColumn("table_year", F.col("year")), "left_anti")
-            rows = rows.unionByName(untouched.drop("table_year"))
-        self._save("percentages", load, rows)
+        numbered = enumerate([updates, *later_updates], max(self._current_loads()) + 1)
+        loads = [self._receive(number, rows) for number, rows in numbered]
+        touched = Touched([load.units for load in loads], self._open("spellings", [0], _SPELLINGS_SCHEMA))
+        sources = self.sources._replace(population=touched.population(self.sources.population))
+        if later_updates:
+            sources = sources._replace(
+                deaths=stage(touched.candidate_deaths(sources.deaths), "candidate-deaths"),
+                population=stage(sources.population, "touched-population"),
+            )
+        for load in loads:
+            self._refresh(load, touched, sources)
 
     def read(self) -> DataFrame:
         """The current table: for each unit, the rows of the last load that replaced it."""
@@ -110,25 +129,48 @@ class IncrementalPercentages:
             unit = replaced.drop("load").columns
             newest = Lookup(stage(replaced.groupBy(*unit).agg(F.max("load").alias("load")), "newest-loads"), unit)
             later = self._open("percentages", later_loads, ALL_COUNTRIES_SCHEMA)
-            rows = newest.join(rows, "left_anti").unionByName(newest.join(later, "left_semi", [*unit, "load"]))
+            untouched = newest.join(rows, "left_anti", stage_candidates=True)
+            rows = untouched.unionByName(newest.join(later, "left_semi", [*unit, "load"]))
         return rows.select(*ALL_COUNTRIES_SCHEMA.names)
 
-    def _recompute(self, touched: Touched, latest: DataFrame) -> DataFrame:
-        deaths = touched.deaths(self.sources.deaths)
-        if not touched.units.is_small:
+    def _receive(self, number: int, updates: DataFrame) -> _Load:
+        arrived = self._save("arrived" if self._is_snapshot(number) else "corrections", number, latest_updates(updates))
+        units = self._save("replaced", number, _with_unit(arrived).select(*_UNIT).distinct())
+        return _Load(number, arrived, Lookup(units, _UNIT))
+
+    def _refresh(self, load: _Load, touched: Touched, sources: SourceTables) -> None:
+        number, arrived, units = load
+        earlier = [finished for finished in self._current_loads() if finished > 0]
+        corrections = arrived
+        if earlier:
+            corrections = arrived.unionByName(self._open("corrections", earlier, arrived.schema).drop("load"))
+        if self._is_snapshot(number):
+            corrections = self._save("corrections", number, latest_updates(corrections))
+
+        latest = stage(latest_updates(touched.deaths(corrections, units)), "latest-updates") if earlier else arrived
+        deaths = touched.deaths(sources.deaths, units)
+        if not units.is_small:
             # A large merge passes over its rows several times, which should not mean over all sources.
             deaths = stage(deaths, "touched-deaths")
-        merged = apply_latest(deaths.where("icd_code = 10"), latest)
-        corrected = self.sources._replace(
-            deaths=merged.unionByName(deaths.where("icd_code <> 10"), allowMissingColumns=True),
-            population=touched.population(self.sources.population),
-        )
-        return death_percentage_all_countries(corrected)
+        rows = self._recompute(sources._replace(deaths=deaths), latest)
+        if self._is_snapshot(number):
+            untouched = units.join(self.read().withColumn("table_year", F.col("year")), "left_anti")
+            rows = rows.unionByName(untouched.drop("table_year"))
+        self._save("percentages", number, rows)
+
+    @staticmethod
+    def _recompute(sources: SourceTables, latest: DataFrame) -> DataFrame:
+        merged = apply_latest(sources.deaths.where("icd_code = 10"), latest)
+        deaths = merged.unionByName(sources.deaths.where("icd_code <> 10"), allowMissingColumns=True)
+        return death_percentage_all_countries(sources._replace(deaths=deaths))
+
+    def _is_snapshot(self, load: int) -> bool:
+        return load % self.snapshot_every == 0
 
     def _current_loads(self) -> list[int]:
         """The last finished snapshot and the finished loads after it."""
         finished = storage.committed_parts(self.spark, f"{self.folder}/percentages", "load")
-        snapshot = max((load for load in finished if load % self.snapshot_every == 0), default=0)
+        snapshot = max((load for load in finished if self._is_snapshot(load)), default=0)
         return [load for load in finished if load >= snapshot]
 
     def _save(self, part: str, load: int, rows: DataFrame) -> DataFrame:
@@ -145,6 +187,8 @@ def run_incremental_percentage_refresh(spark: SparkSession, data_dir: str, outpu
     percentages = IncrementalPercentages(spark, tables.sources(), output_dir or new_folder(spark, "incremental"))
     percentages.initialise()
     updates = tables.read("death_updates")
-    percentages.apply(updates.where(F.col("received_at") < SECOND_LOAD_FROM))
-    percentages.apply(updates.where(F.col("received_at") >= SECOND_LOAD_FROM))
+    percentages.apply(
+        updates.where(F.col("received_at") < SECOND_LOAD_FROM),
+        updates.where(F.col("received_at") >= SECOND_LOAD_FROM),
+    )
     return percentages.read()

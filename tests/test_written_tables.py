@@ -13,8 +13,8 @@ from ratebook.plans.corrections import incremental
 from ratebook.plans.corrections.incremental import IncrementalPercentages
 from ratebook.plans.corrections.merge import merge_updates
 from ratebook.sinks import overwrite_parquet
-from ratebook.sources.tables import TableFolder
-from tests.compare import assert_same_rows, physical_plan, query, run_sql
+from ratebook.sources.tables import DEATHS_TABLES, TableFolder
+from tests.compare import assert_same_rows, assert_scalable_plan, physical_plan, query, run_sql
 from tests.tables import deaths_row, population_row, update_row, write_tables
 
 
@@ -139,3 +139,56 @@ def test_loads_before_a_snapshot_are_never_read_again(spark, awkward_dir, tmp_pa
     assert set(re.findall(r"load=(\d+)", files)) == {"2", "3"}
     expected = run_sql(awkward_dir, sql_statements()["incremental_percentage_refresh"])
     assert_same_rows(table.read(), expected, tolerance=2e-7)
+
+
+def test_a_refresh_reads_the_sources_once_for_the_initial_table_and_once_for_all_loads(spark, awkward_dir, written):
+    jobs()["incremental_percentage_refresh"](spark, awkward_dir)
+
+    def passes(table: str) -> int:
+        return sum(any(f"{table}.parquet" in path for path in rows.inputFiles()) for rows in written)
+
+    assert [passes(table) for table in DEATHS_TABLES] == [2] * 4
+    # One more pass over population lists the spellings of its years.
+    assert passes("population") == 3
+
+
+def test_loads_applied_together_save_what_they_would_one_by_one(spark, awkward_dir, tmp_path):
+    tables = TableFolder(spark, awkward_dir)
+    even, empty, odd = (tables.read("death_updates").where(f"update_id % 2 = {rest}") for rest in (0, 2, 1))
+    together, singly = (
+        IncrementalPercentages(spark, tables.sources(), str(tmp_path / name), snapshot_every=3)
+        for name in ("together", "singly")
+    )
+
+    together.apply(even, empty, odd, even)
+    for load in (even, empty, odd, even):
+        singly.apply(load)
+
+    for part in ("corrections", "replaced", "percentages"):
+        assert_same_rows(*(spark.read.parquet(f"{table.folder}/{part}") for table in (together, singly)))
+    expected = run_sql(awkward_dir, sql_statements()["incremental_percentage_refresh"])
+    assert_same_rows(together.read(), expected, tolerance=2e-7)
+
+
+def test_large_loads_join_saved_candidates_instead_of_whole_tables(spark, awkward_dir, monkeypatch, shuffled):
+    monkeypatch.setattr(incremental, "Lookup", partial(Lookup, broadcast_bytes=0))
+
+    refreshed = jobs()["incremental_percentage_refresh"](spark, awkward_dir)
+
+    files = " ".join(path for side in shuffled for path in side.inputFiles())
+    assert files and not re.search(r"deaths_icd\d+\.parquet|percentages/load=0", files)
+    expected = run_sql(awkward_dir, sql_statements()["incremental_percentage_refresh"])
+    assert_same_rows(refreshed, expected, tolerance=2e-7)
+
+
+def test_the_shared_pass_stays_compilable_with_many_countries_and_years(spark, tmp_path):
+    keys = [{"country": str(1000 + number), "year": str(1950 + number)} for number in range(64)]
+    deaths = TableFolder(spark, write_tables(tmp_path, deaths_icd10=[deaths_row(**key) for key in keys])).all_deaths()
+    years = deaths.withColumn("table_year", F.expr("INT(year)"))
+    units = years.selectExpr("country", "table_year", "sex", "'A00.0' AS cause_code")
+    touched = incremental.Touched([Lookup(units, units.columns)], years.select("year", "table_year"))
+
+    candidates = touched.candidate_deaths(deaths)
+
+    assert len(candidates.collect()) == len(keys)
+    assert_scalable_plan(candidates)
