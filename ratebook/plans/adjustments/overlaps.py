resolve_overlapping_reports: group only rows whose key repeats

Symptom: Removing copies held every 40-column row in a hash map on both sides of a shuffle, so tasks with full splits spilled to disk.
Evidence: On 0.05 GB one task held 336 MB and the job shuffled 366 MB, though that shuffle removed only 325 of 2,452,205 rows; this size does not spill yet.
Fix: Count hashes of the row keys first, compare whole rows only where a key may be repeated, write all others straight from the scan, and take kept_rows from the copies found.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1471 -> 1060 s, shuffle 4.39 -> 0.70 GB, spill 2.50 -> 0.00 GB, read 0.62 -> 1.10 GB, longest task 59 -> 26 s, peak JVM execution memory of a task 940 -> 252 MB; at 6 GB of input CPU 5917 -> 4607 s, shuffle 26.88 -> 4.56 GB, spill 15.14 -> 0.00 GB, read 3.77 -> 6.44 GB, longest task 94 -> 68 s, peak JVM execution memory of a task 1201 -> 940 MB; with hot keys, at 1 GB of input CPU 1480 -> 1026 s, shuffle 4.41 -> 0.71 GB, spill 2.52 -> 0.00 GB, read 0.61 -> 1.10 GB, longest task 57 -> 29 s, peak JVM execution memory of a task 940 -> 252 MB.

@@ -4,13 +4,14 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ratebook.layout import PLACE_KEY
-from ratebook.operators.joins import Lookup, join_groups
+from ratebook.operators.joins import KeySieve, Lookup, join_groups, key_hash
 from ratebook.sinks import overwrite_parquet
 from ratebook.sources.tables import TableFolder
 from ratebook.workspace import new_folder, stage
 
 _UNIT = [*PLACE_KEY, "year"]
 _CANDIDATE = [*_UNIT, "icd_code", "list"]
+_RECORD = [*_CANDIDATE, "cause", "sex"]
 
 
 def _usable(deaths: DataFrame) -> DataFrame:
@@ -24,12 +25,12 @@ def _rank_reports(deaths: DataFrame) -> DataFrame:
     return stage(
         _usable(deaths)
         .groupBy(*_CANDIDATE)
-        .agg(F.count_distinct("cause").alias("causes"), F.count("*").alias("delivered"))
+        .agg(F.count_distinct("cause").alias("causes"), F.count("*").alias("report_rows"))
         .withColumns(
             {
                 "is_best": F.row_number().over(preference) == 1,
                 "candidates": F.count("*").over(unit).cast("int"),
-                "delivered": F.sum("delivered").over(unit),
+                "delivered": F.sum("report_rows").over(unit),
             }
         ),
         "candidates",
@@ -45,16 +46,32 @@ def keep_best_reports(deaths: DataFrame) -> DataFrame:
     return _without_losers(deaths, _rank_reports(deaths))
 
 
+def _split_by_repeats(rows: DataFrame, deaths: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Of some ``rows`` of ``deaths``: those whose key may be repeated, and those that certainly have no copy.
+
+    Only hashes of the keys are counted. Two keys with one hash merely put their rows among the first.
+    """
+    record = key_hash(_RECORD).alias("record")
+    repeated = stage(_usable(deaths).groupBy(record).count().where("count > 1").select("record"), "repeated-keys")
+    may_repeat, single = KeySieve(repeated, ["record"], repeated.count()).split(rows.select("*", record))
+    return may_repeat.drop("record"), single.drop("record")
+
+
 def resolve_overlapping_reports(deaths: DataFrame, kept_dir: str) -> DataFrame:
     """Write the distinct rows of each place's and year's best report to ``kept_dir``, and return what was chosen.
 
     The choice needs only the key columns, and the wide rows are matched against the few reports that lost.
+    Only rows whose key may be repeated are compared in all columns; the others are neither held nor shuffled.
     """
     candidates = _rank_reports(deaths)
-    kept = overwrite_parquet(_without_losers(deaths, candidates).distinct(), kept_dir)
-    kept_rows = kept.groupBy(*_UNIT).agg(F.count("*").alias("kept_rows"))
-    return join_groups(candidates.where("is_best"), kept_rows, _UNIT).selectExpr(
-        *_CANDIDATE, "candidates", "causes", "kept_rows", "delivered - kept_rows AS dropped_rows"
+    may_repeat, single = _split_by_repeats(_without_losers(deaths, candidates), deaths)
+    versions = stage(may_repeat.groupBy(*deaths.columns).agg(F.expr("COUNT(*) - 1 AS copies")), "versions")
+    overwrite_parquet(single.unionByName(versions.drop("copies")), kept_dir)
+    copies = versions.groupBy(*_UNIT).agg(F.sum("copies").alias("copies"))
+    return (
+        join_groups(candidates.where("is_best"), copies, _UNIT, "left")
+        .withColumn("kept_rows", F.expr("report_rows - COALESCE(copies, 0)"))
+        .selectExpr(*_CANDIDATE, "candidates", "causes", "kept_rows", "delivered - kept_rows AS dropped_rows")
     )
 
 

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from ratebook.catalog import jobs, sql_statements, with_shared_views
 from ratebook.layout import COUNT_CELLS
 from ratebook.operators.joins import Lookup
+from ratebook.plans.adjustments import overlaps
 from ratebook.plans.corrections import incremental
 from ratebook.plans.corrections.incremental import IncrementalPercentages
 from ratebook.plans.corrections.merge import merge_updates
@@ -39,6 +40,39 @@ def test_only_the_distinct_rows_of_the_chosen_reports_are_kept(spark, awkward_di
     assert_same_rows(kept, run_sql(awkward_dir, with_shared_views(expected)).select(kept.columns))
 
 
+def test_only_rows_of_repeated_keys_are_held_and_shuffled_to_find_copies(spark, tmp_path, written):
+    rows = [deaths_row(cause=f"A{number:03}", sex=sex) for number in range(500) for sex in "12"]
+    folder = write_tables(tmp_path / "tables", deaths_icd10=[*rows, *[deaths_row()] * 300, deaths_row(fill="2")])
+
+    chosen = jobs()["resolve_overlapping_reports"](spark, folder)
+
+    assert_same_rows(chosen.select("kept_rows", "dropped_rows"), [(1001, 300)])
+    wide = [table for table in written if "deaths1" in table.columns]
+    grouped = [table for table in wide if re.search("Aggregate|Exchange hashpartitioning", physical_plan(table))]
+    assert 2 <= sum(table.count() for table in grouped) < 50
+
+
+@pytest.mark.parametrize("hashes_collide", [False, True])
+def test_rows_are_copies_only_if_all_their_columns_are_equal(spark, tmp_path, monkeypatch, hashes_collide):
+    if hashes_collide:
+        monkeypatch.setattr(overlaps, "key_hash", lambda keys: F.length("country"))
+    # The damaged cells are made up for the test.
+    versions = [deaths_row(im_deaths4=cell) for cell in (None, "", "-", "1", " 1")]
+    national = [*versions, deaths_row(sex=None, fill=None), deaths_row(sex=""), deaths_row(cause="B01")]
+    regional = [deaths_row(admin1="1"), deaths_row(subdiv="1")]
+    folder = write_tables(
+        tmp_path / "tables",
+        deaths_icd10=[*national, *national[:-1], *regional, *[deaths_row(cause=None)] * 2],
+        deaths_icd9=[deaths_row()] * 2,
+    )
+
+    chosen = jobs()["resolve_overlapping_reports"](spark, folder, str(tmp_path))
+
+    counts = [(None, None, 8, 9), ("1", None, 1, 0), (None, "1", 1, 0)]
+    assert_same_rows(chosen.select("admin1", "subdiv", "kept_rows", "dropped_rows"), counts)
+    assert_same_rows(spark.read.parquet(str(tmp_path / "kept")), [(*row.values(), 10) for row in national + regional])
+
+
 def test_merging_again_changes_nothing(spark, awkward_dir):
     merged = jobs()["merge_updates"](spark, awkward_dir)
 
